@@ -14,23 +14,22 @@ from tillroll.operators.ordering import with_preceding
 from tillroll.sources.scratch import materialize
 
 
-def median_prices(lines: DataFrame) -> DataFrame:
-    """Each stock code's exact ``median_price`` over its lines with a price above zero.
+def median_prices(model: Model) -> DataFrame:
+    """Each product's exact ``median_price`` over its lines with a price above zero; null if it has none.
 
     Lines are counted per price first, and the median is read off the running count. No task ever holds a
     product's prices, as the built-in ``median`` would have it.
     """
-    positive = lines.where(F.col("unit_price") > 0)
+    positive = model.invoice_lines.where(F.col("unit_price") > 0)
     counts = materialize(positive.groupBy("stock_code", "unit_price").count())
     totals = counts.groupBy("stock_code").agg(F.sum("count").alias("total"))
-    running = with_preceding(counts, ["stock_code"], ["unit_price"], sums={"cheaper": F.col("count")})
-    cheaper, total = F.col("cheaper"), F.col("total")
-    return (
-        join_summary(running, totals, "stock_code")
-        .where((2 * cheaper <= total) & (2 * (cheaper + F.col("count")) >= total))
-        .groupBy("stock_code")
-        .agg(F.avg("unit_price").alias("median_price"))
+    running = with_preceding(
+        join_summary(counts, totals, "stock_code"), ["stock_code"], ["unit_price"], sums={"cheaper": F.col("count")}
     )
+    cheaper, total = F.col("cheaper"), F.col("total")
+    middle = running.where((2 * cheaper <= total) & (2 * (cheaper + F.col("count")) >= total))
+    medians = middle.groupBy("stock_code").agg(F.avg("unit_price").alias("median_price"))
+    return materialize(model.goods().select("stock_code").join(medians, "stock_code", "left"))
 
 
 def _finding(factor: int) -> Column:
@@ -40,7 +39,7 @@ def _finding(factor: int) -> Column:
 
 def price_outliers(model: Model, factor: int = 3) -> DataFrame:
     """Product lines whose price is zero, negative, or more than ``factor`` times off the product's median."""
-    compared = join_summary(model.product_lines(), median_prices(model.invoice_lines), "stock_code", "left")
+    compared = model.invoice_lines.join(median_prices(model), "stock_code")
     judged = compared.withColumn("finding", _finding(factor)).where(F.isnotnull("finding"))
     return judged.select("invoice_line_id", "stock_code", "unit_price", "median_price", "finding")
 
@@ -50,11 +49,11 @@ def price_elasticity(model: Model, min_lines: int = 20, min_prices: int = 3, fac
 
     What ``price_outliers`` lists is left out, since a few mistyped prices would swamp the fit.
     """
-    sold = model.product_lines().where(F.col("quantity") > 0).join(model.sales(), "invoice_no", "left_semi")
-    compared = join_summary(sold, median_prices(model.invoice_lines), "stock_code")
     slope = F.regr_slope(F.log("quantity"), F.log("unit_price"))
     return (
-        compared.where(_finding(factor).isNull())
+        model.invoice_lines.join(median_prices(model), "stock_code")
+        .where((F.col("quantity") > 0) & _finding(factor).isNull())
+        .join(model.sales(), "invoice_no")
         .groupBy("stock_code")
         .agg(
             F.count("*").alias("line_count"),

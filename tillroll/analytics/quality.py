@@ -144,13 +144,13 @@ def near_duplicate_lines(lines: DataFrame) -> DataFrame:
     """Lines that repeat an earlier one once cleaned, having escaped through padding, case or number format."""
     alike = ["invoice_no", "stock_code", "quantity", "unit_price", "customer_id", "invoice_date"]
     stored = materialize(lines.select("src_seq", *alike, "line_revenue"))
-    repeated = (
+    repeated = materialize(
         stored.groupBy(*alike)
         .agg(F.min("src_seq").alias("first_src_seq"), F.count("*").alias("lines"))
         .where(F.col("lines") > 1)
     )
     return (
-        join_summary(stored, repeated, alike)
+        stored.join(repeated, alike)
         .where(F.col("src_seq") > F.col("first_src_seq"))
         .select("src_seq", "first_src_seq", "invoice_no", "stock_code", "line_revenue")
     )

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.clock import elapsed_days
 from tillroll.functions.numbers import percentage, sum_if
 from tillroll.model import Model, without_guests
-from tillroll.operators.combine import join_summary
 from tillroll.operators.ordering import as_of
 from tillroll.sources.scratch import materialize
 
@@ -74,11 +73,10 @@ def match_returns_to_orders(model: Model) -> DataFrame:
     keys = ["customer_id", "stock_code"]
     lines = model.product_lines().join(without_guests(model.invoices), "invoice_no")
     returns = materialize(lines.where(_is_return()).select(*keys, "invoice_date", "invoice_line_id", "quantity"))
-    purchases = lines.where(_is_purchase()).withColumn(
-        "purchase", F.struct("invoice_date", "invoice_line_id", "invoice_no", "quantity")
-    )
+    purchase = F.struct("invoice_date", "invoice_line_id", "invoice_no", "quantity").alias("purchase")
+    purchases = lines.where(_is_purchase()).select(*keys, "invoice_date", purchase)
     # Most goods never come back, and their purchases needn't be sorted.
-    candidates = join_summary(purchases, returns.select(*keys).distinct(), keys, "left_semi")
+    candidates = materialize(purchases.join(materialize(returns.select(*keys).distinct()), keys, "left_semi"))
     matched = as_of(
         returns, candidates, keys, "invoice_date", "invoice_line_id", maxima=["purchase"], inclusive=True
     )

@@ -7,20 +7,25 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tillroll.functions.clock import minute_label
-from tillroll.functions.text import squeeze, strip
+from tillroll.functions.text import PADDING, squeeze, strip
 from tillroll.schema import COUNTRY_ALIASES, FEE_CODES, GUEST_ID, MONEY, PRICE
 
-# What a stripped field must look like. The date is month/day/year hour:minute, from the year 1900 on.
-_QUANTITY = r"\A[+-]?\d{1,8}\z"
-_UNIT_PRICE = r"\A[+-]?\d{1,8}(?:\.\d{1,4})?\z"
-_CUSTOMER_ID = r"\A[+-]?\d{1,18}\z"
-_INVOICE_DATE = r"\A(\d\d?)/(\d\d?)/((?:19|[2-9]\d)\d\d) (\d\d?:\d\d?)\z"
+# What a field must look like between its padding. The date is month/day/year hour:minute, from 1900 on.
+_QUANTITY = r"([+-]?\d{1,8})"
+_UNIT_PRICE = r"([+-]?\d{1,8}(?:\.\d{1,4})?)"
+_CUSTOMER_ID = r"([+-]?\d{1,18})"
+_INVOICE_DATE = r"(\d\d?)/(\d\d?)/((?:19|[2-9]\d)\d\d) (\d\d?:\d\d?)"
 
 
-def _parse(text: Column, pattern: str, data_type: str) -> Column:
-    return F.when(text.rlike(pattern), text.try_cast(data_type))
+def _whole_field(pattern: str) -> str:
+    return rf"\A{PADDING}*+{pattern}{PADDING}*+\z"
+
+
+def _parse(text: Column, pattern: str, data_type: DataType | str) -> Column:
+    return F.regexp_extract(text, _whole_field(pattern), 1).try_cast(data_type)
 
 
 def normalize_invoice_no(text: Column) -> Column:
@@ -47,25 +52,23 @@ def canonicalize_country(text: Column, aliases: Mapping[str, str] = COUNTRY_ALIA
 
 def parse_quantity(text: Column) -> Column:
     """A signed integer of up to eight digits."""
-    return _parse(strip(text), _QUANTITY, "long")
+    return _parse(text, _QUANTITY, "long")
 
 
 def parse_unit_price(text: Column) -> Column:
     """A signed decimal with up to eight digits before the point and four after it."""
-    return _parse(strip(text), _UNIT_PRICE, PRICE.simpleString())
+    return _parse(text, _UNIT_PRICE, PRICE)
 
 
 def assign_guest(text: Column, guest_id: int = GUEST_ID) -> Column:
     """The customer's number, or ``guest_id`` for a blank. A malformed number is null, never a guest."""
-    stripped = strip(text)
-    return F.when(stripped == "", F.lit(guest_id)).otherwise(_parse(stripped, _CUSTOMER_ID, "long"))
+    return F.when(text.rlike(_whole_field("")), guest_id).otherwise(_parse(text, _CUSTOMER_ID, "long"))
 
 
 def parse_invoice_date(text: Column) -> Column:
     """A real date and time, month first, with or without leading zeros."""
-    stripped = strip(text)
-    year_first = F.regexp_replace(stripped, _INVOICE_DATE, "$3-$1-$2 $4")
-    return F.when(stripped.rlike(_INVOICE_DATE), year_first.try_cast("timestamp_ntz"))
+    pattern = _whole_field(_INVOICE_DATE)
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "$3-$1-$2 $4").try_cast("timestamp_ntz"))
 
 
 def flag_cancellation(invoice_no: Column, prefix: str = "C") -> Column:

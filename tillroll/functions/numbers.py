@@ -24,7 +24,7 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """The quotient as a decimal with halves rounded away from zero; null if the denominator is zero.
 
-    Decimal division rounds too, and rounding twice would lift 0.04999999 to 0.1. So the quotient is cut
+    Decimal division is inexact too, and rounding twice would lift 0.04999999 to 0.1. So the quotient is cut
     off, exactly, one digit after the last place, and that digit decides.
     """
     shift = 10 ** (places + 1)

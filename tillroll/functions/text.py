@@ -3,24 +3,24 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with Unicode's White_Space property. Spark's plain ``trim`` knows only the first.
-UNICODE_SPACE = (
-    " \t\n\x0b\x0c\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# Character classes. Spark's own ``trim`` would leave tabs and no-break spaces. Cleaning also takes the four
+# ASCII separator controls for padding.
+UNICODE_SPACE = r"\p{IsWhite_Space}"
+PADDING = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
-# Cleaning also takes the four ASCII separator controls for padding.
-PADDING = UNICODE_SPACE + "\x1c\x1d\x1e\x1f"
 
-
-def strip(text: Column, characters: str = PADDING) -> Column:
-    """Remove padding from both ends."""
-    return F.btrim(text, F.lit(characters))
+def strip(text: Column, padding: str = PADDING) -> Column:
+    """Remove padding from both ends. Text that begins and ends with visible ASCII skips the search."""
+    first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
+    outer_runs = rf"\A{padding}++|(?<!{padding}){padding}++\z"
+    return F.when(first.between("!", "~") & last.between("!", "~"), text).otherwise(
+        F.regexp_replace(text, outer_runs, "")
+    )
 
 
 def squeeze(text: Column) -> Column:
     """Remove padding from both ends and turn each inner run of it into one space."""
-    return F.trim(F.regexp_replace(text, f"[{PADDING}]+", " "))
+    return F.trim(F.regexp_replace(text, f"{PADDING}+", " "))
 
 
 def title_case(text: Column) -> Column:

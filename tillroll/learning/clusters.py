@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.analytics.rfm import rfm_profiles
 from tillroll.functions.numbers import or_zero
 from tillroll.learning.regression import log_scale
+from tillroll.mining.baskets import both_ways, build_baskets, pair_counts
 from tillroll.model import Model
 from tillroll.operators.combine import join_summary, stack
 from tillroll.sources.scratch import materialize, materialize_measured
@@ -17,6 +18,10 @@ from tillroll.sources.scratch import materialize, materialize_measured
 # Words are placed in a space with one axis per bit of their hash.
 _AXES = [f"axis_{bit}" for bit in range(48)]
 
+# Two products keep company if they share this many baskets, and the cosine of their baskets is this high.
+_MIN_SHARED_BASKETS = 3
+_MIN_CLOSENESS = 0.1
+
 UNCATEGORIZED = "UNCATEGORIZED"
 
 
@@ -55,9 +60,14 @@ def product_categories(model: Model, categories: int = 12, company_weight: float
     signs = [2 * F.bit_get(F.xxhash64("word"), F.lit(bit)) - 1 for bit in range(len(_AXES))]
     wording = materialize(_directions(words, [sign * F.col("weight") for sign in signs]))
 
-    sold = model.product_lines().join(model.sales(), "invoice_no", "left_semi").select("invoice_no", "stock_code")
-    on_invoice = sold.join(wording, "stock_code").groupBy("invoice_no").agg(*(F.avg(axis).alias(axis) for axis in _AXES))
-    company = _directions(join_summary(sold, on_invoice, "invoice_no"), [F.col(axis) for axis in _AXES])
+    closeness = F.col("baskets_both") / F.sqrt(F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    companions = materialize(
+        both_ways(pair_counts(build_baskets(model), _MIN_SHARED_BASKETS).where(closeness >= _MIN_CLOSENESS))
+        .select("code_a", "code_b", closeness)
+        .toDF("stock_code", "companion", "closeness")
+    )
+    their_wording = companions.join(wording.withColumnRenamed("stock_code", "companion"), "companion")
+    company = _directions(their_wording, [F.col(axis) * F.col("closeness") for axis in _AXES])
     both = stack([wording.withColumn("weight", F.lit(1.0)), company.withColumn("weight", F.lit(company_weight))])
     blended = materialize(_directions(both, [F.col(axis) * F.col("weight") for axis in _AXES]))
     placed = with_clusters(blended, [F.col(axis) for axis in _AXES], "category_id", categories, seed)
@@ -68,8 +78,8 @@ def product_categories(model: Model, categories: int = 12, company_weight: float
         model.goods()
         .join(placed.join(F.broadcast(_labels(words, placed)), "category_id", "left"), "stock_code", "left")
         .join(revenues, "stock_code", "left")
-        .fillna({"category_id": 0, "category_label": UNCATEGORIZED})
-        .select("stock_code", "description", "category_id", "category_label", or_zero("net_revenue").alias("net_revenue"))
+        .fillna({"category_id": 0, "category_label": UNCATEGORIZED, "net_revenue": 0})
+        .select("stock_code", "description", "category_id", "category_label", "net_revenue")
     )
 
 
@@ -93,9 +103,7 @@ def _labels(words: DataFrame, placed: DataFrame, length: int = 3) -> DataFrame:
     """Each category's label: the words that are both common in it and concentrated on it."""
     in_category = words.join(placed, "stock_code").groupBy("category_id", "word", "products").count()
     telling = F.col("count") * F.col("count") / F.col("products")
-    return (
-        in_category.withColumn("place", F.row_number().over(Window.partitionBy("category_id").orderBy(-telling, "word")))
-        .where(F.col("place") <= length)
-        .groupBy("category_id")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " / ").alias("category_label"))
-    )
+    place = F.row_number().over(Window.partitionBy("category_id").orderBy(telling.desc(), "word"))
+    best = in_category.withColumn("place", place).where(F.col("place") <= length)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return best.groupBy("category_id").agg(F.array_join(in_order, " / ").alias("category_label"))

@@ -53,7 +53,8 @@ def forecast_product_demand(model: Model, cutoff: str = QUARTER_START, months: i
     )
 
     share = F.col("lines") / F.col("shop_lines")
-    own_season = (F.col("season_lines") + _SEASON_PRIOR_LINES) / (share * F.col("shop_season_lines") + _SEASON_PRIOR_LINES)
+    like_the_shop = share * F.col("shop_season_lines")
+    own_season = (F.col("season_lines") + _SEASON_PRIOR_LINES) / (like_the_shop + _SEASON_PRIOR_LINES)
     lines = F.col("shop_level") * F.coalesce("shop_season", F.lit(1.0)) * share * own_season
     return (
         products.where(F.col("lines") > 0)

@@ -65,7 +65,12 @@ def predict_lapse(model: Model, cutoff: str = QUARTER_START) -> DataFrame:
 
 
 def predict_customer_spend(model: Model, cutoff: str = QUARTER_START) -> DataFrame:
-    """For each customer with an earlier order, their expected spending in the quarter from ``cutoff``."""
+    """For each customer with an earlier order, their expected spending in the quarter from ``cutoff``.
+
+    That is the chance that they order at all, times what customers like them spend when they do.
+    """
     examples, present = _views(model, cutoff)
-    spend = learn_amount(examples, _features(), F.col("actual_spend"))
+    ordered = F.col("lapsed") == 0
+    chance = learn_probability(examples, _features(), ordered)
+    spend = chance * learn_amount(examples.where(ordered), _features(), F.col("actual_spend"))
     return present.select("customer_id", "previous_spend", "actual_spend", spend.alias("predicted_spend"))

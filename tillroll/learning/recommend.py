@@ -1,14 +1,15 @@
 """Recommending products from what others ordered along with the ones a customer has."""
 
 from dataclasses import replace
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.clock import clock_time
-from tillroll.mining.baskets import build_baskets, pair_counts
+from tillroll.mining.baskets import both_ways, build_baskets, pair_counts
 from tillroll.model import Model
-from tillroll.operators.combine import stack
+from tillroll.operators.combine import spread, stack
 from tillroll.operators.ordering import with_position
 from tillroll.schema import QUARTER_START
 from tillroll.sources.scratch import materialize
@@ -17,21 +18,15 @@ from tillroll.sources.scratch import materialize
 _PRIOR_BASKETS = 10
 
 
-def association_rules(baskets: DataFrame, min_confidence: float) -> DataFrame:
-    """How likely a basket with the product ``owned`` also holds ``stock_code``, where that is likely enough.
+def association_rules(baskets: DataFrame, min_confidence: float, min_shared: int = 3) -> DataFrame:
+    """How likely a basket with the product ``given`` also holds ``stock_code``, where that is likely enough.
 
     A product's confidences add up to the mean size of its baskets, so even a best seller has few rules.
+    They are decimals, so that their sums and thereby the lists don't depend on partitioning.
     """
-    pairs = pair_counts(baskets, min_shared=2)
-    directions = [
-        F.struct(
-            F.col(f"code_{one}").alias("owned"),
-            F.col(f"code_{other}").alias("stock_code"),
-            (F.col("baskets_both") / (F.col(f"baskets_{one}") + _PRIOR_BASKETS)).cast("decimal(10,9)").alias("confidence"),
-        )
-        for one, other in ("ab", "ba")
-    ]
-    return pairs.select(F.inline(F.array(*directions))).where(F.col("confidence") >= min_confidence)
+    confidence = F.col("baskets_both") / (F.col("baskets_a") + _PRIOR_BASKETS)
+    rules = both_ways(pair_counts(baskets, min_shared)).where(confidence >= min_confidence)
+    return rules.select("code_a", "code_b", confidence.cast("decimal(8,7)")).toDF("given", "stock_code", "confidence")
 
 
 def recommend_products(
@@ -49,26 +44,31 @@ def recommend_products(
         .groupBy("customer_id", "stock_code")
         .agg(F.bool_or(is_past).alias("owned"), F.bool_or(~is_past).cast("int").alias("bought_later"))
     )
-    history = purchases.where("owned").select("customer_id", "stock_code")
-    buyers = history.groupBy("stock_code").count()
-    popular = with_position(buyers, [F.desc("count"), "stock_code"], "popularity").drop("count")
-    rules = association_rules(build_baskets(replace(model, invoices=model.orders().where(is_past))), min_confidence)
+    buyers = purchases.where("owned").groupBy("stock_code").count()
+    # From here on a product goes by its place in order of popularity, which is short and breaks ties.
+    places = materialize(with_position(buyers, [F.desc("count"), "stock_code"], "place").drop("count"))
+    past_baskets = build_baskets(replace(model, invoices=model.orders().where(is_past)))
+    rules = materialize(
+        association_rules(past_baskets, min_confidence)
+        .join(places.toDF("place", "given"), "given")
+        .join(places.toDF("suggestion", "stock_code"), "stock_code")
+        .select("place", "suggestion", "confidence")
+    )
 
-    suggested = history.toDF("customer_id", "owned").join(rules.join(popular, "stock_code"), "owned")
+    known = spread(purchases.join(places, "stock_code").drop("stock_code"), "customer_id", "place")
+    suggested = known.where("owned").join(rules, "place").select("customer_id", "suggestion", "confidence")
     # However many of the most popular products a customer owns, this many of them leave enough others.
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("popularity")
-    fillers = history.groupBy("customer_id").count().select("customer_id", places).join(popular, "popularity")
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc_nulls_last("score"), "popularity")
+    sizes = spread(purchases.where("owned").groupBy("customer_id").count(), "customer_id")
+    popular = sizes.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("count") + count)), F.lit(Decimal(0)))
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "place")
     return (
-        stack([suggested.drop("owned"), fillers, purchases])
-        .groupBy("customer_id", "stock_code")
-        .agg(
-            F.sum("confidence").alias("score"),
-            *(F.max(name).alias(name) for name in ("popularity", "owned", "bought_later")),
-        )
+        stack([suggested.union(popular).withColumnRenamed("suggestion", "place"), known])
+        .groupBy("customer_id", "place")
+        .agg(F.sum("confidence").alias("score"), *(F.max(name).alias(name) for name in ("owned", "bought_later")))
         .fillna({"owned": False, "bought_later": 0})
-        .where(F.isnotnull("popularity") & ~F.col("owned"))
+        .where(F.isnotnull("score") & ~F.col("owned"))
         .withColumn("list_rank", F.row_number().over(best_first))
         .where(F.col("list_rank") <= count)
+        .join(places, "place")
         .select("customer_id", F.col("list_rank").cast("long"), "stock_code", "bought_later")
     )

@@ -1,4 +1,7 @@
-"""Generalized linear models, which MLlib fits in a handful of passes that each sum a small matrix."""
+"""Linear models, which MLlib fits in a handful of passes that each sum a small matrix.
+
+A fitted model comes back as a column expression in its features, so scoring is an ordinary projection.
+"""
 
 from collections.abc import Sequence
 
@@ -12,9 +15,6 @@ from tillroll.sources.scratch import materialize_measured
 # A light ridge penalty keeps the fit defined when features are constant or repeat each other.
 _RIDGE = 1e-3
 
-# Keeps predictions finite for features far outside those trained on.
-_MAX_LINEAR_PREDICTOR = 50.0
-
 
 def log_scale(value: Column | str) -> Column:
     """The logarithm of 1 plus the value, with anything negative or null taken as 0."""
@@ -22,30 +22,40 @@ def log_scale(value: Column | str) -> Column:
 
 
 def learn_probability(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
-    """Fit a logistic regression, and return the probability of ``outcome`` as an expression in the features."""
-    linear, mean = _fit(examples, features, outcome, "binomial")
-    return F.lit(0.5 if mean is None else mean) if linear is None else 1 / (1 + F.exp(-linear))
+    """The probability of ``outcome`` by logistic regression. Without both outcomes, just their smoothed rate."""
+    linear, labels = _fit(examples, features, outcome, "binomial")
+    if linear is None:
+        return F.lit(((labels["highest"] or 0) * labels["count"] + 1) / (labels["count"] + 2))
+    return 1 / (1 + F.exp(-linear))
 
 
 def learn_amount(examples: DataFrame, features: Sequence[Column], amount: Column) -> Column:
-    """Fit a Poisson regression, and return the expected ``amount``, never negative, as an expression."""
-    linear, mean = _fit(examples, features, F.greatest(amount, F.lit(0)), "poisson")
-    return F.lit(mean or 0.0) if linear is None else F.exp(linear)
-
-
-def _fit(
-    examples: DataFrame, features: Sequence[Column], label: Column, family: str
-) -> tuple[Column | None, float | None]:
-    """The linear predictor and the mean label. There is no predictor if the labels don't vary."""
+    """The expected ``amount``, finite and never negative, by least squares on a log scale.
+
+    The log scale keeps a few huge amounts from deciding the fit, but aims below the mean. So the estimates
+    are scaled until they add up to the examples' amounts.
+    """
+    linear, labels = _fit(examples, features, log_scale(amount), "gaussian")
+    highest = F.lit(labels["highest"] or 0.0)
+    if linear is None:
+        return F.expm1(highest)
+    typical = F.exp(F.least(linear, highest))
+    (scale,) = examples.agg(F.sum(F.greatest(amount, F.lit(0))) / F.sum(typical)).first()
+    return scale * typical
+
+
+def _fit(examples: DataFrame, features: Sequence[Column], label: Column, family: str) -> tuple[Column | None, dict]:
+    """The linear predictor, or none if the labels don't vary, and the labels' count and range."""
     values = [feature.cast("double") for feature in features]
     rows, labels = materialize_measured(
         examples.select(F.array(*values).alias("features"), label.cast("double").alias("label")),
-        mean=F.avg("label"),
-        vary=F.min("label") < F.max("label"),
+        count=F.count("*"),
+        lowest=F.min("label"),
+        highest=F.max("label"),
     )
-    if not labels["vary"]:
-        return None, labels["mean"]
+    if labels["lowest"] == labels["highest"]:
+        return None, labels
     regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-4)
     fitted = regression.fit(rows.withColumn("features", array_to_vector("features")))
-    linear = sum((float(weight) * value for weight, value in zip(fitted.coefficients, values)), fitted.intercept)
-    return F.least(linear, F.lit(_MAX_LINEAR_PREDICTOR)), labels["mean"]
+    weights = fitted.coefficients.toArray().tolist()
+    return sum((weight * value for weight, value in zip(weights, values)), fitted.intercept), labels

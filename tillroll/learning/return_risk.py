@@ -37,7 +37,7 @@ def predict_order_returns(
     An order is judged by its size and by how often its customer, country and products were cancelled in
     earlier months. Training leaves out the last ``settling_days``, whose returns mostly haven't come in yet.
     """
-    invoices = (
+    invoices = materialize(
         without_guests(model.before(end).invoices)
         .join(model.customers, "customer_id", "left")
         .fillna("", "country")

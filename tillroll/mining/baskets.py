@@ -19,8 +19,8 @@ from tillroll.sources.scratch import materialize, materialize_measured
 
 def build_baskets(model: Model, piece_size: int = PIECE_SIZE) -> DataFrame:
     """The non-empty baskets by ``invoice_no``, as a stored table in the form of ``in_pieces``."""
-    sold = model.product_lines().join(model.sales(), "invoice_no", "left_semi")
-    return materialize(in_pieces(sold, "invoice_no", "stock_code", piece_size))
+    sold = model.product_lines().join(model.sales(), "invoice_no")
+    return materialize(in_pieces(sold, "invoice_no", "stock_code", piece_size, sized_by=model.invoice_lines))
 
 
 def basket_items(baskets: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def shared_baskets(baskets: DataFrame, min_shared: int) -> DataFrame:
 
 def pair_counts(baskets: DataFrame, min_shared: int) -> DataFrame:
     """``shared_baskets`` as ``code_a``, ``code_b`` and ``baskets_both``, with the baskets of each alone."""
-    counts = basket_counts(baskets).hint("rebalance")
+    counts = materialize(basket_counts(baskets))
     return (
         shared_baskets(baskets, min_shared)
         .toDF("code_a", "code_b", "baskets_both")
@@ -86,6 +86,18 @@ def pair_counts(baskets: DataFrame, min_shared: int) -> DataFrame:
     )
 
 
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each row of ``pair_counts`` as it is, and again with its two products swapped."""
+    directions = [
+        F.struct(
+            *(F.col(f"{name}_{one}").alias(f"{name}_a") for name in ("code", "baskets")),
+            *(F.col(f"{name}_{other}").alias(f"{name}_b") for name in ("code", "baskets")),
+        )
+        for one, other in ("ab", "ba")
+    ]
+    return pairs.select(F.inline(F.array(*directions)), "baskets_both")
+
+
 def product_pair_affinity(baskets: DataFrame, min_shared: int = 3) -> DataFrame:
     """Pairs of products with the confidence that one brings the other, and their lift over chance."""
     both, first, second = (F.col(f"baskets_{side}").cast("double") for side in ("both", "a", "b"))

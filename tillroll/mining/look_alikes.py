@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.hashing import group_fingerprint
 from tillroll.model import Model
-from tillroll.operators.pieces import in_pieces, pairs_in_pieces
+from tillroll.operators.combine import spread
+from tillroll.operators.pieces import PIECE_SIZE, in_pieces, pairs_in_pieces
 from tillroll.operators.twins import pairs_of_members, with_representative
 from tillroll.sources.scratch import materialize
 
@@ -22,7 +23,9 @@ def similar_customers(
     ranges = materialize(
         model.product_lines().join(model.orders(), "invoice_no").select("customer_id", "stock_code").distinct()
     )
-    sized = ranges.groupBy("customer_id").agg(F.count("*").alias("size"), group_fingerprint("stock_code").alias("range"))
+    sized = ranges.groupBy("customer_id").agg(
+        F.count("*").alias("size"), group_fingerprint("stock_code").alias("range")
+    )
     customers = with_representative(sized.where(F.col("size") >= min_products), "customer_id", "range")
     searched = customers.where(F.col("customer_id") == F.col("representative")).select("customer_id", "size")
 
@@ -50,15 +53,17 @@ def similar_customers(
 
 def _candidates(ranges: DataFrame, bands: int, band_size: int) -> DataFrame:
     """Pairs of (size, customer) that agree in all minimum hashes of some band, once per such band."""
-    customer = F.struct("size", "customer_id").alias("customer")
+    # A range's products are brought together, in pieces, so that its minima are taken before the next shuffle.
+    piece = F.pmod(F.xxhash64("stock_code"), F.ceil(F.col("size") / PIECE_SIZE))
     minima = [F.min(F.xxhash64("seed", F.lit(place))) for place in range(band_size)]
     buckets = materialize(
-        ranges.select("customer_id", "size", F.xxhash64("stock_code").alias("code"))
+        spread(ranges.withColumn("piece", piece), "customer_id", "piece")
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .withColumn("seed", F.xxhash64("code", "band"))
+        .withColumn("seed", F.xxhash64("stock_code", "band"))
         .groupBy("customer_id", "size", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
-        .select("bucket", customer)
+        .select("bucket", F.struct("size", "customer_id").alias("customer"))
     )
-    shared = materialize(in_pieces(buckets, "bucket", "customer").where((F.size("members") > 1) | (F.col("pieces") > 1)))
-    return pairs_in_pieces(shared, "bucket").drop("bucket")
+    shared = materialize(buckets.groupBy("bucket").count().where(F.col("count") > 1))
+    company = materialize(in_pieces(buckets.join(shared, "bucket", "left_semi"), "bucket", "customer"))
+    return pairs_in_pieces(company, "bucket").drop("bucket")

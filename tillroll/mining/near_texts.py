@@ -10,7 +10,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.combine import stack
+from tillroll.operators.combine import spread, stack
 from tillroll.operators.twins import pairs_of_members, with_representative
 from tillroll.sources.scratch import materialize, materialize_measured
 
@@ -50,11 +50,14 @@ def _candidates(texts: DataFrame, crowd: int) -> DataFrame:
     """
     texts, pairs = texts.withColumn("key", F.lit(0).cast("long")), []
     while True:
+        texts = spread(texts, "key", "id")
         filed, seeking = _keys(texts, _GROWTHS[:1]), _keys(texts, _GROWTHS)
         splittable = filed.where(F.col("length") > SEGMENTS).groupBy("key").count()
         crowded, found = materialize_measured(splittable.where(F.col("count") > crowd), keys=F.count("*"))
         roomy = filed.join(crowded, "key", "left_anti").select("key", F.col("id").alias("other"))
-        pairs.append(seeking.join(roomy, "key").where(F.col("id") != F.col("other")).select("id", "other"))
+        # Size estimates don't see that a text has many keys, and would have one side broadcast.
+        matches = seeking.join(roomy.hint("shuffle_hash"), "key")
+        pairs.append(matches.where(F.col("id") != F.col("other")).select("id", "other"))
         if not found["keys"]:
             break
         texts = materialize(seeking.join(crowded, "key", "left_semi").select("key", "id", "text").distinct())

@@ -10,7 +10,7 @@ from tillroll.functions.numbers import or_zero
 from tillroll.mining.baskets import basket_items, largest_baskets, pair_counts
 from tillroll.operators.combine import join_summary, stack
 from tillroll.operators.components import connected_components
-from tillroll.operators.pieces import pairs_in_array
+from tillroll.operators.pieces import pairs_in_array, with_each_piece
 from tillroll.sources.scratch import materialize, materialize_measured
 
 
@@ -47,8 +47,9 @@ def page_rank(baskets: DataFrame, damping: float, tolerance: float) -> DataFrame
     """
 
     def basket_totals(values: DataFrame) -> DataFrame:
-        per_basket = values.groupBy("invoice_no").agg(F.sum("value").alias("total"))
-        shares = basket_items(join_summary(baskets, per_basket, "invoice_no")).groupBy("stock_code")
+        per_basket = values.groupBy("invoice_no", "pieces").agg(F.sum("value").alias("total"))
+        per_piece = with_each_piece(per_basket).drop("pieces").hint("shuffle_hash")
+        shares = basket_items(baskets.join(per_piece, ["invoice_no", "piece"])).groupBy("stock_code")
         return shares.agg(F.sum("total").alias("total"), F.count("*").alias("baskets"))
 
     def multiply(vector: DataFrame) -> DataFrame:
@@ -122,8 +123,8 @@ def _with_oversized(links: DataFrame, oversized: DataFrame) -> DataFrame:
         .where(F.col("invoice_no") != F.col("home"))
         .select("kind", "home", "invoice_no", "pieces")
         .distinct()
-        .select("kind", "home", "invoice_no", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"))
-        .join(oversized, ["invoice_no", "piece"])
+        .transform(with_each_piece)
+        .join(oversized.hint("shuffle_hash"), ["invoice_no", "pieces", "piece"])
         .select("kind", "home", F.explode("members").alias("other"))
         .distinct()
         .join(at_home, ["home", "other"], "left_anti")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import fields
+from tillroll.functions.generators import computed_once
 from tillroll.schema import EXPORT_FIELDS
 
 _READERS = {
@@ -44,13 +45,12 @@ def parse_rows(export: DataFrame) -> DataFrame:
     ``malformed`` divide the result.
     """
     text = {name: F.coalesce(name, F.lit("")) for name in EXPORT_FIELDS}
-    values = {name: read(text[name]).alias(name) for name, read in _READERS.items()}
+    values = {name: read(text[name]) for name, read in _READERS.items()}
     typed = export.select(
         *(name for name in export.columns if name not in EXPORT_FIELDS),
         F.struct(*(text[name].alias(name) for name in EXPORT_FIELDS)).alias("raw"),
-        *(values[name] for name in EXPORT_FIELDS if name not in CHECKED_FIELDS),
-        # Filters aren't pushed through a generator. Otherwise each would get its own copy of the parsing.
-        F.inline(F.array(F.struct(*(values[name] for name in CHECKED_FIELDS)))),
+        *(values[name].alias(name) for name in EXPORT_FIELDS if name not in CHECKED_FIELDS),
+        computed_once(**{name: values[name] for name in CHECKED_FIELDS}),
     )
     return typed.withColumns(
         {

@@ -1,16 +1,26 @@
-"""Stacking and joining DataFrames."""
+"""Stacking, spreading and joining DataFrames."""
 
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from tillroll.session import shuffle_partitions
+
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows over all partitions ahead of a step that multiplies them.
+
+    Spark sizes tasks by the bytes that go in, and would give a few of them all the work.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate on the same keys, when one key may hold a large share of the rows.
 

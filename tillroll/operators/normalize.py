@@ -93,6 +93,14 @@ def build_invoice_lines(lines: DataFrame, first_id: int = 1) -> DataFrame:
     return with_position(lines.select("src_seq", *details), ["src_seq"], line_id, first_id).drop("src_seq")
 
 
+BUILDERS = {
+    "customers": build_customers,
+    "products": build_products,
+    "invoices": build_invoices,
+    "invoice_lines": build_invoice_lines,
+}
+
+
 def build_model(lines: DataFrame) -> Model:
     """All four tables. Each reads the lines, so these should be a stored table."""
-    return Model(build_customers(lines), build_products(lines), build_invoices(lines), build_invoice_lines(lines))
+    return Model(**{table: build(lines) for table, build in BUILDERS.items()})

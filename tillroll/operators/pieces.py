@@ -4,32 +4,51 @@ Nearly every group, such as the products on an invoice, fits in one short array.
 hash into as many *pieces* as it needs, so no group is ever gathered in one row or worked on by one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.combine import join_summary
+from tillroll.operators.combine import spread
 from tillroll.sources.scratch import materialize, materialize_measured
 
 PIECE_SIZE = 256
 
 
-def in_pieces(rows: DataFrame, group: str, member: str, piece_size: int = PIECE_SIZE) -> DataFrame:
-    """Each group's distinct ``members``, sorted, in ``pieces`` rows numbered by ``piece`` from 0."""
+def in_pieces(
+    rows: DataFrame, group: str, member: str, piece_size: int = PIECE_SIZE, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Each group's distinct ``members``, sorted, in up to ``pieces`` rows numbered by ``piece`` from 0.
+
+    Sizing the groups takes a pass of its own. ``sized_by`` may name a superset of the rows that is cheaper to read.
+    """
+    sized_by = rows if sized_by is None else sized_by
     long_groups, found = materialize_measured(
-        rows.groupBy(group).count().where(F.col("count") > piece_size), count=F.count("*")
+        sized_by.groupBy(group).count().where(F.col("count") > piece_size), count=F.count("*")
     )
-    if found["count"]:
-        needed = F.ceil(F.count_distinct(member) / piece_size).alias("pieces")
-        sizes = materialize(rows.join(long_groups, group, "left_semi").groupBy(group).agg(needed))
-        rows = rows.join(sizes, group, "left").fillna(1, "pieces")
-    else:
-        rows = rows.withColumn("pieces", F.lit(1).cast("long"))
-    return regroup(rows.withColumn("piece", F.pmod(F.xxhash64(member), F.col("pieces"))), group, member)
+    if not found["count"]:
+        whole = rows.groupBy(group).agg(_members(member))
+        return whole.select(group, F.lit(1).alias("pieces"), F.lit(0).alias("piece"), "members")
+
+    # Grouping by a struct instead of the join's key gives an aggregate its own shuffle. Only then may adaptive
+    # execution split a hot group in the join before it.
+    distinct = sized_by.join(long_groups, group).select(F.struct(group, member).alias("row")).distinct()
+    sizes = distinct.groupBy(f"row.{group}").agg(F.ceil(F.count("*") / piece_size).cast("int").alias("pieces"))
+    placed = rows.join(materialize(sizes), group, "left").fillna(1, "pieces")
+    return regroup(placed.withColumn("piece", F.pmod(F.hash(member), F.col("pieces"))), group, member)
 
 
 def regroup(rows: DataFrame, group: str, member: str) -> DataFrame:
-    """Put members that know their ``piece`` back into arrays."""
-    return rows.groupBy(group, "pieces", "piece").agg(F.sort_array(F.collect_set(member)).alias("members"))
+    """Put members that know their ``piece`` into arrays."""
+    pieces = rows.groupBy(F.struct(group, "pieces", "piece").alias("place")).agg(_members(member))
+    return pieces.select("place.*", "members")
+
+
+def _members(member: str) -> Column:
+    return F.sort_array(F.collect_set(member)).alias("members")
+
+
+def with_each_piece(groups: DataFrame) -> DataFrame:
+    """Repeat a group's row for each ``piece``, so that a join to its pieces is spread like they are."""
+    return groups.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
 
 
 def pairs_in_array(rows: DataFrame, *kept: str) -> DataFrame:
@@ -49,7 +68,8 @@ def pairs_in_pieces(pieces: DataFrame, group: str) -> DataFrame:
     earlier_pieces = F.explode(F.sequence(F.lit(0), F.col("piece") - 1)).alias("piece")
     visitors = several.where(F.col("piece") > 0).select(group, earlier_pieces, F.col("members").alias("visitors"))
     across = (
-        join_summary(visitors, several, [group, "piece"])
+        spread(visitors, group, "piece")
+        .join(several.hint("shuffle_hash"), [group, "piece"])
         .select(group, F.explode("visitors").alias("one"), "members")
         .select(group, "one", F.explode("members").alias("other"))
         .select(group, F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))

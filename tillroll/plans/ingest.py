@@ -60,7 +60,7 @@ def load_files_strictly(records: DataFrame, location: str) -> DataFrame:
         records = scratch.materialize(records)
         rows = export_csv.usable_records(records).withColumnRenamed("record_no", "src_seq")
         parsed = scratch.materialize(cleaning.parse_rows(cleaning.dedup_exact(rows, "file_no")).drop("raw"))
-        verdicts = snapshot.append("verdicts", _judge_files(records, parsed))
+        verdicts = snapshot.append("verdicts", _verdicts(records, parsed))
         loaded = verdicts.where(F.col("status") == "loaded")
         lines = cleaning.well_formed(parsed, "file_no").join(loaded, "file_no", "left_semi")
         snapshot.append("lines", lines.withColumnRenamed("src_seq", "record_no"))
@@ -68,7 +68,7 @@ def load_files_strictly(records: DataFrame, location: str) -> DataFrame:
     return snapshot.read("verdicts")
 
 
-def _judge_files(records: DataFrame, parsed: DataFrame) -> DataFrame:
+def _verdicts(records: DataFrame, parsed: DataFrame) -> DataFrame:
     layouts = records.where(F.isnotnull("problem") | (F.col("record_no") == 0))
     values = parsed.select("file_no", F.col("src_seq").alias("record_no"), F.col("bad_field").alias("problem"))
     findings = stack([layouts.select(*values.columns), values])

@@ -4,7 +4,9 @@ Beside the four tables, a load publishes ``quarantine`` (malformed rows) and ``l
 a load from CSV also ``refused_records``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import or_zero
@@ -48,7 +50,13 @@ def load_export(export: DataFrame, location: str, strict: bool = False) -> DataF
     Malformed rows are quarantined, or with ``strict`` abort the load. Whatever goes wrong and whenever, the
     earlier model stays readable until the new one is complete.
     """
-    return _load(export, Snapshot.latest(export.sparkSession, location).emptied(), strict)
+    snapshot = Snapshot.latest(export.sparkSession, location).emptied()
+    with scratch.scope():
+        staged = stage_export(export)
+        quarantine = cleaning.malformed(staged, "copies")
+        if strict and (first := quarantine.select("src_seq", _complaint()).orderBy("src_seq").first()):
+            raise MalformedExportError(f"Row {first.src_seq}: {first.problem}")
+        return _publish_model(snapshot, staged, quarantine=quarantine)
 
 
 def load_records(records: DataFrame, location: str, strict: bool = False, source: str = "") -> DataFrame:
@@ -57,30 +65,38 @@ def load_records(records: DataFrame, location: str, strict: bool = False, source
     snapshot.notes["source"] = source
     with scratch.scope():
         records = scratch.materialize(records)
-        refused = export_csv.refused_records(records)
-        if strict and (first := refused.orderBy("file_no", "record_no").first()):
+        staged, refused = stage_export(export_csv.as_export(records)), export_csv.refused_records(records)
+        quarantine = export_csv.with_origin(cleaning.malformed(staged, "copies"))
+        faults = stack([refused, quarantine.select("file_no", "record_no", _complaint())])
+        if strict and (first := faults.orderBy("file_no", "record_no").first()):
             raise MalformedExportError(f"File {first.file_no}, record {first.record_no}: {first.problem}")
-        return _load(export_csv.as_export(records), snapshot, strict, refused_records=refused)
+        return _publish_model(snapshot, staged, quarantine=quarantine, refused_records=refused)
 
 
 def load_folder(spark: SparkSession, export_folder: str, location: str, strict: bool = False) -> DataFrame:
-    """Like ``load_export``, for a folder of CSV files that are taken in name order."""
-    return load_records(export_csv.read_folder(spark, export_folder), location, strict)
+    """Like ``load_export``, for a folder of CSV files that are numbered from 1 and taken in name order."""
+    with scratch.scope():
+        return load_records(export_csv.read_folder(spark, export_folder), location, strict)
 
 
-def _load(export: DataFrame, snapshot: Snapshot, strict: bool, **further_tables: DataFrame) -> DataFrame:
-    with scratch.scope():
-        staged = stage_export(export)
-        quarantine = cleaning.malformed(staged, "copies")
-        if strict and (first := quarantine.orderBy("src_seq").first()):
-            raise MalformedExportError(f"Row {first.src_seq}: malformed {first.bad_field} {first.bad_value!r}")
-        tables = normalize.build_model(cleaning.well_formed(staged)).tables()
-        snapshot.replace_all({**tables, "quarantine": quarantine, **further_tables})
-        written = model_in(snapshot)
-        last_steps = {
-            "check": lambda: require_valid(written),
-            "audit": lambda: snapshot.replace("load_audit", load_audit(staged, written)),
-        }
-        audit = run_together(snapshot.spark, last_steps)["audit"]
+def _complaint() -> Column:
+    return F.format_string("malformed %s '%s'", "bad_field", "bad_value").alias("problem")
+
+
+def _publish_model(snapshot: Snapshot, staged: DataFrame, **further_tables: DataFrame) -> DataFrame:
+    """Write the four tables, check and count them as written, and only then publish."""
+    lines = cleaning.well_formed(staged)
+
+    def write(table: str) -> None:
+        snapshot.replace(table, normalize.BUILDERS[table](lines))
+
+    writes = {table: partial(write, table) for table in normalize.BUILDERS}
+    run_together(snapshot.spark, {**writes, "further": partial(snapshot.replace_all, further_tables)})
+    written = model_in(snapshot)
+    last_steps = {
+        "check": lambda: require_valid(written),
+        "audit": lambda: snapshot.replace("load_audit", load_audit(staged, written)),
+    }
+    audit = run_together(snapshot.spark, last_steps)["audit"]
     snapshot.publish()
     return audit

@@ -2,20 +2,22 @@
 
 An export holds new invoices, and some that are sent again. ``merge_export`` keeps the stored version of
 those, ``replace_resent_invoices`` takes the exported one, and ``reconcile_export`` shows how they differ.
-Each job publishes all its changes in one step, and changes nothing when it is run a second time.
+Each job publishes all its changes in one step, and can be run a second time without harm. Malformed rows
+are published as ``merge_quarantine``, and the ``refused`` records of CSV files as ``merge_refused_records``.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.hashing import group_fingerprint
 from tillroll.functions.numbers import or_zero, sum_if
 from tillroll.model import Model
 from tillroll.operators import cleaning, normalize
 from tillroll.operators.combine import join_summary, stack
 from tillroll.operators.constraints import require_valid
 from tillroll.plans.load import stage_export
-from tillroll.schema import MODEL_SCHEMAS
 from tillroll.sources import scratch
+from tillroll.sources.rewrite import delete_keys
 from tillroll.sources.snapshots import Snapshot
 from tillroll.sources.stored_model import model_in
 
@@ -25,18 +27,34 @@ def new_lines(lines: DataFrame, stored: Model) -> DataFrame:
     return lines.join(stored.invoices, "invoice_no", "left_anti")
 
 
-def _additions(lines: DataFrame, stored: Model) -> Model:
-    """The model of some lines, with line ids after the stored ones and only unknown customers and products."""
+def _append_lines(snapshot: Snapshot, stored: Model, lines: DataFrame) -> Model:
+    """Append the model of some lines, check what was added and return it.
+
+    Line ids go on from the stored ones, and only unknown customers and products are added.
+    """
     (last_id,) = stored.invoice_lines.agg(or_zero(F.max("invoice_line_id"))).first()
-    return Model(
+    additions = Model(
         normalize.build_customers(lines).join(stored.customers, "customer_id", "left_anti"),
         normalize.build_products(lines).join(stored.products, "stock_code", "left_anti"),
         normalize.build_invoices(lines),
         normalize.build_invoice_lines(lines, last_id + 1),
     )
+    added = Model(**snapshot.append_all(additions.tables()))
+    require_valid(added, parents=model_in(snapshot))
+    return added
+
 
+def _screen(snapshot: Snapshot, export: DataFrame, refused: DataFrame | None) -> DataFrame:
+    """Quarantine what can't be read of an export, in place of the last merge's, and return its clean lines."""
+    staged = stage_export(export)
+    snapshot.replace("merge_quarantine", cleaning.malformed(staged, "copies"))
+    snapshot.forget("merge_refused_records")
+    if refused is not None:
+        snapshot.append("merge_refused_records", refused)
+    return cleaning.well_formed(staged)
 
-def merge_export(export: DataFrame, location: str) -> DataFrame:
+
+def merge_export(export: DataFrame, location: str, refused: DataFrame | None = None) -> DataFrame:
     """Add an export's new invoices to the model, and return each table's rows before, added and after.
 
     Stored rows never change, so only the additions are written, and only they need checking.
@@ -44,13 +62,8 @@ def merge_export(export: DataFrame, location: str) -> DataFrame:
     snapshot = Snapshot.latest(export.sparkSession, location)
     stored = model_in(snapshot)
     with scratch.scope():
-        staged = stage_export(export)
-        lines = scratch.materialize(new_lines(cleaning.well_formed(staged), stored))
-        snapshot.forget("merge_quarantine")
-        tables = {**_additions(lines, stored).tables(), "merge_quarantine": cleaning.malformed(staged, "copies")}
-        written = snapshot.append_all(tables)
-        added = Model(**{name: written[name] for name in MODEL_SCHEMAS})
-        require_valid(added, parents=model_in(snapshot))
+        lines = scratch.materialize(new_lines(_screen(snapshot, export, refused), stored))
+        added = _append_lines(snapshot, stored, lines)
     snapshot.publish()
     return (
         stored.row_counts()
@@ -60,7 +73,7 @@ def merge_export(export: DataFrame, location: str) -> DataFrame:
     )
 
 
-def replace_resent_invoices(export: DataFrame, location: str) -> DataFrame:
+def replace_resent_invoices(export: DataFrame, location: str, refused: DataFrame | None = None) -> DataFrame:
     """Merge an export whose invoices replace their stored header and all their stored lines.
 
     Returns every invoice number of the merged model with its ``origin``: stored, replaced or new.
@@ -68,19 +81,10 @@ def replace_resent_invoices(export: DataFrame, location: str) -> DataFrame:
     snapshot = Snapshot.latest(export.sparkSession, location)
     stored = model_in(snapshot)
     with scratch.scope():
-        staged = stage_export(export)
-        additions = _additions(cleaning.well_formed(staged), stored)
-        snapshot.forget("invoices", "invoice_lines", "merge_quarantine")
-        tables = {**additions.tables(), "merge_quarantine": cleaning.malformed(staged, "copies")}
-        written = snapshot.append_all(tables)
-        added = Model(**{name: written[name] for name in MODEL_SCHEMAS})
-        require_valid(added, parents=model_in(snapshot))
-    snapshot.append_all(
-        {
-            name: stored.tables()[name].join(added.invoices, "invoice_no", "left_anti")
-            for name in ("invoices", "invoice_lines")
-        }
-    )
+        lines = _screen(snapshot, export, refused)
+        sent = scratch.materialize(lines.select("invoice_no").distinct())
+        delete_keys(snapshot, {"invoices": sent, "invoice_lines": sent})
+        added = _append_lines(snapshot, stored, lines)
     snapshot.publish()
 
     was_stored = stored.invoices.select("invoice_no", F.lit(True).alias("stored"))
@@ -118,13 +122,12 @@ def reconcile_export(lines: DataFrame, stored: Model) -> DataFrame:
     return compared.join(differences, "invoice_no")
 
 
-def recount_products(lines: DataFrame, stored: Model) -> DataFrame:
-    """The product table as new lines would leave it, with an ``action``: kept, inserted or recomputed.
+def recount_products(new_votes: DataFrame, stored: Model) -> DataFrame:
+    """The product table after the ``description_votes`` of new lines, with ``action`` kept, inserted or recomputed.
 
     Each stored line is a vote for its product's stored description, which also wins a tie. Mean prices are
     taken over stored and new lines together.
     """
-    new_votes = scratch.materialize(normalize.description_votes(lines))
     touched = stored.products.join(new_votes.select("stock_code").distinct(), "stock_code", "left_semi")
     stored_tallies = stored.invoice_lines.groupBy("stock_code").agg(*normalize.line_tallies())
     # Without a ``first_src_seq``, the stored description sorts ahead of every exported one.
@@ -150,13 +153,17 @@ def recount_products(lines: DataFrame, stored: Model) -> DataFrame:
 def upsert_products(export: DataFrame, location: str) -> DataFrame:
     """Publish ``recount_products`` for an export's new invoices as the model's products, and return it.
 
-    Votes and prices are counted afresh from the lines, so a second run counts no line twice.
+    Votes and prices are counted afresh from the lines, so none is ever counted twice. If the model's latest
+    version came from these very lines, it stands.
     """
     snapshot = Snapshot.latest(export.sparkSession, location)
     stored = model_in(snapshot)
     with scratch.scope():
-        recounted = recount_products(new_lines(cleaning.clean_lines(export), stored), stored)
-        actions = snapshot.replace("product_actions", recounted)
-    snapshot.replace("products", actions.drop("action"))
-    snapshot.publish()
-    return actions
+        votes = normalize.description_votes(new_lines(cleaning.clean_lines(export), stored))
+        votes, found = scratch.materialize_measured(votes, source=F.to_json(group_fingerprint(*votes.columns)))
+        if snapshot.notes.get("recount") != [found["source"], snapshot.version]:
+            actions = snapshot.replace("product_actions", recount_products(votes, stored))
+            snapshot.replace("products", actions.drop("action"))
+            snapshot.notes["recount"] = [found["source"], snapshot.version + 1]
+            snapshot.publish()
+    return snapshot.read("product_actions")

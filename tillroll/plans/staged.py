@@ -10,6 +10,7 @@ from tillroll.operators.combine import join_summary
 from tillroll.operators.normalize import HEADER_COLUMNS
 from tillroll.schema import MODEL_SCHEMAS, PRIMARY_KEYS
 from tillroll.sources import scratch
+from tillroll.sources.rewrite import delete_keys
 from tillroll.sources.snapshots import Snapshot
 from tillroll.sources.stored_model import model_in
 
@@ -30,10 +31,10 @@ def screen_batch(invoices: DataFrame, lines: DataFrame, stored: Model) -> Screen
     A row is rejected for the first of: a null, a key that a different staged row claims too, and a reference
     to something unknown. Lines of a rejected invoice go with it, unless that invoice is already stored.
     """
-    judged_invoices = _judge(invoices, "invoices", unknown_customer=stored.customers.select("customer_id"))
-    accepted_invoices = _accepted(judged_invoices)
+    checked_invoices = _with_reasons(invoices, "invoices", unknown_customer=stored.customers.select("customer_id"))
+    accepted_invoices = _accepted(checked_invoices)
     known_invoices = stored.invoices.select("invoice_no").union(accepted_invoices.select("invoice_no"))
-    judged_lines = _judge(
+    checked_lines = _with_reasons(
         lines,
         "invoice_lines",
         unknown_invoice=known_invoices,
@@ -41,11 +42,11 @@ def screen_batch(invoices: DataFrame, lines: DataFrame, stored: Model) -> Screen
     )
     rejected = F.isnotnull("reason")
     return ScreenedBatch(
-        accepted_invoices, _accepted(judged_lines), judged_invoices.where(rejected), judged_lines.where(rejected)
+        accepted_invoices, _accepted(checked_lines), checked_invoices.where(rejected), checked_lines.where(rejected)
     )
 
 
-def _judge(staged: DataFrame, table: str, **known_keys: DataFrame) -> DataFrame:
+def _with_reasons(staged: DataFrame, table: str, **known_keys: DataFrame) -> DataFrame:
     """The distinct rows with ``copies`` and a ``reason``, which is null for a sound row."""
     columns, key = MODEL_SCHEMAS[table].names, PRIMARY_KEYS[table]
     rows = staged.groupBy(*columns).agg(F.count("*").alias("copies"))
@@ -62,8 +63,8 @@ def _judge(staged: DataFrame, table: str, **known_keys: DataFrame) -> DataFrame:
     return scratch.materialize(rows.select(*columns, "copies", reason.alias("reason")))
 
 
-def _accepted(judged: DataFrame) -> DataFrame:
-    return judged.where(F.isnull("reason")).drop("reason", "copies")
+def _accepted(checked: DataFrame) -> DataFrame:
+    return checked.where(F.isnull("reason")).drop("reason", "copies")
 
 
 def quarantine_batch(invoices: DataFrame, lines: DataFrame, stored: Model, output: str) -> ScreenedBatch:
@@ -85,22 +86,15 @@ def apply_batch(invoices: DataFrame, lines: DataFrame, location: str) -> DataFra
     stored = model_in(snapshot)
     with scratch.scope():
         batch = screen_batch(invoices, lines, stored)
-        written = snapshot.replace_all(
-            {
-                "invoices": _upsert(stored.invoices, batch.accepted_invoices, "invoice_no"),
-                "invoice_lines": _upsert(stored.invoice_lines, batch.accepted_lines, "invoice_line_id"),
-                "rejected_invoices": batch.rejected_invoices,
-                "rejected_lines": batch.rejected_lines,
-            }
-        )
+        accepted = {"invoices": batch.accepted_invoices, "invoice_lines": batch.accepted_lines}
+        rejected = {"rejected_invoices": batch.rejected_invoices, "rejected_lines": batch.rejected_lines}
+        delete_keys(snapshot, {name: rows.select(PRIMARY_KEYS[name]) for name, rows in accepted.items()})
+        snapshot.forget(*rejected)
+        snapshot.append_all({**accepted, **rejected})
     snapshot.publish()
 
     header = F.struct(*HEADER_COLUMNS)
     before = stored.invoices.select("invoice_no", header.alias("before"))
     action = F.when(F.isnull("before"), "inserted").when(header != F.col("before"), "updated")
-    changes = written["invoices"].join(before, "invoice_no", "left")
+    changes = model_in(snapshot).invoices.join(before, "invoice_no", "left")
     return changes.withColumn("action", action.otherwise("unchanged")).drop("before")
-
-
-def _upsert(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    return stored.join(rows, key, "left_anti").unionByName(rows)

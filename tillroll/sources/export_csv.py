@@ -10,12 +10,14 @@ The readers return *records*: ``file_no``, ``record_no``, the eight fields, and
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.combine import join_summary, stack
-from tillroll.operators.ordering import with_preceding
+from tillroll.functions.generators import computed_once
+from tillroll.functions.numbers import or_zero
+from tillroll.operators.combine import stack
 from tillroll.schema import EXPORT_FIELDS, EXPORT_HEADER
+from tillroll.session import shuffle_partitions
 from tillroll.sources.scratch import materialize
 from tillroll.sources.snapshots import Snapshot
 
@@ -61,9 +63,14 @@ def read_folder(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_
     large = spark.read.text(folder, lineSep="\n").where(is_large)
     if large.isEmpty():
         return records
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
-    lines = large.select(_file_name(), place.alias("place"), "value").join(listed, "file_name")
-    return stack([records, _parse_lines(lines.drop("file_name"))])
+    lines = large.select(
+        _file_name(),
+        F.spark_partition_id().alias("task"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
+    )
+    return stack([records, _parse_lines(lines.join(listed, "file_name").drop("file_name"))])
 
 
 def _file_name() -> Column:
@@ -71,49 +78,75 @@ def _file_name() -> Column:
 
 
 def _parse_lines(lines: DataFrame) -> DataFrame:
-    """Put the lines of large files together: a line goes on with a record while a quote is open."""
-    quotes = F.regexp_count("value", F.lit('"'))
-    counted = with_preceding(lines, ["file_no"], ["place"], sums={"quotes_before": quotes})
-    opens = F.col("quotes_before") % 2 == 0
-    filled = counted.where(~opens | ~F.col("value").isin("", "\r")).withColumn("opens", opens.cast("long"))
-    numbered = with_preceding(filled, ["file_no"], ["place"], sums={"opened_before": F.col("opens")})
-    record_no = (F.col("opened_before") + F.col("opens") - 1).alias("record_no")
-    in_order = F.array_sort(F.collect_list(F.struct("place", "value")))["value"]
-    records = materialize(
-        numbered.groupBy("file_no", record_no).agg(F.array_join(in_order, "\n").alias("record_text"))
+    """Make records of the lines of large files: a line opens one unless a quote is still open before it.
+
+    A split can't know whether it begins inside quotes. So it counts its quotes, and its records for both
+    cases; a running sum over each file's splits then settles which case holds.
+    """
+    odd, parity, filled = F.col("odd"), F.col("parity"), ~F.col("value").isin("", "\r")
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    so_far = Window.partitionBy("task", "file_no", "split").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    counted = materialize(
+        lines.repartitionById(shuffle_partitions(lines.sparkSession), "task")
+        .withColumn("odd", quotes % 2)
+        .withColumn("parity", (F.sum(odd).over(so_far) - odd) % 2)
+        .withColumns({f"opened_{case}": F.count_if(filled & (parity == case)).over(so_far) for case in (0, 1)})
+    )
+
+    earlier = Window.partitionBy("file_no").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    opened = F.when(F.col("case") == 0, F.col("opened_0")).otherwise(F.col("opened_1"))
+    splits = materialize(
+        counted.groupBy("file_no", "split")
+        .agg(F.sum(odd).alias("odd"), *(F.max(name).alias(name) for name in ("opened_0", "opened_1")))
+        .withColumn("case", or_zero(F.sum(odd).over(earlier)) % 2)
+        .withColumns({"opened": opened, "opened_before": or_zero(F.sum(opened).over(earlier))})
+        .select("file_no", "split", "case", "opened", "opened_before")
     )
+
+    numbered = counted.join(splits, ["file_no", "split"]).withColumn("record_no", F.col("opened_before") + opened - 1)
+    complete = (parity == F.col("case")) & (odd == 0)
+    in_order = F.array_sort(F.collect_list(F.struct("split", "line", "value")))["value"]
+    one_line = numbered.where(complete & filled).select("file_no", "record_no", F.col("value").alias("record_text"))
+    several_lines = numbered.where(~complete).groupBy("file_no", "record_no").agg(F.array_join(in_order, "\n"))
+    blank_files = splits.groupBy("file_no").agg(F.sum("opened").alias("record_no")).where(F.col("record_no") == 0)
+    records = stack([one_line.union(several_lines), blank_files])
     headers = records.where(F.col("record_no") == 0).withColumn("header", _split_fields(F.col("record_text")))
-    return _name_fields(records.join(headers.select("file_no", _layout().alias("layout")), "file_no"))
+    return _name_fields(records.join(materialize(headers.select("file_no", _layout().alias("layout"))), "file_no"))
 
 
 def _split_fields(record: Column) -> Column:
-    def unquoted(field: Column) -> Column:
-        inner = F.substring(field, 2, F.length(field) - 2)
-        is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-        return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """A record's fields, still quoted."""
+    line = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
-    line = F.rtrim(record, F.lit("\r"))
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(line.contains('"'), F.transform(quoted_fields, unquoted)).otherwise(F.split(line, ","))
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"') & (field != '"'), inner).otherwise(field)
 
 
 def _layout() -> Column:
     """Where each of the eight fields stands in ``header``, from 1; null unless it names exactly those."""
-    places = F.array(*(F.array_position("header", title).cast("int") for title in EXPORT_HEADER.values()))
+    titles = F.transform("header", _unquoted)
+    places = F.array(*(F.array_position(titles, title).cast("int") for title in EXPORT_HEADER.values()))
     return F.when((F.size("header") == len(EXPORT_HEADER)) & (F.array_min(places) > 0), places)
 
 
 def _name_fields(records: DataFrame) -> DataFrame:
     refused = F.isnull("layout")
-    split = records.where(~refused | (F.col("record_no") == 0))
-    split = split.withColumn("values", _split_fields(F.col("record_text")))
-    problem = F.when(refused, "bad_header").when(F.size("values") != len(EXPORT_FIELDS), "ragged_record")
-    return split.select(
-        "file_no",
-        F.col("record_no").cast("long"),
-        *(F.try_element_at("values", F.col("layout")[at]).alias(name) for at, name in enumerate(EXPORT_FIELDS)),
-        problem.alias("problem"),
-        F.when(problem.isNotNull(), F.coalesce("record_text", F.lit(""))).alias("record_text"),
+    problem = F.when(refused, "bad_header").when(F.size("fields") != len(EXPORT_FIELDS), "ragged_record")
+    return (
+        records.where(~refused | (F.col("record_no") == 0))
+        .select("*", computed_once(fields=_split_fields(F.col("record_text"))))
+        .withColumns({name: F.try_element_at("fields", F.col("layout")[at]) for at, name in enumerate(EXPORT_FIELDS)})
+        .select(
+            "file_no",
+            F.col("record_no").cast("long"),
+            *(_unquoted(F.col(name)).alias(name) for name in EXPORT_FIELDS),
+            problem.alias("problem"),
+            F.when(problem.isNotNull(), F.coalesce("record_text", F.lit(""))).alias("record_text"),
+        )
     )
 
 
@@ -147,8 +180,8 @@ def write_export(export: DataFrame, location: str) -> str:
     Read in name order, the files give the rows by ascending ``src_seq``. Null is written as empty text.
     """
     spark = export.sparkSession
-    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_PARTS)
-    ordered = export.repartitionByRange(parts, "src_seq").sortWithinPartitions("src_seq")
+    limit = [_MAX_PARTS] if shuffle_partitions(spark) > _MAX_PARTS else []
+    ordered = export.repartitionByRange(*limit, "src_seq").sortWithinPartitions("src_seq")
     snapshot = Snapshot.latest(spark, location)
     folder = snapshot.fresh_folder("export")
     titled = ordered.select(*(F.col(name).alias(title) for name, title in EXPORT_HEADER.items()))
@@ -171,8 +204,8 @@ def read_export(spark: SparkSession, location: str) -> DataFrame:
     """The rows that ``write_export`` last published, with ``record_no`` running on from file to file."""
     (folder,) = Snapshot.latest(spark, location).paths("export")
     records = read_folder(spark, folder)
-    sizes = materialize(records.groupBy("file_no").agg(F.max("record_no").alias("size")))
-    offsets = with_preceding(sizes, [], ["file_no"], sums={"offset": F.col("size")})
-    return join_summary(usable_records(records), offsets, "file_no").select(
-        (F.col("offset") + F.col("record_no")).alias("record_no"), *EXPORT_FIELDS
-    )
+    earlier_files = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = records.groupBy("file_no").agg(F.max("record_no").alias("size"))
+    offsets = materialize(sizes.select("file_no", or_zero(F.sum("size").over(earlier_files)).alias("offset")))
+    numbered = usable_records(records).join(offsets, "file_no")
+    return numbered.select((F.col("offset") + F.col("record_no")).alias("record_no"), *EXPORT_FIELDS)

@@ -12,9 +12,9 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
-def resolve(spark: SparkSession, path: str, base: str = ".") -> str:
-    """The full address of a path. A relative one is taken from ``base``."""
-    file_system, located = locate(spark, spark._jvm.org.apache.hadoop.fs.Path(base, path).toString())
+def resolve(spark: SparkSession, path: str) -> str:
+    """The full address of a path, with its scheme."""
+    file_system, located = locate(spark, path)
     return file_system.makeQualified(located).toString()
 
 
@@ -46,4 +46,4 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     if file_system.exists(target) or not file_system.rename(pending, target):
-        raise FileExistsError(path)
+        raise FileExistsError(f"Another job has written {path} first.")

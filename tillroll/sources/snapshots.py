@@ -49,7 +49,8 @@ class Snapshot:
         """The folders that hold a table, oldest first."""
         if table not in self:
             raise FileNotFoundError(f"No table {table!r} has been published in {self.location}.")
-        return [files.resolve(self.spark, folder, self.location) for folder in self.folders[table]]
+        root = files.resolve(self.spark, self.location)
+        return [folder if ":/" in folder else f"{root}/{folder}" for folder in self.folders[table]]
 
     def read(self, table: str, paths: list[str] | None = None) -> DataFrame:
         """Scan a table, or only some of its ``paths``."""
@@ -61,7 +62,7 @@ class Snapshot:
         return f"{table}/v{self.version + 1:06d}-{uuid4().hex[:12]}"
 
     def define(self, table: str, folders: list[str], schema: StructType) -> None:
-        """Say which folders make up a table. Any that lie outside the location are read in place."""
+        """Say which folders or files make up a table: relative to the location, or by their full address."""
         self.folders[table] = folders
         self.schemas[table] = schema.jsonValue()
 

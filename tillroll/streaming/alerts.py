@@ -47,8 +47,9 @@ def monitor_quality(batch: DataFrame, snapshot: Snapshot, stored: Model) -> None
 
 def monthly_quality(snapshot: Snapshot) -> DataFrame:
     """The counts that ``monitor_quality`` keeps, with bad prices and fees as percentages of all lines."""
-    shares = {f"{kind}_pct": percentage(F.col(f"{kind}_lines"), F.col("line_count"), 2) for kind in ("bad_price", "fee")}
-    return MONTHLY_QUALITY.read(snapshot).withColumns(shares)
+    return MONTHLY_QUALITY.read(snapshot).withColumns(
+        {f"{kind}_pct": percentage(F.col(f"{kind}_lines"), F.col("line_count"), 2) for kind in ("bad_price", "fee")}
+    )
 
 
 def watch_cancellation_rates(

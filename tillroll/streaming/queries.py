@@ -1,6 +1,7 @@
 """The streaming jobs as named queries: each takes a session and the folder that holds the input tables.
 
-Each one streams a table's files into a fresh scratch folder and returns the table that it keeps there.
+Each one streams a table's files and returns the result table that it keeps. By default it starts afresh in a
+scratch folder; given the same ``location`` again, it goes on with the files that have arrived since.
 """
 
 from functools import partial
@@ -15,25 +16,26 @@ from tillroll.streaming import activity, alerts, intake, revenue
 from tillroll.streaming.runner import BatchStep, replay_in_order, run_stream
 
 
-def _run(spark: SparkSession, data_dir: str, table: str, step: BatchStep) -> Snapshot:
-    return run_stream(stream_table(spark, data_dir, table), new_folder(spark, "stream"), step)
+def _run(spark: SparkSession, data_dir: str, location: str | None, table: str, step: BatchStep) -> Snapshot:
+    return run_stream(stream_table(spark, data_dir, table), location or new_folder(spark, "stream"), step)
 
 
-def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_lines(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Clean and de-duplicate export rows as they arrive."""
-    return presented(_run(spark, data_dir, "raw_export", intake.append_clean_lines).read("lines"))
+    return presented(_run(spark, data_dir, location, "raw_export", intake.append_clean_lines).read("lines"))
 
 
-def stream_upsert_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_model(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Build the model from export rows as they arrive; return its invoices with country and value."""
-    model = intake.live_model(_run(spark, data_dir, "raw_export", intake.upsert_model))
+    model = intake.live_model(_run(spark, data_dir, location, "raw_export", intake.upsert_model))
     invoices = model.invoices.join(model.customers, "customer_id").select(*model.invoices.columns, "country")
     return presented(model.invoice_values(invoices))
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Net product revenue per day and country, corrected as late lines arrive."""
-    return presented(revenue.DAILY_REVENUE.read(_run(spark, data_dir, "raw_export", revenue.update_daily_revenue)))
+    snapshot = _run(spark, data_dir, location, "raw_export", revenue.update_daily_revenue)
+    return presented(revenue.DAILY_REVENUE.read(snapshot))
 
 
 def stream_closed_days(spark: SparkSession, data_dir: str, parts: int = 3) -> DataFrame:
@@ -46,35 +48,36 @@ def stream_closed_days(spark: SparkSession, data_dir: str, parts: int = 3) -> Da
     return presented(revenue.closed_day_totals(snapshot))
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Guest, cancelled, fee and badly priced lines per month, counted as lines arrive."""
     step = partial(alerts.monitor_quality, stored=read_model(spark, data_dir))
-    return presented(alerts.monthly_quality(_run(spark, data_dir, "invoice_lines", step)))
+    return presented(alerts.monthly_quality(_run(spark, data_dir, location, "invoice_lines", step)))
 
 
-def stream_cancellation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cancellation_alerts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The countries and four-week windows in which over 8% of the invoices are cancellations."""
     step = partial(alerts.watch_cancellation_rates, customers=read_table(spark, data_dir, "customers"))
-    return presented(_run(spark, data_dir, "invoices", step).read("cancellation_alerts"))
+    return presented(_run(spark, data_dir, location, "invoices", step).read("cancellation_alerts"))
 
 
-def stream_large_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_large_order_alerts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Arriving orders that are worth more than twice their customer's stored mean."""
     step = partial(alerts.watch_large_orders, stored=read_model(spark, data_dir))
-    return presented(alerts.LARGE_ORDERS.read(_run(spark, data_dir, "raw_export", step)))
+    return presented(alerts.LARGE_ORDERS.read(_run(spark, data_dir, location, "raw_export", step)))
 
 
-def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_sessions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Runs of orders that a customer placed at most half an hour apart."""
-    return presented(activity.multi_order_sessions(_run(spark, data_dir, "invoices", activity.track_sessions)))
+    snapshot = _run(spark, data_dir, location, "invoices", activity.track_sessions)
+    return presented(activity.multi_order_sessions(snapshot))
 
 
-def stream_lapse_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lapse_events(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Every time that a customer went over 90 days without an order, and when they came back."""
-    return presented(activity.LAPSES.read(_run(spark, data_dir, "invoices", activity.track_lapses)))
+    return presented(activity.LAPSES.read(_run(spark, data_dir, location, "invoices", activity.track_lapses)))
 
 
-def stream_quick_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quick_cancellations(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Cancellations within an hour of an order by the same customer."""
-    snapshot = _run(spark, data_dir, "invoices", activity.track_quick_cancellations)
+    snapshot = _run(spark, data_dir, location, "invoices", activity.track_quick_cancellations)
     return presented(activity.QUICK_CANCELLATIONS.read(snapshot))

@@ -59,7 +59,9 @@ def close_days(batch: DataFrame, snapshot: Snapshot, grace_days: int = 7) -> Non
     _close_before(snapshot, found["first_open_day"])
     closed = _is_closed(snapshot)
     snapshot.forget("open_days")
-    snapshot.append_all({"closed_days": days.where(closed), "open_days": days.where(~closed), "diverted_lines": diverted})
+    snapshot.append_all(
+        {"closed_days": days.where(closed), "open_days": days.where(~closed), "diverted_lines": diverted}
+    )
 
 
 def close_remaining_days(snapshot: Snapshot) -> None:
