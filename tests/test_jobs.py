@@ -12,6 +12,7 @@ from tests.stops import stopped
 from tillroll.operators import cleaning, normalize
 from tillroll.operators.constraints import ConstraintError, check_constraints, require_valid
 from tillroll.plans import history, ingest, load, merge, reports, staged
+from tillroll.presentation import presented
 from tillroll.schema import MODEL_SCHEMAS
 from tillroll.sources import export_csv
 from tillroll.sources.snapshots import Snapshot
@@ -89,6 +90,20 @@ def test_planted_violations_are_counted(spark):
     }
 
 
+def test_the_written_reports_are_those_computed_one_by_one(spark, awkward_dir, location):
+    reports.materialize_reports(read_model(spark, awkward_dir), location)
+    written = Snapshot.latest(spark, location)
+    for name in reports.REPORTS:
+        assert_matches_sql(presented(written.read(name)), awkward_dir, name)
+
+
+def test_unreadable_lines_fail_only_the_reports_that_need_them(spark, tmp_path, location):
+    data_dir = shop.write_tables(tmp_path, shop.awkward_tables())
+    (tmp_path / "invoice_lines.parquet").write_text("corrupted on purpose for this test")
+    log = reports.materialize_reports(read_model(spark, data_dir), location).collect()
+    assert {row.report for row in log if row.error is None} == {"cohort_retention", "cancellation_rate_by_country"}
+
+
 def test_a_failing_report_is_logged_and_its_old_table_withdrawn(spark, small_dir, location):
     model = read_model(spark, small_dir)
     reports.materialize_reports(model, location, {"at_run_time": lambda model: model.customers})

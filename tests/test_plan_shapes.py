@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows
 from tillroll.catalog import named_queries
-from tillroll.operators.combine import join_summary
+from tillroll.operators.combine import join_summary, look_up_flag
 from tillroll.operators.ordering import with_preceding
 from tillroll.operators.pieces import in_pieces
 from tillroll.plans.reports import REPORTS
+from tillroll.sources.tables import read_model
 
 # Makes a few megabytes behave like a table too large to broadcast, in a session with no special settings.
 AS_IF_LARGE = {
@@ -72,6 +74,16 @@ def test_a_hot_key_is_split_when_joined_to_its_own_summary(lopsided):
     assert largest_task_share(join_summary(lopsided, summary, "key"), "value", "count") < 0.1
 
 
+@pytest.mark.parametrize(("max_exceptions", "joins"), [(3, False), (2, True)])
+def test_a_large_catalogue_is_not_joined_for_a_few_fees(spark, awkward_dir, configure, plan_of, max_exceptions, joins):
+    configure(AS_IF_LARGE)
+    model = read_model(spark, awkward_dir)
+    flags = model.products.select("stock_code", "is_product")
+    flagged = look_up_flag(model.invoice_lines, flags, 1, max_exceptions)
+    assert ("Join" in plan_of(flagged)) == joins
+    assert_same_rows(flagged, model.invoice_lines.join(flags, "stock_code", "left").select(flagged.columns))
+
+
 def test_a_hot_key_is_split_in_running_totals(lopsided):
     counted = with_preceding(lopsided, ["key"], ["value"], sums={"before": F.lit(1)})
     assert largest_task_share(counted, "before") < 0.1

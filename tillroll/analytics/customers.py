@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.clock import month_number, within
 from tillroll.functions.numbers import sum_if
-from tillroll.model import Model, with_revenue, without_guests
+from tillroll.model import Model, without_guests
 from tillroll.operators.combine import join_summary
 from tillroll.schema import QUARTER_END, QUARTER_START
 
@@ -23,8 +23,7 @@ def customer_summary(model: Model) -> DataFrame:
         F.count_distinct(month_number(order_date)).alias("active_months"),
     )
     spending = (
-        model.invoice_lines.join(model.products, "stock_code")
-        .join(invoices, "invoice_no")
+        model.flagged_lines.join(invoices, "invoice_no")
         .groupBy("customer_id")
         .agg(
             F.count_distinct(F.when(is_sale & is_product, F.col("stock_code"))).alias("product_count"),
@@ -40,7 +39,8 @@ def _lapsed(model: Model, start: str, end: str) -> DataFrame:
     """Customers with an order at some time, be it later, but none from ``start`` up to ``end``."""
     is_sale = F.col("is_cancelled") == 0
     return (
-        with_revenue(without_guests(model.invoices), model.invoice_lines, "left")
+        without_guests(model.invoices)
+        .join(model.line_totals(), "invoice_no", "left")
         .groupBy("customer_id")
         .agg(
             F.max("invoice_date").alias("last_order_date"),

@@ -7,7 +7,7 @@ from tillroll.analytics.revenue import ALL, grain_of
 from tillroll.analytics.rfm import SCORE_LEVELS
 from tillroll.functions.clock import month_of
 from tillroll.functions.text import UNICODE_SPACE, strip
-from tillroll.model import Model, with_revenue
+from tillroll.model import Model
 
 # 2**14 registers give a standard error of 0.8%, in at most 16 KB per sketch.
 _HLL_BITS = 14
@@ -45,7 +45,8 @@ def approx_order_value_quantiles(model: Model) -> DataFrame:
     percents = (50, 90, 99)
     quantiles = F.percentile_approx("revenue", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     return (
-        with_revenue(model.sales(), model.invoice_lines)
+        model.sales()
+        .join(model.line_totals(), "invoice_no")
         .withColumn("month", month_of("invoice_date"))
         .rollup("month")
         .agg(

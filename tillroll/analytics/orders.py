@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.clock import MINUTE, elapsed_minutes, seconds_between
 from tillroll.functions.hashing import group_fingerprint
 from tillroll.functions.numbers import ratio
-from tillroll.model import Model, with_revenue
+from tillroll.model import Model
 from tillroll.operators.combine import join_summary
 from tillroll.operators.ordering import as_of, with_preceding
 
@@ -20,7 +20,7 @@ _ORDER_COLUMNS = ("invoice_no", "customer_id", "invoice_date", "order_value")
 
 def order_values(model: Model) -> DataFrame:
     """Each order with its customer, time and ``order_value``."""
-    orders = with_revenue(model.orders(), model.invoice_lines)
+    orders = model.orders().join(model.line_totals(), "invoice_no")
     return orders.withColumnRenamed("revenue", "order_value").select(*_ORDER_COLUMNS)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.clock import day_of, month_label, month_number
 from tillroll.functions.numbers import or_zero, percentage, ratio
-from tillroll.model import Model, with_revenue, without_guests
+from tillroll.model import Model, without_guests
 from tillroll.operators.calendar import fill_gaps, running_total
 
 
@@ -50,7 +50,8 @@ def cohort_retention(model: Model, offsets: Sequence[int] = (1, 2, 3)) -> DataFr
 def cohort_value_matrix(model: Model) -> DataFrame:
     """Each cohort's retention and net product revenue for every month from its first to the present."""
     customer_months = (
-        with_revenue(without_guests(model.invoices), model.product_lines(), "left")
+        without_guests(model.invoices)
+        .join(model.product_totals(), "invoice_no", "left")
         .groupBy("customer_id", month_number("invoice_date").alias("month"))
         .agg(F.bool_or(F.col("is_cancelled") == 0).alias("ordered"), F.sum("revenue").alias("revenue"))
     )

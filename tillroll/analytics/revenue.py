@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.clock import day_of, month_label, month_number
 from tillroll.functions.numbers import growth_pct, ratio, sum_if
-from tillroll.model import Model, with_revenue
+from tillroll.model import Model
 from tillroll.operators.calendar import fill_gaps, periods_ago, running_total
 from tillroll.schema import GUEST_ID
 
@@ -20,7 +20,7 @@ ALL = "ALL"
 
 def monthly_revenue(model: Model) -> DataFrame:
     """Net product revenue of each month that has a product line."""
-    invoices = with_revenue(model.invoices, model.product_lines())
+    invoices = model.invoices.join(model.product_totals(), "invoice_no")
     months = invoices.groupBy(month_number("invoice_date").alias("month"))
     return months.agg(F.sum("revenue").alias("monthly_revenue")).withColumn("month", month_label("month"))
 
@@ -48,7 +48,7 @@ def month_over_month_growth(model: Model) -> DataFrame:
 def revenue_bridge(model: Model) -> DataFrame:
     """Reconcile the meanings of revenue by month: gross plus cancelled is net, and net plus fees is total."""
     per_invoice = (
-        model.invoice_lines.join(model.products, "stock_code")
+        model.flagged_lines.where(F.isnotnull("is_product"))
         .groupBy("invoice_no")
         .agg(
             sum_if(F.col("is_product") == 1, "line_revenue").alias("goods"),
@@ -79,7 +79,7 @@ def revenue_rollup(model: Model) -> DataFrame:
     since a customer has one country, those rows can simply be counted.
     """
     customer_months = (
-        with_revenue(model.invoices, model.product_lines())
+        model.invoices.join(model.product_totals(), "invoice_no")
         .groupBy("customer_id", month_number("invoice_date").alias("month"))
         .agg(F.sum("revenue").alias("net_revenue"), F.count("*").alias("invoice_count"))
         .join(model.customers, "customer_id")
@@ -115,7 +115,7 @@ def grain_of(*dimensions: str) -> Column:
 def daily_revenue_trend(model: Model) -> DataFrame:
     """Net product revenue on a full calendar, with moving averages and the same weekday a year before."""
     traded = (
-        with_revenue(model.invoices, model.product_lines())
+        model.invoices.join(model.product_totals(), "invoice_no")
         .groupBy(day_of("invoice_date").alias("invoice_day"))
         .agg(F.sum("revenue").alias("net_revenue"))
     )

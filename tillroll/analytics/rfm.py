@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.clock import elapsed_days, seconds_between
 from tillroll.functions.numbers import or_zero
-from tillroll.model import Model, with_revenue
+from tillroll.model import Model
 from tillroll.operators.ordering import with_ntiles
 from tillroll.schema import QUARTER_END, QUARTER_START
 from tillroll.session import run_together
@@ -19,7 +19,8 @@ SCORE_LEVELS = 5
 def rfm_measures(model: Model) -> DataFrame:
     """Per customer, over their orders that have a product line: the latest, their number and their value."""
     return (
-        with_revenue(model.orders(), model.product_lines())
+        model.orders()
+        .join(model.product_totals(), "invoice_no")
         .groupBy("customer_id")
         .agg(
             F.max("invoice_date").alias("last_order_date"),
@@ -88,13 +89,13 @@ def rfm_segments(model: Model, limit: int = 25, recent_is_high: bool = False) ->
 
 def rfm_segment_migration(model: Model, start: str = QUARTER_START, end: str = QUARTER_END) -> DataFrame:
     """How many customers moved from which segment to which between two dates, and what they spent."""
-    scorings = {"start": partial(rfm_scores, model.before(start)), "end": partial(rfm_scores, model.before(end))}
-    scores = run_together(model.spark, scorings)
-    earlier = scores["start"].select(
+    summed = model.summed()
+    scores = run_together(model.spark, {date: partial(rfm_scores, summed.before(date)) for date in (start, end)})
+    earlier = scores[start].select(
         "customer_id", F.col("rfm_segment").alias("from_segment"), F.col("monetary").alias("monetary_before")
     )
     return (
-        scores["end"]
+        scores[end]
         .join(earlier, "customer_id", "left")
         .fillna("Unscored", "from_segment")
         .groupBy("from_segment", F.col("rfm_segment").alias("to_segment"))

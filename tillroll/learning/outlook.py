@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.clock import clock_time, elapsed_days
 from tillroll.functions.numbers import sum_if
 from tillroll.learning.regression import learn_amount, learn_probability, log_scale
-from tillroll.model import Model, with_revenue
+from tillroll.model import Model
 from tillroll.schema import QUARTER_START
 from tillroll.sources.scratch import materialize
 
@@ -32,7 +32,8 @@ def _views(model: Model, cutoff: str) -> tuple[DataFrame, DataFrame]:
     next_quarter = ~past & (time < seen_from + _quarters(F.lit(1)))
     age = F.when(past, elapsed_days(time, seen_from))
     views = materialize(
-        with_revenue(model.orders(), model.invoice_lines, "left")
+        model.orders()
+        .join(model.line_totals(), "invoice_no", "left")
         .withColumn("quarters_back", F.explode(F.sequence(F.lit(0), F.lit(_QUARTERS_BACK))))
         .withColumn("seen_from", clock_time(cutoff) - _quarters(F.col("quarters_back")))
         .groupBy("customer_id", "quarters_back")

@@ -7,7 +7,7 @@ from tillroll.functions.hashing import group_fingerprint
 from tillroll.model import Model
 from tillroll.operators.combine import spread
 from tillroll.operators.pieces import PIECE_SIZE, in_pieces, pairs_in_pieces
-from tillroll.operators.twins import pairs_of_members, with_representative
+from tillroll.operators.twins import pairs_of_members, representatives, with_representative
 from tillroll.sources.scratch import materialize
 
 
@@ -27,11 +27,11 @@ def similar_customers(
         F.count("*").alias("size"), group_fingerprint("stock_code").alias("range")
     )
     customers = with_representative(sized.where(F.col("size") >= min_products), "customer_id", "range")
-    searched = customers.where(F.col("customer_id") == F.col("representative")).select("customer_id", "size")
+    searched = representatives(customers, "customer_id").select("customer_id", "size")
 
     candidates = _candidates(ranges.join(searched, "customer_id"), bands, band_size)
     # Pairs are ordered by size, and the ratio of the sizes bounds the similarity.
-    plausible = candidates.where(100 * F.col("low.size") >= min_pct * F.col("high.size")).distinct()
+    plausible = materialize(candidates.where(100 * F.col("low.size") >= min_pct * F.col("high.size")).distinct())
     shared, either = F.col("shared_products"), F.col("both_sizes") - F.col("shared_products")
     similar = (
         plausible.select(
@@ -46,8 +46,7 @@ def similar_customers(
         .where(100 * shared >= min_pct * either)
         .select("low", "high", shared, (shared / either).alias("similarity"))
     )
-    identical = searched.select("customer_id", "size", F.lit(1.0)).toDF("representative", *similar.columns[2:])
-    pairs = pairs_of_members(customers, "customer_id", similar, identical)
+    pairs = pairs_of_members(customers, "customer_id", similar, shared_products=F.col("size"), similarity=F.lit(1.0))
     return pairs.withColumnsRenamed({"low": "customer_a", "high": "customer_b"})
 
 
@@ -66,4 +65,4 @@ def _candidates(ranges: DataFrame, bands: int, band_size: int) -> DataFrame:
     )
     shared = materialize(buckets.groupBy("bucket").count().where(F.col("count") > 1))
     company = materialize(in_pieces(buckets.join(shared, "bucket", "left_semi"), "bucket", "customer"))
-    return pairs_in_pieces(company, "bucket").drop("bucket")
+    return pairs_in_pieces(company, "bucket")

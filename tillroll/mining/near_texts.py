@@ -11,14 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.combine import spread, stack
-from tillroll.operators.twins import pairs_of_members, with_representative
+from tillroll.operators.twins import pairs_of_members, representatives, with_representative
 from tillroll.sources.scratch import materialize, materialize_measured
 
 MAX_EDITS = 2
 SEGMENTS = 6
 
 # By how much two edits can lengthen the two gaps, going from a text to one that is at least as long.
-_GROWTHS = ((0, 0), (0, 1), (1, 0), (0, 2), (2, 0), (1, 1), (1, -1), (-1, 1))
+# (-1, 1) isn't needed: it is (1, -1) as seen from the other text.
+_GROWTHS = ((0, 0), (0, 1), (1, 0), (0, 2), (2, 0), (1, 1), (1, -1))
 
 
 def similar_product_descriptions(products: DataFrame, crowd: int = 256) -> DataFrame:
@@ -29,7 +30,7 @@ def similar_product_descriptions(products: DataFrame, crowd: int = 256) -> DataF
     """
     described = products.where(F.col("description") != "").select("stock_code", "description")
     members = with_representative(described, "stock_code", "description")
-    texts = members.where(F.col("stock_code") == F.col("representative")).select("stock_code", "description")
+    texts = representatives(members, "stock_code").select("stock_code", "description")
     similar = (
         _candidates(texts.toDF("id", "text"), crowd)
         .join(texts.toDF("low", "one"), "low")
@@ -37,8 +38,7 @@ def similar_product_descriptions(products: DataFrame, crowd: int = 256) -> DataF
         .select("low", "high", F.levenshtein("one", "other", MAX_EDITS).cast("long").alias("edit_distance"))
         .where(F.col("edit_distance") > 0)
     )
-    identical = texts.select("stock_code", F.lit(0).cast("long")).toDF("representative", "edit_distance")
-    pairs = pairs_of_members(members, "stock_code", similar, identical)
+    pairs = pairs_of_members(members, "stock_code", similar, edit_distance=F.lit(0))
     return pairs.withColumnsRenamed({"low": "code_a", "high": "code_b"})
 
 
@@ -61,7 +61,8 @@ def _candidates(texts: DataFrame, crowd: int) -> DataFrame:
         if not found["keys"]:
             break
         texts = materialize(seeking.join(crowded, "key", "left_semi").select("key", "id", "text").distinct())
-    return stack(pairs).select(F.least("id", "other").alias("low"), F.greatest("id", "other").alias("high")).distinct()
+    ordered = stack(pairs).select(F.least("id", "other").alias("low"), F.greatest("id", "other").alias("high"))
+    return materialize(ordered.distinct())
 
 
 def _keys(texts: DataFrame, growths: tuple[tuple[int, int], ...]) -> DataFrame:

@@ -8,14 +8,16 @@ Analyses differ in whether they count cancellations, fees and guests, so each on
 """
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.clock import clock_time
 from tillroll.functions.numbers import or_zero
-from tillroll.operators.combine import stack
+from tillroll.operators.combine import look_up_flag, stack
 from tillroll.schema import GUEST_ID, MODEL_SCHEMAS
+from tillroll.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,12 @@ class Model:
         counts = rows.agg(*(F.count_if(F.col("table") == name).alias(name) for name in MODEL_SCHEMAS))
         return counts.unpivot([], None, "table_name", "row_count")
 
+    def sql(self, statement: str) -> DataFrame:
+        """Answer SQL text that names the four tables. They stay registered as views of the session."""
+        for name, table in self.tables().items():
+            table.createOrReplaceTempView(name)
+        return self.spark.sql(statement)
+
     def before(self, cutoff: str) -> "Model":
         """The model without the invoices dated from ``cutoff`` on. Their lines drop out of any join."""
         return replace(self, invoices=self.invoices.where(F.col("invoice_date") < clock_time(cutoff)))
@@ -62,35 +70,60 @@ class Model:
         """The rows of ``products`` that aren't fees."""
         return self.products.where(F.col("is_product") == 1)
 
+    @cached_property
+    def flagged_lines(self) -> DataFrame:
+        """The invoice lines with their product's ``is_product``, which is null if the product is unknown."""
+        return look_up_flag(self.invoice_lines, self.products.select("stock_code", "is_product"), usual=1)
+
     def product_lines(self) -> DataFrame:
         """Invoice lines for goods."""
-        return self.invoice_lines.join(self.goods(), "stock_code", "left_semi")
+        return self.flagged_lines.where(F.col("is_product") == 1).drop("is_product")
+
+    def line_totals(self) -> DataFrame:
+        """``revenue`` and ``line_count`` for each ``invoice_no`` that has lines.
+
+        Joining these rather than the lines shuffles one row per invoice, however long the invoice is.
+        """
+        return self.invoice_lines.groupBy("invoice_no").agg(*_totals())
+
+    def product_totals(self) -> DataFrame:
+        """Like ``line_totals``, for product lines only."""
+        return self.product_lines().groupBy("invoice_no").agg(*_totals())
 
     def invoice_values(self, invoices: DataFrame | None = None) -> DataFrame:
         """All invoices, or the given ones, with ``line_count`` and ``invoice_value``; 0 without lines."""
         invoices = self.invoices if invoices is None else invoices
-        return with_revenue(invoices, self.invoice_lines, "left").select(
+        return invoices.join(self.line_totals(), "invoice_no", "left").select(
             *invoices.columns, or_zero("line_count").alias("line_count"), or_zero("revenue").alias("invoice_value")
         )
 
-    def sql(self, statement: str) -> DataFrame:
-        """Answer SQL text that names the four tables. They stay registered as views of the session."""
-        for name, table in self.tables().items():
-            table.createOrReplaceTempView(name)
-        return self.spark.sql(statement)
+    def summed(self) -> "Model":
+        """The same model with both kinds of totals computed now, in one pass, for several analyses to share."""
+        is_product = F.col("is_product") == 1
+        totals = self.flagged_lines.groupBy("invoice_no").agg(
+            *_totals(),
+            F.sum(F.when(is_product, F.col("line_revenue"))).alias("product_revenue"),
+            F.count_if(is_product).alias("product_lines"),
+        )
+        return _SummedModel(**self.tables(), totals=materialize(totals))
 
 
-def without_guests(rows: DataFrame) -> DataFrame:
-    """The rows that belong to an identified customer."""
-    return rows.where(F.col("customer_id") != GUEST_ID)
+@dataclass(frozen=True)
+class _SummedModel(Model):
+    totals: DataFrame
 
+    def line_totals(self) -> DataFrame:
+        return self.totals.select("invoice_no", "revenue", "line_count")
 
-def with_revenue(invoices: DataFrame, lines: DataFrame, how: str = "inner") -> DataFrame:
-    """Add ``revenue`` and ``line_count`` over the given lines; ``how="left"`` keeps invoices without any.
+    def product_totals(self) -> DataFrame:
+        totals = self.totals.select("invoice_no", "product_revenue", "product_lines")
+        return totals.toDF(*self.line_totals().columns).where(F.col("line_count") > 0)
 
-    Lines are summed before the join, so one row per invoice is shuffled however long the invoice is.
-    """
-    totals = lines.groupBy("invoice_no").agg(
-        F.sum("line_revenue").alias("revenue"), F.count("*").alias("line_count")
-    )
-    return invoices.join(totals, "invoice_no", how)
+
+def _totals() -> list[Column]:
+    return [F.sum("line_revenue").alias("revenue"), F.count("*").alias("line_count")]
+
+
+def without_guests(rows: DataFrame) -> DataFrame:
+    """The rows that belong to an identified customer."""
+    return rows.where(F.col("customer_id") != GUEST_ID)

@@ -4,8 +4,9 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillroll.session import shuffle_partitions
+from tillroll.session import fits_broadcast, shuffle_partitions
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -26,6 +27,30 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how
 
     Adaptive execution splits a hot key over many tasks only if both sides of the join come straight from
     a shuffle. An aggregate is already partitioned by its keys, would be joined in place and so rules that
-    out. Rebalancing the small side gives it a shuffle of its own. It is still broadcast if it proves small.
+    out. Partitioning the small side otherwise makes the join shuffle it, or broadcast it if it proves small.
     """
-    return rows.join(summary.hint("rebalance"), keys, how)
+    keys = [keys] if isinstance(keys, str) else keys
+    return rows.join(summary.repartition(F.xxhash64(*keys)), keys, how)
+
+
+def look_up_flag(rows: DataFrame, flags: DataFrame, usual: int, max_exceptions: int = 1000) -> DataFrame:
+    """Left-join rows to a table of unique keys and a flag that has the ``usual`` value for nearly all of them.
+
+    If that table is too large to broadcast, a join would shuffle every row for the sake of a few keys. So the
+    exceptions in use are found from the key column alone, and tested for in place. Should there be more than
+    ``max_exceptions``, it is the join after all.
+    """
+    key, flag = flags.columns
+    joined = rows.join(flags, key, "left").select(*rows.columns, flag)
+    if fits_broadcast(flags):
+        return joined
+    in_use = rows.select(key).distinct().join(flags, key, "left")
+    exceptions = in_use.where(~F.col(flag).eqNullSafe(usual)).limit(max_exceptions + 1).collect()
+    if len(exceptions) > max_exceptions:
+        return joined
+
+    looked_up = F.lit(usual)
+    for value in {row[flag] for row in exceptions}:
+        keys = [row[key] for row in exceptions if row[flag] == value]
+        looked_up = F.when(F.col(key).isin(keys), value).otherwise(looked_up)
+    return rows.withColumn(flag, looked_up)

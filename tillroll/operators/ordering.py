@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import or_zero
 from tillroll.operators.combine import stack
-from tillroll.session import shuffle_partitions
 from tillroll.sources.scratch import materialize
 
 # The lower 33 bits of ``monotonically_increasing_id`` count the rows of a partition.
@@ -79,7 +78,7 @@ def with_preceding(
         F.greatest(F.max(value).over(earlier_rows), f"_carried.{name}").alias(name)
         for name, value in maxima.items()
     ]
-    block_per_task = blocks.repartitionById(shuffle_partitions(rows.sparkSession), "_block")
+    block_per_task = blocks.repartitionById(len(blocks.inputFiles()), "_block")
     joined = block_per_task.join(F.broadcast(carried), ["_block", *keys], "left")
     return joined.select(*rows.columns, *running_sums, *running_maxima)
 

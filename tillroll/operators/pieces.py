@@ -58,8 +58,8 @@ def pairs_in_array(rows: DataFrame, *kept: str) -> DataFrame:
     return lows.select(*kept, "low", F.explode(higher).alias("high"))
 
 
-def pairs_in_pieces(pieces: DataFrame, group: str) -> DataFrame:
-    """Each group's pairs of members ``low`` < ``high``.
+def pairs_in_pieces(pieces: DataFrame, group: str, *kept: str) -> DataFrame:
+    """Each group's pairs of members ``low`` < ``high``, with any ``kept`` columns of the group.
 
     A large group is paired piece against piece, spread over the cluster. The output still grows with the
     square of its size, so callers first take out the members that they can rule out or account for otherwise.
@@ -70,8 +70,8 @@ def pairs_in_pieces(pieces: DataFrame, group: str) -> DataFrame:
     across = (
         spread(visitors, group, "piece")
         .join(several.hint("shuffle_hash"), [group, "piece"])
-        .select(group, F.explode("visitors").alias("one"), "members")
-        .select(group, "one", F.explode("members").alias("other"))
-        .select(group, F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))
+        .select(*kept, F.explode("visitors").alias("one"), "members")
+        .select(*kept, "one", F.explode("members").alias("other"))
+        .select(*kept, F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))
     )
-    return pairs_in_array(pieces, group).unionByName(across)
+    return pairs_in_array(pieces, *kept).unionByName(across)

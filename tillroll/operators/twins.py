@@ -1,6 +1,6 @@
 """Exact twins in a similarity search: one of them is searched for, and its matches hold for all."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.combine import join_summary
@@ -14,19 +14,24 @@ def with_representative(rows: DataFrame, key: str, content: str) -> DataFrame:
     return materialize(join_summary(rows, groups, content))
 
 
-def pairs_of_members(members: DataFrame, key: str, similar: DataFrame, identical: DataFrame) -> DataFrame:
+def representatives(members: DataFrame, key: str) -> DataFrame:
+    """The rows of ``with_representative`` that stand for themselves and their twins."""
+    return members.where(F.col(key) == F.col("representative"))
+
+
+def pairs_of_members(members: DataFrame, key: str, similar: DataFrame, **among_twins: Column) -> DataFrame:
     """Spell out a search among representatives as pairs of keys ``low`` < ``high``, with their figures.
 
-    ``similar`` holds the matches ``low``, ``high`` between representatives and their figures. ``identical``
-    holds, per ``representative``, the figures that apply among its own twins. Every row made is a result.
+    ``similar`` holds the matches ``low``, ``high`` between representatives and their figures, and
+    ``among_twins`` says what each figure is between two twins. Every row made here is a row of the result.
     """
-    figures = similar.drop("low", "high").columns
     keys = members.select("representative", key)
     between = (
         similar.join(keys.toDF("low", "one"), "low")
         .join(keys.toDF("high", "other"), "high")
-        .select(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"), *figures)
+        .select(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"), *among_twins)
     )
-    twins = in_pieces(members.where(F.col("twins") > 1), "representative", key)
-    among = pairs_in_pieces(twins, "representative").join(identical, "representative")
-    return between.unionByName(among.drop("representative"))
+    twins = members.where(F.col("twins") > 1)
+    figures = representatives(twins, key).withColumns(among_twins).select("representative", *among_twins)
+    groups = materialize(in_pieces(twins, "representative", key).join(figures, "representative"))
+    return between.unionByName(pairs_in_pieces(groups, "representative", *among_twins))

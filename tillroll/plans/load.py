@@ -24,10 +24,16 @@ class MalformedExportError(ValueError):
     """A strict load met a file, record or value that it can't read."""
 
 
-def stage_export(export: DataFrame) -> DataFrame:
-    """De-duplicate and parse an export once, as a scratch table for the many steps that read it."""
-    parsed = cleaning.parse_rows(cleaning.dedup_exact(export))
-    return scratch.materialize(parsed.withColumn("raw", F.when(F.isnotnull("bad_field"), F.col("raw"))))
+def stage_export(export: DataFrame, skipped_invoices: DataFrame | None = None) -> DataFrame:
+    """De-duplicate and parse an export once, as a scratch table for the many steps that read it.
+
+    Well-formed rows of ``skipped_invoices`` are left out, and only malformed rows keep their original text.
+    """
+    rows = cleaning.parse_rows(cleaning.dedup_exact(export))
+    if skipped_invoices is not None:
+        is_skipped = (F.col("invoice_no") == F.col("skipped")) & F.isnull("bad_field")
+        rows = rows.join(skipped_invoices.select(F.col("invoice_no").alias("skipped")), is_skipped, "left_anti")
+    return scratch.materialize(rows.withColumn("raw", F.when(F.isnotnull("bad_field"), F.col("raw"))))
 
 
 def load_audit(staged: DataFrame, model: Model) -> DataFrame:

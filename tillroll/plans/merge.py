@@ -44,9 +44,8 @@ def _append_lines(snapshot: Snapshot, stored: Model, lines: DataFrame) -> Model:
     return added
 
 
-def _screen(snapshot: Snapshot, export: DataFrame, refused: DataFrame | None) -> DataFrame:
-    """Quarantine what can't be read of an export, in place of the last merge's, and return its clean lines."""
-    staged = stage_export(export)
+def _screen(snapshot: Snapshot, staged: DataFrame, refused: DataFrame | None) -> DataFrame:
+    """Quarantine what can't be read of a staged export, in place of the last merge's, and return its lines."""
     snapshot.replace("merge_quarantine", cleaning.malformed(staged, "copies"))
     snapshot.forget("merge_refused_records")
     if refused is not None:
@@ -62,7 +61,7 @@ def merge_export(export: DataFrame, location: str, refused: DataFrame | None = N
     snapshot = Snapshot.latest(export.sparkSession, location)
     stored = model_in(snapshot)
     with scratch.scope():
-        lines = scratch.materialize(new_lines(_screen(snapshot, export, refused), stored))
+        lines = _screen(snapshot, stage_export(export, skipped_invoices=stored.invoices), refused)
         added = _append_lines(snapshot, stored, lines)
     snapshot.publish()
     return (
@@ -81,7 +80,7 @@ def replace_resent_invoices(export: DataFrame, location: str, refused: DataFrame
     snapshot = Snapshot.latest(export.sparkSession, location)
     stored = model_in(snapshot)
     with scratch.scope():
-        lines = _screen(snapshot, export, refused)
+        lines = _screen(snapshot, stage_export(export), refused)
         sent = scratch.materialize(lines.select("invoice_no").distinct())
         delete_keys(snapshot, {"invoices": sent, "invoice_lines": sent})
         added = _append_lines(snapshot, stored, lines)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import or_zero
-from tillroll.model import with_revenue
 from tillroll.operators import cleaning, normalize
 from tillroll.operators.combine import stack
 from tillroll.operators.sampling import sample_by_customer
@@ -179,7 +178,7 @@ def sample_model_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a model with a tenth of the customers and their whole histories; return each one's totals."""
     sample = write_model(sample_by_customer(read_model(spark, data_dir)), new_folder(spark, "sample"))
     totals = (
-        with_revenue(sample.invoices, sample.invoice_lines, "left")
+        sample.invoices.join(sample.line_totals(), "invoice_no", "left")
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("invoice_count"),

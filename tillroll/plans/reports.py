@@ -1,9 +1,12 @@
 """The report run: nine standing analyses of the stored model, published together."""
 
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from functools import partial
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +53,9 @@ def materialize_reports(model: Model, output: str, reports: Mapping[str, Report]
             return {**entry, "error": f"{type(error).__name__}: {error}"}
 
     with scratch.scope():
+        # If the lines can't be summed, each report that needs them meets the error itself and logs it.
+        with suppress(PySparkException, Py4JJavaError):
+            model = model.summed()
         log = run_together(model.spark, {name: partial(write, at, name) for at, name in enumerate(reports)})
     entries = model.spark.createDataFrame(pa.Table.from_pylist(list(log.values()), _LOG_SCHEMA))
     written = snapshot.replace("report_log", entries.coalesce(1))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillroll.analytics.orders import customer_order_totals, exceeds_mean, order_values
 from tillroll.analytics.products import largest_countries
-from tillroll.model import with_revenue
 from tillroll.operators.combine import join_summary
 from tillroll.presentation import presented
 from tillroll.sources.tables import read_model
@@ -69,7 +68,7 @@ def scalar_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlated_scalar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's revenue over all their lines; null if they have none."""
     model = read_model(spark, data_dir)
-    invoices = with_revenue(model.invoices, model.invoice_lines)
+    invoices = model.invoices.join(model.line_totals(), "invoice_no")
     totals = invoices.groupBy("customer_id").agg(F.sum("revenue").alias("lifetime_revenue"))
     return presented(model.customers.join(totals, "customer_id", "left"))
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import clock, numbers, text
-from tillroll.model import with_revenue
 from tillroll.presentation import presented
 from tillroll.schema import QUARTER_END, QUARTER_START
 from tillroll.sources.tables import read_model, read_raw_export, read_table
@@ -94,7 +93,7 @@ def month_offset(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_to(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many invoices there are of each value, rounded to tens."""
     model = read_model(spark, data_dir)
-    invoices = with_revenue(model.invoices, model.invoice_lines)
+    invoices = model.invoices.join(model.line_totals(), "invoice_no")
     bands = invoices.groupBy(F.round("revenue", -1).alias("value_band"))
     return presented(bands.agg(F.count("*").alias("invoice_count")))
 

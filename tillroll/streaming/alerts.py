@@ -1,5 +1,7 @@
 """Figures and alerts that follow a stream against the stored model. Later rows can take an alert back."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ LARGE_ORDERS = KeyedTable("large_orders", ("invoice_no",))
 def monitor_quality(batch: DataFrame, snapshot: Snapshot, stored: Model) -> None:
     """Batch step: count invoice lines, and the doubtful ones among them, into ``MONTHLY_QUALITY``."""
     per_invoice = (
-        batch.join(stored.products, "stock_code")
+        replace(stored, invoice_lines=batch)
+        .flagged_lines.where(F.isnotnull("is_product"))
         .groupBy("invoice_no")
         .agg(
             F.count("*").alias("lines"),
