@@ -86,3 +86,11 @@ def malformed(parsed: DataFrame, *extra: str) -> DataFrame:
 def clean_lines(export: DataFrame) -> DataFrame:
     """The export's invoice lines: without exact duplicates and malformed rows, typed and normalized."""
     return well_formed(parse_rows(dedup_exact(export)))
+
+
+def lines_with_copies(export: DataFrame) -> DataFrame:
+    """``clean_lines`` with the duplicates left in, which spares the one shuffle of the whole export.
+
+    A copy is never the first row of anything, so these do for whatever only looks at first rows.
+    """
+    return well_formed(parse_rows(export))

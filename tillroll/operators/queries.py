@@ -79,12 +79,12 @@ def flag_bad_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's customers, each with the first country seen."""
-    return normalize.build_customers(_lines(spark, data_dir))
+    return normalize.build_customers(cleaning.lines_with_copies(read_raw_export(spark, data_dir)))
 
 
 def build_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's invoices, each as its first line states it."""
-    return presented(normalize.build_invoices(_lines(spark, data_dir)))
+    return presented(normalize.build_invoices(cleaning.lines_with_copies(read_raw_export(spark, data_dir))))
 
 
 def build_products(spark: SparkSession, data_dir: str) -> DataFrame:

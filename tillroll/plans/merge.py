@@ -9,11 +9,12 @@ are published as ``merge_quarantine``, and the ``refused`` records of CSV files
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.fields import normalize_invoice_no
 from tillroll.functions.hashing import group_fingerprint
 from tillroll.functions.numbers import or_zero, sum_if
 from tillroll.model import Model
 from tillroll.operators import cleaning, normalize
-from tillroll.operators.combine import join_summary, stack
+from tillroll.operators.combine import stack
 from tillroll.operators.constraints import require_valid
 from tillroll.plans.load import stage_export
 from tillroll.sources import scratch
@@ -92,18 +93,21 @@ def replace_resent_invoices(export: DataFrame, location: str, refused: DataFrame
     return was_stored.join(was_sent, "invoice_no", "full").select("invoice_no", origin.alias("origin"))
 
 
-def reconcile_export(lines: DataFrame, stored: Model) -> DataFrame:
-    """Compare each re-sent invoice among clean lines with its stored version, header and lines.
+def reconcile_export(export: DataFrame, stored: Model) -> DataFrame:
+    """Compare each re-sent invoice of an export with its stored version, header and lines.
 
     Lines compare by stock code, quantity and price, with repeats counted and order ignored.
     """
     content = ["invoice_no", "stock_code", "quantity", "unit_price"]
-    resent = lines.join(stored.invoices, "invoice_no", "left_semi")
-    resent = scratch.materialize(resent.select("src_seq", *content, "line_revenue", *normalize.HEADER_COLUMNS))
+    # Few invoices are sent again, so their rows are picked out before anything is de-duplicated or parsed.
+    is_stored = normalize_invoice_no(F.coalesce("invoice_no", F.lit(""))) == F.col("stored_no")
+    rows = export.join(stored.invoices.select(F.col("invoice_no").alias("stored_no")), is_stored, "left_semi")
+    lines = cleaning.clean_lines(rows)
+    resent = scratch.materialize(lines.select("src_seq", *content, "line_revenue", *normalize.HEADER_COLUMNS))
     header = F.struct(*normalize.HEADER_COLUMNS)
-    sent_headers = normalize.build_invoices(resent).select("invoice_no", header.alias("sent"))
+    sent_headers = scratch.materialize(normalize.build_invoices(resent).select("invoice_no", header.alias("sent")))
 
-    stored_lines = join_summary(stored.invoice_lines, sent_headers, "invoice_no", "left_semi")
+    stored_lines = stored.invoice_lines.join(sent_headers, "invoice_no", "left_semi")
     sign, surplus = F.col("sign"), F.col("surplus")
     differences = (
         stack([resent.withColumn("sign", F.lit(1)), stored_lines.withColumn("sign", F.lit(-1))])

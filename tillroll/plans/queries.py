@@ -53,7 +53,8 @@ def load_model_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the export's customer table."""
-    return _published(normalize.build_customers(_export_lines(spark, data_dir)), "customers")
+    lines = cleaning.lines_with_copies(read_raw_export(spark, data_dir))
+    return _published(normalize.build_customers(lines), "customers")
 
 
 def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,8 @@ def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the export's invoice table."""
-    return _published(normalize.build_invoices(_export_lines(spark, data_dir)), "invoices")
+    lines = cleaning.lines_with_copies(read_raw_export(spark, data_dir))
+    return _published(normalize.build_invoices(lines), "invoices")
 
 
 def load_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +131,7 @@ def replace_resent_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_export_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the export's re-sent invoices differ from their stored versions."""
-    return presented(merge.reconcile_export(_export_lines(spark, data_dir), read_model(spark, data_dir)))
+    return presented(merge.reconcile_export(read_raw_export(spark, data_dir), read_model(spark, data_dir)))
 
 
 def reject_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,8 +159,8 @@ def restate_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each customer's countries as dated versions."""
-    customers = read_table(spark, data_dir, "customers")
-    return _published(history.customer_country_history(_export_lines(spark, data_dir), customers), "countries")
+    lines = cleaning.lines_with_copies(read_raw_export(spark, data_dir))
+    return _published(history.customer_country_history(lines, read_table(spark, data_dir, "customers")), "countries")
 
 
 def store_model_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

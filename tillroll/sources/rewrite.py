@@ -28,14 +28,14 @@ def _delete(snapshot: Snapshot, table: str, keys: DataFrame) -> None:
     if not concerned:
         return
 
-    untouched = []
+    paths = []
     for path in snapshot.paths(table):
-        if any(file.startswith(f"{path}/") for file in concerned):
-            untouched += map(_as_path, snapshot.read(table, [path]).inputFiles())
-        else:
-            untouched.append(path)
+        is_touched_folder = any(file.startswith(f"{path}/") for file in concerned)
+        paths += map(_as_path, snapshot.read(table, [path]).inputFiles()) if is_touched_folder else [path]
+    if strays := concerned.difference(paths):
+        raise ValueError(f"{min(strays)} holds rows of {table!r}, but isn't found among its files.")
     inside = f"{files.resolve(snapshot.spark, snapshot.location)}/"
-    snapshot.define(table, [path.removeprefix(inside) for path in untouched if path not in concerned], stored.schema)
+    snapshot.define(table, [path.removeprefix(inside) for path in paths if path not in concerned], stored.schema)
     snapshot.append(table, snapshot.read(table, sorted(concerned)).join(keys, keys.columns, "left_anti"))
 
 
