@@ -38,6 +38,19 @@ def test_a_refused_load_says_why(spark, tmp_path, capsys):
     assert "File 1, record 1: malformed unit_price '2,50'" in capsys.readouterr().err
 
 
+def test_an_empty_folder_does_not_wipe_the_model(spark, tmp_path, capsys):
+    assert main(["load", str(tmp_path), str(tmp_path / "model")]) == 1
+    assert "no files" in capsys.readouterr().err
+
+
+def test_a_stream_goes_on_in_its_location(spark, small_dir, location):
+    for _ in range(2):
+        assert main(["stream", "stream_order_sessions", small_dir, location]) == 0
+    assert Snapshot.latest(spark, location).version == 1
+    with pytest.raises(SystemExit):
+        main(["stream", "cohort_retention", small_dir, location])
+
+
 def test_named_queries_are_listed_and_run(spark, small_dir, capsys):
     assert main(["list"]) == 0 and "cohort_retention" in capsys.readouterr().out
     assert main(["query", "cohort_retention", small_dir]) == 0 and "cohort_size" in capsys.readouterr().out

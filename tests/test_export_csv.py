@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from pathlib import Path
 
 import pytest
@@ -26,7 +27,9 @@ def python_records(file_no: int, text: str) -> list[tuple]:
 @pytest.fixture(scope="module")
 def texts() -> list[str]:
     spanning = [shop.row(description='a "long",\n\nnote\r\n' * 400), *([text] * 8 for text in ODD_TEXTS)]
-    return [text for _, text in shop.awkward_tables()["export_files"]] + [shop.csv_text(spanning * 2)]
+    draw, typed = random.Random(4), ['12" PLATE', 'a""b', '"two\n,lines,"', '"\n"', '""', '"""\n"""', "plain", ""]
+    stray_quotes = shop.csv_text([]) + "\n".join(",".join(draw.choices(typed, k=8)) for _ in range(200))
+    return [text for _, text in shop.awkward_tables()["export_files"]] + [shop.csv_text(spanning * 2), stray_quotes]
 
 
 def test_files_in_a_table_are_read_like_python_reads_them(spark, texts):

@@ -90,6 +90,13 @@ def test_planted_violations_are_counted(spark):
     }
 
 
+def test_repeated_ids_are_counted_over_the_whole_range(spark):
+    ids = [*range(-130, 130), -(2**63), 2**63 - 1]
+    customers = shop.frame(spark, "customers", [(key, "") for key in [*ids, -1, 63, 63, 2**63 - 1, None, None]])
+    found = dict(rows_of(check_constraints(replace(shop.model_of(spark, []), customers=customers))))
+    assert (found["pk:customers"], found["not_null:customers.customer_id"]) == (4, 2)
+
+
 def test_the_written_reports_are_those_computed_one_by_one(spark, awkward_dir, location):
     reports.materialize_reports(read_model(spark, awkward_dir), location)
     written = Snapshot.latest(spark, location)
@@ -144,6 +151,8 @@ def test_a_merge_keeps_stored_rows_and_adds_nothing_twice(spark, awkward_dir, cl
         merge.merge_export(export, cloned)
     assert_matches_sql(merge.merge_export(export, cloned), awkward_dir, "merge_export_into_model")
     assert {row.rows_added for row in merge.merge_export(export, cloned).collect()} == {0}
+    quarantined = Snapshot.latest(spark, cloned).read("merge_quarantine").agg(F.sum("copies")).first()[0]
+    assert quarantined == cleaning.malformed(cleaning.parse_rows(export)).count()
 
     merged = open_model(spark, cloned)
     assert all(table.exceptAll(merged.tables()[name]).isEmpty() for name, table in stored.tables().items())

@@ -81,8 +81,7 @@ def rfm_segments(model: Model, limit: int = 25, recent_is_high: bool = False) ->
     """The biggest spenders, scored against all customers.
 
     By default this standing report gives the *most recent* customers recency 1, so a big spender who bought
-    last week reads as at risk. That keeps it comparable with its earlier editions; for campaigns pass
-    ``recent_is_high=True`` or use ``rfm_scores``.
+    last week reads as at risk. For campaigns pass ``recent_is_high=True``, or use ``rfm_scores``.
     """
     return rfm_scores(model, recent_is_high).orderBy(F.desc("monetary"), "customer_id").limit(limit)
 

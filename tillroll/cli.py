@@ -3,6 +3,7 @@
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ _HELP = {
     "statement": "Spark SQL over customers, products, invoices and invoice_lines",
     "name": "a name that the list command prints",
     "data_dir": "folder with the input tables as NAME.parquet",
+    "location": "where the stream keeps its tables and its progress",
 }
 
 
@@ -67,6 +69,11 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     return named_queries()[options.name](spark, options.data_dir)
 
 
+def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Bring a streaming query's tables up to date with the files that have arrived since its last run."""
+    return named_queries()[options.name](spark, options.data_dir, options.location)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillroll", description="Load, check and analyse retail invoices on Spark.")
     parser.add_argument("--master", help="Spark master, such as local[8]; by default that of spark-submit")
@@ -91,7 +98,11 @@ def _parser() -> ArgumentParser:
     command("export", _export, "model", "destination").add_argument(
         "--defects", type=int, metavar="SEED", help="add defects at known rates, to test a load with"
     )
-    for asking in (command("sql", _sql, "model", "statement"), command("query", _query, "name", "data_dir")):
+    for asking in (
+        command("sql", _sql, "model", "statement"),
+        command("query", _query, "name", "data_dir"),
+        command("stream", _stream, "name", "data_dir", "location"),
+    ):
         asking.add_argument("--output", help="write the whole result as Parquet to this new folder")
         asking.add_argument("--rows", type=int, default=25, help="how many rows to print otherwise")
     commands.add_parser("list", help="List the named queries.")
@@ -106,8 +117,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in named_queries().items():
             print(f"{name:32}{query.__doc__.splitlines()[0]}")
         return 0
-    if options.command == "query" and options.name not in named_queries():
+    if "name" in options and options.name not in named_queries():
         parser.error(f"there is no query named {options.name!r}")
+    if "location" in options and "location" not in signature(named_queries()[options.name]).parameters:
+        parser.error(f"{options.name} can't be resumed; run it with the query command")
 
     try:
         result = options.action(get_spark(options.master), options)

@@ -31,7 +31,7 @@ def product_families(baskets: DataFrame, products: DataFrame, min_shared: int =
     )
 
 
-def product_centrality(baskets: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def product_centrality(baskets: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Each ordered product's number of neighbours and its PageRank, with shared baskets as weights."""
     ranks = page_rank(baskets, damping, tolerance).join(neighbour_counts(baskets), "stock_code", "left")
     return ranks.select("stock_code", or_zero("neighbours").alias("neighbour_count"), "centrality")

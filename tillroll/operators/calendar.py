@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.windows import rows_so_far
+
 
 def running_total(value: Column | str, period: str, keys: Sequence[Column | str] = ()) -> Column:
     """The sum of a series up to and including each period."""
-    so_far = Window.partitionBy(*keys).orderBy(period).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum(value).over(so_far)
+    return F.sum(value).over(rows_so_far(keys, period))
 
 
 def periods_ago(value: Column | str, period: str, distance: int, keys: Sequence[str] = ()) -> Column:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tillroll.functions.numbers import or_zero
 from tillroll.model import Model
@@ -33,16 +34,23 @@ def require_valid(model: Model, parents: Model | None = None) -> None:
 
 
 def _check_table(name: str, table: DataFrame) -> DataFrame:
-    key = PRIMARY_KEYS[name]
-    counts = table.agg(
-        (F.count(key) - F.count_distinct(key)).alias(f"pk:{name}"),
+    key = F.col(PRIMARY_KEYS[name])
+    if isinstance(MODEL_SCHEMAS[name][0].dataType, LongType):
+        # Neighbouring ids are noted as bits of one word, so a table of serial numbers shuffles a 64th of its rows.
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int"))
+        group, distinct_keys = F.shiftright(key, 6), F.bit_count(F.bit_or(bit))
+    else:
+        group, distinct_keys = key, F.least(F.count(key), F.lit(1))
+    groups = table.groupBy(group.alias("group")).agg(
+        (F.count(key) - distinct_keys).alias(f"pk:{name}"),
         *(
             F.count_if(F.isnull(column)).alias(f"not_null:{name}.{column}")
             for column in MODEL_SCHEMAS[name].names
             if column not in NULLABLE_COLUMNS
         ),
     )
-    return counts.unpivot([], None, "constraint_name", "violations")
+    totals = groups.agg(*(or_zero(F.sum(f"`{rule}`")).alias(rule) for rule in groups.columns[1:]))
+    return totals.unpivot([], None, "constraint_name", "violations")
 
 
 def _check_reference(name: str, child: DataFrame, parent: DataFrame, key: str) -> DataFrame:

@@ -10,10 +10,11 @@ Keys must not be null, and keys and order together must tell any two different r
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import or_zero
+from tillroll.functions.windows import rows_before
 from tillroll.operators.combine import stack
 from tillroll.sources.scratch import materialize
 
@@ -28,15 +29,11 @@ def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(ordered.withColumns({"_block": F.spark_partition_id(), "_index": index}))
 
 
-def _earlier(keys: Sequence[str], order: str) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-
-
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
     """Number all rows in the given order, from ``first`` and without gaps."""
     blocks = _sorted_blocks(rows, order)
-    rows_before = or_zero(F.sum("count").over(_earlier([], "_block")))
-    offsets = blocks.groupBy("_block").count().select("_block", rows_before.alias("_offset"))
+    offset = or_zero(F.sum("count").over(rows_before([], "_block")))
+    offsets = blocks.groupBy("_block").count().select("_block", offset.alias("_offset"))
     position = F.col("_offset") + F.col("_index") + first
     return blocks.join(F.broadcast(offsets), "_block").select(position.alias(name), *rows.columns)
 
@@ -66,10 +63,10 @@ def with_preceding(
     per_block = spanning.groupBy("_block", *keys).agg(
         *(aggregate(value).alias(name) for name, aggregate, value in measures)
     )
-    earlier_blocks = [aggregate(name).over(_earlier(keys, "_block")).alias(name) for name, aggregate, _ in measures]
-    carried = per_block.select("_block", *keys, F.struct(*earlier_blocks).alias("_carried"))
+    carry = [aggregate(name).over(rows_before(keys, "_block")).alias(name) for name, aggregate, _ in measures]
+    carried = per_block.select("_block", *keys, F.struct(*carry).alias("_carried"))
 
-    earlier_rows = _earlier(["_block", *keys], "_index")
+    earlier_rows = rows_before(["_block", *keys], "_index")
     running_sums = [
         (or_zero(F.sum(value).over(earlier_rows)) + or_zero(f"_carried.{name}")).alias(name)
         for name, value in sums.items()

@@ -46,11 +46,12 @@ def _append_lines(snapshot: Snapshot, stored: Model, lines: DataFrame) -> Model:
 
 
 def _screen(snapshot: Snapshot, staged: DataFrame, refused: DataFrame | None) -> DataFrame:
-    """Quarantine what can't be read of a staged export, in place of the last merge's, and return its lines."""
-    snapshot.replace("merge_quarantine", cleaning.malformed(staged, "copies"))
-    snapshot.forget("merge_refused_records")
-    if refused is not None:
-        snapshot.append("merge_refused_records", refused)
+    """Quarantine what can't be read of a staged export, unless an earlier merge has, and return its lines."""
+    # Wide enough for the positions of an export table and of CSV files alike.
+    malformed = cleaning.malformed(staged, "copies").withColumn("src_seq", F.col("src_seq").cast("decimal(38,0)"))
+    for table, rows in (("merge_quarantine", malformed), ("merge_refused_records", refused)):
+        if rows is not None:
+            snapshot.append(table, rows.subtract(snapshot.read(table)) if table in snapshot else rows)
     return cleaning.well_formed(staged)
 
 

@@ -1,7 +1,7 @@
 """Headered CSV exports, read and written character for character.
 
 ``spark.read.csv`` applies one column order to all files, doesn't number records and can't tell a missing
-field from an empty one. Deliveries need all three, so they are read as text and split by two patterns.
+field from an empty one. Deliveries need all three, so they are read as text and cut up by ``csv_text``.
 
 The readers return *records*: ``file_no``, ``record_no``, the eight fields, and for what can't be used a
 ``problem`` and the ``record_text``. Record 0 is the header and stands for the file, even an empty one.
@@ -10,24 +10,23 @@ The readers return *records*: ``file_no``, ``record_no``, the eight fields, and
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.generators import computed_once
 from tillroll.functions.numbers import or_zero
+from tillroll.functions.windows import rows_before
 from tillroll.operators.combine import stack
 from tillroll.schema import EXPORT_FIELDS, EXPORT_HEADER
 from tillroll.session import shuffle_partitions
+from tillroll.sources import csv_text
 from tillroll.sources.scratch import materialize
 from tillroll.sources.snapshots import Snapshot
 
 # A larger file in a folder is read in splits by many tasks instead of whole by one.
 WHOLE_FILE_BYTES = 32 * 1024**2
 
-# Possessive quantifiers keep the matcher from backtracking, and from recursing on long fields.
-_FIELD = r'(?:"[^"]*+")*+[^,\n]*+'
-_RECORD = rf"(?!\r?\n|\r?\z){_FIELD}(?:,{_FIELD})*+"
-
+# ``as_export`` leaves this much room between the positions of two files.
 _RECORDS_PER_FILE = 10**15
 
 # Spark numbers its part files with five digits; beyond that, name order would not be row order.
@@ -36,8 +35,8 @@ _MAX_PARTS = 100_000
 
 def parse_files(export_files: DataFrame) -> DataFrame:
     """The records of files that are given as rows of ``file_no`` and ``csv_text``. Needs no shuffle."""
-    texts = export_files.select("file_no", F.regexp_extract_all("csv_text", F.lit(_RECORD), 0).alias("texts"))
-    headed = texts.withColumn("header", _split_fields(F.get("texts", 0))).withColumn("layout", _layout())
+    texts = export_files.select("file_no", csv_text.split_records(F.col("csv_text")).alias("texts"))
+    headed = texts.withColumn("header", csv_text.split_fields(F.get("texts", 0))).withColumn("layout", _layout())
     records = headed.select("file_no", "layout", F.posexplode_outer("texts").alias("record_no", "record_text"))
     return _name_fields(records.fillna(0, "record_no"))
 
@@ -45,6 +44,8 @@ def parse_files(export_files: DataFrame) -> DataFrame:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_no`` and ``file_name`` of a folder's files, numbered from 1 in name order."""
     names = sorted(unquote(path.rpartition("/")[2]) for path in spark.read.text(folder).inputFiles())
+    if not names:
+        raise FileNotFoundError(f"There are no files in {folder}.")
     numbers = pa.array(range(1, len(names) + 1), pa.int64())
     return spark.createDataFrame(pa.table({"file_no": numbers, "file_name": pa.array(names, pa.string())}))
 
@@ -63,72 +64,20 @@ def read_folder(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_
     large = spark.read.text(folder, lineSep="\n").where(is_large)
     if large.isEmpty():
         return records
-    lines = large.select(
-        _file_name(),
-        F.spark_partition_id().alias("task"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        "value",
-    )
-    return stack([records, _parse_lines(lines.join(listed, "file_name").drop("file_name"))])
+    lines = large.select(_file_name(), "value", *csv_text.line_places()).join(listed, "file_name")
+    texts = csv_text.join_lines(lines.drop("file_name"))
+    headers = texts.where(F.col("record_no") == 0).withColumn("header", csv_text.split_fields(F.col("record_text")))
+    layouts = materialize(headers.select("file_no", _layout().alias("layout")))
+    return stack([records, _name_fields(texts.join(layouts, "file_no"))])
 
 
 def _file_name() -> Column:
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def _parse_lines(lines: DataFrame) -> DataFrame:
-    """Make records of the lines of large files: a line opens one unless a quote is still open before it.
-
-    A split can't know whether it begins inside quotes. So it counts its quotes, and its records for both
-    cases; a running sum over each file's splits then settles which case holds.
-    """
-    odd, parity, filled = F.col("odd"), F.col("parity"), ~F.col("value").isin("", "\r")
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    so_far = Window.partitionBy("task", "file_no", "split").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    counted = materialize(
-        lines.repartitionById(shuffle_partitions(lines.sparkSession), "task")
-        .withColumn("odd", quotes % 2)
-        .withColumn("parity", (F.sum(odd).over(so_far) - odd) % 2)
-        .withColumns({f"opened_{case}": F.count_if(filled & (parity == case)).over(so_far) for case in (0, 1)})
-    )
-
-    earlier = Window.partitionBy("file_no").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    opened = F.when(F.col("case") == 0, F.col("opened_0")).otherwise(F.col("opened_1"))
-    splits = materialize(
-        counted.groupBy("file_no", "split")
-        .agg(F.sum(odd).alias("odd"), *(F.max(name).alias(name) for name in ("opened_0", "opened_1")))
-        .withColumn("case", or_zero(F.sum(odd).over(earlier)) % 2)
-        .withColumns({"opened": opened, "opened_before": or_zero(F.sum(opened).over(earlier))})
-        .select("file_no", "split", "case", "opened", "opened_before")
-    )
-
-    numbered = counted.join(splits, ["file_no", "split"]).withColumn("record_no", F.col("opened_before") + opened - 1)
-    complete = (parity == F.col("case")) & (odd == 0)
-    in_order = F.array_sort(F.collect_list(F.struct("split", "line", "value")))["value"]
-    one_line = numbered.where(complete & filled).select("file_no", "record_no", F.col("value").alias("record_text"))
-    several_lines = numbered.where(~complete).groupBy("file_no", "record_no").agg(F.array_join(in_order, "\n"))
-    blank_files = splits.groupBy("file_no").agg(F.sum("opened").alias("record_no")).where(F.col("record_no") == 0)
-    records = stack([one_line.union(several_lines), blank_files])
-    headers = records.where(F.col("record_no") == 0).withColumn("header", _split_fields(F.col("record_text")))
-    return _name_fields(records.join(materialize(headers.select("file_no", _layout().alias("layout"))), "file_no"))
-
-
-def _split_fields(record: Column) -> Column:
-    """A record's fields, still quoted."""
-    line = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(line, ","))
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"') & (field != '"'), inner).otherwise(field)
-
-
 def _layout() -> Column:
     """Where each of the eight fields stands in ``header``, from 1; null unless it names exactly those."""
-    titles = F.transform("header", _unquoted)
+    titles = F.transform("header", csv_text.unquoted)
     places = F.array(*(F.array_position(titles, title).cast("int") for title in EXPORT_HEADER.values()))
     return F.when((F.size("header") == len(EXPORT_HEADER)) & (F.array_min(places) > 0), places)
 
@@ -138,12 +87,12 @@ def _name_fields(records: DataFrame) -> DataFrame:
     problem = F.when(refused, "bad_header").when(F.size("fields") != len(EXPORT_FIELDS), "ragged_record")
     return (
         records.where(~refused | (F.col("record_no") == 0))
-        .select("*", computed_once(fields=_split_fields(F.col("record_text"))))
+        .select("*", computed_once(fields=csv_text.split_fields(F.col("record_text"))))
         .withColumns({name: F.try_element_at("fields", F.col("layout")[at]) for at, name in enumerate(EXPORT_FIELDS)})
         .select(
             "file_no",
             F.col("record_no").cast("long"),
-            *(_unquoted(F.col(name)).alias(name) for name in EXPORT_FIELDS),
+            *(csv_text.unquoted(F.col(name)).alias(name) for name in EXPORT_FIELDS),
             problem.alias("problem"),
             F.when(problem.isNotNull(), F.coalesce("record_text", F.lit(""))).alias("record_text"),
         )
@@ -204,7 +153,7 @@ def read_export(spark: SparkSession, location: str) -> DataFrame:
     """The rows that ``write_export`` last published, with ``record_no`` running on from file to file."""
     (folder,) = Snapshot.latest(spark, location).paths("export")
     records = read_folder(spark, folder)
-    earlier_files = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_files = rows_before([], "file_no")
     sizes = records.groupBy("file_no").agg(F.max("record_no").alias("size"))
     offsets = materialize(sizes.select("file_no", or_zero(F.sum("size").over(earlier_files)).alias("offset")))
     numbered = usable_records(records).join(offsets, "file_no")

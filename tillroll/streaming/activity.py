@@ -15,6 +15,7 @@ from tillroll.functions.clock import (
     seconds_between,
     time_slot,
 )
+from tillroll.functions.windows import rows_before, rows_so_far
 from tillroll.model import without_guests
 from tillroll.operators.combine import join_summary, stack
 from tillroll.sources.snapshots import Snapshot
@@ -47,11 +48,10 @@ def extend_spells(spells: DataFrame | None, orders: DataFrame, gap: int) -> Data
     pieces = singles if spells is None else stack([singles, spells])
     slots = pieces.groupBy("customer_id", time_slot(first, gap).alias("slot")).agg(*together)
 
-    in_order = Window.partitionBy("customer_id").orderBy("slot")
-    reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.max(last).over(rows_before(["customer_id"], "slot"))
     return (
         slots.withColumn("follows_gap", seconds_between(reached, first) > gap)
-        .withColumn("spell", F.count_if("follows_gap").over(in_order))
+        .withColumn("spell", F.count_if("follows_gap").over(rows_so_far(["customer_id"], "slot")))
         .groupBy("customer_id", "spell")
         .agg(*together)
         .drop("spell")
