@@ -19,6 +19,11 @@ from tillroll.schema import FEE_CODES
 from tillroll.sources.tables import read_model
 
 
+@pytest.fixture(params=["large_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def split_otherwise(model: Model) -> Model:
     return Model(*(table.repartition(5) for table in model.tables().values()))
 
@@ -27,28 +32,28 @@ def assert_binomial(hits: int, trials: int, rate: float) -> None:
     assert abs(hits - rate * trials) <= 5 * math.sqrt(trials * rate * (1 - rate)) + 1
 
 
-def test_distinct_buyers_are_within_five_percent(spark, large_dir):
+def test_distinct_buyers_are_within_five_percent(spark, data_dir):
     statement = """
         SELECT coalesce(country, 'ALL'), coalesce(month, 'ALL'), count(*), count(DISTINCT customer_id)
         FROM (SELECT *, strftime(invoice_date, '%Y-%m') AS month FROM invoices) JOIN customers USING (customer_id)
         WHERE is_cancelled = 0 AND customer_id <> -1
         GROUP BY CUBE (country, month)
     """
-    estimates = queries.approx_distinct_buyers(spark, large_dir).collect()
+    estimates = queries.approx_distinct_buyers(spark, data_dir).collect()
     assert {row.grain for row in estimates} == {"country_month", "country", "month", "total"}
-    for got, exact in zip(sorted(row[1:] for row in estimates), sorted(sql_rows(large_dir, statement)), strict=True):
+    for got, exact in zip(sorted(row[1:] for row in estimates), sorted(sql_rows(data_dir, statement)), strict=True):
         assert got == (*exact[:3], pytest.approx(exact[3], rel=0.05, abs=2))
 
 
-def test_quantiles_are_real_orders_of_nearly_the_right_rank(spark, large_dir):
+def test_quantiles_are_real_orders_of_nearly_the_right_rank(spark, data_dir):
     statement = f"""
         SELECT coalesce(invoice_date[:7], 'ALL'), list_sort(list(invoice_value))
         FROM ({plain_sql.statement("write_model")})
         WHERE is_cancelled = 0 AND line_count > 0
         GROUP BY ROLLUP (invoice_date[:7])
     """
-    exact = dict(sql_rows(large_dir, statement))
-    for month, count, *quantiles in queries.approx_order_value_quantiles(spark, large_dir).collect():
+    exact = dict(sql_rows(data_dir, statement))
+    for month, count, *quantiles in queries.approx_order_value_quantiles(spark, data_dir).collect():
         values = exact.pop(month)
         assert count == len(values)
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
@@ -58,20 +63,26 @@ def test_quantiles_are_real_orders_of_nearly_the_right_rank(spark, large_dir):
     assert not exact
 
 
-def test_dominant_keys_are_all_the_frequent_values_and_no_rare_one(spark, large_dir):
+def test_dominant_keys_are_all_the_frequent_values_and_no_rare_one(spark, data_dir):
     fields = ("stock_code", "customer_id", "country")
-    rows = sql_rows(large_dir, f"SELECT {', '.join(fields)} FROM raw_export")
-    exact = Counter((name, (value or "").strip()) for row in rows for name, value in zip(fields, row))
-    found = {(name, value): count for name, value, count in queries.approx_dominant_keys(spark, large_dir).collect()}
+    rows = sql_rows(data_dir, f"SELECT {', '.join(fields)} FROM raw_export")
+    exact = Counter((name, (value or "").strip(" \t\n\xa0")) for row in rows for name, value in zip(fields, row))
+    found = {(name, value): count for name, value, count in queries.approx_dominant_keys(spark, data_dir).collect()}
     assert {key for key, count in exact.items() if count >= 0.005 * len(rows)} <= set(found)
     for key, count in found.items():
         assert exact[key] >= 0.004 * len(rows) and abs(count - exact[key]) <= 0.001 * len(rows)
 
 
-def test_scores_from_cut_points_follow_the_ranks(spark, medium_dir):
-    scored = queries.approx_rfm_scores(spark, medium_dir)
-    measures = ["customer_id", "frequency", "monetary"]
-    assert_same_rows(scored.select(measures), queries.rfm_scores_all_customers(spark, medium_dir).select(measures))
+def test_scores_from_cut_points_follow_the_ranks(spark, data_dir):
+    scored = queries.approx_rfm_scores(spark, data_dir)
+    statement = f"""
+        SELECT customer_id, strftime(max(invoice_date), '%Y-%m-%d %H:%M'), count(DISTINCT invoice_no),
+               sum(line_revenue)::DOUBLE
+        FROM ({plain_sql.statement("product_lines")})
+        WHERE is_cancelled = 0 AND customer_id <> -1
+        GROUP BY customer_id
+    """
+    assert_same_rows(scored.select(scored.columns[:4]), sql_rows(data_dir, statement))
     rows = scored.collect()
     slack = 0.01 * len(rows) + 1
     for measure, score in zip(scored.columns[1:4], scored.columns[4:]):
@@ -100,14 +111,14 @@ def test_a_month_without_shared_products_has_no_index(spark):
     assert_same_rows(prices.monthly_price_index(model), expected)
 
 
-def test_a_sample_holds_whole_histories_of_a_tenth_of_each_country(spark, large_dir):
+def test_a_sample_holds_whole_histories_of_a_tenth_of_each_country(spark, data_dir):
     statement = """
         SELECT customer_id, country, count(DISTINCT invoice_no), count(quantity), coalesce(sum(line_revenue), 0)::DOUBLE
         FROM customers LEFT JOIN invoices USING (customer_id) LEFT JOIN invoice_lines USING (invoice_no)
         WHERE customer_id <> -1
         GROUP BY ALL
     """
-    everyone, picked = sql_rows(large_dir, statement), rows_of(sample_model_by_customer(spark, large_dir))
+    everyone, picked = sql_rows(data_dir, statement), rows_of(sample_model_by_customer(spark, data_dir))
     assert set(picked) <= set(everyone)
     assert_binomial(len(picked), len(everyone), 0.1)
     for country, count in Counter(row[1] for row in everyone).items():

@@ -81,6 +81,17 @@ def test_similar_customers_are_true_and_nearly_all_found(spark, request, tables)
     assert true and set(found) <= true and len(set(found)) == len(found) >= 0.9 * len(true)
 
 
+def test_splitting_every_bucket_loses_no_pair(spark, small_dir):
+    model = read_model(spark, small_dir)
+    assert_same_rows(look_alikes.similar_customers(model, crowd=1), look_alikes.similar_customers(model))
+
+
+def test_customers_who_share_only_best_sellers_are_not_compared(spark):
+    contents = [[*"ABCDEFGH", f"X{customer}", f"Y{customer}"] for customer in range(20_000)]
+    model = shop.model_of(spark, sales([*contents, [*contents[7], "Z"]]))
+    assert rows_of(look_alikes.similar_customers(model)) == [(7, 20_000, 10, 10 / 11)]
+
+
 def test_a_crowd_of_identical_ranges_shares_its_matches(spark):
     codes, twins = list("ABCDEFGHIJ"), PIECE_SIZE + 20
     model = shop.model_of(spark, sales([codes] * twins + [[*codes, "K"], codes[:9]]))

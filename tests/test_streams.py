@@ -164,14 +164,16 @@ def test_a_closed_day_never_changes_and_its_late_lines_are_diverted(spark, tmp_p
     )
 
 
-def test_a_replay_loses_no_line_and_diverts_only_late_ones(spark, medium_dir):
-    days = queries.stream_closed_days(spark, medium_dir)
-    assert_matches_sql(days.select("invoice_day", "line_count", "revenue"), medium_dir, "day_totals")
+@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
+def test_a_replay_loses_no_line_and_diverts_only_late_ones(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    days = queries.stream_closed_days(spark, data_dir)
+    assert_matches_sql(days.select("invoice_day", "line_count", "revenue"), data_dir, "day_totals")
     late_lines = f"""
         SELECT invoice_date::DATE::TEXT FROM ({plain_sql.statement("clean_lines")})
         QUALIFY max(invoice_date) OVER (ORDER BY src_seq) >= invoice_date::DATE + 8
     """
-    late = [day for (day,) in sql_rows(medium_dir, late_lines)]
+    late = [day for (day,) in sql_rows(data_dir, late_lines)]
     diverted = dict(rows_of(days.select("invoice_day", "diverted_lines")))
     assert any(diverted.values()) and all(count <= late.count(day) for day, count in diverted.items())
 

@@ -11,7 +11,6 @@ from tillroll.model import Model
 from tillroll.operators.ordering import with_ntiles
 from tillroll.schema import QUARTER_END, QUARTER_START
 from tillroll.session import run_together
-from tillroll.sources.scratch import materialize
 
 SCORE_LEVELS = 5
 
@@ -65,7 +64,7 @@ def rfm_scores(model: Model, recent_is_high: bool = True) -> DataFrame:
         "frequency_score": F.col("frequency"),
         "monetary_score": F.col("monetary"),
     }
-    scored = with_ntiles(materialize(rfm_profiles(model)), measures, "customer_id", SCORE_LEVELS)
+    scored = with_ntiles(rfm_profiles(model), measures, "customer_id", SCORE_LEVELS)
     return scored.select(
         "customer_id",
         "country",

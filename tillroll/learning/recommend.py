@@ -11,6 +11,7 @@ from tillroll.mining.baskets import both_ways, build_baskets, pair_counts
 from tillroll.model import Model
 from tillroll.operators.combine import spread, stack
 from tillroll.operators.ordering import with_position
+from tillroll.operators.pieces import PIECE_SIZE
 from tillroll.schema import QUARTER_START
 from tillroll.sources.scratch import materialize
 
@@ -57,9 +58,7 @@ def recommend_products(
 
     known = spread(purchases.join(places, "stock_code").drop("stock_code"), "customer_id", "place")
     suggested = known.where("owned").join(rules, "place").select("customer_id", "suggestion", "confidence")
-    # However many of the most popular products a customer owns, this many of them leave enough others.
-    sizes = spread(purchases.where("owned").groupBy("customer_id").count(), "customer_id")
-    popular = sizes.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("count") + count)), F.lit(Decimal(0)))
+    popular = _first_places(purchases.where("owned"), count).withColumn("confidence", F.lit(Decimal(0)))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "place")
     return (
         stack([suggested.union(popular).withColumnRenamed("suggestion", "place"), known])
@@ -72,3 +71,11 @@ def recommend_products(
         .join(places, "place")
         .select("customer_id", F.col("list_rank").cast("long"), "stock_code", "bought_later")
     )
+
+
+def _first_places(owned: DataFrame, count: int) -> DataFrame:
+    """For each customer, enough of the first places to leave ``count`` even if all their products are among them."""
+    needed = owned.groupBy("customer_id").agg((F.count("*") + count).alias("last"))
+    stretches = needed.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(PIECE_SIZE))))
+    places = F.sequence("first", F.least("last", F.col("first") + PIECE_SIZE - 1))
+    return spread(stretches, "customer_id", "first").select("customer_id", F.explode(places))

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.clock import HOUR, time_slot
+from tillroll.functions.numbers import or_zero
 from tillroll.model import Model
 from tillroll.operators.combine import join_summary
 from tillroll.operators.ordering import with_position
-from tillroll.sources.scratch import materialize, materialize_measured
+from tillroll.sources.scratch import materialize
 
 # What is measured about an invoice. Each name is also a possible ``main_reason``.
 SIGNALS = ("price", "quantity", "sign", "timing", "product_mix", "size", "value_for_customer")
@@ -23,25 +24,26 @@ def unusual_invoice_scores(model: Model) -> DataFrame:
     The score is the Mahalanobis distance of the invoice's ``SIGNALS`` from those of all invoices. It grows
     when several signals are off at once, and discounts those that usually move together.
     """
-    moments = {f"{one}*{other}": F.covar_pop(one, other) for one in SIGNALS for other in SIGNALS}
-    invoices, found = materialize_measured(_signals(model), **moments, **{name: F.avg(name) for name in SIGNALS})
-    covariance = np.array([found[name] or 0.0 for name in moments]).reshape(len(SIGNALS), -1)
-    precision = np.linalg.inv(covariance + _MIN_VARIANCE * np.eye(len(SIGNALS)))
+    invoices = materialize(_signals(model))
+    means, covariances = invoices.agg(
+        F.array(*(or_zero(F.avg(name)) for name in SIGNALS)),
+        F.array(*(or_zero(F.covar_pop(one, other)) for one in SIGNALS for other in SIGNALS)),
+    ).first()
+    precision = np.linalg.inv(np.reshape(covariances, (len(SIGNALS), -1)) + _MIN_VARIANCE * np.eye(len(SIGNALS)))
 
-    offsets = [F.col(name) - (found[name] or 0.0) for name in SIGNALS]
+    offsets = [F.col(name) - mean for name, mean in zip(SIGNALS, means)]
     parts = [
         offset * sum(weight * other for weight, other in zip(weights.tolist(), offsets))
         for offset, weights in zip(offsets, precision)
     ]
+    largest = F.greatest(*(F.struct(F.col(name).alias("part"), F.lit(name).alias("signal")) for name in SIGNALS))
     scored = invoices.withColumns(dict(zip(SIGNALS, parts))).select(
         *model.invoices.columns,
         "country",
         "line_count",
         "invoice_value",
         F.sqrt(F.abs(sum(map(F.col, SIGNALS)))).alias("unusual_score"),
-        F.greatest(*(F.struct(F.col(name).alias("part"), F.lit(name).alias("name")) for name in SIGNALS))["name"].alias(
-            "main_reason"
-        ),
+        largest["signal"].alias("main_reason"),
     )
     return with_position(scored, [F.desc("unusual_score"), "invoice_no"], "review_rank")
 
@@ -52,13 +54,13 @@ def _contents(model: Model) -> DataFrame:
     norms = model.invoice_lines.groupBy("stock_code").agg(
         F.avg(log_price).alias("usual_price"), F.avg(log_units).alias("usual_units"), F.count("*").alias("uses")
     )
-    norms = norms.join(model.products.select("stock_code", "is_product"), "stock_code", "left")
+    norms = materialize(norms.join(model.products.select("stock_code", "is_product"), "stock_code", "left"))
     # Fees have no usual price, and a price of zero or less counts like one that is twenty times off.
     price_error = F.when(F.col("is_product") == 0, 0).otherwise(
         F.coalesce(F.abs(log_price - F.col("usual_price")), F.log(F.lit(20)))
     )
     return (
-        join_summary(model.invoice_lines, norms, "stock_code")
+        model.invoice_lines.join(norms, "stock_code")
         .groupBy("invoice_no")
         .agg(
             F.count("*").alias("line_count"),
@@ -72,6 +74,7 @@ def _contents(model: Model) -> DataFrame:
 
 
 def _signals(model: Model) -> DataFrame:
+    """Every invoice with all ``SIGNALS``. Its timing is as unusual as its hour of the day is rare."""
     hour = F.pmod(time_slot("invoice_date", HOUR), 24).alias("hour")
     rarity = F.log(F.max("count").over(Window.partitionBy()) / F.col("count"))
     hours = model.invoices.groupBy(hour).count().select("hour", rarity.alias("timing"))

@@ -5,20 +5,21 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.hashing import group_fingerprint
 from tillroll.model import Model
-from tillroll.operators.combine import spread
-from tillroll.operators.pieces import PIECE_SIZE, in_pieces, pairs_in_pieces
+from tillroll.operators.combine import join_summary, spread
+from tillroll.operators.ordering import with_preceding
+from tillroll.operators.pieces import PIECE_SIZE, in_pieces, join_members, pairs_in_array
 from tillroll.operators.twins import pairs_of_members, representatives, with_representative
 from tillroll.sources.scratch import materialize
 
 
 def similar_customers(
-    model: Model, min_pct: int = 70, min_products: int = 10, bands: int = 40, band_size: int = 6
+    model: Model, min_pct: int = 70, min_products: int = 10, bands: int = 40, band_size: int = 6, crowd: int = 64
 ) -> DataFrame:
     """Pairs of customers whose ranges of ordered products have a Jaccard similarity of ``min_pct`` percent.
 
     Every pair returned is true and its figures are exact. A pair of similarity s is missed with probability
     (1 - s ** band_size) ** bands: by default 0.7% at the threshold, and under 0.001% from 0.8 on. Customers
-    with identical ranges are searched for as one, so any number of them can't crowd a bucket.
+    with identical ranges are searched for as one, and a bucket of more than ``crowd`` is never paired whole.
     """
     ranges = materialize(
         model.product_lines().join(model.orders(), "invoice_no").select("customer_id", "stock_code").distinct()
@@ -27,42 +28,71 @@ def similar_customers(
         F.count("*").alias("size"), group_fingerprint("stock_code").alias("range")
     )
     customers = with_representative(sized.where(F.col("size") >= min_products), "customer_id", "range")
-    searched = representatives(customers, "customer_id").select("customer_id", "size")
-
-    candidates = _candidates(ranges.join(searched, "customer_id"), bands, band_size)
-    # Pairs are ordered by size, and the ratio of the sizes bounds the similarity.
-    plausible = materialize(candidates.where(100 * F.col("low.size") >= min_pct * F.col("high.size")).distinct())
-    shared, either = F.col("shared_products"), F.col("both_sizes") - F.col("shared_products")
-    similar = (
-        plausible.select(
-            F.col("low.customer_id").alias("low"),
-            F.col("high.customer_id").alias("high"),
-            (F.col("low.size") + F.col("high.size")).alias("both_sizes"),
-        )
-        .join(ranges.toDF("low", "stock_code"), "low")
-        .join(ranges.toDF("high", "stock_code"), ["high", "stock_code"], "left_semi")
-        .groupBy("low", "high", "both_sizes")
-        .agg(F.count("*").alias("shared_products"))
-        .where(100 * shared >= min_pct * either)
-        .select("low", "high", shared, (shared / either).alias("similarity"))
-    )
-    pairs = pairs_of_members(customers, "customer_id", similar, shared_products=F.col("size"), similarity=F.lit(1.0))
-    return pairs.withColumnsRenamed({"low": "customer_a", "high": "customer_b"})
+    sizes = representatives(customers, "customer_id").select("customer_id", "size")
+    searched = ranges.join(sizes, "customer_id")
 
+    buckets = _with_company(_min_hash_buckets(searched, bands, band_size))
+    roomy, crowded = buckets.where(F.col("company") <= crowd), buckets.where(F.col("company") > crowd)
+    pairs = pairs_in_array(roomy.groupBy("bucket").agg(F.sort_array(F.collect_list("customer_id")).alias("members")))
+    if not crowded.isEmpty():
+        pairs = pairs.union(_pairs_in_crowds(crowded, searched, min_pct))
 
-def _candidates(ranges: DataFrame, bands: int, band_size: int) -> DataFrame:
-    """Pairs of (size, customer) that agree in all minimum hashes of some band, once per such band."""
+    similar = _checked(materialize(pairs.distinct()), ranges, sizes, min_pct)
+    found = pairs_of_members(customers, "customer_id", similar, shared_products=F.col("size"), similarity=F.lit(1.0))
+    return found.withColumnsRenamed({"low": "customer_a", "high": "customer_b"})
+
+
+def _min_hash_buckets(ranges: DataFrame, bands: int, band_size: int) -> DataFrame:
+    """One ``bucket`` per customer and band, shared with those whose minimum hashes agree throughout the band."""
     # A range's products are brought together, in pieces, so that its minima are taken before the next shuffle.
     piece = F.pmod(F.xxhash64("stock_code"), F.ceil(F.col("size") / PIECE_SIZE))
     minima = [F.min(F.xxhash64("seed", F.lit(place))) for place in range(band_size)]
-    buckets = materialize(
+    return (
         spread(ranges.withColumn("piece", piece), "customer_id", "piece")
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .withColumn("seed", F.xxhash64("stock_code", "band"))
-        .groupBy("customer_id", "size", "band")
+        .groupBy("customer_id", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
-        .select("bucket", F.struct("size", "customer_id").alias("customer"))
     )
-    shared = materialize(buckets.groupBy("bucket").count().where(F.col("count") > 1))
-    company = materialize(in_pieces(buckets.join(shared, "bucket", "left_semi"), "bucket", "customer"))
-    return pairs_in_pieces(company, "bucket")
+
+
+def _with_company(buckets: DataFrame) -> DataFrame:
+    """The rows of buckets that hold several customers, with their number as ``company``."""
+    stored = materialize(buckets.select("bucket", "customer_id"))
+    shared = stored.groupBy("bucket").agg(F.count("*").alias("company")).where(F.col("company") > 1)
+    return materialize(stored.join(materialize(shared), "bucket"))
+
+
+def _pairs_in_crowds(crowded: DataFrame, ranges: DataFrame, min_pct: int) -> DataFrame:
+    """From crowded buckets, which best sellers cause, only the pairs that also share one of their rarest products.
+
+    No similar pair is lost (prefix filtering). At similarity s, the products that are rarer than the rarest shared
+    one make up at most 1 - s of the larger range, and at most (1 - s) / (1 + s) of the smaller.
+    """
+    theirs = materialize(ranges.join(crowded, "customer_id", "left_semi"))
+    counted = join_summary(theirs, theirs.groupBy("stock_code").count(), "stock_code")
+    ranked = with_preceding(counted, ["customer_id"], ["count", "stock_code"], sums={"rarer": F.lit(1)})
+    rarer, leeway = F.col("rarer"), (100 - min_pct) * F.col("size")
+    rarest = crowded.join(ranked.where(100 * rarer <= leeway), "customer_id")
+    as_larger = materialize(rarest.withColumn("bucket", F.xxhash64("bucket", "stock_code")))
+    as_smaller = materialize(in_pieces(as_larger.where((100 + min_pct) * rarer <= leeway), "bucket", "customer_id"))
+    met = join_members(as_larger.select("bucket", "customer_id"), as_smaller, "bucket", "other")
+    both = ("customer_id", "other")
+    return met.select(F.least(*both).alias("low"), F.greatest(*both).alias("high")).where(F.col("low") < F.col("high"))
+
+
+def _checked(pairs: DataFrame, ranges: DataFrame, sizes: DataFrame, min_pct: int) -> DataFrame:
+    """The pairs that are truly similar enough, with their overlap. Too unequal sizes rule a pair out unseen."""
+    shared, both_sizes = F.col("shared_products"), ("low_size", "high_size")
+    either = F.col("low_size") + F.col("high_size") - shared
+    return (
+        pairs.join(sizes.toDF("low", "low_size"), "low")
+        .join(sizes.toDF("high", "high_size"), "high")
+        .where(100 * F.least(*both_sizes) >= min_pct * F.greatest(*both_sizes))
+        .join(ranges.toDF("low", "stock_code"), "low")
+        .join(ranges.toDF("high", "stock_code"), ["high", "stock_code"], "left_semi")
+        .groupBy("low", "high", *both_sizes)
+        .agg(F.count("*").alias("shared_products"))
+        .where(100 * shared >= min_pct * either)
+        .select("low", "high", shared, (shared / either).alias("similarity"))
+    )

@@ -1,7 +1,5 @@
 """The catalogue as a network, in which products are joined by the baskets that they share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +8,9 @@ from tillroll.functions.numbers import or_zero
 from tillroll.mining.baskets import basket_items, largest_baskets, pair_counts
 from tillroll.operators.combine import join_summary, stack
 from tillroll.operators.components import connected_components
-from tillroll.operators.pieces import pairs_in_array, with_each_piece
-from tillroll.sources.scratch import materialize, materialize_measured
+from tillroll.operators.linear import conjugate_gradients
+from tillroll.operators.pieces import join_members, pairs_in_array, with_each_piece
+from tillroll.sources.scratch import materialize
 
 
 def product_families(baskets: DataFrame, products: DataFrame, min_shared: int = 3, min_pct: int = 20) -> DataFrame:
@@ -60,38 +59,12 @@ def page_rank(baskets: DataFrame, damping: float, tolerance: float) -> DataFrame
 
     sizes = basket_totals(baskets.withColumn("value", F.size("members")))
     nodes = materialize(sizes.select("stock_code", (F.col("total") - F.col("baskets")).alias("diagonal")))
-    solution = _conjugate_gradients(nodes.where(F.col("diagonal") > 0), multiply, tolerance)
+    solution = conjugate_gradients(nodes.where(F.col("diagonal") > 0), multiply, tolerance)
     connected = solution.select("stock_code", (F.col("diagonal") * F.col("x")).alias("visits"))
     visits = connected.union(nodes.where(F.col("diagonal") == 0).select("stock_code", F.lit(1.0)))
     return visits.select("stock_code", (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("centrality"))
 
 
-def _conjugate_gradients(rows: DataFrame, multiply: Callable[[DataFrame], DataFrame], tolerance: float) -> DataFrame:
-    """Solve A x = 1, given A's ``diagonal`` and a function that adds A times ``value`` as ``product``.
-
-    This is the form by Chronopoulos and Gear, whose two dot products can be taken while a step is written.
-    """
-    x, residual, direction, image = map(F.col, ("x", "residual", "direction", "image"))
-    value, product = F.col("value"), F.col("product")
-    state = rows.withColumns({"x": F.lit(0.0), "residual": F.lit(1.0), "direction": F.lit(0.0), "image": F.lit(0.0)})
-    step_size = norm = None
-    while True:
-        state, found = materialize_measured(
-            multiply(state.withColumn("value", residual / F.col("diagonal"))),
-            norm=F.sum(residual * value),
-            curvature=F.sum(product * value),
-            error=or_zero(F.max(F.abs(residual))),
-        )
-        if found["error"] <= tolerance:
-            return state
-        momentum = found["norm"] / norm if norm else 0.0
-        norm = found["norm"]
-        step_size = norm / (found["curvature"] - (momentum * norm / step_size if step_size else 0.0))
-        state = state.withColumns({"direction": value + momentum * direction, "image": product + momentum * image})
-        state = state.withColumns({"x": x + step_size * direction, "residual": residual - step_size * image})
-        state = state.drop("product")
-
-
 def neighbour_counts(baskets: DataFrame) -> DataFrame:
     """The exact number of other products, ``neighbours``, that share any basket with each product."""
     ends = F.explode(F.array(F.array("low", "high"), F.array("high", "low")))
@@ -121,11 +94,10 @@ def _with_oversized(links: DataFrame, oversized: DataFrame) -> DataFrame:
     elsewhere = materialize(
         items.join(products, "stock_code")
         .where(F.col("invoice_no") != F.col("home"))
-        .select("kind", "home", "invoice_no", "pieces")
+        .select("kind", "home", "invoice_no")
         .distinct()
-        .transform(with_each_piece)
-        .join(oversized.hint("shuffle_hash"), ["invoice_no", "pieces", "piece"])
-        .select("kind", "home", F.explode("members").alias("other"))
+        .transform(join_members, oversized, "invoice_no", "other")
+        .drop("invoice_no")
         .distinct()
         .join(at_home, ["home", "other"], "left_anti")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import or_zero
 from tillroll.functions.windows import rows_before
 from tillroll.operators.combine import stack
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, materialize_measured
 
 # The lower 33 bits of ``monotonically_increasing_id`` count the rows of a partition.
 _INDEX_MASK = 2**33 - 1
@@ -113,10 +113,11 @@ def with_ntiles(rows: DataFrame, measures: Mapping[str, Column], row_id: str, ti
     """Add, for each named number, exactly what ``ntile(tiles)`` gives when ordered by it and ``row_id``.
 
     One sort over all measures finds the rows that open a tile. Comparing with those few rows then scores
-    every row, without a join. The input is read three times, so it should be a stored table.
+    every row, without a join.
     """
     values = {name: value.cast("decimal(38,6)") for name, value in measures.items()}
-    row_count = rows.count()
+    rows, found = materialize_measured(rows, count=F.count("*"))
+    row_count = found["count"]
     size, larger_tiles = divmod(row_count, tiles)
     openings = {
         measure_no * row_count + tile * size + min(tile, larger_tiles): name

@@ -7,7 +7,7 @@ hash into as many *pieces* as it needs, so no group is ever gathered in one row
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.combine import spread
+from tillroll.operators.combine import join_summary, spread
 from tillroll.sources.scratch import materialize, materialize_measured
 
 PIECE_SIZE = 256
@@ -51,6 +51,13 @@ def with_each_piece(groups: DataFrame) -> DataFrame:
     return groups.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
 
 
+def join_members(rows: DataFrame, pieces: DataFrame, group: str, name: str) -> DataFrame:
+    """Each row with every member of its group, as ``name``. A large group's work is spread by piece."""
+    sized = join_summary(rows, pieces.select(group, "pieces").distinct(), group)
+    met = spread(with_each_piece(sized), group, "piece").join(pieces.hint("shuffle_hash"), [group, "piece"])
+    return met.select(*rows.columns, F.explode("members").alias(name))
+
+
 def pairs_in_array(rows: DataFrame, *kept: str) -> DataFrame:
     """The pairs ``low``, ``high`` within each sorted array of ``members``, whose length must be bounded."""
     lows = rows.select(*kept, "members", F.posexplode("members").alias("at", "low"))

@@ -10,7 +10,6 @@ from tillroll.operators.calendar import running_total
 from tillroll.operators.combine import join_summary
 from tillroll.operators.ordering import with_ntiles, with_preceding
 from tillroll.presentation import presented
-from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import read_model
 
 
@@ -43,7 +42,7 @@ def rank_in_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ntile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's exact quintile by value."""
-    orders = materialize(order_values(read_model(spark, data_dir)).select("invoice_no", "order_value"))
+    orders = order_values(read_model(spark, data_dir)).select("invoice_no", "order_value")
     return presented(with_ntiles(orders, {"quintile": F.col("order_value")}, "invoice_no", 5))
 
 
