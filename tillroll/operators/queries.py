@@ -8,6 +8,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.model import Model
 from tillroll.operators import cleaning, constraints, flatten, normalize
 from tillroll.presentation import presented
 from tillroll.sources.scratch import materialize
@@ -114,7 +115,8 @@ def build_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export as the model would hold it: normalized into four tables, and flattened again."""
-    return flatten.flatten_export(normalize.build_model(materialize(_lines(spark, data_dir))))
+    built = normalize.build_model(materialize(_lines(spark, data_dir)))
+    return flatten.flatten_export(Model(*map(materialize, built.tables().values())))
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tillroll.model import Model
 from tillroll.operators import cleaning, normalize
 from tillroll.schema import MODEL_SCHEMAS
 from tillroll.session import run_together
-from tillroll.sources.scratch import materialize_measured
+from tillroll.sources.scratch import materialize, materialize_measured
 from tillroll.sources.snapshots import Snapshot
 from tillroll.streaming.keyed import KeyedTable
 
@@ -57,8 +57,8 @@ def upsert_model(batch: DataFrame, snapshot: Snapshot) -> None:
 
     def upsert_products() -> None:
         votes = normalize.description_votes(lines, counted=F.col("is_new"))
-        changed = VOTES.accumulate(snapshot, votes, *normalize.vote_totals())
-        PRODUCTS.upsert(snapshot, normalize.elect_products(VOTES.read(snapshot, changed.select("stock_code"))))
+        touched = VOTES.accumulate(snapshot, votes, *normalize.vote_totals()).select("stock_code").distinct()
+        PRODUCTS.upsert(snapshot, normalize.elect_products(materialize(VOTES.read(snapshot, materialize(touched)))))
 
     first_country, first_header = normalize.first_seen("country"), normalize.first_seen(*normalize.HEADER_COLUMNS)
     writes = {
