@@ -1,5 +1,6 @@
 """The command line, from CSV files to reports and back to CSV."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -21,6 +22,8 @@ def test_a_shop_is_loaded_reported_merged_queried_and_exported(spark, tmp_path,
     model, copy, output = (str(tmp_path / name) for name in ("model", "copy", "count"))
     assert main(["run", exports(tmp_path / "first", *shop.NINE_ROWS[2:]), model, str(tmp_path / "reports")]) == 0
     assert "cancellation_rate_by_country" in capsys.readouterr().out
+    assert main(["show", str(tmp_path / "reports"), "monthly_revenue_running_total"]) == 0
+    assert re.findall(r"2023-\d+", capsys.readouterr().out) == ["2023-01", "2023-02", "2023-04", "2023-11"]
 
     assert main(["merge", exports(tmp_path / "second", shop.row(invoice_no="200"), ("ragged",)), model]) == 0
     assert Snapshot.latest(spark, model).read("merge_refused_records").count() == 1

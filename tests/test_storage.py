@@ -30,6 +30,7 @@ def test_nothing_is_visible_until_published_and_old_readers_go_on(spark, locatio
     snapshot.publish()
     assert [Snapshot.latest(spark, location).read(table).count() for table in ("numbers", "others")] == [5, 1]
     assert old.count() == 2
+    assert set(map(Path, snapshot.stale_folders())) == {file.parent for file in files_of(old)}
 
 
 def test_the_later_of_two_writers_is_refused(spark, location):
@@ -48,6 +49,7 @@ def test_deleting_keys_rewrites_only_their_files(spark, location, tmp_path):
         delete_keys(snapshot, {"numbers": spark.range(key, key + 1)})
     snapshot.publish()
     assert len(files_of(before) & files_of(snapshot.read("numbers"))) == 2
+    assert not snapshot.stale_folders()
 
     copy = Snapshot.latest(spark, str(shutil.copytree(location, tmp_path / "copy"))).read("numbers")
     assert all(file.is_relative_to(tmp_path / "copy") for file in files_of(copy))

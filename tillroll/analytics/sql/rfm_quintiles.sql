@@ -14,8 +14,10 @@ WITH buyers AS (
     FROM (SELECT *, unnest([true, false]) AS recent_is_high FROM buyers)
     WINDOW direction AS (PARTITION BY recent_is_high)
 )
-SELECT tiled.*, coalesce(label, 'Regular') AS rfm_segment
+SELECT *,
+       CASE WHEN least(recency_score, frequency_score, monetary_score) >= 4 THEN 'Champion'
+            WHEN recency_score >= 4 AND frequency_score <= 2 THEN 'New / Promising'
+            WHEN recency_score <= 2 AND frequency_score >= 4 THEN 'At Risk (was loyal)'
+            WHEN recency_score <= 2 AND frequency_score <= 2 THEN 'Lost / Inactive'
+            ELSE 'Regular' END AS rfm_segment
 FROM tiled
-LEFT JOIN (VALUES ('[45][45][45]', 'Champion'), ('[45][12].', 'New / Promising'),
-                  ('[12][45].', 'At Risk (was loyal)'), ('[12][12].', 'Lost / Inactive')) AS segments(scores, label)
-       ON regexp_full_match(concat(recency_score, frequency_score, monetary_score), scores)

@@ -14,6 +14,7 @@ from tillroll.operators.flatten import flatten_export, inject_defects
 from tillroll.plans import load, merge, reports
 from tillroll.session import get_spark
 from tillroll.sources import export_csv
+from tillroll.sources.snapshots import Snapshot
 from tillroll.sources.stored_model import open_model
 
 _HELP = {
@@ -21,6 +22,8 @@ _HELP = {
     "model": "location of the stored model",
     "reports": "location of the report tables",
     "destination": "location of the CSV export",
+    "published": "a location that a job has published to",
+    "table": "name of a table in that location",
     "statement": "Spark SQL over customers, products, invoices and invoice_lines",
     "name": "a name that the list command prints",
     "data_dir": "folder with the input tables as NAME.parquet",
@@ -64,6 +67,18 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     return open_model(spark, options.model).sql(options.statement)
 
 
+def _show(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Read a published table, such as a report or the quarantine, in the order in which it was written."""
+    table = Snapshot.latest(spark, options.published).read(options.table)
+    return table.orderBy("_metadata.file_path", "_metadata.row_index")
+
+
+def _stale(spark: SparkSession, options: Namespace) -> None:
+    """Print the folders of a location that its latest version no longer needs."""
+    for folder in Snapshot.latest(spark, options.published).stale_folders():
+        print(folder)
+
+
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a named query on a folder of Parquet tables."""
     return named_queries()[options.name](spark, options.data_dir)
@@ -99,12 +114,14 @@ def _parser() -> ArgumentParser:
         "--defects", type=int, metavar="SEED", help="add defects at known rates, to test a load with"
     )
     for asking in (
+        command("show", _show, "published", "table"),
         command("sql", _sql, "model", "statement"),
         command("query", _query, "name", "data_dir"),
         command("stream", _stream, "name", "data_dir", "location"),
     ):
         asking.add_argument("--output", help="write the whole result as Parquet to this new folder")
         asking.add_argument("--rows", type=int, default=25, help="how many rows to print otherwise")
+    command("stale", _stale, "published")
     commands.add_parser("list", help="List the named queries.")
     return parser
 

@@ -19,7 +19,8 @@ def forecast_product_demand(model: Model, cutoff: str = QUARTER_START, months: i
     The forecast multiplies four things learned from the history: the shop's lines in that month (its recent
     level times last year's season), the product's share of all lines, how that share differed in the same
     month of earlier years, and the product's typical quantity per line. Counting lines rather than units,
-    and taking the geometric mean of quantities, keeps single bulk orders from being projected forward.
+    and taking the geometric mean of quantities, keeps single bulk orders from being projected forward. The
+    forecast is thus for a typical month of each product, and its total runs below the shop's true total.
     """
     # Months are counted from the cutoff: the history is negative, and the first forecast is for 0.
     month = F.col("month")

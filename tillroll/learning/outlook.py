@@ -19,6 +19,9 @@ _QUARTERS_BACK = 4
 # In the recency-weighted order count, an order's weight falls to 1/e over this many days.
 _MEMORY_DAYS = 120
 
+# Beyond this recency-weighted order count, a customer is taken for a trade account.
+_TRADE_ORDERS = 20
+
 
 def _quarters(count: Column) -> Column:
     return F.make_ym_interval(months=3 * count)
@@ -54,8 +57,11 @@ def _views(model: Model, cutoff: str) -> tuple[DataFrame, DataFrame]:
 
 def _features() -> list[Column]:
     habits = [log_scale(name) for name in ("silent_days", "known_days", "orders", "recent_orders")]
+    order_value = log_scale(F.col("spent") / F.col("orders"))
     same_season = F.col("quarters_back") % 4 == 0
-    return [*habits, F.col("silent_days") / 365, log_scale(F.col("spent") / F.col("orders")), same_season]
+    # Trade accounts get a slope of their own; the one fitted to occasional buyers is far too flat for them.
+    trade_account = log_scale(F.col("recent_orders") - _TRADE_ORDERS)
+    return [*habits, F.col("silent_days") / 365, order_value, same_season, trade_account]
 
 
 def predict_lapse(model: Model, cutoff: str = QUARTER_START) -> DataFrame:

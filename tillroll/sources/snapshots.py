@@ -6,6 +6,7 @@ published nothing, and nothing published is ever changed or removed. A location
 """
 
 import json
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from tillroll.session import run_together
 from tillroll.sources import files
 
+_FOLDER_NAME = re.compile(r"v\d+-[0-9a-f]{12}")
+
 
 @dataclass
 class Snapshot:
@@ -57,6 +60,16 @@ class Snapshot:
         paths = self.paths(table) if paths is None else paths
         return self.spark.read.schema(StructType.fromJson(self.schemas[table])).parquet(*paths)
 
+    def stale_folders(self) -> list[str]:
+        """The folders that only earlier versions and stopped runs have used, for an operator to clear away."""
+        in_use = {"/".join(path.split("/")[:2]) for paths in self.folders.values() for path in paths}
+        return [
+            f"{self.location}/{table}/{name}"
+            for table in files.names_in(self.spark, self.location)
+            for name in files.names_in(self.spark, f"{self.location}/{table}")
+            if _FOLDER_NAME.fullmatch(name) and f"{table}/{name}" not in in_use
+        ]
+
     def fresh_folder(self, table: str) -> str:
         """A name for a new folder of a table, relative to the location."""
         return f"{table}/v{self.version + 1:06d}-{uuid4().hex[:12]}"
