@@ -124,6 +124,12 @@ def test_a_failing_report_is_logged_and_its_old_table_withdrawn(spark, small_dir
     assert set(Snapshot.latest(spark, location).folders) == {"empty", "report_log"}
 
 
+def test_reports_may_be_published_beside_their_model(spark, nine_rows, location):
+    load.load_export(nine_rows, location)
+    reports.run_reports(spark, location, location)
+    assert {*MODEL_SCHEMAS, *reports.REPORTS} <= set(Snapshot.latest(spark, location).folders)
+
+
 def test_reports_need_a_complete_model(spark, nine_rows, location, tmp_path):
     with stopped():
         load.load_export(nine_rows, location)

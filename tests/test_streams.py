@@ -113,6 +113,13 @@ def test_a_backlog_is_cut_into_batches(spark, tmp_path, location):
     assert_matches_sql(presented(activity.multi_order_sessions(snapshot)), feed.data_dir, "stream_order_sessions")
 
 
+def test_a_continuous_run_is_taken_over_by_a_scheduled_one(spark, awkward_dir, location):
+    with stopped(after_publishing=True):
+        run_stream(stream_table(spark, awkward_dir, "invoices"), location, activity.track_sessions, interval="1 second")
+    sessions = queries.stream_order_sessions(spark, awkward_dir, location)
+    assert_matches_sql(sessions, awkward_dir, "stream_order_sessions")
+
+
 def test_a_late_order_joins_two_sessions(spark, tmp_path, location):
     run = partial(Feed(tmp_path, "invoices").run, spark, location, activity.track_sessions)
     run(invoices(("1", 1, "2023-03-26 00:40"), ("2", 1, "2023-03-26 01:40"), ("3", 1, "2023-03-26 01:40")))

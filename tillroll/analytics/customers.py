@@ -53,9 +53,7 @@ def _lapsed(model: Model, start: str, end: str) -> DataFrame:
     )
 
 
-def lapsed_customers(
-    model: Model, start: str = QUARTER_START, end: str = QUARTER_END, limit: int = 25
-) -> DataFrame:
+def lapsed_customers(model: Model, start: str = QUARTER_START, end: str = QUARTER_END, limit: int = 25) -> DataFrame:
     """The most valuable customers who have ordered, but not from ``start`` up to ``end``.
 
     Revenue and last date cover all their invoices and fees, so a cancellation can put the date in the period.

@@ -5,6 +5,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from inspect import signature
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,8 +142,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     try:
         result = options.action(get_spark(options.master), options)
-    except (load.MalformedExportError, ConstraintError, FileNotFoundError, FileExistsError) as refusal:
-        print(f"Nothing was published. {refusal}", file=sys.stderr)
+    except (load.MalformedExportError, ConstraintError, AnalysisException, OSError) as refusal:
+        print(f"{parser.prog}: error: {refusal}", file=sys.stderr)
         return 1
     if options.output:
         result.write.parquet(options.output)

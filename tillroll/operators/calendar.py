@@ -21,9 +21,7 @@ def periods_ago(value: Column | str, period: str, distance: int, keys: Sequence[
     return F.max(value).over(Window.partitionBy(*keys).orderBy(period).rangeBetween(-distance, -distance))
 
 
-def fill_gaps(
-    series: DataFrame, period: str, keys: Sequence[str] = (), until: Column | None = None
-) -> DataFrame:
+def fill_gaps(series: DataFrame, period: str, keys: Sequence[str] = (), until: Column | None = None) -> DataFrame:
     """Add a row of zeros for each missing period, which is a date or a month number.
 
     Each key's series starts at its first row and ends at its last one, or at ``until``.

@@ -50,9 +50,7 @@ def flatten_export(model: Model) -> DataFrame:
     return _flat_lines(model).select("src_seq", *EXPORT_FIELDS)
 
 
-def inject_defects(
-    model: Model, seed: int = 42, rates: DefectRates = DefectRates(), duplicates: int = 25
-) -> DataFrame:
+def inject_defects(model: Model, seed: int = 42, rates: DefectRates = DefectRates(), duplicates: int = 25) -> DataFrame:
     """The flat export with defects at known rates, to put a load through its paces at full size.
 
     ``duplicates`` rows come a second time, with ``copy_no`` 1. The seed alone decides which rows are hit.

@@ -42,7 +42,7 @@ def materialize_reports(model: Model, output: str, reports: Mapping[str, Report]
     The reports run side by side. One that fails leaves its error in the log and no table, not even an
     outdated one, and the others go on.
     """
-    snapshot = Snapshot.latest(model.spark, output).emptied()
+    snapshot = Snapshot.latest(model.spark, output)
 
     def write(report_no: int, name: str) -> dict:
         entry = {"report": name, "report_no": report_no}
