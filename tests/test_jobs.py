@@ -216,6 +216,29 @@ def test_the_ledger_is_the_same_wherever_the_stops_fall(spark, awkward_dir, loca
     assert_same_rows(landed, export_csv.usable_records(export_csv.parse_files(files)).select(landed.columns).distinct())
 
 
+def test_a_drop_folder_is_landed_by_name_whatever_order_the_names_come_in(spark, location, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "march.csv").write_text(shop.csv_text(shop.NINE_ROWS), newline="")
+    ingest.ingest_folder(spark, str(inbox), location)
+
+    (inbox / "april [1].csv").write_text(shop.csv_text([shop.NINE_ROWS[0], shop.row()]), newline="")
+    (inbox / "empty.csv").touch()
+    (inbox / "march{again}.csv").write_text(shop.csv_text(shop.NINE_ROWS, lineterminator="\n"))
+    with stopped():
+        ingest.ingest_folder(spark, str(inbox), location)
+    for _ in range(2):
+        assert_same_rows(
+            ingest.ingest_folder(spark, str(inbox), location).drop("digest"),
+            [
+                (1, "march.csv", 9, 8, None),
+                (2, "april [1].csv", 2, 1, None),
+                (3, "empty.csv", 0, 0, None),
+                (4, "march{again}.csv", 9, 0, 1),
+            ],
+        )
+
+
 def test_a_faulty_file_stores_nothing_and_a_loaded_one_is_not_stored_twice(spark, location):
     files = [(1, shop.csv_text(shop.NINE_ROWS)), (2, shop.csv_text([shop.row(), shop.row(quantity="two")]))]
     for count in (1, 2):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.catalog import named_queries
 from tillroll.operators.constraints import ConstraintError
 from tillroll.operators.flatten import flatten_export, inject_defects
-from tillroll.plans import load, merge, reports
+from tillroll.plans import ingest, load, merge, reports
 from tillroll.session import get_spark
 from tillroll.sources import export_csv
 from tillroll.sources.snapshots import Snapshot
@@ -22,6 +22,7 @@ _HELP = {
     "exports": "folder of CSV exports, taken in name order",
     "model": "location of the stored model",
     "reports": "location of the report tables",
+    "landing": "location of the landing table and its ledger",
     "destination": "location of the CSV export",
     "published": "a location that a job has published to",
     "table": "name of a table in that location",
@@ -46,6 +47,11 @@ def _merge(spark: SparkSession, options: Namespace) -> DataFrame:
     return merge.merge_export(export, options.model, refused)
 
 
+def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Land the new records of files that have arrived since the last run, and print the ledger."""
+    return ingest.ingest_folder(spark, options.exports, options.landing).drop("digest").orderBy(F.desc("file_no"))
+
+
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write the nine standing reports."""
     return reports.run_reports(spark, options.model, options.reports)
@@ -109,6 +115,7 @@ def _parser() -> ArgumentParser:
     command("merge", _merge, "exports", "model").add_argument(
         "--replace-resent", action="store_true", help="let a re-sent invoice replace the stored one"
     )
+    command("ingest", _ingest, "exports", "landing")
     command("report", _report, "model", "reports")
     command("run", _run, "exports", "model", "reports")
     command("export", _export, "model", "destination").add_argument(

@@ -56,7 +56,7 @@ def _candidates(texts: DataFrame, crowd: int) -> DataFrame:
         crowded, found = materialize_measured(splittable.where(F.col("count") > crowd), keys=F.count("*"))
         roomy = filed.join(crowded, "key", "left_anti").select("key", F.col("id").alias("other"))
         # Size estimates don't see that a text has many keys, and would have one side broadcast.
-        matches = seeking.join(roomy.hint("shuffle_hash"), "key")
+        matches = seeking.join(roomy.hint("merge"), "key")
         pairs.append(matches.where(F.col("id") != F.col("other")).select("id", "other"))
         if not found["keys"]:
             break

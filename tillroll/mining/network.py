@@ -1,15 +1,15 @@
 """The catalogue as a network, in which products are joined by the baskets that they share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.hashing import group_fingerprint
 from tillroll.functions.numbers import or_zero
-from tillroll.mining.baskets import basket_items, largest_baskets, pair_counts
-from tillroll.operators.combine import join_summary, stack
+from tillroll.mining.baskets import basket_counts, basket_items, largest_baskets, pair_counts
+from tillroll.operators.combine import join_summary, spread, stack
 from tillroll.operators.components import connected_components
 from tillroll.operators.linear import conjugate_gradients
-from tillroll.operators.pieces import join_members, pairs_in_array, with_each_piece
+from tillroll.operators.pieces import join_members, pairs_in_array
 from tillroll.sources.scratch import materialize
 
 
@@ -44,22 +44,32 @@ def page_rank(baskets: DataFrame, damping: float, tolerance: float) -> DataFrame
     and degrees D, the ranks are proportional to D x for (D - damping W) x = 1. That system is symmetric, and
     conjugate gradients solve it in a fraction of the steps that following the walk would take.
     """
-
-    def basket_totals(values: DataFrame) -> DataFrame:
-        per_basket = values.groupBy("invoice_no", "pieces").agg(F.sum("value").alias("total"))
-        per_piece = with_each_piece(per_basket).drop("pieces").hint("shuffle_hash")
-        shares = basket_items(baskets.join(per_piece, ["invoice_no", "piece"])).groupBy("stock_code")
-        return shares.agg(F.sum("total").alias("total"), F.count("*").alias("baskets"))
+    value, total = F.col("value"), F.sum("value")
+    oversized = baskets.where(F.col("pieces") > 1)
+    any_oversized = not oversized.isEmpty()
+    # Kept partitioned by basket, so that a step needn't shuffle them as long as the vector can be broadcast.
+    ordinary = spread(baskets.where(F.col("pieces") == 1), "invoice_no").sortWithinPartitions("invoice_no").persist()
+
+    def with_neighbour_sums(vector: DataFrame) -> DataFrame:
+        values = vector.select("stock_code", value)
+        items, large = (basket_items(part).join(values, "stock_code") for part in (ordinary, oversized))
+        items = items.withColumn("total", total.over(Window.partitionBy("invoice_no")))
+        if any_oversized:
+            totals = large.groupBy("invoice_no").agg(total.alias("total"))
+            items = items.unionByName(join_summary(large, totals, "invoice_no"))
+        sums = items.groupBy("stock_code").agg(F.sum(F.col("total") - value).alias("around"))
+        return vector.join(sums, "stock_code")
 
     def multiply(vector: DataFrame) -> DataFrame:
-        totals = basket_totals(basket_items(baskets).join(vector.select("stock_code", "value"), "stock_code"))
-        from_neighbours = F.col("total") - F.col("baskets") * F.col("value")
-        product = F.col("diagonal") * F.col("value") - damping * from_neighbours
-        return vector.join(totals, "stock_code").select(*vector.columns, product.alias("product"))
-
-    sizes = basket_totals(baskets.withColumn("value", F.size("members")))
-    nodes = materialize(sizes.select("stock_code", (F.col("total") - F.col("baskets")).alias("diagonal")))
-    solution = conjugate_gradients(nodes.where(F.col("diagonal") > 0), multiply, tolerance)
+        product = F.col("diagonal") * value - damping * F.col("around")
+        return with_neighbour_sums(vector).select(*vector.columns, product.alias("product"))
+
+    try:
+        ones = materialize(basket_counts(baskets).withColumn("value", F.lit(1)))
+        nodes = materialize(with_neighbour_sums(ones).select("stock_code", F.col("around").alias("diagonal")))
+        solution = conjugate_gradients(nodes.where(F.col("diagonal") > 0), multiply, tolerance)
+    finally:
+        ordinary.unpersist()
     connected = solution.select("stock_code", (F.col("diagonal") * F.col("x")).alias("visits"))
     visits = connected.union(nodes.where(F.col("diagonal") == 0).select("stock_code", F.lit(1.0)))
     return visits.select("stock_code", (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("centrality"))

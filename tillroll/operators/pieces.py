@@ -2,6 +2,7 @@
 
 Nearly every group, such as the products on an invoice, fits in one short array. One that doesn't is cut by
 hash into as many *pieces* as it needs, so no group is ever gathered in one row or worked on by one task.
+Joins to pieces ask for a merge: size estimates overlook exploded rows, and would have them broadcast.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -46,15 +47,11 @@ def _members(member: str) -> Column:
     return F.sort_array(F.collect_set(member)).alias("members")
 
 
-def with_each_piece(groups: DataFrame) -> DataFrame:
-    """Repeat a group's row for each ``piece``, so that a join to its pieces is spread like they are."""
-    return groups.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-
-
 def join_members(rows: DataFrame, pieces: DataFrame, group: str, name: str) -> DataFrame:
     """Each row with every member of its group, as ``name``. A large group's work is spread by piece."""
     sized = join_summary(rows, pieces.select(group, "pieces").distinct(), group)
-    met = spread(with_each_piece(sized), group, "piece").join(pieces.hint("shuffle_hash"), [group, "piece"])
+    visits = sized.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    met = spread(visits, group, "piece").join(pieces.hint("merge"), [group, "piece"])
     return met.select(*rows.columns, F.explode("members").alias(name))
 
 
@@ -76,7 +73,7 @@ def pairs_in_pieces(pieces: DataFrame, group: str, *kept: str) -> DataFrame:
     visitors = several.where(F.col("piece") > 0).select(group, earlier_pieces, F.col("members").alias("visitors"))
     across = (
         spread(visitors, group, "piece")
-        .join(several.hint("shuffle_hash"), [group, "piece"])
+        .join(several.hint("merge"), [group, "piece"])
         .select(*kept, F.explode("visitors").alias("one"), "members")
         .select(*kept, "one", F.explode("members").alias("other"))
         .select(*kept, F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))

@@ -3,9 +3,10 @@
 Rows and ledger are published in one step, so a stop at any point neither loses nor doubles a record.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.hashing import group_fingerprint
 from tillroll.operators import cleaning
 from tillroll.operators.combine import join_summary, stack
 from tillroll.schema import EXPORT_FIELDS
@@ -20,32 +21,53 @@ def ingest_files(export_files: DataFrame, location: str) -> DataFrame:
     aren't validated. ``same_as_file`` names the first delivery of a file that came again.
     """
     snapshot = Snapshot.latest(export_files.sparkSession, location)
-    earlier = [snapshot.read("ledger")] if "ledger" in snapshot else []
-    pending = export_files.join(earlier[0], "file_no", "left_anti") if earlier else export_files
-    if earlier and pending.isEmpty():
-        return earlier[0]
+    pending = export_files
+    if "ledger" in snapshot:
+        pending = export_files.join(snapshot.read("ledger"), "file_no", "left_anti")
+    if "ledger" not in snapshot or not pending.isEmpty():
+        digests = pending.select("file_no", F.sha2("csv_text", 256).alias("digest"))
+        with scratch.scope():
+            _land(snapshot, digests, scratch.materialize(export_csv.parse_files(pending)))
+    return snapshot.read("ledger")
 
-    with scratch.scope():
-        records = scratch.materialize(export_csv.as_export(export_csv.parse_files(pending)))
-        new = export_csv.with_origin(cleaning.dedup_exact(records))
-        if earlier:
-            new = new.join(snapshot.read("landing"), EXPORT_FIELDS, "left_anti")
-        landed = snapshot.append("landing", new.select("file_no", "record_no", *EXPORT_FIELDS))
 
-        digests = pending.select("file_no", F.sha2("csv_text", 256).alias("digest"))
-        originals = stack([digests, *earlier]).groupBy("digest").agg(F.min("file_no").alias("original"))
-        entries = (
-            join_summary(digests, originals, "digest")
-            .join(records.groupBy("file_no").agg(F.count("*").alias("record_count")), "file_no", "left")
-            .join(landed.groupBy("file_no").agg(F.count("*").alias("new_records")), "file_no", "left")
-            .fillna(0)
-            .withColumn("same_as_file", F.nullif("original", "file_no"))
-        )
-        snapshot.append("ledger", entries.select("file_no", "record_count", "new_records", "same_as_file", "digest"))
-    snapshot.publish()
+def ingest_folder(spark: SparkSession, folder: str, location: str) -> DataFrame:
+    """Like ``ingest_files``, for a folder that deliveries are dropped into.
+
+    The ledger knows files by ``file_name`` and numbers them as they are found. Two are the same if their records are.
+    """
+    snapshot = Snapshot.latest(spark, location)
+    done = set(snapshot.read("ledger").select("file_name").toArrow()[0].to_pylist()) if "ledger" in snapshot else set()
+    names, first = [name for name in export_csv.file_names(spark, folder) if name not in done], len(done) + 1
+    if names or not done:
+        with scratch.scope():
+            records = scratch.materialize(export_csv.read_folder(spark, folder, names=names, first=first))
+            digest = F.to_json(group_fingerprint("record_no", *EXPORT_FIELDS, "record_text")).alias("digest")
+            digests = export_csv.numbered(spark, names, first).join(records.groupBy("file_no").agg(digest), "file_no")
+            _land(snapshot, digests, records)
     return snapshot.read("ledger")
 
 
+def _land(snapshot: Snapshot, digests: DataFrame, records: DataFrame) -> None:
+    """Publish the new ones among some files' records, together with those files' ledger entries."""
+    rows, known = export_csv.as_export(records), digests
+    new = export_csv.with_origin(cleaning.dedup_exact(rows))
+    if "ledger" in snapshot:
+        new = new.join(snapshot.read("landing"), EXPORT_FIELDS, "left_anti")
+        known = stack([digests, snapshot.read("ledger")])
+    landed = snapshot.append("landing", new.select("file_no", "record_no", *EXPORT_FIELDS))
+
+    entries = (
+        join_summary(digests, known.groupBy("digest").agg(F.min("file_no").alias("original")), "digest")
+        .join(rows.groupBy("file_no").agg(F.count("*").alias("record_count")), "file_no", "left")
+        .join(landed.groupBy("file_no").agg(F.count("*").alias("new_records")), "file_no", "left")
+        .fillna(0)
+        .withColumn("same_as_file", F.nullif("original", "file_no"))
+    )
+    snapshot.append("ledger", entries.select(*digests.columns, "record_count", "new_records", "same_as_file"))
+    snapshot.publish()
+
+
 def load_files_strictly(records: DataFrame, location: str) -> DataFrame:
     """Append the clean lines of every faultless file to ``lines``, and return all files' ``verdicts``.
 

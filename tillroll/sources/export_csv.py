@@ -7,6 +7,8 @@ The readers return *records*: ``file_no``, ``record_no``, the eight fields, and
 ``problem`` and the ``record_text``. Record 0 is the header and stands for the file, even an empty one.
 """
 
+import re
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -41,27 +43,41 @@ def parse_files(export_files: DataFrame) -> DataFrame:
     return _name_fields(records.fillna(0, "record_no"))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_no`` and ``file_name`` of a folder's files, numbered from 1 in name order."""
-    names = sorted(unquote(path.rpartition("/")[2]) for path in spark.read.text(folder).inputFiles())
-    if not names:
-        raise FileNotFoundError(f"There are no files in {folder}.")
-    numbers = pa.array(range(1, len(names) + 1), pa.int64())
-    return spark.createDataFrame(pa.table({"file_no": numbers, "file_name": pa.array(names, pa.string())}))
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files in order. Like Spark, it passes over those that start with _ or a dot."""
+    return sorted(unquote(path.rpartition("/")[2]) for path in spark.read.text(folder).inputFiles())
+
+
+def numbered(spark: SparkSession, names: Sequence[str], first: int = 1) -> DataFrame:
+    """``file_no`` and ``file_name`` for a list of names."""
+    return spark.createDataFrame(pa.table({"file_no": range(first, first + len(names)), "file_name": names}))
+
 
+def read_folder(
+    spark: SparkSession,
+    folder: str,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    names: Sequence[str] | None = None,
+    first: int = 1,
+) -> DataFrame:
+    """The records of a folder's UTF-8 CSV files of any size, which are ``numbered`` in name order.
 
-def read_folder(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The records of a folder of UTF-8 CSV files of any size, with the file numbers of ``list_files``."""
-    listed = list_files(spark, folder)
+    With ``names``, only those files are read, in that order.
+    """
+    paths = [folder] if names is None else [f"{folder}/{_literal(name)}" for name in names]
+    names = file_names(spark, folder) if names is None else names
+    if not names:
+        raise FileNotFoundError(f"There are no files to read in {folder}.")
+    listed = numbered(spark, names, first)
     is_large = F.col("_metadata.file_size") > whole_file_bytes
-    small = spark.read.text(folder, wholetext=True).where(~is_large).select(_file_name(), "value")
+    small = spark.read.text(paths, wholetext=True).where(~is_large).select(_file_name(), "value")
     # Spark's scans pass over empty files, and those have to be reported too.
-    scanned = spark.read.format("binaryFile").load(folder).select(_file_name())
+    scanned = spark.read.format("binaryFile").load(paths).select(_file_name())
     empty = listed.join(scanned, "file_name", "left_anti").withColumn("value", F.lit(""))
     whole = stack([small.join(listed, "file_name"), empty]).withColumnRenamed("value", "csv_text")
     records = parse_files(whole)
 
-    large = spark.read.text(folder, lineSep="\n").where(is_large)
+    large = spark.read.text(paths, lineSep="\n").where(is_large)
     if large.isEmpty():
         return records
     lines = large.select(_file_name(), "value", *csv_text.line_places()).join(listed, "file_name")
@@ -71,6 +87,11 @@ def read_folder(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_
     return stack([records, _name_fields(texts.join(layouts, "file_no"))])
 
 
+def _literal(name: str) -> str:
+    """Keep Spark from taking a file name for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
+
+
 def _file_name() -> Column:
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
 
