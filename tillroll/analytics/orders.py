@@ -12,7 +12,7 @@ from tillroll.functions.clock import MINUTE, elapsed_minutes, seconds_between
 from tillroll.functions.hashing import group_fingerprint
 from tillroll.functions.numbers import ratio
 from tillroll.model import Model
-from tillroll.operators.combine import join_summary
+from tillroll.operators.combine import join_summary, repeated_rows
 from tillroll.operators.ordering import as_of, with_preceding
 
 _ORDER_COLUMNS = ("invoice_no", "customer_id", "invoice_date", "order_value")
@@ -67,13 +67,9 @@ def double_submitted_orders(model: Model, minutes: int = 10) -> DataFrame:
         group_fingerprint("stock_code", "quantity", "unit_price").alias("content"),
         F.sum("line_revenue").alias("order_value"),
     )
-    order = ["invoice_date", "invoice_no"]
-    chained = with_preceding(
-        model.orders().join(contents, "invoice_no").drop("is_cancelled"),
-        ["customer_id", "content"],
-        order,
-        maxima={"previous": F.struct(*order)},
-    )
+    alike, order = ["customer_id", "content"], ["invoice_date", "invoice_no"]
+    orders = repeated_rows(model.orders().join(contents, "invoice_no").drop("is_cancelled"), alike)
+    chained = with_preceding(orders, alike, order, maxima={"previous": F.struct(*order)})
     return chained.where(seconds_between("previous.invoice_date", "invoice_date") <= minutes * MINUTE).select(
         "invoice_no",
         "customer_id",

@@ -11,7 +11,7 @@ from tillroll.functions.numbers import or_zero, percentage, ratio, sum_if
 from tillroll.functions.text import UNICODE_SPACE, strip
 from tillroll.model import Model
 from tillroll.operators import normalize
-from tillroll.operators.combine import join_summary, stack
+from tillroll.operators.combine import join_summary, repeated_rows, stack
 from tillroll.operators.ordering import with_preceding
 from tillroll.schema import EXPORT_FIELDS, GUEST_ID
 from tillroll.sources.scratch import materialize
@@ -143,14 +143,8 @@ def contested_descriptions(lines: DataFrame) -> DataFrame:
 def near_duplicate_lines(lines: DataFrame) -> DataFrame:
     """Lines that repeat an earlier one once cleaned, having escaped through padding, case or number format."""
     alike = ["invoice_no", "stock_code", "quantity", "unit_price", "customer_id", "invoice_date"]
-    stored = materialize(lines.select("src_seq", *alike, "line_revenue"))
-    repeated = materialize(
-        stored.groupBy(*alike)
-        .agg(F.min("src_seq").alias("first_src_seq"), F.count("*").alias("lines"))
-        .where(F.col("lines") > 1)
-    )
     return (
-        stored.join(repeated, alike)
+        repeated_rows(lines.select("src_seq", *alike, "line_revenue"), alike, F.min("src_seq").alias("first_src_seq"))
         .where(F.col("src_seq") > F.col("first_src_seq"))
         .select("src_seq", "first_src_seq", "invoice_no", "stock_code", "line_revenue")
     )

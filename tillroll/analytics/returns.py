@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.clock import elapsed_days
 from tillroll.functions.numbers import percentage, sum_if
 from tillroll.model import Model, without_guests
+from tillroll.operators.combine import join_summary
 from tillroll.operators.ordering import as_of
 from tillroll.sources.scratch import materialize
 
@@ -71,11 +72,14 @@ def match_returns_to_orders(model: Model) -> DataFrame:
     A tie goes to the highest line id. A return without any such purchase keeps its row, with nulls.
     """
     keys = ["customer_id", "stock_code"]
-    lines = model.product_lines().join(without_guests(model.invoices), "invoice_no")
-    returns = materialize(lines.where(_is_return()).select(*keys, "invoice_date", "invoice_line_id", "quantity"))
+    lines = model.product_lines()
+    returned = lines.join(without_guests(model.invoices), "invoice_no").where(_is_return())
+    returns = materialize(returned.select(*keys, "invoice_date", "invoice_line_id", "quantity"))
+
+    # Most customers send nothing back and most goods stay sold, so few purchases need to be sorted.
+    orders = join_summary(model.orders(), returns.select("customer_id").distinct(), "customer_id", "left_semi")
     purchase = F.struct("invoice_date", "invoice_line_id", "invoice_no", "quantity").alias("purchase")
-    purchases = lines.where(_is_purchase()).select(*keys, "invoice_date", purchase)
-    # Most goods never come back, and their purchases needn't be sorted.
+    purchases = lines.join(orders, "invoice_no").where(_is_purchase()).select(*keys, "invoice_date", purchase)
     candidates = materialize(purchases.join(materialize(returns.select(*keys).distinct()), keys, "left_semi"))
     matched = as_of(
         returns, candidates, keys, "invoice_date", "invoice_line_id", maxima=["purchase"], inclusive=True

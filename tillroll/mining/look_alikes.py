@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.hashing import group_fingerprint
 from tillroll.model import Model
-from tillroll.operators.combine import join_summary, spread
+from tillroll.operators.combine import join_summary, repeated_rows, spread
 from tillroll.operators.ordering import with_preceding
 from tillroll.operators.pieces import PIECE_SIZE, in_pieces, join_members, pairs_in_array
 from tillroll.operators.twins import pairs_of_members, representatives, with_representative
@@ -31,8 +31,8 @@ def similar_customers(
     sizes = representatives(customers, "customer_id").select("customer_id", "size")
     searched = ranges.join(sizes, "customer_id")
 
-    buckets = _with_company(_min_hash_buckets(searched, bands, band_size))
-    roomy, crowded = buckets.where(F.col("company") <= crowd), buckets.where(F.col("company") > crowd)
+    buckets = materialize(repeated_rows(_min_hash_buckets(searched, bands, band_size), ["bucket"]))
+    roomy, crowded = buckets.where(F.col("repeats") <= crowd), buckets.where(F.col("repeats") > crowd)
     pairs = pairs_in_array(roomy.groupBy("bucket").agg(F.sort_array(F.collect_list("customer_id")).alias("members")))
     if not crowded.isEmpty():
         pairs = pairs.union(_pairs_in_crowds(crowded, searched, min_pct))
@@ -53,16 +53,10 @@ def _min_hash_buckets(ranges: DataFrame, bands: int, band_size: int) -> DataFram
         .withColumn("seed", F.xxhash64("stock_code", "band"))
         .groupBy("customer_id", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
+        .drop("band")
     )
 
 
-def _with_company(buckets: DataFrame) -> DataFrame:
-    """The rows of buckets that hold several customers, with their number as ``company``."""
-    stored = materialize(buckets.select("bucket", "customer_id"))
-    shared = stored.groupBy("bucket").agg(F.count("*").alias("company")).where(F.col("company") > 1)
-    return materialize(stored.join(materialize(shared), "bucket"))
-
-
 def _pairs_in_crowds(crowded: DataFrame, ranges: DataFrame, min_pct: int) -> DataFrame:
     """From crowded buckets, which best sellers cause, only the pairs that also share one of their rarest products.
 

@@ -3,10 +3,14 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.session import fits_broadcast, shuffle_partitions
+from tillroll.sources.scratch import materialize
+
+# Up to this size on disk, a broadcast join is faster than another pass over the key column.
+_SMALL_TABLE_BYTES = 1024**2
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -33,16 +37,26 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how
     return rows.join(summary.repartition(F.xxhash64(*keys)), keys, how)
 
 
+def repeated_rows(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+    """Only the rows whose keys occur more than once, with that number as ``repeats`` and any further aggregates.
+
+    Such keys are usually few. Written out first, they are then broadcast, and the rows aren't shuffled again.
+    """
+    stored = materialize(rows)
+    groups = stored.groupBy(*keys).agg(F.count("*").alias("repeats"), *aggregates)
+    return stored.join(materialize(groups.where(F.col("repeats") > 1)), keys)
+
+
 def look_up_flag(rows: DataFrame, flags: DataFrame, usual: int, max_exceptions: int = 1000) -> DataFrame:
     """Left-join rows to a table of unique keys and a flag that has the ``usual`` value for nearly all of them.
 
-    If that table is too large to broadcast, a join would shuffle every row for the sake of a few keys. So the
-    exceptions in use are found from the key column alone, and tested for in place. Should there be more than
-    ``max_exceptions``, it is the join after all.
+    Unless that table is small, a join would shuffle every row, or probe a large hash table with it, for the sake
+    of a few keys. So the exceptions in use are found from the key column alone, and tested for in place. Should
+    there be more than ``max_exceptions``, it is the join after all.
     """
     key, flag = flags.columns
     joined = rows.join(flags, key, "left").select(*rows.columns, flag)
-    if fits_broadcast(flags):
+    if fits_broadcast(flags, _SMALL_TABLE_BYTES):
         return joined
     in_use = rows.select(key).distinct().join(flags, key, "left")
     exceptions = in_use.where(~F.col(flag).eqNullSafe(usual)).limit(max_exceptions + 1).collect()

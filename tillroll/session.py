@@ -32,10 +32,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows' size is within the session's threshold for broadcasting."""
+def fits_broadcast(rows: DataFrame, max_bytes: int) -> bool:
+    """Whether Spark's estimate of the rows' size is within ``max_bytes`` and the session's broadcast threshold."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimate <= min(max_bytes, rows.sparkSession._jconf.autoBroadcastJoinThreshold())
 
 
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
