@@ -59,9 +59,13 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir, plan_of):
     assert "GreaterThanOrEqual(invoice_date," in plan_of(named_queries()["filter_date_range"](spark, small_dir))
 
 
-def test_cleaning_shuffles_once_and_reading_csv_never(spark, small_dir, plan_of):
-    for name, shuffles in (("clean_export_lines", 1), ("read_export_csv", 0)):
-        assert len(re.findall(r"\) ShuffleQueryStage", plan_of(named_queries()[name](spark, small_dir)))) == shuffles
+def test_cleaning_shuffles_once_and_reading_csv_only_to_fill_idle_cores(spark, small_dir, plan_of, configure):
+    def shuffles(name: str) -> int:
+        return len(re.findall(r"\) ShuffleQueryStage", plan_of(named_queries()[name](spark, small_dir))))
+
+    assert shuffles("clean_export_lines") == shuffles("read_export_csv") == 1
+    configure({"spark.sql.files.maxPartitionBytes": "32"})
+    assert shuffles("read_export_csv") == 0
 
 
 def test_best_sellers_are_cut_down_before_the_shuffle(spark, small_dir, plan_of):

@@ -32,10 +32,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame, max_bytes: int) -> bool:
     """Whether Spark's estimate of the rows' size is within ``max_bytes`` and the session's broadcast threshold."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= min(max_bytes, rows.sparkSession._jconf.autoBroadcastJoinThreshold())
+    return _estimated_bytes(rows) <= min(max_bytes, rows.sparkSession._jconf.autoBroadcastJoinThreshold())
+
+
+def fills_cluster(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size comes to a full input split for every core."""
+    spark = rows.sparkSession
+    return _estimated_bytes(rows) >= spark.sparkContext.defaultParallelism * spark._jconf.filesMaxPartitionBytes()
 
 
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:

@@ -20,7 +20,7 @@ from tillroll.functions.numbers import or_zero
 from tillroll.functions.windows import rows_before
 from tillroll.operators.combine import stack
 from tillroll.schema import EXPORT_FIELDS, EXPORT_HEADER
-from tillroll.session import shuffle_partitions
+from tillroll.session import fills_cluster, shuffle_partitions
 from tillroll.sources import csv_text
 from tillroll.sources.scratch import materialize
 from tillroll.sources.snapshots import Snapshot
@@ -36,7 +36,12 @@ _MAX_PARTS = 100_000
 
 
 def parse_files(export_files: DataFrame) -> DataFrame:
-    """The records of files that are given as rows of ``file_no`` and ``csv_text``. Needs no shuffle."""
+    """The records of files that are given as rows of ``file_no`` and ``csv_text``.
+
+    A large table is parsed where it lies. A small one, whose text may all sit in one row group, is shared out first.
+    """
+    if not fills_cluster(export_files):
+        export_files = export_files.repartition(export_files.sparkSession.sparkContext.defaultParallelism, "file_no")
     texts = export_files.select("file_no", csv_text.split_records(F.col("csv_text")).alias("texts"))
     headed = texts.withColumn("header", csv_text.split_fields(F.get("texts", 0))).withColumn("layout", _layout())
     records = headed.select("file_no", "layout", F.posexplode_outer("texts").alias("record_no", "record_text"))
