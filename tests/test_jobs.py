@@ -13,7 +13,7 @@ from tillroll.operators import cleaning, normalize
 from tillroll.operators.constraints import ConstraintError, check_constraints, require_valid
 from tillroll.plans import history, ingest, load, merge, reports, staged
 from tillroll.presentation import presented
-from tillroll.schema import MODEL_SCHEMAS
+from tillroll.schema import EXPORT_FIELDS, MODEL_SCHEMAS
 from tillroll.sources import export_csv
 from tillroll.sources.snapshots import Snapshot
 from tillroll.sources.stored_model import clone_model, open_model
@@ -212,7 +212,7 @@ def test_the_ledger_is_the_same_wherever_the_stops_fall(spark, awkward_dir, loca
     ingest.ingest_files(files, location)
 
     assert_matches_sql(ingest.ingest_files(files, location).drop("digest"), awkward_dir, "resume_file_ingest")
-    landed = Snapshot.latest(spark, location).read("landing").drop("file_no", "record_no")
+    landed = Snapshot.latest(spark, location).read("landing").select(EXPORT_FIELDS)
     assert_same_rows(landed, export_csv.usable_records(export_csv.parse_files(files)).select(landed.columns).distinct())
 
 

@@ -12,7 +12,7 @@ from tests import shop
 from tests.compare import assert_same_rows, sql_rows
 from tillroll import plain_sql
 from tillroll.analytics.rfm import rfm_scores
-from tillroll.learning import clusters, demand, outlook, queries, recommend, return_risk, unusual
+from tillroll.learning import categories, clusters, demand, outlook, queries, recommend, return_risk, unusual
 from tillroll.schema import QUARTER_START
 from tillroll.sources.tables import read_model
 
@@ -142,8 +142,8 @@ def test_categories_follow_the_words_and_else_the_company(spark):
     model = shop.model_of(spark, [(str(number), 1, "2023-01-01", codes) for number, codes in enumerate(contents)])
     products = shop.frame(spark, "products", [(code, text, 1, None) for code, text in texts.items()])
 
-    rows = clusters.product_categories(replace(model, products=products), categories=3).collect()
-    labels = {"M": "COFFEE / MUG", "S": "GARDEN / SPADE", "W": "CANDLE / WAX", "U": clusters.UNCATEGORIZED}
+    rows = categories.product_categories(replace(model, products=products), categories=3).collect()
+    labels = {"M": "COFFEE / MUG", "S": "GARDEN / SPADE", "W": "CANDLE / WAX", "U": categories.UNCATEGORIZED}
     assert {row.stock_code: row.category_label for row in rows} == {code: labels[code[0]] for code in texts}
     assert sum(row.net_revenue for row in rows) == model.invoice_lines.count()
 

@@ -1,28 +1,16 @@
-"""Groups found by k-means: of customers by their behaviour, and of products by their words and company."""
+"""Groups found by k-means rather than by fixed rules."""
 
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.analytics.rfm import rfm_profiles
-from tillroll.functions.numbers import or_zero
 from tillroll.learning.regression import log_scale
-from tillroll.mining.baskets import both_ways, build_baskets, pair_counts
 from tillroll.model import Model
-from tillroll.operators.combine import join_summary, stack
-from tillroll.sources.scratch import materialize, materialize_measured
-
-# Words are placed in a space with one axis per bit of their hash.
-_AXES = [f"axis_{bit}" for bit in range(48)]
-
-# Two products keep company if they share this many baskets, and the cosine of their baskets is this high.
-_MIN_SHARED_BASKETS = 3
-_MIN_CLOSENESS = 0.1
-
-UNCATEGORIZED = "UNCATEGORIZED"
+from tillroll.sources.scratch import materialize_measured
 
 
 def with_clusters(rows: DataFrame, point: Sequence[Column], name: str, clusters: int, seed: int) -> DataFrame:
@@ -47,63 +35,3 @@ def customer_clusters(model: Model, clusters: int = 5, seed: int = 42) -> DataFr
         for name in measures
     ]
     return with_clusters(customers, point, "cluster_id", clusters, seed)
-
-
-def product_categories(model: Model, categories: int = 12, company_weight: float = 1.0, seed: int = 42) -> DataFrame:
-    """Every product with a learned category, a label for it and the product's net revenue.
-
-    A product's direction blends the words of its own description with those of the products that it is sold
-    with, so one without a description is still placed by its company. One with neither gets category 0.
-    """
-    words = _weighted_words(model.goods())
-    # Random signs make the words' directions nearly perpendicular, whatever the size of the vocabulary.
-    signs = [2 * F.bit_get(F.xxhash64("word"), F.lit(bit)) - 1 for bit in range(len(_AXES))]
-    wording = materialize(_directions(words, [sign * F.col("weight") for sign in signs]))
-
-    closeness = F.col("baskets_both") / F.sqrt(F.col("baskets_a").cast("double") * F.col("baskets_b"))
-    companions = materialize(
-        both_ways(pair_counts(build_baskets(model), _MIN_SHARED_BASKETS).where(closeness >= _MIN_CLOSENESS))
-        .select("code_a", "code_b", closeness)
-        .toDF("stock_code", "companion", "closeness")
-    )
-    their_wording = companions.join(wording.withColumnRenamed("stock_code", "companion"), "companion")
-    company = _directions(their_wording, [F.col(axis) * F.col("closeness") for axis in _AXES])
-    both = stack([wording.withColumn("weight", F.lit(1.0)), company.withColumn("weight", F.lit(company_weight))])
-    blended = materialize(_directions(both, [F.col(axis) * F.col("weight") for axis in _AXES]))
-    placed = with_clusters(blended, [F.col(axis) for axis in _AXES], "category_id", categories, seed)
-    placed = materialize(placed.select("stock_code", "category_id"))
-
-    revenues = model.invoice_lines.groupBy("stock_code").agg(F.sum("line_revenue").alias("net_revenue"))
-    return (
-        model.goods()
-        .join(placed.join(F.broadcast(_labels(words, placed)), "category_id", "left"), "stock_code", "left")
-        .join(revenues, "stock_code", "left")
-        .fillna({"category_id": 0, "category_label": UNCATEGORIZED, "net_revenue": 0})
-        .select("stock_code", "description", "category_id", "category_label", "net_revenue")
-    )
-
-
-def _weighted_words(products: DataFrame) -> DataFrame:
-    """Each product's words that another product has too, with the rarer ones weighing more."""
-    distinct_words = F.array_distinct(F.regexp_extract_all("description", F.lit(r"\p{L}{2,}"), 0))
-    words = products.select("stock_code", F.explode(distinct_words).alias("word"))
-    shared = words.groupBy("word").agg(F.count("*").alias("products")).where(F.col("products") > 1)
-    weight = F.log1p(products.agg(F.count("*")).scalar() / F.col("products"))
-    return materialize(join_summary(words, shared, "word").withColumn("weight", weight))
-
-
-def _directions(rows: DataFrame, vector: Sequence[Column]) -> DataFrame:
-    """Per stock code, the sum of its rows' vectors, scaled to length 1."""
-    sums = rows.groupBy("stock_code").agg(*(F.sum(value).alias(axis) for value, axis in zip(vector, _AXES)))
-    measured = sums.withColumn("length", F.sqrt(sum(F.col(axis) * F.col(axis) for axis in _AXES)))
-    return measured.select("stock_code", *(or_zero(F.try_divide(axis, "length")).alias(axis) for axis in _AXES))
-
-
-def _labels(words: DataFrame, placed: DataFrame, length: int = 3) -> DataFrame:
-    """Each category's label: the words that are both common in it and concentrated on it."""
-    in_category = words.join(placed, "stock_code").groupBy("category_id", "word", "products").count()
-    telling = F.col("count") * F.col("count") / F.col("products")
-    place = F.row_number().over(Window.partitionBy("category_id").orderBy(telling.desc(), "word"))
-    best = in_category.withColumn("place", place).where(F.col("place") <= length)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-    return best.groupBy("category_id").agg(F.array_join(in_order, " / ").alias("category_label"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.learning import clusters, demand, outlook, recommend, return_risk, unusual
+from tillroll.learning import categories, clusters, demand, outlook, recommend, return_risk, unusual
 from tillroll.presentation import presented
 from tillroll.sources.tables import read_model
 
@@ -39,7 +39,7 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_categories_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned category for every product, with its net revenue to report by."""
-    return presented(clusters.product_categories(read_model(spark, data_dir)))
+    return presented(categories.product_categories(read_model(spark, data_dir)))
 
 
 def unusual_invoice_scores(spark: SparkSession, data_dir: str) -> DataFrame:

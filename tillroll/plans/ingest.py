@@ -6,6 +6,8 @@ Rows and ledger are published in one step, so a stop at any point neither loses
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.clock import day_of
+from tillroll.functions.fields import parse_invoice_date
 from tillroll.functions.hashing import group_fingerprint
 from tillroll.operators import cleaning
 from tillroll.operators.combine import join_summary, stack
@@ -51,11 +53,15 @@ def ingest_folder(spark: SparkSession, folder: str, location: str) -> DataFrame:
 def _land(snapshot: Snapshot, digests: DataFrame, records: DataFrame) -> None:
     """Publish the new ones among some files' records, together with those files' ledger entries."""
     rows, known = export_csv.as_export(records), digests
+    day = day_of(parse_invoice_date(F.col("invoice_date")))
     new = export_csv.with_origin(cleaning.dedup_exact(rows))
     if "ledger" in snapshot:
-        new = new.join(snapshot.read("landing"), EXPORT_FIELDS, "left_anti")
-        known = stack([digests, snapshot.read("ledger")])
-    landed = snapshot.append("landing", new.select("file_no", "record_no", *EXPORT_FIELDS))
+        # A copy has the date of its original, so only these files' days are looked up.
+        (days,) = rows.agg(F.collect_set(day)).first()
+        earlier = snapshot.read("landing").where(F.col("invoice_day").isin(days) | F.isnull("invoice_day"))
+        new, known = new.join(earlier, EXPORT_FIELDS, "left_anti"), stack([digests, snapshot.read("ledger")])
+    dated = new.select("file_no", "record_no", *EXPORT_FIELDS, day.alias("invoice_day"))
+    landed = snapshot.append("landing", dated.sortWithinPartitions("invoice_day"))
 
     entries = (
         join_summary(digests, known.groupBy("digest").agg(F.min("file_no").alias("original")), "digest")

@@ -42,6 +42,10 @@ def parse_files(export_files: DataFrame) -> DataFrame:
     """
     if not fills_cluster(export_files):
         export_files = export_files.repartition(export_files.sparkSession.sparkContext.defaultParallelism, "file_no")
+    return _parse_whole(export_files)
+
+
+def _parse_whole(export_files: DataFrame) -> DataFrame:
     texts = export_files.select("file_no", csv_text.split_records(F.col("csv_text")).alias("texts"))
     headed = texts.withColumn("header", csv_text.split_fields(F.get("texts", 0))).withColumn("layout", _layout())
     records = headed.select("file_no", "layout", F.posexplode_outer("texts").alias("record_no", "record_text"))
@@ -80,7 +84,7 @@ def read_folder(
     scanned = spark.read.format("binaryFile").load(paths).select(_file_name())
     empty = listed.join(scanned, "file_name", "left_anti").withColumn("value", F.lit(""))
     whole = stack([small.join(listed, "file_name"), empty]).withColumnRenamed("value", "csv_text")
-    records = parse_files(whole)
+    records = _parse_whole(whole)
 
     large = spark.read.text(paths, lineSep="\n").where(is_large)
     if large.isEmpty():
@@ -182,5 +186,5 @@ def read_export(spark: SparkSession, location: str) -> DataFrame:
     earlier_files = rows_before([], "file_no")
     sizes = records.groupBy("file_no").agg(F.max("record_no").alias("size"))
     offsets = materialize(sizes.select("file_no", or_zero(F.sum("size").over(earlier_files)).alias("offset")))
-    numbered = usable_records(records).join(offsets, "file_no")
-    return numbered.select((F.col("offset") + F.col("record_no")).alias("record_no"), *EXPORT_FIELDS)
+    rows = usable_records(records).join(offsets, "file_no")
+    return rows.select((F.col("offset") + F.col("record_no")).alias("record_no"), *EXPORT_FIELDS)
