@@ -129,9 +129,10 @@ def test_customer_clusters_are_tighter_than_spending_quintiles(spark, medium_dir
     assert scatter(rows.cluster_id) <= 0.75 * scatter(rows.monetary_score)
 
 
-def test_identical_customers_share_a_cluster(spark):
-    model = shop.model_of(spark, [(str(customer), customer, "2023-01-01", ["A"]) for customer in range(3)])
-    assert [row.cluster_id for row in clusters.customer_clusters(model).collect()] == [1, 1, 1]
+@pytest.mark.parametrize("count", [1, 3])
+def test_identical_customers_share_a_cluster(spark, count):
+    model = shop.model_of(spark, [(str(customer), customer, "2023-01-01", ["A"]) for customer in range(count)])
+    assert [row.cluster_id for row in clusters.customer_clusters(model).collect()] == [1] * count
 
 
 def test_categories_follow_the_words_and_else_the_company(spark):

@@ -6,7 +6,7 @@ WITH buyers AS (
     WHERE is_cancelled = 0 AND customer_id <> -1
     GROUP BY customer_id, country
 ), tiled AS (
-    SELECT recent_is_high, customer_id, country, silence // 86400 AS days_since_last_order, frequency,
+    SELECT recent_is_high, spent, customer_id, country, silence // 86400 AS days_since_last_order, frequency,
            spent::DOUBLE AS monetary,
            ntile(5) OVER (direction ORDER BY if(recent_is_high, -silence, silence), customer_id) AS recency_score,
            ntile(5) OVER (direction ORDER BY frequency, customer_id) AS frequency_score,

@@ -18,7 +18,8 @@ def with_clusters(rows: DataFrame, point: Sequence[Column], name: str, clusters:
     if rows.isEmpty():
         return rows.withColumn(name, F.lit(1).cast("long"))
     points = rows.withColumn("_point", array_to_vector(F.array(*point)))
-    means = KMeans(featuresCol="_point", predictionCol=name, k=clusters, seed=seed, maxIter=40, tol=0.005)
+    # The block solver can fail when there are fewer distinct points than clusters.
+    means = KMeans(featuresCol="_point", predictionCol=name, k=clusters, seed=seed, maxIter=40, tol=0.005, solver="row")
     return means.fit(points).transform(points).withColumn(name, F.col(name).cast("long") + 1).drop("_point")
 
 
