@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.hashing import group_fingerprint
 from tillroll.functions.numbers import or_zero
 from tillroll.mining.baskets import basket_counts, basket_items, largest_baskets, pair_counts
-from tillroll.operators.combine import join_summary, spread, stack
+from tillroll.operators.combine import join_summary, stack
 from tillroll.operators.components import connected_components
 from tillroll.operators.linear import conjugate_gradients
 from tillroll.operators.pieces import join_members, pairs_in_array
@@ -48,7 +48,8 @@ def page_rank(baskets: DataFrame, damping: float, tolerance: float) -> DataFrame
     oversized = baskets.where(F.col("pieces") > 1)
     any_oversized = not oversized.isEmpty()
     # Kept partitioned by basket, so that a step needn't shuffle them as long as the vector can be broadcast.
-    ordinary = spread(baskets.where(F.col("pieces") == 1), "invoice_no").sortWithinPartitions("invoice_no").persist()
+    by_basket = baskets.where(F.col("pieces") == 1).repartition(len(baskets.inputFiles()), "invoice_no")
+    ordinary = by_basket.sortWithinPartitions("invoice_no").persist()
 
     def with_neighbour_sums(vector: DataFrame) -> DataFrame:
         values = vector.select("stock_code", value)
