@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import fits_broadcast, shuffle_partitions
-from tillroll.sources.scratch import materialize
+from tillroll.session import broadcast_limit, fits_broadcast, shuffle_partitions
+from tillroll.sources.scratch import materialize, materialize_measured
 
 # Up to this size on disk, a broadcast join is faster than another pass over the key column.
 _SMALL_TABLE_BYTES = 1024**2
@@ -26,6 +26,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def broadcast_if_few(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Write narrow rows out for a join: to be broadcast if there are at most ``max_rows``, and else shuffled.
+
+    A session that has broadcasts turned off gets none.
+    """
+    table, found = materialize_measured(rows, count=F.count("*"))
+    few = found["count"] <= max_rows and broadcast_limit(rows.sparkSession) >= 0
+    return F.broadcast(table) if few else table.hint("merge")
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate on the same keys, when one key may hold a large share of the rows.
 

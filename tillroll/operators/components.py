@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.hashing import group_fingerprint
 from tillroll.operators.combine import join_summary
-from tillroll.sources.scratch import materialize, materialize_measured
+from tillroll.sources.scratch import materialize, materialize_measured, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,8 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, current = materialize_measured(links.select("low", "high"), shape=shape)
     previous = None
     while current != previous:
-        previous = current
-        links, current = materialize_measured(_small_star(materialize(_large_star(links))), shape=shape)
+        previous, before, halfway = current, links, materialize(_large_star(links))
+        links, current = materialize_measured(_small_star(halfway), shape=shape)
+        release(before, halfway)
     roots = links.select("low").distinct().select("low", "low")
     return links.select("high", "low").union(roots).toDF("node", "component")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import or_zero
-from tillroll.sources.scratch import materialize_measured
+from tillroll.sources.scratch import materialize_measured, release
 
 
 def conjugate_gradients(
@@ -21,19 +21,22 @@ def conjugate_gradients(
     value, product = F.col("value"), F.col("product")
     state = rows.withColumns({"x": F.lit(0.0), "residual": F.lit(1.0), "direction": F.lit(0.0), "image": F.lit(0.0)})
     step_size = norm = float("inf")
+    written = state
     for _ in range(max_steps):
-        state, found = materialize_measured(
+        before = written
+        written, found = materialize_measured(
             multiply(state.withColumn("value", residual / F.col("diagonal"))),
             norm=F.sum(residual * value),
             curvature=F.sum(product * value),
             error=or_zero(F.max(F.abs(residual))),
         )
+        release(before)
         if found["error"] <= tolerance:
-            return state.select(*rows.columns, x)
+            return written.select(*rows.columns, x)
         momentum, norm = found["norm"] / norm, found["norm"]
         step_size = norm / (found["curvature"] - momentum * norm / step_size)
         state = (
-            state.withColumns({"direction": value + momentum * direction, "image": product + momentum * image})
+            written.withColumns({"direction": value + momentum * direction, "image": product + momentum * image})
             .withColumns({"x": x + step_size * direction, "residual": residual - step_size * image})
             .drop("product")
         )

@@ -1,7 +1,8 @@
 """Starting a Spark session, asking it for its limits, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -27,18 +28,36 @@ def get_spark(master: str | None = None, settings: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings until the block ends."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session is set up to shuffle into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which the session broadcasts a join's side; negative if it never does."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def fits_broadcast(rows: DataFrame, max_bytes: int) -> bool:
     """Whether Spark's estimate of the rows' size is within ``max_bytes`` and the session's broadcast threshold."""
-    return _estimated_bytes(rows) <= min(max_bytes, rows.sparkSession._jconf.autoBroadcastJoinThreshold())
+    return _estimated_bytes(rows) <= min(max_bytes, broadcast_limit(rows.sparkSession))
 
 
 def fills_cluster(rows: DataFrame) -> bool:

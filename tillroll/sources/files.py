@@ -37,12 +37,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """``create_file`` with UTF-8 text."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a small file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
     file_system, target = locate(spark, path)
     _, pending = locate(spark, f"{path}.{uuid4().hex}.pending")
     stream = file_system.create(pending, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(target) or not file_system.rename(pending, target):

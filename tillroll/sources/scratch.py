@@ -5,36 +5,38 @@ the optimizer its true size. Only folders made here, under a fresh random name,
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tillroll.session import configured
 from tillroll.sources import files
 
 _clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_root(spark: SparkSession) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
+    if root := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return root
     if spark.sparkContext.master.partition("[")[0] == "local":
         return tempfile.gettempdir()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """Make an empty folder that lasts until the enclosing ``scope`` ends, or else the application."""
+def new_folder(spark: SparkSession, label: str, scoped: bool = True) -> str:
+    """Make an empty folder that lasts until the application ends or, if ``scoped``, the enclosing ``scope``."""
     folder = f"{_shared_root(spark).rstrip('/')}/tillroll-{label}-{uuid4().hex}"
     file_system, made = files.locate(spark, folder)
     file_system.mkdirs(made)
-    if (clean_up := _clean_up.get()) is None:
-        file_system.deleteOnExit(made)
-    else:
+    if scoped and (clean_up := _clean_up.get()) is not None:
         clean_up.callback(file_system.delete, made, True)
+    else:
+        file_system.deleteOnExit(made)
     return folder
 
 
@@ -48,10 +50,14 @@ def scope() -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and return them as a scratch table."""
-    spark = rows.sparkSession
-    path = f"{new_folder(spark, 'rows')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, new_folder(rows.sparkSession, "rows"))
+
+
+def _write(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    table = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folder_of[table] = folder
+    return table
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -59,3 +65,21 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again, such as a loop's last step. Other rows are left alone."""
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            file_system, made = files.locate(table.sparkSession, folder)
+            file_system.delete(made, True)
+
+
+def result_only(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of a job of many steps, and keep nothing else of it on disk.
+
+    Each step's shuffle files go as soon as its table is written, and those tables when the result is.
+    """
+    folder = new_folder(spark, "rows")
+    with scope(), configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return _write(job(), folder)
