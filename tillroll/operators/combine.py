@@ -26,14 +26,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def broadcast_if_few(rows: DataFrame, max_rows: int) -> DataFrame:
+def broadcast_if_few(rows: DataFrame, max_rows: int, otherwise: str = "merge") -> DataFrame:
     """Write narrow rows out for a join: to be broadcast if there are at most ``max_rows``, and else shuffled.
 
-    A session that has broadcasts turned off gets none.
+    ``otherwise`` is the hint for that shuffled join. A session that has broadcasts turned off always gets it.
     """
     table, found = materialize_measured(rows, count=F.count("*"))
     few = found["count"] <= max_rows and broadcast_limit(rows.sparkSession) >= 0
-    return F.broadcast(table) if few else table.hint("merge")
+    return F.broadcast(table) if few else table.hint(otherwise)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
