@@ -3,10 +3,29 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import packing, quality, secret_scan, toxicity
+from tillroll.llm import (
+    decontamination,
+    jaccard,
+    language_model,
+    packing,
+    quality,
+    secret_scan,
+    surrogates,
+    top_k,
+    toxicity,
+    url_filter,
+)
 from tillroll.llm.subwords import Subwords
 from tillroll.llm.tables import in_fold, read_corpus_table, training_labels
 
+# Verdict, host and path of the rules that pages are judged by.
+URL_RULES = (
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+)
+
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens, with a checksum of its ids."""
@@ -40,6 +59,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_prediction(toxicity.score_toxicity(docs, model), held_out, "passages")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds an item of the benchmark, as it is or with other numbers, names or units."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.mark_contaminated(docs, benchmark)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned from the labels of two thirds of the documents."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(3, 1)
@@ -47,6 +72,36 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_prediction(quality.score_quality(docs, model), held_out)
 
 
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and how many mentions of each kind there were."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    rewritten = surrogates.pseudonymize(docs, surrogates.session_key(spark), counts="mentions")
+    return rewritten.select("doc_id", "text", *(F.col("mentions")[kind].alias(f"n_{kind}") for kind in surrogates.KINDS))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    return url_filter.judge_urls(read_corpus_table(spark, data_dir, "pages"), url_filter.rule_entries(spark, URL_RULES))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log-probability by an attention model and by word counts, both learned from nine tenths."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return language_model.score_corpus(docs, in_fold(10, 0), Subwords.load())
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of copies and near copies, by a Jaccard similarity of 0.85 on four-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return jaccard.similarity_classes(docs, jaccard.Similarity(shingle_words=4, min_percent=85))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten others of the whole table with the highest inner product."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return top_k.exact_top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
 def _with_prediction(scores: DataFrame, held_out: Column, *more: str) -> DataFrame:
     predicted = (F.col("score") >= 0.5).cast("int")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), *more)
