@@ -11,6 +11,7 @@ logits start from the corpus's counts, so that the untrained model is the unigra
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -36,41 +37,49 @@ class Windows:
 
 @dataclass(frozen=True)
 class AttentionModel:
-    """All trained ``weights`` as the rows of one matrix, and what follows from the counts of the ids."""
+    """All trained ``weights`` as the rows of one matrix, and each id's share of the corpus."""
 
     weights: np.ndarray
+    shares: np.ndarray
     stride: int
     end_id: int
-    shares: np.ndarray  # each id's share of the corpus
-    digits: np.ndarray  # for each id, the digits of its rank, from the last to the first
-    priors: np.ndarray  # for each id, the logarithms of the counted shares of those digits and their alternatives
 
     @classmethod
     def untrained(cls, counts: np.ndarray, end_id: int, width: int, stride: int, seed: int = 0) -> "AttentionModel":
         """A model of the given ``width`` that predicts each id by its count, with a tenth added."""
-        levels = max(math.ceil(math.log(len(counts), _RADIX) - 1e-9), 1)
-        ranks = np.argsort(np.argsort(-counts, kind="stable"))
-        shares = (counts + 0.1) / (counts + 0.1).sum()
-        digits, priors = [], []
-        for level in range(levels):
-            earlier, digit = ranks % _RADIX**level, ranks // _RADIX**level % _RADIX
-            mass = np.bincount(earlier * _RADIX + digit, shares, _RADIX ** (level + 1)).reshape(-1, _RADIX)[earlier]
-            digits.append(digit)
-            with np.errstate(divide="ignore"):
-                priors.append(np.log(mass / mass.sum(axis=1, keepdims=True)).astype(np.float32))
-        rows = len(counts) + 2 * width + levels * _RADIX + math.ceil(2 * stride / width)
-        weights = np.zeros((rows, width), np.float32)
-        model = cls(weights, stride, end_id, shares, np.column_stack(digits).astype(np.uint8), np.hstack(priors))
+        rows = len(counts) + 2 * width + _RADIX * _digit_count(len(counts)) + math.ceil(2 * stride / width)
+        model = cls(np.zeros((rows, width), np.float32), (counts + 0.1) / (counts + 0.1).sum(), stride, end_id)
         embeddings, _, values, _, by_distance = model.parts
         embeddings[:] = np.random.default_rng(seed).normal(0, 0.4, embeddings.shape)
         values[:], by_distance[:] = 0.3 * np.eye(width), -0.2 * np.arange(len(by_distance))
         return model
 
+    def __reduce__(self) -> tuple:
+        """What follows from the shares is larger than the weights, and is worked out again rather than sent."""
+        return AttentionModel, (self.weights, self.shares, self.stride, self.end_id)
+
+    @cached_property
+    def digits(self) -> np.ndarray:
+        """For each id, the digits of its rank, from the last to the first."""
+        ranks = np.argsort(np.argsort(-self.shares, kind="stable"))
+        return (ranks[:, None] // _RADIX ** np.arange(_digit_count(len(ranks))) % _RADIX).astype(np.uint8)
+
+    @cached_property
+    def priors(self) -> np.ndarray:
+        """For each id and each of its digits, the log-probabilities of all values there, by the shares alone."""
+        earlier, priors = np.zeros(len(self.shares), np.int64), []
+        for place, digit in enumerate(self.digits.T, 1):
+            mass = np.bincount(_RADIX * earlier + digit, self.shares, _RADIX**place).reshape(-1, _RADIX)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                priors.append(np.log(mass / mass.sum(axis=1, keepdims=True)).astype(np.float32)[earlier])
+            earlier = _RADIX * earlier + digit
+        return np.hstack(priors)
+
     @property
     def parts(self) -> list[np.ndarray]:
         """Views of the embeddings, the query, value and output matrices, and the bias by distance."""
         width = self.weights.shape[1]
-        cuts = list(accumulate([0, len(self.shares), width, width, self.priors.shape[1]]))
+        cuts = list(accumulate([0, len(self.shares), width, width, _RADIX * _digit_count(len(self.shares))]))
         matrices = [self.weights[start:end] for start, end in pairwise(cuts)]
         return [*matrices, self.weights[cuts[-1] :].reshape(-1)[: 2 * self.stride]]
 
@@ -105,7 +114,7 @@ class _Pass:
         count, stride, width = len(windows.opens_text), model.stride, embeddings.shape[1]
         embedded = embeddings.take(windows.inputs, axis=0).reshape(count + 1, stride, width)
         self.own, self.context = embedded[1:], as_strided(embedded, (count, 2 * stride, width), embedded.strides)
-        self.keys, self.queries = _flipped(self.context), self.own @ to_query
+        self.keys, self.queries = _flipped(self.context), self.own @ (to_query / width)
 
         self.distances = stride + np.arange(stride)[:, None] - np.arange(2 * stride)
         scores = self.queries @ self.keys
@@ -142,7 +151,7 @@ class _Pass:
         by_scores = by_mixed @ self.keys
         by_scores -= _row_sums(by_mixed * self.mixed).reshape(count, stride, 1)
         by_scores *= self.attention
-        by_queries = by_scores @ self.context
+        by_queries = by_scores @ self.context / width
         by_context = self.attention.mT @ by_mixed + by_scores.mT @ self.queries
 
         by_inputs = np.zeros((count + 1, stride, width), by_sum.dtype)
@@ -186,6 +195,10 @@ class Learner:
         np.clip(clipped, -64 / width, 64 / width, out=clipped)
 
 
+def _digit_count(ids: int) -> int:
+    return len(np.base_repr(ids - 1, _RADIX))
+
+
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums over the last axis, flattened. As a product this is several times faster for short rows."""
     return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
