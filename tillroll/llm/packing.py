@@ -25,7 +25,7 @@ from tillroll.sources.scratch import materialize_measured
 _POPULATION = "shard long, island int, items array<long>, sizes array<long>, packings array<array<int>>"
 _PLACES = "item long, length long, sequence_id long, offset long, is_loose boolean"
 
-# A shard's emptiest sequences are packed again, as long as they hold no more than this share of its pieces.
+# A shard's emptiest sequences are packed again: enough of them for this share of its pieces, but never over half.
 _LOOSE_SHARE = 1 / 8
 
 
@@ -153,7 +153,8 @@ def _place_fittest(rows: pa.Table, capacity: int) -> pa.Table:
 
     firsts = np.flatnonzero(np.diff(packing, prepend=-1))
     counts, starts = np.diff(firsts, append=len(items)), bounds_of(sizes)[:-1]
-    is_loose = (np.cumsum(counts) <= _LOOSE_SHARE * len(items)) & (fills[packing[firsts]] < capacity)
+    is_loose = (firsts < _LOOSE_SHARE * len(items)) & (2 * (firsts + counts) <= len(items))
+    is_loose &= fills[packing[firsts]] < capacity
     return pa.table(
         {
             "item": items,
