@@ -10,6 +10,7 @@ import pytest
 from tests import shop
 from tests.compare import assert_same_rows, rows_of
 from tillroll.sources import export_csv
+from tillroll.sources.snapshots import Snapshot
 
 ODD_TEXTS = ["", " a ", "NULL", '"', '""', '"a"', "\\", '\\"', "a,b", "#a"]
 ODD_TEXTS += ["a\r", "\r\n", "\n\n", "a\x00", "見本", "\x85"]
@@ -47,6 +48,37 @@ def test_a_folder_gives_the_same_records_whole_or_in_splits(spark, configure, tm
     assert_same_rows(export_csv.read_folder(spark, str(tmp_path), whole_file_bytes), expected)
 
 
+def broken_files() -> list[str]:
+    draw, header = random.Random(8), shop.csv_text([])
+    usual = ["plain"] * 25 + ['"a,b"', '"two\nlines"', '""', '"x\r\n\ny"']
+    broken = ['"OPEN MUG', '"a"b', '12"', '"', "a\rb", '"a"\r', '"""', '"a\n"b', "﻿", "\r"]
+    files = ["﻿", "﻿\n", "﻿﻿" + header, '"' + header]
+    for number in range(24):
+        records = [",".join(draw.choices(usual * (number % 6) + broken, k=8)) for _ in range(draw.randrange(60))]
+        files.append("﻿" * (number % 2) + header + draw.choice(["\n", "\r\n"]).join(records))
+    return files + [header + "".join(draw.choices('a,,""\n\r', k=500)) for _ in range(6)]
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, export_csv.WHOLE_FILE_BYTES])
+def test_broken_files_give_the_same_records_at_any_size(spark, configure, tmp_path, whole_file_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "1"})
+    for number, text in enumerate(broken_files()):
+        (tmp_path / f"{number:02d}.csv").write_bytes(text.encode())
+    expected = export_csv.parse_files(shop.frame(spark, "export_files", list(enumerate(broken_files(), 1))))
+    assert_same_rows(export_csv.read_folder(spark, str(tmp_path), whole_file_bytes), expected)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, export_csv.WHOLE_FILE_BYTES])
+def test_a_byte_order_mark_and_unclosed_quotes_cost_no_record(spark, configure, tmp_path, whole_file_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"})
+    typed = ['"OPEN MUG', *["mug"] * 200, '"a,\nb"', '"OPEN JUG', *["jug"] * 200]
+    lines = [shop.HEADER, *(shop.row(description=text) for text in typed)]
+    (tmp_path / "export.csv").write_text("\n".join(map(",".join, lines)), encoding="utf-8-sig")
+    records = export_csv.usable_records(export_csv.read_folder(spark, str(tmp_path), whole_file_bytes))
+    expected = [(at, text.replace('"a,\nb"', "a,\nb")) for at, text in enumerate(typed, 1)]
+    assert_same_rows(records.select("record_no", "description"), expected)
+
+
 def test_refusals_name_the_file_and_record(spark):
     files = [(1, ""), (2, "a,b\n1,2\n"), (3, shop.csv_text([shop.row(), ["x"], shop.row()], lineterminator="\n"))]
     refused = export_csv.refused_records(export_csv.parse_files(shop.frame(spark, "export_files", files)))
@@ -78,7 +110,20 @@ def test_written_files_keep_every_character_and_the_order(spark, location, many_
     assert_same_rows(export_csv.read_export(spark, location), [(at, *row) for at, row in enumerate(expected, 1)])
 
 
-def test_a_new_export_takes_the_place_of_the_earlier_one(spark, location):
+def test_a_new_export_takes_the_place_of_the_earlier_one_and_of_nothing_else(spark, location):
     export_csv.write_export(shop.export(spark, shop.NINE_ROWS), location)
+    unrelated = [Path(location, "notes.txt"), Path(location, "export", "notes.txt")]
+    for path in unrelated:
+        path.write_text("kept")
     export_csv.write_export(shop.export(spark, [shop.row()]), location)
     assert rows_of(export_csv.read_export(spark, location)) == [(1, *shop.row())]
+    left = [record for path in Path(location).rglob("*.csv") for record in python_records(0, path.read_text())]
+    assert left == [(0, 1, *shop.row())] and all(path.read_text() == "kept" for path in unrelated)
+
+
+def test_the_export_of_an_earlier_run_is_superseded_and_listed_as_stale(spark, location, monkeypatch):
+    earlier = export_csv.write_export(shop.export(spark, shop.NINE_ROWS), location)
+    monkeypatch.setattr(export_csv, "_written_folders", set())
+    export_csv.write_export(shop.export(spark, [shop.row()]), location)
+    assert export_csv.usable_records(export_csv.read_folder(spark, location)).count() == 1
+    assert Snapshot.latest(spark, location).stale_folders() == [earlier]

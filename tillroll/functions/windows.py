@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, Window, WindowSpec
 
 
-def rows_before(keys: Sequence[Column | str], order: str) -> WindowSpec:
+def rows_before(keys: Sequence[Column | str], order: Column | str) -> WindowSpec:
     """The rows of the same key that come before the current one."""
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 

@@ -1,6 +1,8 @@
 """Cutting CSV text into records and fields: a small file where it lies, a large one split by split.
 
-A quote opens a quoted field only at the field's start. Anywhere else, as in 12" PLATE, it is just a character.
+Both follow the same rules. A byte order mark at the start of a file is skipped, and only LF or CRLF ends a line.
+A quote opens a quoted field only at the field's start, and only if the quote that would close it stands at a field's
+end. Any other is just a character, as in 12" PLATE or "OPEN MUG, so a quote that is never closed costs no other record.
 """
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -13,10 +15,11 @@ from tillroll.session import shuffle_partitions
 from tillroll.sources.scratch import materialize
 
 # Possessive quantifiers keep the matcher from backtracking, and from recursing on long fields.
-_QUOTED = r'(?:"[^"]*+")*+'
-_FIELD = rf"{_QUOTED}[^,\n]*+"
-_RECORD = rf"(?!\r?\n|\r?\z){_FIELD}(?:,{_FIELD})*+"
-_ENDS_IN_QUOTES = rf'\A(?:{_QUOTED}(?!")[^,]*+,)*+{_QUOTED}"'
+_CLOSED = r'(?:"[^"]*+")++(?=,|\r?\n|\r?\z)'
+_STILL_OPEN = r'(?:"[^"]*+")*+"[^"]*+\z'
+_FIELD = rf"(?:{_CLOSED})?+[^,\n]*+"
+_RECORD = rf"(?!\r?\n|\r?\z|\A﻿){_FIELD}(?:,{_FIELD})*+"
+_ENDS_IN_QUOTES = rf"\A(?:(?!{_STILL_OPEN}){_FIELD},)*+{_STILL_OPEN}"
 
 
 def split_records(text: Column) -> Column:
@@ -55,11 +58,12 @@ def join_lines(lines: DataFrame) -> DataFrame:
     """
     value, in_split = F.col("value"), ["task", "file_no", "split"]
     filled = ~value.isin("", "\r")
-    ends_inside = F.array(value.rlike(_ENDS_IN_QUOTES), F.concat(F.lit('"'), value).rlike(_ENDS_IN_QUOTES))
+    cases = (value, F.concat(F.lit('"'), value))
+    ends_inside = F.array(*(F.col("closed_later") & line.rlike(_ENDS_IN_QUOTES) for line in cases))
     opens = {case: filled & (F.col(f"begins_{case}") == 0) for case in (0, 1)}
     counted = materialize(
-        lines.withColumn("ends", F.when(value.contains('"'), ends_inside.cast("array<int>")).otherwise(F.lit([0, 1])))
-        .repartitionById(shuffle_partitions(lines.sparkSession), "task")
+        _look_ahead(lines, in_split)
+        .withColumn("ends", F.when(value.contains('"'), ends_inside.cast("array<int>")).otherwise(F.lit([0, 1])))
         .transform(_follow_quotes, rows_before(in_split, "line"))
         .withColumns({f"records_{case}": F.count_if(opens[case]).over(rows_so_far(in_split, "line")) for case in opens})
     )
@@ -87,6 +91,27 @@ def join_lines(lines: DataFrame) -> DataFrame:
     return stack([one_line.union(several_lines), blank_files])
 
 
+def _look_ahead(lines: DataFrame, in_split: list[str]) -> DataFrame:
+    """Add ``closed_later``: whether a quoted field that is open at the line's end is rightly closed further on.
+
+    The next line with a quote that isn't doubled decides. If the split has none, the first of a later split does.
+    """
+    continued = F.concat(F.lit('"'), "value")
+    decides = F.col("value").contains('"') & ~continued.rlike(rf"\A{_STILL_OPEN}")
+    lines = lines.withColumn("closes", F.when(decides, continued.rlike(rf"\A{_CLOSED}")))
+    following = F.last("closes", ignorenulls=True)
+
+    splits = lines.groupBy("file_no", "split").agg(F.min_by("closes", F.when(decides, F.col("line"))).alias("closes"))
+    beyond = splits.select("file_no", "split", following.over(rows_before(["file_no"], F.desc("split"))).alias("beyond"))
+    closed_later = F.coalesce(following.over(rows_before(in_split, F.desc("line"))), "beyond", F.lit(False))
+    return (
+        lines.join(materialize(beyond), ["file_no", "split"])
+        .repartitionById(shuffle_partitions(lines.sparkSession), "task")
+        .withColumn("closed_later", closed_later)
+        .drop("closes", "beyond")
+    )
+
+
 def _in_case(name: str) -> Column:
     return F.when(F.col("case") == 0, F.col(f"{name}_0")).otherwise(F.col(f"{name}_1"))
 

@@ -7,6 +7,7 @@ The readers return *records*: ``file_no``, ``record_no``, the eight fields, and
 ``problem`` and the ``record_text``. Record 0 is the header and stands for the file, even an empty one.
 """
 
+import codecs
 import re
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -21,11 +22,11 @@ from tillroll.functions.windows import rows_before
 from tillroll.operators.combine import stack
 from tillroll.schema import EXPORT_FIELDS, EXPORT_HEADER
 from tillroll.session import fills_cluster, shuffle_partitions
-from tillroll.sources import csv_text
+from tillroll.sources import csv_text, files
 from tillroll.sources.scratch import materialize
 from tillroll.sources.snapshots import Snapshot
 
-# A larger file in a folder is read in splits by many tasks instead of whole by one.
+# A larger file in a folder is read in splits by many tasks instead of whole by one, with the same result.
 WHOLE_FILE_BYTES = 32 * 1024**2
 
 # ``as_export`` leaves this much room between the positions of two files.
@@ -34,6 +35,9 @@ _RECORDS_PER_FILE = 10**15
 # Spark numbers its part files with five digits; beyond that, name order would not be row order.
 _MAX_PARTS = 100_000
 
+# The folders that ``write_export`` has made in this run, which are the only ones that it ever removes.
+_written_folders: set[str] = set()
+
 
 def parse_files(export_files: DataFrame) -> DataFrame:
     """The records of files that are given as rows of ``file_no`` and ``csv_text``.
@@ -52,9 +56,16 @@ def _parse_whole(export_files: DataFrame) -> DataFrame:
     return _name_fields(records.fillna(0, "record_no"))
 
 
+def files_folder(spark: SparkSession, folder: str) -> str:
+    """The folder itself or, if ``write_export`` has published there, that of its latest export."""
+    snapshot = Snapshot.latest(spark, folder)
+    return snapshot.paths("export")[0] if "export" in snapshot else folder
+
+
 def file_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's files in order. Like Spark, it passes over those that start with _ or a dot."""
-    return sorted(unquote(path.rpartition("/")[2]) for path in spark.read.text(folder).inputFiles())
+    paths = spark.read.text(files_folder(spark, folder)).inputFiles()
+    return sorted(unquote(path.rpartition("/")[2]) for path in paths)
 
 
 def numbered(spark: SparkSession, names: Sequence[str], first: int = 1) -> DataFrame:
@@ -73,12 +84,13 @@ def read_folder(
 
     With ``names``, only those files are read, in that order.
     """
+    folder = files_folder(spark, folder)
     paths = [folder] if names is None else [f"{folder}/{_literal(name)}" for name in names]
     names = file_names(spark, folder) if names is None else names
     if not names:
         raise FileNotFoundError(f"There are no files to read in {folder}.")
     listed = numbered(spark, names, first)
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    is_large = F.col("_metadata.file_size") > max(whole_file_bytes, len(codecs.BOM_UTF8))
     small = spark.read.text(paths, wholetext=True).where(~is_large).select(_file_name(), "value")
     # Spark's scans pass over empty files, and those have to be reported too.
     scanned = spark.read.format("binaryFile").load(paths).select(_file_name())
@@ -156,7 +168,8 @@ def with_origin(rows: DataFrame) -> DataFrame:
 def write_export(export: DataFrame, location: str) -> str:
     """Publish an export as CSV files in place of the location's earlier one, and return their folder.
 
-    Read in name order, the files give the rows by ascending ``src_seq``. Null is written as empty text.
+    Read in name order, the files give the rows by ascending ``src_seq``. Null is written as empty text. An earlier
+    export of this run is removed. One of an earlier run is no longer read, and is listed among the stale folders.
     """
     spark = export.sparkSession
     limit = [_MAX_PARTS] if shuffle_partitions(spark) > _MAX_PARTS else []
@@ -174,15 +187,19 @@ def write_export(export: DataFrame, location: str) -> str:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
+    superseded = snapshot.paths("export") if "export" in snapshot else []
     snapshot.define("export", [folder], titled.schema)
     snapshot.publish()
+    _written_folders.update(snapshot.paths("export"))
+    for own in _written_folders.intersection(superseded):
+        file_system, made = files.locate(spark, own)
+        file_system.delete(made, True)
     return f"{location}/{folder}"
 
 
 def read_export(spark: SparkSession, location: str) -> DataFrame:
     """The rows that ``write_export`` last published, with ``record_no`` running on from file to file."""
-    (folder,) = Snapshot.latest(spark, location).paths("export")
-    records = read_folder(spark, folder)
+    records = read_folder(spark, location)
     earlier_files = rows_before([], "file_no")
     sizes = records.groupBy("file_no").agg(F.max("record_no").alias("size"))
     offsets = materialize(sizes.select("file_no", or_zero(F.sum("size").over(earlier_files)).alias("offset")))
