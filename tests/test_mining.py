@@ -6,11 +6,14 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import shop
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tillroll import plain_sql
+from tillroll.learning import categories, recommend
 from tillroll.mining import baskets, look_alikes, near_texts, network
+from tillroll.mining.overlaps import Overlaps
 from tillroll.operators.components import connected_components
 from tillroll.operators.pieces import PIECE_SIZE
 from tillroll.sources.tables import read_model
@@ -39,6 +42,24 @@ def test_oversized_baskets_give_the_same_counts(spark, awkward_dir, piece_size):
     assert not cut.where("pieces > 1").isEmpty()
     assert_matches_sql(baskets.product_pair_affinity(cut), awkward_dir, "product_pair_affinity")
     assert_matches_sql(baskets.frequent_product_sets(cut), awkward_dir, "frequent_product_sets")
+    families = network.product_families(cut, read_model(spark, awkward_dir).goods())
+    assert_matches_sql(families, awkward_dir, "product_families")
+
+
+def test_kinds_give_the_families_lists_and_company_that_pairs_give(spark, tmp_path):
+    draw, codes = random.Random(6), [f"P{number}" for number in range(60)]
+    large = [codes[:40], codes[:40], codes[5:45], codes[10:50], codes[35:], codes[45:], codes[48:]]
+    contents = [*large, *(draw.sample(codes[::2], 3) for _ in range(40)), *[codes[:2]] * 20]
+    model = read_model(spark, shop.write_tables(tmp_path, shop.tables_of(sales(contents))))
+    axes = [F.hash("stock_code", F.lit(axis)).cast("double").alias(axis) for axis in categories._AXES]
+    results = []
+    for piece_size in (6, PIECE_SIZE):
+        cut = baskets.build_baskets(model, piece_size)
+        company = categories._company(model.products.select("stock_code", *axes), Overlaps.of(cut, 3))
+        lists = recommend.recommend_products(model, count=3, piece_size=piece_size)
+        results.append([network.product_families(cut, model.goods(), min_pct=60), lists, company])
+    for by_kinds, by_pairs in zip(*results):
+        assert_same_rows(by_kinds, by_pairs)
 
 
 @pytest.mark.parametrize("piece_size", [3, PIECE_SIZE])
@@ -60,6 +81,18 @@ def test_two_invoices_with_the_whole_catalogue_are_never_paired(spark, tmp_path)
     assert_same_rows(counts, [(2, 1), (59_999, 59_998), (60_000, 2)])
 
 
+def test_three_invoices_with_the_whole_catalogue_are_not_paired_for_answers_of_linear_size(spark, tmp_path):
+    catalogue = [f"MUG {number:05d}" for number in range(30_000)]
+    couples = [catalogue[at : at + 2] for at in range(0, 2000, 2)]
+    tables = shop.tables_of(sales([catalogue, catalogue, catalogue[:-1], *couples]))
+    model = read_model(spark, shop.write_tables(tmp_path, tables))
+    families = network.product_families(baskets.build_baskets(model), model.goods())
+    assert_same_rows(families.drop("stock_code").distinct(), [(catalogue[0], 29_999), (catalogue[-1], 1)])
+    lists = recommend.recommend_products(model).where("customer_id = 3").orderBy("list_rank")
+    assert [row.stock_code for row in lists.collect()] == catalogue[2:12]
+    assert categories.product_categories(model).where("category_label = 'MUG'").count() == 30_000
+
+
 def test_frequent_sets_stop_at_five_products(spark):
     cut = baskets.build_baskets(shop.model_of(spark, sales([list("ABCDEFG")] * 10 + [["A", "Z"]] * 9)))
     expected = [("|".join(codes), size, 10, 10 / 19) for size in range(2, 6) for codes in combinations("ABCDEFG", size)]

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import or_zero
 from tillroll.learning.clusters import with_clusters
-from tillroll.mining.baskets import both_ways, build_baskets, pair_counts
+from tillroll.mining.baskets import build_baskets
+from tillroll.mining.overlaps import Overlaps
 from tillroll.model import Model
 from tillroll.operators.combine import join_summary, stack
 from tillroll.sources.scratch import materialize
@@ -33,14 +34,7 @@ def product_categories(model: Model, categories: int = 12, company_weight: float
     signs = [2 * F.bit_get(F.xxhash64("word"), F.lit(bit)) - 1 for bit in range(len(_AXES))]
     wording = materialize(_directions(words, [sign * F.col("weight") for sign in signs]))
 
-    closeness = F.col("baskets_both") / F.sqrt(F.col("baskets_a").cast("double") * F.col("baskets_b"))
-    companions = materialize(
-        both_ways(pair_counts(build_baskets(model), _MIN_SHARED_BASKETS).where(closeness >= _MIN_CLOSENESS))
-        .select("code_a", "code_b", closeness)
-        .toDF("stock_code", "companion", "closeness")
-    )
-    their_wording = companions.join(wording.withColumnRenamed("stock_code", "companion"), "companion")
-    company = _directions(their_wording, [F.col(axis) * F.col("closeness") for axis in _AXES])
+    company = _company(wording, Overlaps.of(build_baskets(model), _MIN_SHARED_BASKETS))
     both = stack([wording.withColumn("weight", F.lit(1.0)), company.withColumn("weight", F.lit(company_weight))])
     blended = materialize(_directions(both, [F.col(axis) * F.col("weight") for axis in _AXES]))
     placed = with_clusters(blended, [F.col(axis) for axis in _AXES], "category_id", categories, seed)
@@ -65,6 +59,27 @@ def _weighted_words(products: DataFrame) -> DataFrame:
     return materialize(join_summary(words, shared, "word").withColumn("weight", weight))
 
 
+def _company(wording: DataFrame, overlaps: Overlaps) -> DataFrame:
+    """The direction of the wording of each product's companions, with the closer ones weighing more."""
+
+    def closeness(shared: Column) -> Column:
+        cosine = shared / F.sqrt(F.col("baskets_a").cast("double") * F.col("baskets_b"))
+        return F.when(cosine >= _MIN_CLOSENESS, cosine)
+
+    def weighted_sums(weights: DataFrame, vectors: DataFrame) -> DataFrame:
+        joined = weights.join(vectors.toDF("code_b", *_AXES), "code_b").groupBy(F.col("code_a").alias(vectors.columns[0]))
+        return joined.agg(*(F.sum(F.col(axis) * F.col("weight")).alias(axis) for axis in _AXES))
+
+    of_products, of_kinds = overlaps.weights(closeness)
+    kind_wording = overlaps.kinds.join(wording, "stock_code").groupBy("kind").agg(*map(F.sum, _AXES))
+    from_kinds = join_summary(overlaps.kinds, weighted_sums(of_kinds, kind_wording), "kind")
+    # A kind's wording includes the product's own, which is taken off again.
+    own_kind = of_kinds.where(F.col("code_a") == F.col("code_b")).select(F.col("code_a").alias("kind"), "weight")
+    itself = overlaps.kinds.join(own_kind, "kind").select("stock_code", "stock_code", -F.col("weight"))
+    parts = stack([weighted_sums(of_products.union(itself), wording), from_kinds])
+    return _directions(parts, [F.col(axis) for axis in _AXES])
+
+
 def _directions(rows: DataFrame, vector: Sequence[Column]) -> DataFrame:
     """Per stock code, the sum of its rows' vectors, scaled to length 1."""
     sums = rows.groupBy("stock_code").agg(*(F.sum(value).alias(axis) for value, axis in zip(vector, _AXES)))

@@ -3,13 +3,14 @@
 from dataclasses import replace
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.clock import clock_time
-from tillroll.mining.baskets import both_ways, build_baskets, pair_counts
+from tillroll.mining.baskets import build_baskets
+from tillroll.mining.overlaps import Overlaps
 from tillroll.model import Model
-from tillroll.operators.combine import spread, stack
+from tillroll.operators.combine import join_summary, spread, stack
 from tillroll.operators.ordering import with_position
 from tillroll.operators.pieces import PIECE_SIZE
 from tillroll.schema import QUARTER_START
@@ -19,19 +20,27 @@ from tillroll.sources.scratch import materialize
 _PRIOR_BASKETS = 10
 
 
-def association_rules(baskets: DataFrame, min_confidence: float, min_shared: int = 3) -> DataFrame:
-    """How likely a basket with the product ``given`` also holds ``stock_code``, where that is likely enough.
+def association_rules(overlaps: Overlaps, min_confidence: float) -> tuple[DataFrame, DataFrame]:
+    """As ``Overlaps.weights``: how likely a basket with one product also holds another, where that is likely enough.
 
     A product's confidences add up to the mean size of its baskets, so even a best seller has few rules.
     They are decimals, so that their sums and thereby the lists don't depend on partitioning.
     """
-    confidence = F.col("baskets_both") / (F.col("baskets_a") + _PRIOR_BASKETS)
-    rules = both_ways(pair_counts(baskets, min_shared)).where(confidence >= min_confidence)
-    return rules.select("code_a", "code_b", confidence.cast("decimal(8,7)")).toDF("given", "stock_code", "confidence")
+
+    def confidence(shared: Column) -> Column:
+        share = shared / (F.col("baskets_a") + _PRIOR_BASKETS)
+        return F.when(share >= min_confidence, share.cast("decimal(8,7)"))
+
+    return overlaps.weights(confidence)
 
 
 def recommend_products(
-    model: Model, cutoff: str = QUARTER_START, count: int = 10, min_confidence: float = 0.03
+    model: Model,
+    cutoff: str = QUARTER_START,
+    count: int = 10,
+    min_confidence: float = 0.03,
+    min_shared: int = 3,
+    piece_size: int = PIECE_SIZE,
 ) -> DataFrame:
     """For each customer with purchases before ``cutoff``, the best ``count`` products that they hadn't bought.
 
@@ -48,20 +57,27 @@ def recommend_products(
     buyers = purchases.where("owned").groupBy("stock_code").count()
     # From here on a product goes by its place in order of popularity, which is short and breaks ties.
     places = materialize(with_position(buyers, [F.desc("count"), "stock_code"], "place").drop("count"))
-    past_baskets = build_baskets(replace(model, invoices=model.orders().where(is_past)))
+    past_baskets = build_baskets(replace(model, invoices=model.orders().where(is_past)), piece_size)
+    overlaps = Overlaps.of(past_baskets, min_shared)
+    product_rules, kind_rules = association_rules(overlaps, min_confidence)
     rules = materialize(
-        association_rules(past_baskets, min_confidence)
-        .join(places.toDF("place", "given"), "given")
-        .join(places.toDF("suggestion", "stock_code"), "stock_code")
-        .select("place", "suggestion", "confidence")
+        product_rules.join(places.toDF("place", "code_a"), "code_a")
+        .join(places.toDF("suggestion", "code_b"), "code_b")
+        .select("place", "suggestion", F.col("weight").alias("confidence"))
     )
 
     known = spread(purchases.join(places, "stock_code").drop("stock_code"), "customer_id", "place")
     suggested = known.where("owned").join(rules, "place").select("customer_id", "suggestion", "confidence")
-    popular = _first_places(purchases.where("owned"), count).withColumn("confidence", F.lit(Decimal(0)))
+    # So many of the most popular products leave ``count`` even if all the customer's own are among them.
+    needed = purchases.where("owned").groupBy("customer_id").agg((F.count("*") + count).alias("needed"))
+    popular = _each_number(needed, F.lit(1), F.col("needed")).withColumn("confidence", F.lit(Decimal(0)))
+    votes = suggested.union(popular).withColumnRenamed("suggestion", "place")
+    if not kind_rules.isEmpty():
+        members = overlaps.kinds.join(places, "stock_code").select("kind", "place")
+        votes = stack([votes, _votes_of_kinds(known.where("owned"), kind_rules, members, needed, votes)])
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "place")
     return (
-        stack([suggested.union(popular).withColumnRenamed("suggestion", "place"), known])
+        stack([votes, known])
         .groupBy("customer_id", "place")
         .agg(F.sum("confidence").alias("score"), *(F.max(name).alias(name) for name in ("owned", "bought_later")))
         .fillna({"owned": False, "bought_later": 0})
@@ -73,9 +89,31 @@ def recommend_products(
     )
 
 
-def _first_places(owned: DataFrame, count: int) -> DataFrame:
-    """For each customer, enough of the first places to leave ``count`` even if all their products are among them."""
-    needed = owned.groupBy("customer_id").agg((F.count("*") + count).alias("last"))
-    stretches = needed.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(PIECE_SIZE))))
-    places = F.sequence("first", F.least("last", F.col("first") + PIECE_SIZE - 1))
-    return spread(stretches, "customer_id", "first").select("customer_id", F.explode(places))
+def _votes_of_kinds(
+    owned: DataFrame, rules: DataFrame, members: DataFrame, needed: DataFrame, other_votes: DataFrame
+) -> DataFrame:
+    """What the rules between kinds add to each product that could make a customer's list.
+
+    They add the same to all members of a kind. So beside those with other votes, only its most popular have a chance.
+    """
+    members = materialize(with_position(members, ["kind", "place"], "number"))
+    owned_kinds = owned.join(members, "place").groupBy("customer_id", F.col("kind").alias("code_a")).count()
+    by_kind = materialize(
+        owned_kinds.join(rules, "code_a")
+        .groupBy("customer_id", F.col("code_b").alias("kind"))
+        .agg(F.sum(F.col("count") * F.col("weight")).cast("decimal(20,7)").alias("confidence"))
+    )
+    extents = members.groupBy("kind").agg(F.min("number").alias("start"), F.max("number").alias("end"))
+    wanted = join_summary(join_summary(by_kind, extents, "kind"), needed, "customer_id")
+    leaders = _each_number(wanted, F.col("start"), F.least("end", F.col("start") + F.col("needed")))
+    candidates = stack([leaders.join(members, "number"), other_votes.join(members, "place")])
+    distinct = candidates.select("customer_id", "kind", "place").distinct()
+    return distinct.join(by_kind, ["customer_id", "kind"]).drop("kind")
+
+
+def _each_number(customers: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Each row's ``customer_id`` with every ``number`` of a range. A long range is made by many tasks."""
+    starts = F.explode(F.sequence(first, last, F.lit(PIECE_SIZE)))
+    stretches = customers.select("customer_id", last.alias("last"), starts.alias("first"))
+    numbers = F.sequence("first", F.least("last", F.col("first") + PIECE_SIZE - 1))
+    return spread(stretches, "customer_id", "first").select("customer_id", F.explode(numbers).alias("number"))

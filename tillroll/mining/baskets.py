@@ -74,34 +74,21 @@ def shared_baskets(baskets: DataFrame, min_shared: int) -> DataFrame:
     return counted.where(F.col("shared") >= min_shared)
 
 
-def pair_counts(baskets: DataFrame, min_shared: int) -> DataFrame:
-    """``shared_baskets`` as ``code_a``, ``code_b`` and ``baskets_both``, with the baskets of each alone."""
-    counts = materialize(basket_counts(baskets))
+def with_basket_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Pairs as ``code_a``, ``code_b`` and ``baskets_both``, with the ``basket_counts`` of each alone."""
+    named = pairs.withColumnsRenamed({"low": "code_a", "high": "code_b", "shared": "baskets_both"})
     return (
-        shared_baskets(baskets, min_shared)
-        .toDF("code_a", "code_b", "baskets_both")
-        .join(counts.toDF("code_a", "baskets_a"), "code_a")
+        named.join(counts.toDF("code_a", "baskets_a"), "code_a")
         .join(counts.toDF("code_b", "baskets_b"), "code_b")
-        .select("code_a", "code_b", "baskets_both", "baskets_a", "baskets_b")
+        .select(*named.columns, "baskets_a", "baskets_b")
     )
 
 
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """Each row of ``pair_counts`` as it is, and again with its two products swapped."""
-    directions = [
-        F.struct(
-            *(F.col(f"{name}_{one}").alias(f"{name}_a") for name in ("code", "baskets")),
-            *(F.col(f"{name}_{other}").alias(f"{name}_b") for name in ("code", "baskets")),
-        )
-        for one, other in ("ab", "ba")
-    ]
-    return pairs.select(F.inline(F.array(*directions)), "baskets_both")
-
-
 def product_pair_affinity(baskets: DataFrame, min_shared: int = 3) -> DataFrame:
     """Pairs of products with the confidence that one brings the other, and their lift over chance."""
     both, first, second = (F.col(f"baskets_{side}").cast("double") for side in ("both", "a", "b"))
-    return pair_counts(baskets, min_shared).withColumns(
+    pairs = with_basket_counts(shared_baskets(baskets, min_shared), materialize(basket_counts(baskets)))
+    return pairs.withColumns(
         {
             "confidence_a_to_b": both / first,
             "confidence_b_to_a": both / second,

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.hashing import group_fingerprint
 from tillroll.functions.numbers import or_zero
-from tillroll.mining.baskets import basket_counts, basket_items, largest_baskets, pair_counts
+from tillroll.mining.baskets import basket_counts, basket_items, largest_baskets
+from tillroll.mining.overlaps import Overlaps
 from tillroll.operators.combine import join_summary, stack
 from tillroll.operators.components import connected_components
 from tillroll.operators.linear import conjugate_gradients
@@ -20,7 +21,12 @@ def product_families(baskets: DataFrame, products: DataFrame, min_shared: int =
     A family is named after its first stock code; a product without ties is a family of its own.
     """
     tied = 100 * F.col("baskets_both") >= min_pct * F.greatest("baskets_a", "baskets_b")
-    links = pair_counts(baskets, min_shared).where(tied).select("code_a", "code_b").toDF("low", "high")
+    overlaps = Overlaps.of(baskets, min_shared)
+    # A kind that is tied to any is tied to itself, so it is enough to link its members to the first of them.
+    tied_kinds = overlaps.between_kinds.where(tied & (F.col("code_a") == F.col("code_b")))
+    within = overlaps.kinds.join(tied_kinds.withColumnRenamed("code_a", "kind"), "kind", "left_semi")
+    between = stack([overlaps.between_products, overlaps.between_kinds]).where(tied).select("code_a", "code_b")
+    links = between.union(within.select("kind", "stock_code")).toDF("low", "high").where(F.col("low") < F.col("high"))
     members = connected_components(links).toDF("stock_code", "family_code")
     families = join_summary(members, members.groupBy("family_code").count(), "family_code")
     return products.join(families, "stock_code", "left").select(
