@@ -58,6 +58,12 @@ def test_predictions_are_the_same_without_the_future(spark, small_dir, predict,
     assert_same_rows(predict(model).drop(outcome), predict(model.before(QUARTER_START)).drop(outcome))
 
 
+def test_every_quarter_with_a_known_outcome_is_an_example(spark):
+    model = shop.model_of(spark, [("1", 1, "2020-12-31 23:59", ["A"]), ("2", 1, "2021-04-01", ["A"])])
+    examples, _ = outlook._views(model, QUARTER_START)
+    assert_same_rows(examples.select("quarters_back", "lapsed"), [(back, int(back != 10)) for back in range(1, 12)])
+
+
 def test_return_risks_are_the_same_without_later_invoices(spark, medium_dir):
     model = read_model(spark, medium_dir)
     early, everything = (return_risk.predict_order_returns(part) for part in (model.before("2023-11-10"), model))

@@ -1,7 +1,7 @@
 """What each customer will do in the quarter after a cutoff: whether they order, and how much they spend.
 
-The history is looked at from the cutoff and from the starts of the four quarters before it. Those four views
-have known outcomes and are the training examples; the one a year back also shows the season's effect.
+The history is looked at from the cutoff and from the start of every quarter before it. Those earlier views all
+have known outcomes and are the training examples; the ones whole years back also show the season's effect.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +14,6 @@ from tillroll.model import Model
 from tillroll.schema import QUARTER_START
 from tillroll.sources.scratch import materialize
 
-_QUARTERS_BACK = 4
-
 # In the recency-weighted order count, an order's weight falls to 1/e over this many days.
 _MEMORY_DAYS = 120
 
@@ -34,10 +32,12 @@ def _views(model: Model, cutoff: str) -> tuple[DataFrame, DataFrame]:
     last_quarter = past & (time >= seen_from - _quarters(F.lit(1)))
     next_quarter = ~past & (time < seen_from + _quarters(F.lit(1)))
     age = F.when(past, elapsed_days(time, seen_from))
+    # An order plays no part in the views from before its own quarter.
+    first_view = F.greatest(F.floor(F.timestamp_diff("MONTH", time, clock_time(cutoff)) / 3) + 1, F.lit(0)).cast("int")
     views = materialize(
         model.orders()
         .join(model.line_totals(), "invoice_no", "left")
-        .withColumn("quarters_back", F.explode(F.sequence(F.lit(0), F.lit(_QUARTERS_BACK))))
+        .withColumn("quarters_back", F.explode(F.sequence(F.lit(0), first_view)))
         .withColumn("seen_from", clock_time(cutoff) - _quarters(F.col("quarters_back")))
         .groupBy("customer_id", "quarters_back")
         .agg(
