@@ -31,7 +31,7 @@ def test_a_shop_is_loaded_reported_merged_queried_and_exported(spark, tmp_path,
     assert rows_of(spark.read.parquet(output)) == [(7,)]
 
     assert main(["export", model, str(tmp_path / "export")]) == 0
-    assert main(["load", capsys.readouterr().out.splitlines()[-1], copy, "--strict"]) == 0
+    assert main(["load", str(tmp_path / "export"), copy, "--strict"]) == 0
     assert_same_rows(open_model(spark, copy).invoice_lines, open_model(spark, model).invoice_lines)
 
 
@@ -46,6 +46,36 @@ def test_an_empty_folder_does_not_wipe_the_model(spark, tmp_path, capsys):
     assert "no files" in capsys.readouterr().err
 
 
+def test_refused_files_are_named_and_a_load_of_nothing_else_fails(spark, tmp_path, capsys):
+    model, mixed, wrong = str(tmp_path / "model"), tmp_path / "mixed", tmp_path / "wrong"
+    exports(mixed, shop.row(), ("ragged",))
+    wrong.mkdir()
+    for folder in (mixed, wrong):
+        (folder / "other.csv").write_text("a,b")
+    assert main(["load", str(mixed), model]) == 0
+    assert re.search("(?s)export.csv: 1 ragged.*other.csv: refused", capsys.readouterr().err)
+    assert main(["load", str(wrong), model]) == main(["run", str(wrong), model, model]) == 1
+    assert main(["load", str(wrong), str(tmp_path / "new")]) == 1
+    assert "No file has the header" in capsys.readouterr().err and open_model(spark, model).invoices.count() == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_distinct_buyers",
+        "load_customers",
+        "restate_monthly_revenue",
+        "sample_model_by_customer",
+        "store_model_by_month",
+        "upsert_staged_rows",
+    ],
+)
+def test_a_query_keeps_its_tables_in_the_given_location(spark, small_dir, location, name):
+    assert main(["query", name, small_dir, "--location", location]) == 0
+    kept = Snapshot.latest(spark, location)
+    assert any(not kept.read(table).isEmpty() for table in kept.folders if ":/" not in kept.folders[table][-1])
+
+
 def test_a_stream_goes_on_in_its_location(spark, small_dir, location):
     for _ in range(2):
         assert main(["stream", "stream_order_sessions", small_dir, location]) == 0

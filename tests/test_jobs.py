@@ -11,7 +11,7 @@ from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.stops import stopped
 from tillroll.operators import cleaning, normalize
 from tillroll.operators.constraints import ConstraintError, check_constraints, require_valid
-from tillroll.plans import history, ingest, load, merge, reports, staged
+from tillroll.plans import erasure, history, ingest, load, merge, reports, staged, withdrawal
 from tillroll.presentation import presented
 from tillroll.schema import EXPORT_FIELDS, MODEL_SCHEMAS
 from tillroll.sources import export_csv
@@ -246,3 +246,36 @@ def test_a_faulty_file_stores_nothing_and_a_loaded_one_is_not_stored_twice(spark
         verdicts = ingest.load_files_strictly(records, location)
     assert_same_rows(verdicts, [(1, "loaded", None, 8), (2, "bad_record", 2, 0)])
     assert rows_of(Snapshot.latest(spark, location).read("lines").groupBy("file_no").count()) == [(1, 8)]
+
+
+def test_withdrawn_files_take_only_their_own_lines_and_decisions_with_them(spark, tmp_path, location):
+    first = [shop.row(description="cup", country="Spain", unit_price="9"), shop.row(stock_code="B")]
+    second = [shop.row(), shop.row(stock_code="B")]
+    third = [shop.row(invoice_no="7", customer_id="7", stock_code="C")]
+    files = shop.frame(spark, "export_files", list(enumerate(map(shop.csv_text, (first, second, third)), 1)))
+    records = export_csv.parse_files(files)
+    load.load_records(records, location)
+
+    def withdraw(*numbers: int):
+        return withdrawal.withdraw_files(records, files.where(F.col("file_no").isin(*numbers)), location)
+
+    with stopped():
+        withdraw(2)
+    changed = [("customers", "1", "changed", "country"), ("products", "A1", "changed", "description,unit_price_avg")]
+    assert_same_rows(withdraw(1), [*changed, ("invoice_lines", "1", "removed", "")])
+    removed = [("customers", "7"), ("products", "C"), ("invoices", "7"), ("invoice_lines", "4")]
+    assert_same_rows(withdraw(3), [(*key, "removed", "") for key in removed])
+    assert withdraw(1, 3).isEmpty()
+    assert_same_rows(open_model(spark, location).invoice_lines.select("invoice_line_id"), [(2,), (3,)])
+    with pytest.raises(ConstraintError, match="don't come from these deliveries"):
+        withdrawal.withdraw_files(records.where("file_no = 3"), files.limit(0), location)
+
+
+def test_erasing_passes_invoices_to_a_new_guest_row_once(spark, tmp_path, location):
+    invoices = [("1", 1, "2022-12-31 23:59", ["A", "POST"]), ("2", 2, "2022-01-01", ["A"]), ("C3", 2, "2023-01-01", [])]
+    clone_model(spark, shop.write_tables(tmp_path / "in", shop.tables_of(invoices)), location)
+    with stopped():
+        erasure.erase_inactive_customers(spark, location, "2023-01-01")
+    for taken_over in (1, 0):
+        remaining = presented(erasure.erase_inactive_customers(spark, location, "2023-01-01"))
+        assert_same_rows(remaining, [(-1, "", 1, taken_over, 2.0), (2, "Ruritania", 2, 0, 1.0)])

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tillroll.functions.numbers import or_zero
-from tillroll.operators.ordering import as_of, with_ntiles, with_position, with_preceding
+from tillroll.operators.ordering import as_of, with_ntiles, with_position, with_preceding, with_serial_number
+from tillroll.sources.scratch import materialize
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -48,3 +49,11 @@ def test_ntiles_are_those_of_the_window_function(spark, count):
     rows, measures = numbers(spark, count), {"up": F.col("value"), "down": -F.col("key")}
     expected = rows.select("*", *(F.ntile(5).over(Window.orderBy(value, "id")) for value in measures.values()))
     assert_same_rows(with_ntiles(rows, measures, "id", 5), expected)
+
+
+@pytest.mark.parametrize(("count", "files"), [(0, 1), (2, 5), (1000, 1), (1000, 7)])
+def test_serial_numbers_are_row_numbers_also_for_keys_that_a_double_cannot_tell_apart(spark, count, files):
+    key = F.col("value").cast("decimal(10,0)") * 10**18 + F.col("id")
+    rows = materialize(numbers(spark, count).select(key.alias("key")).repartition(files))
+    expected = rows.select(F.row_number().over(Window.orderBy("key")) + 99, "*")
+    assert_same_rows(with_serial_number(rows, "key", "number", first=100), expected)

@@ -3,15 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tests import shop
 from tests.compare import assert_same_rows
 from tillroll.catalog import named_queries
 from tillroll.operators.combine import join_summary, look_up_flag
 from tillroll.operators.ordering import with_preceding
 from tillroll.operators.pieces import in_pieces
 from tillroll.plans.reports import REPORTS
+from tillroll.sources.snapshots import Snapshot
 from tillroll.sources.tables import read_model
+from tillroll.streaming import intake
 
 # Makes a few megabytes behave like a table too large to broadcast, in a session with no special settings.
 AS_IF_LARGE = {
@@ -34,6 +38,14 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """All rows that are written as Parquet from now on."""
+    tables, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: tables.append(writer._df) or write(writer, path))
+    return tables
+
+
 @pytest.fixture
 def lopsided(spark, configure):
     """Rows of which one key holds a third."""
@@ -53,12 +65,30 @@ def test_no_python_and_no_cross_join(spark, small_dir, plan_of, name):
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", plan)
 
 
-def test_filters_and_column_choices_reach_the_scan(spark, small_dir, plan_of):
-    plan = plan_of(named_queries()["orders_above_customer_average"](spark, small_dir))
+def test_filters_and_column_choices_reach_the_scan(spark, small_dir, plan_of, written):
+    named_queries()["orders_above_customer_average"](spark, small_dir)
+    (plan,) = map(plan_of, written)
     assert "EqualTo(is_cancelled,0)" in plan and "struct<invoice_no:string,line_revenue:decimal(18,2)>" in plan
     assert "GreaterThanOrEqual(invoice_date," in plan_of(named_queries()["filter_date_range"](spark, small_dir))
 
 
+def test_a_load_writes_its_lines_twice_and_a_dry_run_does_not_order_them(spark, small_dir, plan_of, written):
+    named_queries()["load_model"](spark, small_dir)
+    assert sum("line_revenue" in table.columns for table in written) == 2
+    written.clear()
+    plan = plan_of(named_queries()["load_audit"](spark, small_dir))
+    assert len(written) == 1 and not re.search(r"src_seq#\w+ ASC", plan + plan_of(written[0]))
+
+
+@pytest.mark.parametrize("name", ["orders_above_customer_average", "correlated_having"])
+def test_invoices_meet_their_line_totals_once(spark, small_dir, configure, plan_of, written, name):
+    configure(AS_IF_LARGE)
+    result = named_queries()[name](spark, small_dir)
+    (order_values,) = written
+    assert not any("invoice" in path.rpartition("/")[2] for path in result.inputFiles())
+    assert plan_of(order_values).partition("Initial Plan")[0].count("Join") == 1
+
+
 def test_cleaning_shuffles_once_and_reading_csv_only_to_fill_idle_cores(spark, small_dir, plan_of, configure):
     def shuffles(name: str) -> int:
         return len(re.findall(r"\) ShuffleQueryStage", plan_of(named_queries()[name](spark, small_dir))))
@@ -88,6 +118,19 @@ def test_a_large_catalogue_is_not_joined_for_a_few_fees(spark, awkward_dir, conf
     assert_same_rows(flagged, model.invoice_lines.join(flags, "stock_code", "left").select(flagged.columns))
 
 
+def test_a_hot_customer_and_a_hot_product_are_split_in_the_live_model(spark, lopsided, location):
+    fields = {name: F.lit(text) for name, text in shop.GOOD_ROW.items()}
+    fields |= {"invoice_no": F.col("value"), "customer_id": F.col("key"), "stock_code": F.col("key")}
+    export = lopsided.select(F.col("value").alias("src_seq"), *(fields[name].cast("string").alias(name) for name in fields))
+    snapshot = Snapshot.latest(spark, location)
+    for batch_no in range(2):
+        intake.upsert_model(export.where(F.pmod("src_seq", F.lit(2)) == batch_no), snapshot)
+        snapshot.publish()
+    model = intake.live_model(snapshot)
+    assert largest_task_share(model.invoices.join(model.customers, "customer_id"), "invoice_no", "country") < 0.1
+    assert largest_task_share(model.invoice_lines.join(model.products, "stock_code"), "invoice_no", "is_product") < 0.1
+
+
 def test_a_hot_key_is_split_in_running_totals(lopsided):
     counted = with_preceding(lopsided, ["key"], ["value"], sums={"before": F.lit(1)})
     assert largest_task_share(counted, "before") < 0.1

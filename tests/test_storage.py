@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
+from tillroll.operators.components import connected_components
 from tillroll.session import run_together
 from tillroll.sources import monthly, scratch
 from tillroll.sources.rewrite import delete_keys
@@ -92,3 +93,18 @@ def test_scratch_space_on_a_cluster_must_be_named():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(cluster, "rows")
+
+
+def test_only_scratch_tables_are_released(spark, location):
+    own, published = scratch.materialize(spark.range(1)), publish_table(spark.range(1), location, "numbers")
+    scratch.release(own, published, own)
+    assert not any(file.exists() for file in files_of(own)) and rows_of(published) == [(0,)]
+
+
+def test_a_loop_keeps_its_last_step_and_a_finished_job_its_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path))
+    chain = spark.range(20).select(F.col("id").alias("low"), (F.col("id") + 1).alias("high"))
+    connected_components(chain)
+    assert len(list(tmp_path.iterdir())) == 1
+    result = scratch.result_only(spark, lambda: connected_components(scratch.materialize(chain)))
+    assert len(list(tmp_path.iterdir())) == 2 and result.count() == 21

@@ -1,6 +1,7 @@
 """Streams fed in several batches, in any order and with stops, against the SQL for all rows at once."""
 
 import random
+import shutil
 from functools import partial
 from pathlib import Path
 
@@ -11,12 +12,13 @@ from tests import shop
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.stops import stopped
 from tillroll import plain_sql
+from tillroll.cli import main
 from tillroll.presentation import presented
 from tillroll.sources.snapshots import Snapshot
 from tillroll.sources.tables import read_model, stream_table
 from tillroll.streaming import activity, alerts, intake, queries, revenue
 from tillroll.streaming.keyed import KeyedTable
-from tillroll.streaming.runner import run_stream
+from tillroll.streaming.runner import ForeignProgressError, run_stream
 
 STREAMED_TABLES = {
     queries.stream_clean_lines: "raw_export",
@@ -185,6 +187,27 @@ def test_a_replay_loses_no_line_and_diverts_only_late_ones(spark, request, table
     assert any(diverted.values()) and all(count <= late.count(day) for day, count in diverted.items())
 
 
+def test_a_replay_in_parts_of_a_given_size_goes_on_after_stops(spark, awkward_dir, location):
+    part_bytes = Path(awkward_dir, "raw_export.parquet").stat().st_size // 4 + 1
+    run = partial(queries.stream_closed_days, spark, awkward_dir, part_bytes=part_bytes)
+    for after_publishing in (False, True, False, True, True):
+        with stopped(after_publishing):
+            run(location)
+    assert main(["stream", "stream_closed_days", awkward_dir, location]) == 0
+    assert Snapshot.latest(spark, location).notes["batch_no"] == 3
+    resumed = run(location)
+    assert_matches_sql(resumed.select("invoice_day", "line_count", "revenue"), awkward_dir, "day_totals")
+    assert_same_rows(resumed, run())
+
+
+@pytest.mark.parametrize("lost", ["_progress", "_versions"])
+def test_a_stream_refuses_a_record_of_progress_that_is_not_its_own(spark, awkward_dir, tmp_path, location, lost):
+    queries.stream_order_sessions(spark, awkward_dir, location)
+    copy = shutil.copytree(location, tmp_path / "copy", ignore=shutil.ignore_patterns(lost))
+    with pytest.raises(ForeignProgressError):
+        queries.stream_order_sessions(spark, awkward_dir, str(copy))
+
+
 def test_folding_keeps_a_keyed_table_right_and_its_folders_few(spark, location, monkeypatch):
     monkeypatch.setattr("tillroll.streaming.keyed.FOLD_EVERY", 2)
     table, snapshot, expected = KeyedTable("numbers", ("id",)), Snapshot.latest(spark, location), {}

@@ -14,6 +14,7 @@ from tillroll.functions.numbers import ratio
 from tillroll.model import Model
 from tillroll.operators.combine import join_summary, repeated_rows
 from tillroll.operators.ordering import as_of, with_preceding
+from tillroll.sources.scratch import materialize
 
 _ORDER_COLUMNS = ("invoice_no", "customer_id", "invoice_date", "order_value")
 
@@ -24,10 +25,15 @@ def order_values(model: Model) -> DataFrame:
     return orders.withColumnRenamed("revenue", "order_value").select(*_ORDER_COLUMNS)
 
 
-def customer_order_totals(model: Model) -> DataFrame:
-    """Per customer, the number of ``orders`` and what they ``spent`` on them."""
-    orders = order_values(model).groupBy("customer_id")
-    return orders.agg(F.sum("order_value").alias("spent"), F.count("*").alias("orders"))
+def customer_order_totals(orders: DataFrame) -> DataFrame:
+    """Per customer, the number of their ``order_values`` as ``orders``, and what they ``spent`` on them."""
+    return orders.groupBy("customer_id").agg(F.sum("order_value").alias("spent"), F.count("*").alias("orders"))
+
+
+def orders_with_totals(model: Model) -> DataFrame:
+    """Each of the ``order_values`` with its ``customer_order_totals``. Lines and invoices are joined just once."""
+    orders = materialize(order_values(model))
+    return join_summary(orders, customer_order_totals(orders), "customer_id")
 
 
 def exceeds_mean(factor: float) -> Column:
@@ -41,7 +47,7 @@ def orders_above_customer_average(model: Model, factor: float = 2, limit: int =
     That mean includes the order itself and later ones.
     """
     return (
-        join_summary(order_values(model), customer_order_totals(model), "customer_id")
+        orders_with_totals(model)
         .where(exceeds_mean(factor))
         .select(*_ORDER_COLUMNS)
         .orderBy(F.desc("order_value"), "invoice_no")
@@ -51,7 +57,7 @@ def orders_above_customer_average(model: Model, factor: float = 2, limit: int =
 
 def orders_above_prior_average(model: Model, factor: float = 2) -> DataFrame:
     """All orders that exceed ``factor`` times the mean of their customer's strictly earlier orders."""
-    orders = order_values(model)
+    orders = materialize(order_values(model))
     history = orders.withColumns({"spent": F.col("order_value"), "orders": F.lit(1)})
     compared = as_of(orders, history, ["customer_id"], "invoice_date", "invoice_no", sums=["spent", "orders"])
     return compared.where((F.col("orders") > 0) & exceeds_mean(factor)).select(

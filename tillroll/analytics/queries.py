@@ -226,24 +226,24 @@ def approx_dominant_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return presented(estimates.approx_dominant_keys(read_raw_export(spark, data_dir)))
 
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_buyers(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store a sketch of the buyers per country and month, and estimate every subtotal from those."""
     sketches = estimates.buyer_sketches(read_model(spark, data_dir))
-    stored = publish_table(sketches, new_folder(spark, "sketches"), "buyer_sketches")
+    stored = publish_table(sketches, location or new_folder(spark, "sketches"), "buyer_sketches")
     return estimates.approx_distinct_buyers(stored)
 
 
-def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rfm_scores(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store estimated quintile boundaries, and score every customer against them."""
     measures = materialize(rfm.rfm_measures(read_model(spark, data_dir)))
-    cut_points = publish_table(estimates.rfm_cut_points(measures), new_folder(spark, "rfm"), "cut_points")
+    cut_points = publish_table(estimates.rfm_cut_points(measures), location or new_folder(spark, "rfm"), "cut_points")
     return presented(estimates.score_against_cut_points(measures, cut_points))
 
 
-def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_rollup(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store revenue, invoices and buyers by country and period with all subtotals, and return that table."""
     rollup = revenue.revenue_rollup(read_model(spark, data_dir))
-    return presented(publish_table(rollup, new_folder(spark, "rollup"), "revenue_rollup"))
+    return presented(publish_table(rollup, location or new_folder(spark, "rollup"), "revenue_rollup"))
 
 
 def adhoc_sql_over_model(spark: SparkSession, data_dir: str, statement: str = QUARTERLY_SUMMARY) -> DataFrame:

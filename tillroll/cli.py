@@ -17,6 +17,7 @@ from tillroll.session import get_spark
 from tillroll.sources import export_csv
 from tillroll.sources.snapshots import Snapshot
 from tillroll.sources.stored_model import open_model
+from tillroll.streaming.runner import ForeignProgressError
 
 _HELP = {
     "exports": "folder of CSV exports, taken in name order",
@@ -35,7 +36,20 @@ _HELP = {
 
 def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     """Replace the stored model with one built from CSV exports."""
-    return load.load_folder(spark, options.exports, options.model, options.strict)
+    audit = load.load_folder(spark, options.exports, options.model, options.strict)
+    _warn_of_refusals(spark, options)
+    return audit
+
+
+def _warn_of_refusals(spark: SparkSession, options: Namespace) -> None:
+    """Name the first files that the load refused whole or in part."""
+    refused = Snapshot.latest(spark, options.model).read("refused_records").groupBy("file_no", "problem").count()
+    if first := refused.orderBy("file_no").take(options.rows):
+        names = export_csv.file_names(spark, options.exports)
+        for file_no, problem, count in first:
+            what = "refused for its header" if problem == "bad_header" else f"{count} ragged record(s) left out"
+            print(f"warning: {names[file_no - 1]}: {what}", file=sys.stderr)
+        print("warning: the table refused_records lists all refusals", file=sys.stderr)
 
 
 def _merge(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -59,7 +73,9 @@ def _report(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load and then report; a rerun on the same files only reports."""
-    return reports.folder_to_reports(spark, options.exports, options.model, options.reports)
+    log = reports.folder_to_reports(spark, options.exports, options.model, options.reports)
+    _warn_of_refusals(spark, options)
+    return log
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
@@ -88,18 +104,19 @@ def _stale(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a named query on a folder of Parquet tables."""
-    return named_queries()[options.name](spark, options.data_dir)
+    kept = {"location": options.location} if options.location else {}
+    return named_queries()[options.name](spark, options.data_dir, **kept)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
     """Bring a streaming query's tables up to date with the files that have arrived since its last run."""
-    return named_queries()[options.name](spark, options.data_dir, options.location)
+    return _query(spark, options)
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillroll", description="Load, check and analyse retail invoices on Spark.")
     parser.add_argument("--master", help="Spark master, such as local[8]; by default that of spark-submit")
-    parser.set_defaults(output=None, rows=25)
+    parser.set_defaults(output=None, location=None, rows=25)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, action: Callable, *arguments: str) -> ArgumentParser:
@@ -121,10 +138,12 @@ def _parser() -> ArgumentParser:
     command("export", _export, "model", "destination").add_argument(
         "--defects", type=int, metavar="SEED", help="add defects at known rates, to test a load with"
     )
+    query = command("query", _query, "name", "data_dir")
+    query.add_argument("--location", help="keep the tables that the query publishes here")
     for asking in (
         command("show", _show, "published", "table"),
         command("sql", _sql, "model", "statement"),
-        command("query", _query, "name", "data_dir"),
+        query,
         command("stream", _stream, "name", "data_dir", "location"),
     ):
         asking.add_argument("--output", help="write the whole result as Parquet to this new folder")
@@ -144,12 +163,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     if "name" in options and options.name not in named_queries():
         parser.error(f"there is no query named {options.name!r}")
-    if "location" in options and "location" not in signature(named_queries()[options.name]).parameters:
-        parser.error(f"{options.name} can't be resumed; run it with the query command")
+    if options.command == "stream" and not options.name.startswith("stream_"):
+        parser.error(f"{options.name} isn't a stream; run it with the query command")
+    if options.location and "location" not in signature(named_queries()[options.name]).parameters:
+        parser.error(f"{options.name} publishes no tables; keep its result with --output")
 
     try:
         result = options.action(get_spark(options.master), options)
-    except (load.MalformedExportError, ConstraintError, AnalysisException, OSError) as refusal:
+    except (load.MalformedExportError, ConstraintError, ForeignProgressError, AnalysisException, OSError) as refusal:
         print(f"{parser.prog}: error: {refusal}", file=sys.stderr)
         return 1
     if options.output:

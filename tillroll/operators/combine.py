@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from tillroll.session import broadcast_limit, fits_broadcast, shuffle_partitions
 from tillroll.sources.scratch import materialize, materialize_measured
 
-# Up to this size on disk, a broadcast join is faster than another pass over the key column.
-_SMALL_TABLE_BYTES = 1024**2
-
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null in its rows."""
@@ -36,15 +33,20 @@ def broadcast_if_few(rows: DataFrame, max_rows: int, otherwise: str = "merge") -
     return F.broadcast(table) if few else table.hint(otherwise)
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate on the same keys, when one key may hold a large share of the rows.
+def splittable(summary: DataFrame, *keys: str) -> DataFrame:
+    """An aggregate, made fit for a join on its keys in which one key may hold a large share of the other side.
 
     Adaptive execution splits a hot key over many tasks only if both sides of the join come straight from
     a shuffle. An aggregate is already partitioned by its keys, would be joined in place and so rules that
-    out. Partitioning the small side otherwise makes the join shuffle it, or broadcast it if it proves small.
+    out. Partitioning it otherwise makes the join shuffle it, or broadcast it if it proves small.
     """
+    return summary.repartition(F.xxhash64(*keys))
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate on the same keys, when one key may hold a large share of the rows."""
     keys = [keys] if isinstance(keys, str) else keys
-    return rows.join(summary.repartition(F.xxhash64(*keys)), keys, how)
+    return rows.join(splittable(summary, *keys), keys, how)
 
 
 def repeated_rows(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
@@ -60,13 +62,13 @@ def repeated_rows(rows: DataFrame, keys: list[str], *aggregates: Column) -> Data
 def look_up_flag(rows: DataFrame, flags: DataFrame, usual: int, max_exceptions: int = 1000) -> DataFrame:
     """Left-join rows to a table of unique keys and a flag that has the ``usual`` value for nearly all of them.
 
-    Unless that table is small, a join would shuffle every row, or probe a large hash table with it, for the sake
-    of a few keys. So the exceptions in use are found from the key column alone, and tested for in place. Should
-    there be more than ``max_exceptions``, it is the join after all.
+    Unless that table can be broadcast, a join would shuffle every row for the sake of a few keys. So the exceptions
+    in use are found from the key column alone, and tested for in place. Should there be more than
+    ``max_exceptions``, it is the join after all.
     """
     key, flag = flags.columns
     joined = rows.join(flags, key, "left").select(*rows.columns, flag)
-    if fits_broadcast(flags, _SMALL_TABLE_BYTES):
+    if fits_broadcast(flags):
         return joined
     in_use = rows.select(key).distinct().join(flags, key, "left")
     exceptions = in_use.where(~F.col(flag).eqNullSafe(usual)).limit(max_exceptions + 1).collect()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.fields import flag_product
 from tillroll.functions.numbers import rounded_ratio, sum_if
 from tillroll.model import Model
-from tillroll.operators.ordering import with_position
+from tillroll.operators.ordering import with_serial_number
 from tillroll.schema import MODEL_SCHEMAS, MONEY
 
 HEADER_COLUMNS = ("customer_id", "invoice_date", "is_cancelled")
@@ -88,9 +88,9 @@ def build_products(lines: DataFrame) -> DataFrame:
 
 
 def build_invoice_lines(lines: DataFrame, first_id: int = 1) -> DataFrame:
-    """Every line, numbered without gaps in source order."""
+    """Every line, numbered without gaps in source order. The lines should be a stored table."""
     line_id, *details = MODEL_SCHEMAS["invoice_lines"].names
-    return with_position(lines.select("src_seq", *details), ["src_seq"], line_id, first_id).drop("src_seq")
+    return with_serial_number(lines.select("src_seq", *details), "src_seq", line_id, first_id).drop("src_seq")
 
 
 BUILDERS = {

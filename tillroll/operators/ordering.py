@@ -9,6 +9,7 @@ Keys must not be null, and keys and order together must tell any two different r
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,36 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, fir
     return blocks.join(F.broadcast(offsets), "_block").select(position.alias(name), *rows.columns)
 
 
+def with_range_number(rows: DataFrame, key: str, ranges: int, name: str) -> DataFrame:
+    """Cut a numeric key into ranges of about equally many rows, and add each row's range, counted from 0.
+
+    The bounds are fixed now, by one scan of the key, so every later reading puts a row in the same range.
+    """
+    value, number = F.col(key).cast("double"), F.col(name)
+    (bounds,) = rows.agg(F.percentile_approx(value, [at / ranges for at in range(ranges)], 50 * ranges)).first()
+    # A binary search for the last bound that the key reaches.
+    rows = rows.withColumn(name, F.lit(0))
+    for step in (2**power for power in reversed(range((ranges - 1).bit_length()))):
+        reached = value >= F.get(F.lit(bounds or [0.0]), number + step)
+        rows = rows.withColumn(name, F.when(reached, number + step).otherwise(number))
+    return rows
+
+
+def with_serial_number(stored: DataFrame, key: str, name: str, first: int = 1) -> DataFrame:
+    """``with_position`` for a stored table in the order of one unique number, without writing the table again.
+
+    Two scans of the key alone fix the bounds of the blocks, one per file of the table, and count their rows. The rows
+    are then numbered as they are sorted, on their way to whatever reads them.
+    """
+    block_count = max(len(stored.inputFiles()), 1)
+    blocks, block = with_range_number(stored, key, block_count, "_block"), F.col("_block")
+    sizes = dict(blocks.groupBy("_block").count().collect())
+    offsets = list(accumulate((sizes.get(number, 0) for number in range(block_count)), initial=first))
+    index = F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK)
+    ordered = blocks.repartitionById(block_count, "_block").sortWithinPartitions(key)
+    return ordered.select((F.lit(offsets)[block] + index).alias(name), *stored.columns)
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],

@@ -110,7 +110,7 @@ def flag_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's lines, numbered in source order."""
-    return presented(normalize.build_invoice_lines(_lines(spark, data_dir)))
+    return presented(normalize.build_invoice_lines(materialize(_lines(spark, data_dir))))
 
 
 def build_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,9 +39,12 @@ def ingest_folder(spark: SparkSession, folder: str, location: str) -> DataFrame:
     The ledger knows files by ``file_name`` and numbers them as they are found. Two are the same if their records are.
     """
     snapshot = Snapshot.latest(spark, location)
-    done = set(snapshot.read("ledger").select("file_name").toArrow()[0].to_pylist()) if "ledger" in snapshot else set()
-    names, first = [name for name in export_csv.file_names(spark, folder) if name not in done], len(done) + 1
-    if names or not done:
+    names, first = export_csv.file_names(spark, folder), 1
+    if names and "ledger" in snapshot:
+        ledger = snapshot.read("ledger")
+        unseen = export_csv.numbered(spark, names).join(ledger, "file_name", "left_anti")
+        names, first = sorted(row.file_name for row in unseen.collect()), ledger.count() + 1
+    if names or "ledger" not in snapshot:
         with scratch.scope():
             records = scratch.materialize(export_csv.read_folder(spark, folder, names=names, first=first))
             digest = F.to_json(group_fingerprint("record_no", *EXPORT_FIELDS, "record_text")).alias("digest")
@@ -86,8 +89,7 @@ def load_files_strictly(records: DataFrame, location: str) -> DataFrame:
 
     with scratch.scope():
         records = scratch.materialize(records)
-        rows = export_csv.usable_records(records).withColumnRenamed("record_no", "src_seq")
-        parsed = scratch.materialize(cleaning.parse_rows(cleaning.dedup_exact(rows, "file_no")).drop("raw"))
+        parsed = scratch.materialize(_parsed_by_file(records))
         verdicts = snapshot.append("verdicts", _verdicts(records, parsed))
         loaded = verdicts.where(F.col("status") == "loaded")
         lines = cleaning.well_formed(parsed, "file_no").join(loaded, "file_no", "left_semi")
@@ -96,6 +98,16 @@ def load_files_strictly(records: DataFrame, location: str) -> DataFrame:
     return snapshot.read("verdicts")
 
 
+def judge_files(records: DataFrame) -> DataFrame:
+    """The verdicts that ``load_files_strictly`` would reach, without loading anything."""
+    return _verdicts(records, _parsed_by_file(records))
+
+
+def _parsed_by_file(records: DataFrame) -> DataFrame:
+    rows = export_csv.usable_records(records).withColumnRenamed("record_no", "src_seq")
+    return cleaning.parse_rows(cleaning.dedup_exact(rows, "file_no")).drop("raw")
+
+
 def _verdicts(records: DataFrame, parsed: DataFrame) -> DataFrame:
     layouts = records.where(F.isnotnull("problem") | (F.col("record_no") == 0))
     values = parsed.select("file_no", F.col("src_seq").alias("record_no"), F.col("bad_field").alias("problem"))

@@ -14,6 +14,7 @@ from tillroll.model import Model
 from tillroll.operators import cleaning, normalize
 from tillroll.operators.combine import stack
 from tillroll.operators.constraints import require_valid
+from tillroll.schema import EXPORT_HEADER
 from tillroll.session import run_together
 from tillroll.sources import export_csv, scratch
 from tillroll.sources.snapshots import Snapshot
@@ -21,7 +22,7 @@ from tillroll.sources.stored_model import model_in
 
 
 class MalformedExportError(ValueError):
-    """A strict load met a file, record or value that it can't read."""
+    """A load can read none of its files, or a strict one met a file, record or value that it can't read."""
 
 
 def stage_export(export: DataFrame, skipped_invoices: DataFrame | None = None) -> DataFrame:
@@ -50,6 +51,14 @@ def load_audit(staged: DataFrame, model: Model) -> DataFrame:
     return stack([intake.unpivot([], None, "metric", "value"), model.row_counts().toDF("metric", "value")])
 
 
+def dry_run(export: DataFrame) -> DataFrame:
+    """The audit that loading an export would give. Nothing is published, and the lines aren't numbered."""
+    staged = stage_export(export)
+    lines = cleaning.well_formed(staged)
+    parents = (normalize.build_customers(lines), normalize.build_products(lines), normalize.build_invoices(lines))
+    return load_audit(staged, Model(*parents, invoice_lines=lines))
+
+
 def load_export(export: DataFrame, location: str, strict: bool = False) -> DataFrame:
     """Replace the model in ``location`` with one built from an export table, and return the audit.
 
@@ -65,12 +74,21 @@ def load_export(export: DataFrame, location: str, strict: bool = False) -> DataF
         return _publish_model(snapshot, staged, quarantine=quarantine)
 
 
-def load_records(records: DataFrame, location: str, strict: bool = False, source: str = "") -> DataFrame:
-    """Like ``load_export``, for the records of CSV files. ``source`` is published as a note on the model."""
-    snapshot = Snapshot.latest(records.sparkSession, location).emptied()
+def load_records(
+    records: DataFrame, location: str, strict: bool = False, source: str = "", needs_file: bool = False
+) -> DataFrame:
+    """Like ``load_export``, for the records of CSV files. ``source`` is published as a note on the model.
+
+    If no file is accepted, the load is refused rather than let it empty a model; with ``needs_file`` even a first one.
+    """
+    earlier = Snapshot.latest(records.sparkSession, location)
+    snapshot = earlier.emptied()
     snapshot.notes["source"] = source
     with scratch.scope():
-        records = scratch.materialize(records)
+        is_accepted_file = (F.col("record_no") == 0) & F.isnull("problem")
+        records, found = scratch.materialize_measured(records, files=F.count_if(is_accepted_file))
+        if not found["files"] and (needs_file or "invoices" in earlier):
+            raise MalformedExportError(f"No file has the header {','.join(EXPORT_HEADER.values())}.")
         staged, refused = stage_export(export_csv.as_export(records)), export_csv.refused_records(records)
         quarantine = export_csv.with_origin(cleaning.malformed(staged, "copies"))
         faults = stack([refused, quarantine.select("file_no", "record_no", _complaint())])
@@ -82,7 +100,7 @@ def load_records(records: DataFrame, location: str, strict: bool = False, source
 def load_folder(spark: SparkSession, export_folder: str, location: str, strict: bool = False) -> DataFrame:
     """Like ``load_export``, for a folder of CSV files that are numbered from 1 and taken in name order."""
     with scratch.scope():
-        return load_records(export_csv.read_folder(spark, export_folder), location, strict)
+        return load_records(export_csv.read_folder(spark, export_folder), location, strict, needs_file=True)
 
 
 def _complaint() -> Column:

@@ -1,6 +1,7 @@
 """The jobs as named queries: each takes a session and the folder that holds the input tables.
 
-They publish into a fresh scratch folder, never into the input, and return what was written or its audit.
+They return what was written or its audit. They publish into ``location``, never into the input; by default that is a
+scratch folder, which goes when the application ends.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,22 +11,24 @@ from tillroll.functions.numbers import or_zero
 from tillroll.operators import cleaning, normalize
 from tillroll.operators.combine import stack
 from tillroll.operators.sampling import sample_by_customer
-from tillroll.plans import history, ingest, load, merge, reports, staged
+from tillroll.plans import erasure, history, ingest, load, merge, reports, staged, withdrawal
 from tillroll.presentation import presented
 from tillroll.sources import export_csv, monthly
-from tillroll.sources.scratch import new_folder
+from tillroll.sources.scratch import materialize, new_folder
 from tillroll.sources.snapshots import Snapshot, publish_table
 from tillroll.sources.stored_model import clone_model, open_model, write_model
 from tillroll.sources.tables import read_model, read_raw_export, read_table
 
 
-def _published(rows: DataFrame, table: str) -> DataFrame:
-    return presented(publish_table(rows, new_folder(rows.sparkSession, table), table))
+def _published(rows: DataFrame, location: str | None, table: str) -> DataFrame:
+    return presented(publish_table(rows, location or new_folder(rows.sparkSession, table), table))
 
 
-def _writable_model(spark: SparkSession, data_dir: str) -> str:
-    location = new_folder(spark, "model")
-    clone_model(spark, data_dir, location)
+def _writable_model(spark: SparkSession, data_dir: str, location: str | None) -> str:
+    """A location with a model: its own if it has one, and else a copy of that in ``data_dir``."""
+    location = location or new_folder(spark, "model")
+    if "invoices" not in Snapshot.latest(spark, location):
+        clone_model(spark, data_dir, location)
     return location
 
 
@@ -41,90 +44,91 @@ def _staged_batch(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return read_table(spark, data_dir, "staged_invoices"), read_table(spark, data_dir, "staged_lines")
 
 
-def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_model(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Build and publish the model from the export table; return what was read, dropped and stored."""
-    return load.load_export(read_raw_export(spark, data_dir), new_folder(spark, "model"))
+    return load.load_export(read_raw_export(spark, data_dir), location or new_folder(spark, "model"))
 
 
-def load_model_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_model_from_csv(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Build and publish the model from the CSV deliveries; return what was read, dropped and stored."""
-    return load.load_records(_delivered_records(spark, data_dir), new_folder(spark, "model"))
+    return load.load_records(_delivered_records(spark, data_dir), location or new_folder(spark, "model"))
 
 
-def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_customers(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the export's customer table."""
     lines = cleaning.lines_with_copies(read_raw_export(spark, data_dir))
-    return _published(normalize.build_customers(lines), "customers")
+    return _published(normalize.build_customers(lines), location, "customers")
 
 
-def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_products(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the export's product table."""
-    return _published(normalize.build_products(_export_lines(spark, data_dir)), "products")
+    return _published(normalize.build_products(_export_lines(spark, data_dir)), location, "products")
 
 
-def load_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_invoices(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the export's invoice table."""
     lines = cleaning.lines_with_copies(read_raw_export(spark, data_dir))
-    return _published(normalize.build_invoices(lines), "invoices")
+    return _published(normalize.build_invoices(lines), location, "invoices")
 
 
-def load_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_invoice_lines(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the export's line table."""
-    return _published(normalize.build_invoice_lines(_export_lines(spark, data_dir)), "invoice_lines")
+    lines = materialize(_export_lines(spark, data_dir))
+    return _published(normalize.build_invoice_lines(lines), location, "invoice_lines")
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the load: the counts that it would report, without publishing anything."""
-    rows = load.stage_export(read_raw_export(spark, data_dir))
-    return load.load_audit(rows, normalize.build_model(cleaning.well_formed(rows)))
+    return load.dry_run(read_raw_export(spark, data_dir))
 
 
-def quarantine_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_malformed_rows(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write every export row that can't be parsed, repeats included; return where and why each failed."""
     rejected = cleaning.malformed(cleaning.parse_rows(read_raw_export(spark, data_dir)))
-    return _published(rejected, "quarantine").select("src_seq", "bad_field", "bad_value", "bad_field_count")
+    return _published(rejected, location, "quarantine").select("src_seq", "bad_field", "bad_value", "bad_field_count")
 
 
-def strict_load_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_load_per_file(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load each CSV delivery all or nothing; return the verdict on each."""
-    return ingest.load_files_strictly(_delivered_records(spark, data_dir), new_folder(spark, "deliveries"))
+    return ingest.load_files_strictly(_delivered_records(spark, data_dir), location or new_folder(spark, "deliveries"))
 
 
-def resume_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_file_ingest(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Land the earlier half of the CSV deliveries, stop, and resume with all of them; return the ledger."""
-    export_files, location = read_table(spark, data_dir, "export_files"), new_folder(spark, "landing")
+    export_files, location = read_table(spark, data_dir, "export_files"), location or new_folder(spark, "landing")
     (halfway,) = export_files.agg(F.percentile_approx("file_no", 0.5)).first()
     ingest.ingest_files(export_files.where(F.col("file_no") <= F.lit(halfway)), location)
     return ingest.ingest_files(export_files, location).drop("digest")
 
 
-def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_all_reports(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the nine standing reports of the stored model; return each one's row count or error."""
-    return reports.materialize_reports(read_model(spark, data_dir), new_folder(spark, "reports"))
+    return reports.materialize_reports(read_model(spark, data_dir), location or new_folder(spark, "reports"))
 
 
-def csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_to_reports(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Go from the CSV deliveries through a new model to the nine reports; return the revenue trend."""
-    output = new_folder(spark, "reports")
-    reports.files_to_reports(read_table(spark, data_dir, "export_files"), new_folder(spark, "model"), output)
-    written = Snapshot.latest(spark, output)
+    location = location or new_folder(spark, "model")
+    reports.files_to_reports(read_table(spark, data_dir, "export_files"), location, output=location)
+    written = Snapshot.latest(spark, location)
     growth = written.read("month_over_month_growth").drop("monthly_revenue")
     return presented(written.read("monthly_revenue_running_total").join(growth, "month"))
 
 
-def merge_export_into_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_export_into_model(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Add the export's new invoices to a copy of the model; return how each table grew."""
-    return merge.merge_export(read_raw_export(spark, data_dir), _writable_model(spark, data_dir))
+    return merge.merge_export(read_raw_export(spark, data_dir), _writable_model(spark, data_dir, location))
 
 
-def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_products(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Update a copy of the product table from the export; return it with what happened to each row."""
-    return presented(merge.upsert_products(read_raw_export(spark, data_dir), _writable_model(spark, data_dir)))
+    location = _writable_model(spark, data_dir, location)
+    return presented(merge.upsert_products(read_raw_export(spark, data_dir), location))
 
 
-def replace_resent_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_resent_invoices(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Merge the export into a copy of the model, re-sent invoices winning; return every invoice."""
-    location = _writable_model(spark, data_dir)
+    location = _writable_model(spark, data_dir, location)
     origins = merge.replace_resent_invoices(read_raw_export(spark, data_dir), location)
     return presented(origins.join(open_model(spark, location).invoice_values(), "invoice_no"))
 
@@ -134,38 +138,39 @@ def reconcile_export_with_model(spark: SparkSession, data_dir: str) -> DataFrame
     return presented(merge.reconcile_export(read_raw_export(spark, data_dir), read_model(spark, data_dir)))
 
 
-def reject_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_staged_rows(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the staged batch's accepted and rejected rows apart; return the rejections."""
     stored = read_model(spark, data_dir)
-    batch = staged.quarantine_batch(*_staged_batch(spark, data_dir), stored, new_folder(spark, "batch"))
+    batch = staged.quarantine_batch(*_staged_batch(spark, data_dir), stored, location or new_folder(spark, "batch"))
     return stack(
         rows.select(F.lit(table).alias("table_name"), rows[0].cast("string").alias("row_key"), "reason", "copies")
         for table, rows in (("staged_invoices", batch.rejected_invoices), ("staged_lines", batch.rejected_lines))
     )
 
 
-def upsert_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_staged_rows(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Apply the staged batch to a copy of the model; return every invoice with what happened to it."""
-    location = _writable_model(spark, data_dir)
+    location = _writable_model(spark, data_dir, location)
     invoices = staged.apply_batch(*_staged_batch(spark, data_dir), location)
     return presented(open_model(spark, location).invoice_values(invoices))
 
 
-def restate_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def restate_monthly_revenue(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Publish the model's monthly revenue and correct it for the export; return every month's change."""
     lines, stored = _export_lines(spark, data_dir), read_model(spark, data_dir)
-    return presented(history.restate_monthly_revenue(lines, stored, new_folder(spark, "revenue")))
+    return presented(history.restate_monthly_revenue(lines, stored, location or new_folder(spark, "revenue")))
 
 
-def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_country_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write each customer's countries as dated versions."""
     lines = cleaning.lines_with_copies(read_raw_export(spark, data_dir))
-    return _published(history.customer_country_history(lines, read_table(spark, data_dir, "customers")), "countries")
+    versions = history.customer_country_history(lines, read_table(spark, data_dir, "customers"))
+    return _published(versions, location, "countries")
 
 
-def store_model_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_model_by_month(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store invoices and lines in monthly folders; return what each month holds."""
-    model, location = read_model(spark, data_dir), new_folder(spark, "months")
+    model, location = read_model(spark, data_dir), location or new_folder(spark, "months")
     monthly.store_by_month(model.invoices, model.invoice_lines, location)
     rows = stack(monthly.read_months(spark, location, table) for table in ("invoices", "invoice_lines"))
     months = rows.groupBy("month").agg(
@@ -176,9 +181,9 @@ def store_model_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return presented(months)
 
 
-def sample_model_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_model_by_customer(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write a model with a tenth of the customers and their whole histories; return each one's totals."""
-    sample = write_model(sample_by_customer(read_model(spark, data_dir)), new_folder(spark, "sample"))
+    sample = write_model(sample_by_customer(read_model(spark, data_dir)), location or new_folder(spark, "sample"))
     totals = (
         sample.invoices.join(sample.line_totals(), "invoice_no", "left")
         .groupBy("customer_id")
@@ -189,3 +194,18 @@ def sample_model_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return presented(sample.customers.join(totals, "customer_id", "left").fillna(0))
+
+
+def withdraw_export_files(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Load all CSV deliveries, and take back those with a faulty record; return every row that this changes."""
+    records, location = materialize(_delivered_records(spark, data_dir)), location or new_folder(spark, "model")
+    if "invoices" not in Snapshot.latest(spark, location):
+        load.load_records(records, location)
+    faulty = ingest.judge_files(records).where(F.col("status") == "bad_record")
+    return withdrawal.withdraw_files(records, faulty, location)
+
+
+def erase_inactive_customers(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Erase from a copy of the model the customers without an invoice since 2023; return those who remain."""
+    location = _writable_model(spark, data_dir, location)
+    return presented(erasure.erase_inactive_customers(spark, location, cutoff="2023-01-01"))

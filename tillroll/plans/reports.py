@@ -74,8 +74,9 @@ def folder_to_reports(spark: SparkSession, export_folder: str, location: str, ou
     If the model there was loaded from the very same files, as when an earlier run stopped during its
     reports, the load is skipped.
     """
-    listing = spark.read.format("binaryFile").load(export_folder).select("path", "length", "modificationTime")
-    return _load_and_report(listing, lambda: export_csv.read_folder(spark, export_folder), location, output)
+    folder = export_csv.files_folder(spark, export_folder)
+    listing = spark.read.format("binaryFile").load(folder).select("path", "length", "modificationTime")
+    return _load_and_report(listing, lambda: export_csv.read_folder(spark, folder), location, output, needs_file=True)
 
 
 def files_to_reports(export_files: DataFrame, location: str, output: str) -> DataFrame:
@@ -84,11 +85,11 @@ def files_to_reports(export_files: DataFrame, location: str, output: str) -> Dat
 
 
 def _load_and_report(
-    listing: DataFrame, read_records: Callable[[], DataFrame], location: str, output: str
+    listing: DataFrame, read_records: Callable[[], DataFrame], location: str, output: str, needs_file: bool = False
 ) -> DataFrame:
     spark = listing.sparkSession
     (source,) = listing.agg(F.to_json(group_fingerprint(*listing.columns))).first()
     if Snapshot.latest(spark, location).notes.get("source") != source:
         with scratch.scope():
-            load_records(read_records(), location, source=source)
+            load_records(read_records(), location, source=source, needs_file=needs_file)
     return run_reports(spark, location, output)

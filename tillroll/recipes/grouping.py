@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.analytics.orders import customer_order_totals
+from tillroll.analytics.orders import customer_order_totals, order_values
 from tillroll.functions.clock import day_of, month_of
 from tillroll.functions.numbers import ratio
 from tillroll.model import without_guests
@@ -63,7 +63,7 @@ def group_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def average_of_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's mean order value."""
-    totals = customer_order_totals(read_model(spark, data_dir))
+    totals = customer_order_totals(order_values(read_model(spark, data_dir)))
     return totals.select("customer_id", ratio(F.col("spent"), F.col("orders")).alias("mean_order_value"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.analytics.orders import customer_order_totals, exceeds_mean, order_values
+from tillroll.analytics.orders import exceeds_mean, orders_with_totals
 from tillroll.analytics.products import largest_countries
 from tillroll.operators.combine import join_summary
 from tillroll.presentation import presented
@@ -75,6 +75,5 @@ def correlated_scalar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlated_having(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders that are worth more than their customer's mean order."""
-    model = read_model(spark, data_dir)
-    orders = join_summary(order_values(model), customer_order_totals(model), "customer_id")
+    orders = orders_with_totals(read_model(spark, data_dir))
     return presented(orders.where(exceeds_mean(1)).select("invoice_no", "customer_id", "order_value"))

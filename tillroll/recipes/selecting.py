@@ -58,7 +58,8 @@ def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def string_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's countries without regard to case and spacing, and in how many ways each is typed."""
-    countries = read_raw_export(spark, data_dir).groupBy(F.lower(text.squeeze(F.col("country"))).alias("name"))
+    rows = read_raw_export(spark, data_dir).fillna("", "country")
+    countries = rows.groupBy(F.lower(text.squeeze(F.col("country"))).alias("name"))
     return countries.agg(F.count_distinct("country").alias("spellings"), F.count("*").alias("row_count"))
 
 

@@ -51,19 +51,20 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size, which for a stored table is that of its files."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def fits_broadcast(rows: DataFrame, max_bytes: int) -> bool:
-    """Whether Spark's estimate of the rows' size is within ``max_bytes`` and the session's broadcast threshold."""
-    return _estimated_bytes(rows) <= min(max_bytes, broadcast_limit(rows.sparkSession))
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def fills_cluster(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows' size comes to a full input split for every core."""
     spark = rows.sparkSession
-    return _estimated_bytes(rows) >= spark.sparkContext.defaultParallelism * spark._jconf.filesMaxPartitionBytes()
+    return estimated_bytes(rows) >= spark.sparkContext.defaultParallelism * spark._jconf.filesMaxPartitionBytes()
 
 
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:

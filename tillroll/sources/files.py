@@ -52,3 +52,11 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
     if file_system.exists(target) or not file_system.rename(pending, target):
         raise FileExistsError(f"Another job has written {path} first.")
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new name, which must be free."""
+    (file_system, source), (_, destination) = locate(spark, path), locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(source, destination):
+        raise FileExistsError(f"{path} can't be moved to {target}.")

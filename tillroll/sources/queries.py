@@ -17,9 +17,9 @@ def refused_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_csv.refused_records(export_csv.parse_files(tables.read_table(spark, data_dir, "export_files")))
 
 
-def write_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_export_csv(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the export table as CSV files, and return the rows as read back from them."""
-    location = new_folder(spark, "export")
+    location = location or new_folder(spark, "export")
     export_csv.write_export(tables.read_raw_export(spark, data_dir), location)
     return export_csv.read_export(spark, location)
 
@@ -29,7 +29,7 @@ def read_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_model(spark, data_dir).row_counts()
 
 
-def write_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_model(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Publish a full copy of the stored model, and return its invoices with their value as read back."""
-    written = stored_model.write_model(tables.read_model(spark, data_dir), new_folder(spark, "model"))
+    written = stored_model.write_model(tables.read_model(spark, data_dir), location or new_folder(spark, "model"))
     return presented(written.invoice_values())

@@ -85,12 +85,12 @@ class Snapshot:
             self.folders.pop(table, None)
             self.schemas.pop(table, None)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, parquet_options: Mapping[str, str] | None = None) -> DataFrame:
         """Add rows to a table, in the column types that it already has, and return them as written."""
         if table in self:
             rows = rows.to(StructType.fromJson(self.schemas[table]))
         folder = self.fresh_folder(table)
-        rows.write.parquet(f"{self.location}/{folder}")
+        rows.write.options(**parquet_options or {}).parquet(f"{self.location}/{folder}")
         self.define(table, [*self.folders.get(table, []), folder], rows.schema.toNullable())
         return self.read(table, [f"{self.location}/{folder}"])
 

@@ -18,8 +18,9 @@ from tillroll.functions.clock import (
 from tillroll.functions.windows import rows_before, rows_so_far
 from tillroll.model import without_guests
 from tillroll.operators.combine import join_summary, stack
+from tillroll.sources.scratch import materialize
 from tillroll.sources.snapshots import Snapshot
-from tillroll.streaming.keyed import KeyedTable
+from tillroll.streaming.keyed import KeyedTable, append_in_order
 
 SESSIONS = KeyedTable("sessions", ("customer_id", "first_order_date"))
 ACTIVE_SPELLS = KeyedTable("active_spells", ("customer_id", "first_order_date"))
@@ -77,7 +78,7 @@ def track_lapses(batch: DataFrame, snapshot: Snapshot, days: int = 90) -> None:
     """Batch step: keep in ``LAPSES`` every time that a customer went more than ``days`` without an order.
 
     The present is the latest invoice seen. A batch revisits the customers who ordered in it, and those whose
-    time ran out as it moved the present forward.
+    time may have run out as it moved the present forward. ``spell_ends`` lists those by date.
     """
     orders, gap = _orders(batch), days * DAY
     before, (_, latest) = snapshot.notes.get("present"), _time_span(batch)
@@ -85,12 +86,12 @@ def track_lapses(batch: DataFrame, snapshot: Snapshot, days: int = 90) -> None:
 
     stored_spells = stored_lapses = None
     if ACTIVE_SPELLS.log in snapshot:
-        last_order = F.col("last_order_date")
-        running = ACTIVE_SPELLS.read(snapshot, since=last_order >= plus_seconds(clock_time(before), -gap))
-        run_out = running.where(last_order < plus_seconds(clock_time(present), -gap))
-        customers = stack([orders, run_out]).select("customer_id").distinct()
+        due = F.col("last_order_date").between(*(plus_seconds(clock_time(time), -gap) for time in (before, present)))
+        run_out = snapshot.read("spell_ends").where(due)
+        customers = materialize(stack([orders, run_out]).select("customer_id").distinct())
         stored_spells, stored_lapses = ACTIVE_SPELLS.read(snapshot, customers), LAPSES.read(snapshot, customers)
     spells = ACTIVE_SPELLS.upsert(snapshot, extend_spells(stored_spells, orders, gap), instead_of=stored_spells)
+    append_in_order(snapshot, "spell_ends", spells.select("last_order_date", "customer_id"), "last_order_date")
 
     comeback = F.lead("first_order_date").over(Window.partitionBy("customer_id").orderBy("first_order_date"))
     endings = spells.select(

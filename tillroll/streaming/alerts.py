@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.analytics.orders import customer_order_totals, exceeds_mean
+from tillroll.analytics.orders import customer_order_totals, exceeds_mean, order_values
 from tillroll.functions.clock import day_of, month_of
 from tillroll.functions.numbers import percentage, ratio, sum_if
 from tillroll.model import Model
@@ -14,7 +14,7 @@ from tillroll.operators.normalize import first_seen
 from tillroll.schema import GUEST_ID
 from tillroll.sources.snapshots import Snapshot
 from tillroll.streaming.intake import take_arrivals
-from tillroll.streaming.keyed import KeyedTable
+from tillroll.streaming.keyed import KeyedTable, fixed_side
 
 MONTHLY_QUALITY = KeyedTable("monthly_quality", ("month",))
 CANCELLATION_WINDOWS = KeyedTable("cancellation_windows", ("country", "window_start"))
@@ -23,9 +23,14 @@ LARGE_ORDERS = KeyedTable("large_orders", ("invoice_no",))
 
 
 def monitor_quality(batch: DataFrame, snapshot: Snapshot, stored: Model) -> None:
-    """Batch step: count invoice lines, and the doubtful ones among them, into ``MONTHLY_QUALITY``."""
+    """Batch step: count invoice lines, and the doubtful ones among them, into ``MONTHLY_QUALITY``.
+
+    The stored invoices and products are fixed by the first batch.
+    """
+    invoices = fixed_side(snapshot, "stored_invoices", lambda: stored.invoices, batch)
+    products = fixed_side(snapshot, "stored_flags", lambda: stored.products.select("stock_code", "is_product"), batch)
     per_invoice = (
-        replace(stored, invoice_lines=batch)
+        replace(stored, products=products, invoice_lines=batch)
         .flagged_lines.where(F.isnotnull("is_product"))
         .groupBy("invoice_no")
         .agg(
@@ -35,7 +40,7 @@ def monitor_quality(batch: DataFrame, snapshot: Snapshot, stored: Model) -> None
         )
     )
     added = (
-        per_invoice.join(stored.invoices, "invoice_no")
+        per_invoice.join(invoices, "invoice_no")
         .groupBy(month_of("invoice_date").alias("month"))
         .agg(
             F.sum("lines").alias("line_count"),
@@ -81,21 +86,22 @@ def watch_cancellation_rates(
 def watch_large_orders(batch: DataFrame, snapshot: Snapshot, stored: Model, factor: float = 2) -> None:
     """Batch step: keep in ``LARGE_ORDERS`` the new orders above ``factor`` times their customer's stored mean.
 
-    The means are fixed by the first batch. An invoice is judged again whenever more of its lines arrive.
+    The stored invoices and means are fixed by the first batch. An invoice is judged again whenever more of its lines
+    arrive.
     """
-    if "stored_totals" not in snapshot:
-        snapshot.replace("stored_totals", customer_order_totals(stored))
+    lines = cleaning.well_formed(take_arrivals(batch, snapshot), "is_new")
+    known = fixed_side(snapshot, "stored_numbers", lambda: stored.invoices.select("invoice_no"), lines)
     header = first_seen("customer_id", "is_cancelled")
     arrived = (
-        cleaning.well_formed(take_arrivals(batch, snapshot), "is_new")
-        .groupBy("invoice_no")
+        lines.groupBy("invoice_no")
         .agg(*header, sum_if(F.col("is_new"), "line_revenue").alias("order_value"))
-        .join(stored.invoices, "invoice_no", "left_anti")
+        .join(known, "invoice_no", "left_anti")
     )
     invoices = ARRIVING_INVOICES.accumulate(snapshot, arrived, *header, F.sum("order_value").alias("order_value"))
+    totals = fixed_side(snapshot, "stored_totals", lambda: customer_order_totals(order_values(stored)), invoices)
     alerts = (
         invoices.where(F.col("is_cancelled") == 0)
-        .join(snapshot.read("stored_totals"), "customer_id")
+        .join(totals, "customer_id")
         .where(exceeds_mean(factor))
         .select("invoice_no", "customer_id", "order_value", ratio(F.col("spent"), F.col("orders")).alias("stored_mean"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.clock import day_of
 from tillroll.model import Model
 from tillroll.operators import cleaning, normalize
+from tillroll.operators.combine import splittable
 from tillroll.schema import MODEL_SCHEMAS
 from tillroll.session import run_together
 from tillroll.sources.scratch import materialize, materialize_measured
@@ -72,6 +73,6 @@ def upsert_model(batch: DataFrame, snapshot: Snapshot) -> None:
 
 
 def live_model(snapshot: Snapshot) -> Model:
-    """The model that ``upsert_model`` keeps, ready for any analysis."""
-    customers, products, invoices = (table.read(snapshot).drop("src_seq") for table in (CUSTOMERS, PRODUCTS, INVOICES))
-    return Model(customers, products, invoices, snapshot.read("invoice_lines"))
+    """The model that ``upsert_model`` keeps, ready for any analysis: its joins can split a hot key."""
+    parents = (splittable(table.read(snapshot), *table.keys) for table in (CUSTOMERS, PRODUCTS, INVOICES))
+    return Model(*(table.drop("src_seq") for table in parents), snapshot.read("invoice_lines"))

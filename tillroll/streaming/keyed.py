@@ -1,16 +1,54 @@
-"""Upserts on plain Parquet: a batch appends the rows that it changes, and readers take each key's latest."""
+"""Upserts on plain Parquet: a batch appends the rows that it changes, and readers take each key's latest.
 
+Rows are written in the order of their keys and in small pages. A batch passes its own keys on to the scan, and
+Parquet's statistics skip the rest, so that it pays for what it touches and not for all that was stored before.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.combine import stack
+from tillroll.sources.scratch import materialize
 from tillroll.sources.snapshots import Snapshot
 
 # This many folders of changes are folded into one, then this many of those, and so on.
 FOLD_EVERY = 8
 
+# A scan is given up to so many keys one by one, and any more as so many ranges.
+MAX_LISTED_KEYS = 1000
+_KEY_RANGES = 32
+
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000", "parquet.dictionary.page.size": "16384"}
+
+
+def append_in_order(snapshot: Snapshot, table: str, rows: DataFrame, *keys: str) -> DataFrame:
+    """``Snapshot.append`` for rows that will be looked up by the first of these keys."""
+    return snapshot.append(table, rows.orderBy(*keys), _SMALL_PAGES)
+
+
+def near_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``wanted``, and maybe others, chosen by a condition that the scan can use."""
+    keys = wanted.select(key).distinct()
+    listed = [value for (value,) in keys.limit(MAX_LISTED_KEYS + 1).collect()]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return table.where(F.col(key).isin(listed))
+    ranges = keys.repartitionByRange(_KEY_RANGES, key).groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key))
+    return table.where(reduce(or_, (F.col(key).between(low, high) for _, low, high in ranges.collect())))
+
+
+def fixed_side(snapshot: Snapshot, table: str, source: Callable[[], DataFrame], wanted: DataFrame) -> DataFrame:
+    """``near_keys`` in a table that a stream only reads. It is copied once, in the order of its first column."""
+    if table not in snapshot:
+        rows = source()
+        append_in_order(snapshot, table, rows, rows.columns[0])
+    copy = snapshot.read(table)
+    return near_keys(copy, wanted, copy.columns[0])
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -25,7 +63,7 @@ class KeyedTable:
         return f"{self.name}_changes"
 
     def read(self, snapshot: Snapshot, among: DataFrame | None = None, since: Column | None = None) -> DataFrame:
-        """The current rows; with ``among``, only those that match one of its rows in some key columns.
+        """The current rows; with ``among``, only those that match one of its rows in the first key columns.
 
         ``since`` is a condition that lets the scan skip old files. Once true for a key, it must stay true.
         """
@@ -33,6 +71,7 @@ class KeyedTable:
         if since is not None:
             changes = changes.where(since)
         if among is not None:
+            changes = near_keys(changes, among, self.keys[0])
             changes = changes.join(among, among.columns, "left_semi").select(*changes.columns)
         if len(snapshot.folders[self.log]) > 1:
             changes = self._latest(changes)
@@ -45,7 +84,7 @@ class KeyedTable:
         if instead_of is not None:
             removals = instead_of.withColumns({"_version": version, "_present": F.lit(False)})
             changes = self._latest(stack([changes, removals]))
-        written = snapshot.append(self.log, changes)
+        written = append_in_order(snapshot, self.log, changes, *self.keys)
         self._fold(snapshot)
         return written.where("_present").drop("_version", "_present")
 
@@ -53,6 +92,7 @@ class KeyedTable:
         """``upsert`` rows after combining each with its key's stored one, by default by summing."""
         if self.log in snapshot:
             aggregates = aggregates or [F.sum(name).alias(name) for name in rows.drop(*self.keys).columns]
+            rows = materialize(rows)
             stored = self.read(snapshot, among=rows.select(*self.keys))
             rows = stack([rows, stored]).groupBy(*self.keys).agg(*aggregates)
         return self.upsert(snapshot, rows)
@@ -73,4 +113,4 @@ class KeyedTable:
         if newest > 1:
             changes = snapshot.read(self.log, snapshot.paths(self.log)[-newest:])
             snapshot.define(self.log, snapshot.folders[self.log][:-newest], changes.schema)
-            snapshot.append(self.log, self._latest(changes))
+            append_in_order(snapshot, self.log, self._latest(changes), *self.keys)

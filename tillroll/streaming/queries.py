@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.presentation import presented
 from tillroll.sources.scratch import new_folder
 from tillroll.sources.snapshots import Snapshot
-from tillroll.sources.tables import read_model, read_raw_export, read_table, stream_table
+from tillroll.sources.tables import BATCH_BYTES, read_model, read_raw_export, read_table, stream_table
 from tillroll.streaming import activity, alerts, intake, revenue
 from tillroll.streaming.runner import BatchStep, replay_in_order, run_stream
 
@@ -38,10 +38,15 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, location: str | Non
     return presented(revenue.DAILY_REVENUE.read(snapshot))
 
 
-def stream_closed_days(spark: SparkSession, data_dir: str, parts: int = 3) -> DataFrame:
-    """Replay the export in order, closing each day a week after its end; return all days' totals."""
-    location = new_folder(spark, "stream")
-    for stream in replay_in_order(read_raw_export(spark, data_dir), "src_seq", parts):
+def stream_closed_days(
+    spark: SparkSession, data_dir: str, location: str | None = None, part_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Replay the export in order, closing each day a week after its end; return all days' totals.
+
+    The replay covers the export as it was at the first run in a location.
+    """
+    location = location or new_folder(spark, "stream")
+    for stream in replay_in_order(read_raw_export(spark, data_dir), "src_seq", location, part_bytes):
         run_stream(stream, location, revenue.close_days)
     snapshot = Snapshot.latest(spark, location)
     revenue.close_remaining_days(snapshot)

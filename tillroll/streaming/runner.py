@@ -1,51 +1,83 @@
 """Running a stream so that every batch takes effect exactly once."""
 
+import json
+import math
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources import scratch
+from tillroll.operators.ordering import with_range_number
+from tillroll.session import estimated_bytes
+from tillroll.sources import files, scratch
 from tillroll.sources.snapshots import Snapshot
+from tillroll.sources.tables import BATCH_BYTES
 
 # Writes what one batch changes into a snapshot, without publishing it.
 BatchStep = Callable[[DataFrame, Snapshot], None]
 
 
+class ForeignProgressError(ValueError):
+    """A location's tables and its record of the files that were read don't belong together."""
+
+
 def run_stream(stream: DataFrame, location: str, step: BatchStep, interval: str | None = None) -> Snapshot:
     """Apply ``step`` to everything that has arrived since the last run, and return the published tables.
 
     With an ``interval`` such as ``"5 minutes"`` it keeps running instead. A batch's number is published with
-    its tables, so a batch that Spark repeats after a stop is recognized and passed over.
+    its tables, so a batch that Spark repeats after a stop is recognized and passed over. Numbers only mean
+    something under the progress record that gave them, so with any other ``ForeignProgressError`` is raised.
     """
-    spark = stream.sparkSession
+    spark, progress = stream.sparkSession, f"{location}/_progress"
     snapshot = Snapshot.latest(spark, location)
+    committed = [int(name) for name in files.names_in(spark, f"{progress}/commits") if name.isdigit()]
+    is_ahead = max(committed, default=-1) > snapshot.notes.get("batch_no", -1)
+    if is_ahead or snapshot.notes.get("query_id") not in (None, _query_id(spark, progress)):
+        raise ForeignProgressError(f"{progress} isn't the record of the stream that published the tables beside it.")
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         if batch_no <= snapshot.notes.get("batch_no", -1):
             return
         with scratch.scope():
             step(batch, snapshot)
-        snapshot.notes["batch_no"] = batch_no
+        snapshot.notes.update(batch_no=batch_no, query_id=_query_id(spark, progress))
         snapshot.publish()
 
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{location}/_progress")
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", progress)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
     return snapshot
 
 
-def replay_in_order(table: DataFrame, order: str, parts: int) -> Iterator[DataFrame]:
+def _query_id(spark: SparkSession, progress: str) -> str | None:
+    if "metadata" not in files.names_in(spark, progress):
+        return None
+    return json.loads(files.read_text(spark, f"{progress}/metadata"))["id"]
+
+
+def replay_in_order(
+    table: DataFrame, order: str, location: str, part_bytes: int = BATCH_BYTES, min_parts: int = 3
+) -> Iterator[DataFrame]:
     """Backfill a job that depends on arrival order from a table, whose files have none.
 
-    Hands out the same stream once per part, each time after the next range of ``order`` has arrived in it.
+    One pass lays the table out in ``location``, in ranges of ``order`` of about ``part_bytes``. The same stream is then
+    handed out again and again, each time after the next part has moved into its inbox. Where the parts lie is thus the
+    replay's position, and one that was stopped goes on from there.
     """
     spark = table.sparkSession
-    inbox = scratch.new_folder(spark, "replay")
-    (cuts,) = table.agg(F.percentile_approx(order, [part / parts for part in range(1, parts + 1)])).first()
-    for low, high in pairwise([None, *sorted(set((cuts or [])[:-1])), None]):
-        rows = table if low is None else table.where(F.col(order) > low)
-        rows = rows if high is None else rows.where(F.col(order) <= high)
-        rows.write.mode("append").parquet(inbox)
-        yield spark.readStream.schema(table.schema).parquet(inbox)
+    layout = Snapshot.latest(spark, f"{location}/_replay")
+    if "parts" not in layout:
+        parts = max(math.ceil(estimated_bytes(table) / part_bytes), min_parts)
+        layout.define("parts", [layout.fresh_folder("parts")], table.schema)
+        with_range_number(table, order, parts, "part").write.partitionBy("part").parquet(*layout.paths("parts"))
+        layout.publish()
+    (waiting,), inbox = layout.paths("parts"), f"{layout.location}/inbox"
+    names = [name for name in files.names_in(spark, waiting) if name.startswith("part=")]
+    if not names and not files.names_in(spark, inbox):
+        table.limit(0).write.parquet(f"{inbox}/empty")
+
+    stream = spark.readStream.schema(table.schema).parquet(f"{inbox}/*")
+    if files.names_in(spark, inbox):
+        yield stream
+    for part in sorted(int(name.removeprefix("part=")) for name in names):
+        files.move(spark, f"{waiting}/part={part}", f"{inbox}/{part}")
+        yield stream
