@@ -51,11 +51,11 @@ def test_a_folder_gives_the_same_records_whole_or_in_splits(spark, configure, tm
 def broken_files() -> list[str]:
     draw, header = random.Random(8), shop.csv_text([])
     usual = ["plain"] * 25 + ['"a,b"', '"two\nlines"', '""', '"x\r\n\ny"']
-    broken = ['"OPEN MUG', '"a"b', '12"', '"', "a\rb", '"a"\r', '"""', '"a\n"b', "﻿", "\r"]
-    files = ["﻿", "﻿\n", "﻿﻿" + header, '"' + header]
+    broken = ['"OPEN MUG', '"a"b', '12"', '"', "a\rb", '"a"\r', '"""', '"a\n"b', "\ufeff", "\r"]
+    files = ["\ufeff", "\ufeff\n", "\ufeff\ufeff" + header, '"' + header]
     for number in range(24):
         records = [",".join(draw.choices(usual * (number % 6) + broken, k=8)) for _ in range(draw.randrange(60))]
-        files.append("﻿" * (number % 2) + header + draw.choice(["\n", "\r\n"]).join(records))
+        files.append("\ufeff" * (number % 2) + header + draw.choice(["\n", "\r\n"]).join(records))
     return files + [header + "".join(draw.choices('a,,""\n\r', k=500)) for _ in range(6)]
 
 

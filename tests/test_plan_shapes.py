@@ -42,7 +42,7 @@ def plan_of(capsys):
 def written(monkeypatch):
     """All rows that are written as Parquet from now on."""
     tables, write = [], DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: tables.append(writer._df) or write(writer, path))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: tables.append(self._df) or write(self, path))
     return tables
 
 
@@ -121,7 +121,8 @@ def test_a_large_catalogue_is_not_joined_for_a_few_fees(spark, awkward_dir, conf
 def test_a_hot_customer_and_a_hot_product_are_split_in_the_live_model(spark, lopsided, location):
     fields = {name: F.lit(text) for name, text in shop.GOOD_ROW.items()}
     fields |= {"invoice_no": F.col("value"), "customer_id": F.col("key"), "stock_code": F.col("key")}
-    export = lopsided.select(F.col("value").alias("src_seq"), *(fields[name].cast("string").alias(name) for name in fields))
+    texts = {name: field.cast("string") for name, field in fields.items()}
+    export = lopsided.withColumns(texts).select(F.col("value").alias("src_seq"), *texts)
     snapshot = Snapshot.latest(spark, location)
     for batch_no in range(2):
         intake.upsert_model(export.where(F.pmod("src_seq", F.lit(2)) == batch_no), snapshot)

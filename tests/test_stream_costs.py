@@ -41,7 +41,7 @@ def bytes_read(spark) -> int:
         (activity.track_lapses, lambda model: model.invoices, False),
     ],
 )
-def test_a_batch_reads_little_more_from_twenty_times_the_history(spark, configure, tmp_path, step, streamed, needs_model):
+def test_a_batch_reads_little_more_of_a_twentyfold_history(spark, configure, tmp_path, step, streamed, needs_model):
     # Vectored reads would bypass the file system's counter.
     configure({"parquet.hadoop.vectored.io.enabled": "false", "spark.sql.shuffle.partitions": "2"})
     costs = []

@@ -23,11 +23,15 @@ QUERY_MODULES = (
 )
 
 
-def named_queries() -> dict[str, Query]:
-    """The public functions of ``QUERY_MODULES`` by name."""
+def queries_in(module: str) -> dict[str, Query]:
+    """The public functions of one module by name."""
     return {
         name: member
-        for module in QUERY_MODULES
         for name, member in vars(import_module(module)).items()
         if isfunction(member) and member.__module__ == module and not name.startswith("_")
     }
+
+
+def named_queries() -> dict[str, Query]:
+    """Those of all ``QUERY_MODULES``."""
+    return {name: query for module in QUERY_MODULES for name, query in queries_in(module).items()}

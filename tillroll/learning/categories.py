@@ -67,7 +67,8 @@ def _company(wording: DataFrame, overlaps: Overlaps) -> DataFrame:
         return F.when(cosine >= _MIN_CLOSENESS, cosine)
 
     def weighted_sums(weights: DataFrame, vectors: DataFrame) -> DataFrame:
-        joined = weights.join(vectors.toDF("code_b", *_AXES), "code_b").groupBy(F.col("code_a").alias(vectors.columns[0]))
+        key = F.col("code_a").alias(vectors.columns[0])
+        joined = weights.join(vectors.toDF("code_b", *_AXES), "code_b").groupBy(key)
         return joined.agg(*(F.sum(F.col(axis) * F.col("weight")).alias(axis) for axis in _AXES))
 
     of_products, of_kinds = overlaps.weights(closeness)

@@ -44,8 +44,8 @@ class Overlaps:
             no_kinds = counts.select("stock_code", F.col("stock_code").alias("kind")).limit(0)
             return cls(no_kinds, pairs.limit(0), pairs.withColumn("oversized", F.lit(0)), min_shared)
 
-        placed = items.groupBy("stock_code").agg(group_fingerprint("invoice_no").alias("set"), F.count("*").alias("size"))
-        placed = materialize(placed.join(counts, "stock_code"))
+        whereabouts = [group_fingerprint("invoice_no").alias("set"), F.count("*").alias("size")]
+        placed = materialize(items.groupBy("stock_code").agg(*whereabouts).join(counts, "stock_code"))
         firsts = placed.groupBy("set", "baskets").agg(F.min("stock_code").alias("kind"))
         kinds = materialize(join_summary(placed, firsts, ["set", "baskets"]).select("stock_code", "kind", "size"))
         leaders = kinds.where(F.col("stock_code") == F.col("kind"))
@@ -58,7 +58,7 @@ class Overlaps:
         return cls(kinds.drop("size"), materialize(between_kinds), between_products, min_shared)
 
     def weights(self, weight: Callable[[Column], Column]) -> tuple[DataFrame, DataFrame]:
-        """A ``weight`` from ``code_a`` to ``code_b``, in two parts to be added: that of the products, and of their kinds.
+        """A ``weight`` from ``code_a`` to ``code_b``, in two parts to add up: that of products, and of their kinds.
 
         It is given the number of shared baskets, may use ``baskets_a`` and ``baskets_b``, and gives null for none.
         """

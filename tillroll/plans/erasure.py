@@ -42,8 +42,9 @@ def erase_inactive_customers(spark: SparkSession, location: str, cutoff: str) ->
             raise ConstraintError("An erased customer is still in the model.")
     snapshot.publish()
 
-    totals = written.invoice_values().groupBy("customer_id").agg(F.count("*"), F.sum("invoice_value"))
-    summary = written.customers.join(totals.toDF("customer_id", "invoice_count", "lifetime_revenue"), "customer_id", "left")
+    totals = [F.count("*").alias("invoice_count"), F.sum("invoice_value").alias("lifetime_revenue")]
+    by_customer = written.invoice_values().groupBy("customer_id").agg(*totals)
+    summary = written.customers.join(by_customer, "customer_id", "left")
     inherited = F.when(F.col("customer_id") == GUEST_ID, taken_over).cast("long").alias("invoices_taken_over")
     return summary.select("customer_id", "country", "invoice_count", inherited, "lifetime_revenue").fillna(0)
 

@@ -17,4 +17,5 @@ GROUP BY table_name, row_key
 UNION ALL
 SELECT 'invoice_lines', invoice_line_id::VARCHAR, 'removed', ''
 FROM lines JOIN delivered USING (src_seq)
-ANTI JOIN remaining USING (invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country)
+ANTI JOIN remaining
+    USING (invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country)

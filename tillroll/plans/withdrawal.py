@@ -61,11 +61,11 @@ def withdraw_files(records: DataFrame, files: DataFrame, location: str) -> DataF
 
 
 def _distinct_rows(records: DataFrame, withdrawn: DataFrame) -> DataFrame:
-    """Each distinct record, parsed: where it was ``loaded_at``, and its ``src_seq`` and ``copies`` in the remaining files."""
+    """Each distinct record, parsed: where it was ``loaded_at``, and its remaining ``src_seq`` and ``copies``."""
     marked = export_csv.as_export(records).join(withdrawn.withColumn("withdrawn", F.lit(True)), "file_no", "left")
     remaining = F.when(F.isnull("withdrawn"), F.col("src_seq"))
-    places = [F.min("src_seq").alias("loaded_at"), F.min(remaining).alias("src_seq"), F.count(remaining).alias("copies")]
-    return cleaning.parse_rows(marked.groupBy(*EXPORT_FIELDS).agg(*places))
+    first_places = [F.min("src_seq").alias("loaded_at"), F.min(remaining).alias("src_seq")]
+    return cleaning.parse_rows(marked.groupBy(*EXPORT_FIELDS).agg(*first_places, F.count(remaining).alias("copies")))
 
 
 def _changes(table: str, before: DataFrame, after: DataFrame) -> DataFrame:

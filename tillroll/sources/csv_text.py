@@ -18,7 +18,7 @@ from tillroll.sources.scratch import materialize
 _CLOSED = r'(?:"[^"]*+")++(?=,|\r?\n|\r?\z)'
 _STILL_OPEN = r'(?:"[^"]*+")*+"[^"]*+\z'
 _FIELD = rf"(?:{_CLOSED})?+[^,\n]*+"
-_RECORD = rf"(?!\r?\n|\r?\z|\A﻿){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf"(?!\r?\n|\r?\z|\A\ufeff){_FIELD}(?:,{_FIELD})*+"
 _ENDS_IN_QUOTES = rf"\A(?:(?!{_STILL_OPEN}){_FIELD},)*+{_STILL_OPEN}"
 
 
@@ -102,7 +102,8 @@ def _look_ahead(lines: DataFrame, in_split: list[str]) -> DataFrame:
     following = F.last("closes", ignorenulls=True)
 
     splits = lines.groupBy("file_no", "split").agg(F.min_by("closes", F.when(decides, F.col("line"))).alias("closes"))
-    beyond = splits.select("file_no", "split", following.over(rows_before(["file_no"], F.desc("split"))).alias("beyond"))
+    later_splits = rows_before(["file_no"], F.desc("split"))
+    beyond = splits.select("file_no", "split", following.over(later_splits).alias("beyond"))
     closed_later = F.coalesce(following.over(rows_before(in_split, F.desc("line"))), "beyond", F.lit(False))
     return (
         lines.join(materialize(beyond), ["file_no", "split"])
