@@ -46,26 +46,30 @@ def pseudonymize(docs: DataFrame, key: str, counts: str | None = None, length: s
     ``length`` names, it is set to the new number of characters of each text that was rewritten.
     """
     text = F.coalesce("text", F.lit(""))
-    is_suspect = text.contains("@") | text.rlike(r"\d[ .-]?\d") | text.rlike(PERSON)
-    suspects = materialize(_cut_at_mentions(docs.where(is_suspect)))
-    mentions = materialize(_mentions(suspects))
+    is_personal = (text.contains("@") | text.rlike(r"\d[ .-]?\d")) & text.rlike(_MENTION) | text.rlike(PERSON)
+    # Only the documents with personal data are stored and shuffled.
+    cut = materialize(_cut_at_mentions(docs.where(is_personal)))
+    mentions = materialize(_mentions(cut))
     surrogates = assign_surrogates(mentions.where(F.col("kind").isNotNull()), key)
-
-    shown = mentions.join(surrogates, ["kind", "entity"], "left").select("row", "place", "kind", _shown().alias("shown"))
-    by_row = shown.groupBy("row").agg(
-        F.sort_array(F.collect_list(F.struct("place", "shown")))["shown"].alias("shown"),
-        F.struct(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in KINDS)).alias("counts"),
+    by_row = (
+        mentions.join(surrogates, ["kind", "entity"], "left")
+        .withColumn("shown", _shown())
+        .groupBy("row")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("place", "shown")))["shown"].alias("shown"),
+            F.struct(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in KINDS)).alias("counts"),
+        )
     )
-    new_text = F.when(F.col("shown").isNotNull(), _interleaved(F.col("gaps"), F.col("shown"))).otherwise(F.col("doc.text"))
+
+    new_text = _interleaved(F.col("gaps"), F.col("shown"))
     rewritten, untouched = F.col("doc").withField("text", new_text), F.struct("*")
     if length in docs.columns:
-        new_length = F.when(F.col("shown").isNotNull(), F.length(new_text)).otherwise(F.col("doc")[length])
-        rewritten = rewritten.withField(length, new_length)
+        rewritten = rewritten.withField(length, F.length(new_text))
     if counts:
-        none = F.struct(*(F.lit(0).cast("long").alias(kind) for kind in KINDS))
-        rewritten, untouched = rewritten.withField(counts, F.coalesce("counts", none)), untouched.withField(counts, none)
-    changed = suspects.join(by_row, "row", "left").select(rewritten.alias("doc"))
-    return changed.union(docs.where(~is_suspect).select(untouched.alias("doc"))).select("doc.*")
+        rewritten = rewritten.withField(counts, F.col("counts"))
+        untouched = untouched.withField(counts, F.struct(*(F.lit(0).cast("long").alias(kind) for kind in KINDS)))
+    changed = cut.join(by_row, "row").select(rewritten.alias("doc"))
+    return changed.union(docs.where(~is_personal).select(untouched.alias("doc"))).select("doc.*")
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -91,12 +95,13 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         assigned.append(materialize(won))
 
         before = waiting
-        waiting, found = materialize_measured(waiting.join(assigned[-1], ["kind", "entity"], "left_anti"), n=F.count("*"))
+        unserved = waiting.join(assigned[-1], ["kind", "entity"], "left_anti")
+        waiting, found = materialize_measured(unserved, count=F.count("*"))
         release(before)
-        if not found["n"]:
+        if not found["count"]:
             return stack(assigned)
         draws = list(range(draws[-1] + 1, draws[-1] + 1 + _DRAWS_PER_ROUND))
-    raise RuntimeError(f"No free surrogate was found for {found['n']} entities.")
+    raise RuntimeError(f"No free surrogate was found for {found['count']} entities.")
 
 
 def _cut_at_mentions(docs: DataFrame) -> DataFrame:
@@ -115,17 +120,17 @@ def _cut_at_mentions(docs: DataFrame) -> DataFrame:
     )
 
 
-def _mentions(suspects: DataFrame) -> DataFrame:
+def _mentions(cut: DataFrame) -> DataFrame:
     """Each possible ``mention`` with its ``kind`` and ``entity``. A word that is nobody's name has a null kind."""
     mention, kind = F.col("mention"), F.col("kind")
     by_pattern = F.coalesce(*(F.when(mention.rlike(rf"\A(?:{pattern})\z"), name) for name, pattern in PATTERNS.items()))
     digits = F.regexp_replace(F.regexp_replace(mention, _COUNTRY_CODE, ""), r"\D", "")
     entity = F.when(kind.isin("card", "ssn", "phone"), digits).otherwise(F.lower(mention))
-    found = suspects.select("row", F.posexplode("mentions").alias("place", "mention"))
+    found = cut.select("row", F.posexplode_outer("mentions").alias("place", "mention"))
     found = found.withColumn("kind", by_pattern).withColumn("entity", entity)
 
     parts = F.explode(F.array_distinct(F.transform("names", lambda part: F.lower(part))))
-    names = suspects.select("row", parts.alias("entity"), F.lit("name").alias("as_name"))
+    names = cut.select("row", parts.alias("entity"), F.lit("name").alias("as_name"))
     return found.join(names, ["row", "entity"], "left").withColumn("kind", F.coalesce(kind, "as_name")).drop("as_name")
 
 
@@ -163,7 +168,7 @@ def _luhn_sum(digits: Column) -> Column:
         value = character.cast("int") * (place % 2 + 1)
         return F.when(value > 9, value - 9).otherwise(value)
 
-    return F.aggregate(F.transform(_characters(F.reverse(digits)), weighted), F.lit(0), lambda total, more: total + more)
+    return F.aggregate(F.transform(_characters(F.reverse(digits)), weighted), F.lit(0), lambda left, new: left + new)
 
 
 def _drawn(extra: int) -> Column:
