@@ -1,12 +1,13 @@
-"""What the document classifiers share: a bounded sample of labelled texts, and the step from evidence to probability."""
+"""What the classifiers share: a bounded sample of labelled texts, and the step from evidence to probability."""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.hashing import uniform
 from tillroll.llm.texts import Words, lists, scrambled, text_function, whole_text
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, materialize_measured
 
 MAX_EXAMPLES = 50_000
 
@@ -21,10 +22,14 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MA
     document, 1 counts. Copies and near copies are taken once, or one much copied text would pass for its whole class.
     """
     known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-    chosen = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    known, found = materialize_measured(known.join(docs.select("doc_id"), "doc_id", "left_semi"), count=F.count("*"))
+    # Thinning out first keeps the one task that applies the limit from receiving that many rows from every other.
+    lot = uniform(0, "example", "doc_id")
+    chosen = known.where(lot * found["count"] < 2 * max_examples + 50).orderBy(lot).limit(max_examples)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(materialize(chosen)), "doc_id")
     marks = text_function(docs.sparkSession, "array<long>", _minimum_hashes)
-    sample = materialize(texts.select(F.xxhash64("doc_id", "text").alias("draw"), "label", "text", marks.alias("marks")))
+    draw = F.xxhash64("doc_id", "text")
+    sample = materialize(texts.select(draw.alias("draw"), "label", "text", marks.alias("marks")))
 
     firsts = sample.select("draw", F.posexplode("marks")).groupBy("pos", "col").agg(F.min("draw").alias("draw"))
     originals = firsts.groupBy("draw").count().where(F.col("count") == _COPY_HASHES).orderBy("draw").limit(max_examples)
