@@ -8,13 +8,13 @@ from tests.llm import corpus
 from tillroll.llm import decontamination, queries
 
 WALK = (
-    "{a} walks {x} {unit} to the market with {b} every morning. On the way back {a} carries the bags for {y} {unit} and "
-    "then {b} takes them. How far does {b} carry the bags, and how far does {a} walk without them?"
+    "{a} walks {x} {unit} to the market with {b} every morning. On the way back {a} carries the bags for {y} {unit} "
+    "and then {b} takes them. How far does {b} carry the bags, and how far does {a} walk without them?"
 )
 ITEM = WALK.format(a="Tom", b="Ann", x=12, y=5, unit="miles")
 SUM = "What is 12 + 34 * 56 - 78 / 90 + 21?"
 SHORT = "name the largest rocky planet"
-ITEMS = [(1, ITEM), (2, SUM), (3, SHORT), (4, "yes or no"), (5, None), (6, ""), (7, ITEM), (1, ITEM), (None, "北京是中国的首都吗")]
+ITEMS = [*enumerate([ITEM, SUM, SHORT, "yes or no", None, "", ITEM], 1), (1, ITEM), (None, "北京是中国的首都吗")]
 
 # Each text with the item that it holds and the number of values that were replaced.
 LEAKS = {
@@ -72,6 +72,6 @@ def test_the_query_marks_the_documents_that_a_plain_search_finds(spark, medium_d
         return set(zip(*(words[start:] for start in range(13))))
 
     known = set().union(*(runs(item["text"]) for item in corpus.read(medium_dir, "benchmark")))
-    expected = [(doc["doc_id"], not known.isdisjoint(runs(doc["text"]))) for doc in corpus.read(medium_dir, "documents")]
+    expected = [(doc["doc_id"], bool(known & runs(doc["text"]))) for doc in corpus.read(medium_dir, "documents")]
     assert_same_rows(queries.benchmark_contamination(spark, medium_dir).select("doc_id", "contaminated"), expected)
     assert any(leaked for _, leaked in expected)

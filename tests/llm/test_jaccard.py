@@ -28,7 +28,8 @@ def brute_force(rows: list[tuple], similarity: Similarity) -> list[tuple]:
             for member in merged:
                 components[member] = merged
     ids = [[rows[member][0] for member in members if rows[member][0] is not None] for members in components]
-    return [(row[0], len(shingles), min(known, default=None), count) for row, shingles, known, count in zip(rows, sets, ids, links)]
+    firsts = [min(known, default=None) for known in ids]
+    return list(zip((doc_id for doc_id, _ in rows), map(len, sets), firsts, links))
 
 
 def edited_copies() -> list[tuple]:
@@ -47,7 +48,8 @@ def edited_copies() -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("similarity", "threshold"), [(Similarity(4, 85, group_sets=8), "-1"), (Similarity(2, 50, group_tokens=2000), "10m")]
+    ("similarity", "threshold"),
+    [(Similarity(4, 85, group_sets=8), "-1"), (Similarity(2, 50, group_tokens=2000), "10m")],
 )
 def test_classes_and_link_counts_are_those_of_all_pairs(spark, configure, similarity, threshold):
     configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
@@ -61,7 +63,8 @@ def test_the_first_of_each_class_stays_and_the_threshold_itself_links(spark):
     def text(prefix: str, shingles: int) -> str:
         return " ".join(f"{prefix}{number}" for number in range(shingles + 4))
 
-    kept = [(1, text("a", 80)), (3, text("b", 100)), (4, text("b", 79)), (5, ""), (5, ""), (6, None), (7, "x"), (None, "y")]
+    kept = [(1, text("a", 80)), (3, text("b", 100)), (4, text("b", 79))]
+    kept += [(5, ""), (5, ""), (6, None), (7, "x"), (None, "y")]
     dropped = [(2, text("a", 100)), (7, "x"), (8, "X "), (None, "x"), (None, "y")]
     docs, expected = (corpus.with_clashing_columns(corpus.documents(spark, rows)) for rows in (dropped + kept, kept))
     assert_same_rows(jaccard.drop_near_copies(docs), expected)

@@ -60,7 +60,8 @@ def test_gradients_match_finite_differences(model):
     np.add.at(gradient, windows.inputs, by_inputs)
     for seed in range(5):
         step = np.random.default_rng(seed).normal(0, 1e-6, gradient.shape)
-        below, above = (replace(model, weights=model.weights + sign * step).log_probabilities(*texts) for sign in (-1, 1))
+        moved = (replace(model, weights=model.weights + sign * step) for sign in (-1, 1))
+        below, above = (other.log_probabilities(*texts) for other in moved)
         assert (below - above).sum() / 2 == pytest.approx((gradient * step).sum(), rel=1e-4)
 
 
@@ -84,7 +85,8 @@ def test_the_query_matches_the_sql_of_the_word_counts(spark, small_dir):
 def test_words_that_are_not_broadcast_score_the_same(spark, small_dir, broadcast_words):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     expected = corpus.sql_rows(small_dir, "word_count_scores")
-    counts = unigram.count_words(docs.where(~F.col("doc_id").isin([row[0] for row in expected if row[1]])), broadcast_words)
+    held_out = F.col("doc_id").isin([doc_id for doc_id, is_held_out, *_ in expected if is_held_out])
+    counts = unigram.count_words(docs.where(~held_out), broadcast_words)
     scored = unigram.with_base_scores(unigram.look_up_words(docs, counts), counts)
     figures = [(doc_id, tokens, known, score) for doc_id, _, tokens, known, _, score in expected]
     assert_same_rows(scored.select("doc_id", "n_tokens", "n_known", "base_score"), figures)

@@ -38,7 +38,8 @@ def test_the_query_cuts_and_packs_every_document(spark, small_dir, subwords):
 
 def test_odd_documents_come_back_from_the_sequences(spark, subwords):
     rows = [*enumerate(text for _, text in corpus.odd_rows()), (None, "no id")]
-    pieces = packing.cut_into_pieces(corpus.with_clashing_columns(corpus.documents(spark, rows)), subwords, capacity=500)
+    docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
+    pieces = packing.cut_into_pieces(docs, subwords, capacity=500)
     packed = packing.pack(pieces, capacity=500)
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in packing.assemble_sequences(packed).collect()}
     ids = defaultdict(list)

@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.llm import corpus
 from tillroll.llm import queries
+from tillroll.llm.__main__ import main
 from tillroll.sources import scratch
 
 
@@ -20,8 +21,9 @@ def write_inputs(folder, source: str, docs: pa.Table) -> str:
 
 def test_every_stage_takes_effect_and_clean_and_odd_documents_get_through(spark, medium_dir, tmp_path, subwords):
     leak, original = corpus.read(medium_dir, "benchmark")[0]["text"], corpus.prose(11, 300)
-    dropped = [f"{corpus.prose(12)} idiot stupid moron loser", original, f"{original} again", f"{corpus.prose(13)} {leak}"]
-    planted = [(5000, original), (5001, f"{corpus.prose(14)} jo@example.com"), *enumerate(dropped, 6000), *corpus.odd_rows()]
+    abusive, private = f"{corpus.prose(12)} idiot stupid moron loser", f"{corpus.prose(14)} jo@example.com"
+    dropped = [abusive, original, f"{original} again", f"{corpus.prose(13)} {leak}"]
+    planted = [(5000, original), (5001, private), *enumerate(dropped, 6000), *corpus.odd_rows()]
     rows = corpus.read(medium_dir, "documents") + [{"doc_id": doc_id, "text": text} for doc_id, text in planted]
     clashing = dict.fromkeys(corpus.CLASHING_COLUMNS, "other")
     folder = write_inputs(tmp_path, medium_dir, pa.Table.from_pylist([row | clashing for row in rows]))
@@ -39,7 +41,14 @@ def test_no_documents_give_no_sequences(spark, small_dir, tmp_path):
     assert corpus_pipeline.run(spark, folder).isEmpty()
 
 
-@pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.pseudonymized_documents, queries.url_verdicts])
+def test_a_query_is_run_from_the_command_line(spark, small_dir, tmp_path):
+    main(["url_verdicts", small_dir, str(tmp_path / "verdicts")])
+    assert pq.read_table(tmp_path / "verdicts").num_rows == len(corpus.read(small_dir, "pages"))
+
+
+@pytest.mark.parametrize(
+    "query", [queries.benchmark_contamination, queries.pseudonymized_documents, queries.url_verdicts]
+)
 def test_native_operators_run_no_python_and_no_cross_join_in_any_step(spark, small_dir, monkeypatch, capsys, query):
     write = scratch._write
     monkeypatch.setattr(scratch, "_write", lambda rows, folder: rows.explain() or write(rows, folder))

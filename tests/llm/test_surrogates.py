@@ -51,7 +51,8 @@ def test_names_keep_their_gender_case_and_coreference(rewritten):
 
 
 def test_names_keep_their_script_and_gendered_ending(rewritten):
-    woman, hers, man, his = re.fullmatch(r"(\w+) ([А-Я][а-я]+ова) и (\w+) ([А-Я][а-я]+ов)", rewritten["russian"]).groups()
+    pattern = r"(\w+) ([А-Я][а-я]+ова) и (\w+) ([А-Я][а-я]+ов)"
+    woman, hers, man, his = re.fullmatch(pattern, rewritten["russian"]).groups()
     assert woman in GIVEN_NAMES["Cyrillic", "female"] and man in GIVEN_NAMES["Cyrillic", "male"]
     assert not {woman, hers, man, his} & set(TEXTS["russian"].split())
 
@@ -84,7 +85,7 @@ def test_surrogates_depend_on_the_key_alone(spark, rewritten, no_broadcasts):
 
 def test_entities_that_crowd_their_format_stay_distinct_and_get_no_real_value(spark):
     entities = [f"{number:03d}" for number in range(700)]
-    given = corpus.table(spark, {"kind": pa.string(), "entity": pa.string()}, [("phone", entity) for entity in entities])
+    given = corpus.table(spark, {"entity": pa.string()}, zip(entities)).withColumn("kind", F.lit("phone"))
     assigned = {row.entity: row.surrogate for row in surrogates.assign_surrogates(given.union(given), "key").collect()}
     assert sorted(assigned) == entities and len(set(assigned.values()) - set(entities)) == 700
 

@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 from tillroll.llm import texts
 from tillroll.llm.subwords import FragmentEncoder, Subwords
 
-PARTS = ["a", "Be", "é", "見", "7", " ", "  ", "\n", "\t", "\r\n", "\xa0", " ", "\x1c", "\x85", "'s", "'", ".", "!?", "\x00"]
+SPACES = [" ", "  ", "\n", "\t", "\r\n", "\xa0", "\N{EM SPACE}", "\x1c", "\x85"]
+PARTS = ["a", "Be", "é", "見", "7", *SPACES, "'s", "'", ".", "!?", "\x00"]
 
 
 def random_texts(seed: int, parts: list[str] = PARTS) -> list[str]:
@@ -32,8 +33,10 @@ def test_words_are_what_ascii_white_space_separates():
 def test_shingles_are_equal_exactly_if_their_words_are(width):
     given = random_texts(1, ["a ", "b ", "ab ", " "])
     hashes, bounds = texts.Words.of(pa.array(given)).shingles(width)
-    by_text = [text.split() for text in given]
-    plain = [[tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))] for words in by_text]
+    plain = [
+        [tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))]
+        for words in map(str.split, given)
+    ]
     assert np.diff(bounds).tolist() == list(map(len, plain))
     pairs = set(zip(hashes.tolist(), (shingle for shingles in plain for shingle in shingles)))
     assert len(pairs) == len({key for key, _ in pairs}) == len({shingle for _, shingle in pairs})
@@ -63,4 +66,4 @@ def test_a_tokenizer_that_rewrites_the_text_is_refused(subwords, tmp_path):
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     # Corrupted on purpose.
     broken = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
-    assert broken.select(texts.whole_text()).first()[0] == "a�b"
+    assert broken.select(texts.whole_text()).first()[0] == "a\ufffdb"

@@ -17,7 +17,8 @@ def vectors(spark, rows):
 def brute_force(rows: list[tuple], asked: list[tuple], k: int) -> list[tuple]:
     def usable(given: list[tuple]) -> list[tuple]:
         whole = [(key, values) for key, values in given if None not in (key, values) and None not in values]
-        return [(key, [math.floor(1024 * x) for x in values]) for key, values in whole if all(map(math.isfinite, values))]
+        finite = [(key, values) for key, values in whole if all(map(math.isfinite, values))]
+        return [(key, [math.floor(1024 * x) for x in values]) for key, values in finite]
 
     found = []
     for query_id, query in usable(asked):
@@ -32,7 +33,8 @@ def test_the_query_matches_its_sql(spark, large_dir):
 
 
 def test_ties_and_odd_vectors_over_many_shards_and_batches(spark):
-    odd = [None, [], [0.5], [None, 1.0], [math.nan], [math.inf], [-math.inf], [1e30, -1e9], [2.0**20 + 2**-10] * 5, [-1e-9]]
+    odd = [None, [], [0.5], [None, 1.0], [math.nan], [math.inf], [-math.inf]]
+    odd += [[1e30, -1e9], [2.0**20 + 2**-10] * 5, [-1e-9]]
     rows = [*enumerate(odd + (np.random.default_rng(0).integers(-2, 3, (400, 3)) / 2).tolist()), (None, [1.0])]
     rows += [(1000, [1.0, 1.0, 1.0])] * 30
     asked = rows[:25] + rows[-2:]

@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -22,9 +23,11 @@ def abusive(seed: int) -> str:
 
 
 def brute_segments(scores: list[int], start: int, end: int) -> list[tuple]:
-    spans = [(sum(scores[low:high]), low - high, low, high) for low in range(start, end) for high in range(low + 1, end + 1)]
+    spans = [(sum(scores[low:high]), low - high, low, high) for low, high in combinations(range(start, end + 1), 2)]
     score, _, low, high = max(spans, default=(0, 0, 0, 0))
-    return [*brute_segments(scores, start, low), (low, high, score), *brute_segments(scores, high, end)] if score > 0 else []
+    if score <= 0:
+        return []
+    return [*brute_segments(scores, start, low), (low, high, score), *brute_segments(scores, high, end)]
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +37,8 @@ def model(spark):
     texts += [f"{texts[0]} {copy}" for copy in range(300)]
     known = [(number, int(number % 5 == 0 or number >= 400)) for number in range(700)]
     docs = corpus.with_clashing_columns(corpus.documents(spark, [*enumerate(texts), *corpus.odd_rows()]))
-    return toxicity.fit_toxicity(docs, corpus.labels(spark, [*known, (1, None), (None, 1), (2, 0), (9000, 0), (9003, 0)]))
+    known += [(1, None), (None, 1), (2, 0), (9000, 0), (9003, 0)]
+    return toxicity.fit_toxicity(docs, corpus.labels(spark, known))
 
 
 def test_the_scan_finds_all_maximal_segments():
@@ -53,7 +57,7 @@ def test_p_values_are_calibrated_on_sequences_without_signal():
 
 
 def test_unseen_documents_are_told_apart(spark, model):
-    docs = corpus.documents(spark, [(seed, abusive(seed) if seed % 2 else corpus.prose(seed)) for seed in range(1000, 1200)])
+    docs = corpus.documents(spark, [(at, abusive(at) if at % 2 else corpus.prose(at)) for at in range(1000, 1200)])
     assert all((row.score >= 0.5) == row.doc_id % 2 for row in toxicity.score_toxicity(docs, model).collect())
     assert {term for term in model.lexicon.terms.to_pylist() if not term.endswith("*")} == set(INSULTS)
 

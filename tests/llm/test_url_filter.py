@@ -46,7 +46,8 @@ def test_a_listed_url_is_found_in_any_spelling_and_ties_go_to_block(spark):
     listed = url_filter.listed_entries(pages(spark, [(1, "https://www.a.org/x/y?b=2&a=1"), (2, None)]))
     rules = [("allow", "org", "/"), ("allow", "b.org", "/"), ("block", "B.org", "/"), ("allow", "org", "/xy")]
     entries = url_filter.rule_entries(spark, [*rules, ("block", None, "/")]).union(listed)
-    urls = ["http://A.org:80/x/./y?a=1&utm_source=z&b=2#top", "http://a.org/x/y?a=1", "http://m.a.org/x/y?a=1&b=2", "x://b.org/xy"]
+    urls = ["http://A.org:80/x/./y?a=1&utm_source=z&b=2#top", "http://a.org/x/y?a=1"]
+    urls += ["http://m.a.org/x/y?a=1&b=2", "x://b.org/xy"]
     judged = url_filter.judge_urls(pages(spark, enumerate(urls)), entries).orderBy("page_id")
     expected = [("block", "a.org/x/y?a=1&b=2"), ("allow", "org/"), ("allow", "org/"), ("block", "b.org/")]
     assert rows_of(judged.select("verdict", "listed_as")) == expected
@@ -55,7 +56,8 @@ def test_a_listed_url_is_found_in_any_spelling_and_ties_go_to_block(spark):
 @pytest.mark.parametrize("bits_per_key", [1, 16])
 def test_false_positives_never_reach_a_verdict(spark, no_broadcasts, bits_per_key):
     urls = spark.range(6000).select(F.col("id").alias("page_id"), F.format_string("http://a.org/%d", "id").alias("url"))
-    judged = url_filter.judge_urls(urls, url_filter.listed_entries(urls.where("page_id % 3 = 0")), "allow", bits_per_key)
+    listed = url_filter.listed_entries(urls.where("page_id % 3 = 0"))
+    judged = url_filter.judge_urls(urls, listed, bits_per_key=bits_per_key)
     assert_same_rows(judged.where("verdict = 'block'").select("page_id"), zip(range(0, 6000, 3)))
 
 

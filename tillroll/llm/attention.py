@@ -94,7 +94,8 @@ class AttentionModel:
         step = max(_BATCH_TOKENS // stride, 1)
         for first in range(0, strides[-1], step):
             start, end = stride * first, stride * (first + step)
-            yield Windows(inputs[start : end + stride], targets[start:end], is_token[start:end], opens_text[first:][:step])
+            openers = opens_text[first : first + step]
+            yield Windows(inputs[start : end + stride], targets[start:end], is_token[start:end], openers)
 
     def log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural logarithm of each text's probability."""

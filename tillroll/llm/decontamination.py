@@ -35,7 +35,7 @@ OPENING_WORDS = """
 """.split()
 
 # A number with its separators, a run of letters, or one character of a script that is written without spaces.
-_UNSPACED = r"぀-ヿ一-鿿"
+_UNSPACED = r"\u3040-\u30ff\u4e00-\u9fff"
 _TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|[0-9]++(?:[.,][0-9]++)*+|[\p{{N}}{_UNSPACED}]"
 _LITERAL, _NUMBER, _NAME, _UNIT = range(4)
 
@@ -68,7 +68,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     # An item is indexed in lower case too, where it has no names, so that a copy in any letter case is found.
-    spellings = items.select("item_id", _text_id().alias("item"), F.explode(F.array("text", F.lower("text"))).alias("text"))
+    both_cases = F.explode(F.array("text", F.lower("text"))).alias("text")
+    spellings = items.select("item_id", _text_id().alias("item"), both_cases)
     width = F.least(F.size("values"), F.lit(matching.window))
     templates, found = materialize_measured(
         _templates(spellings, "item_id", "item").where(width >= matching.min_literals), widths=F.collect_set(width)
@@ -89,8 +90,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``contaminated``, and by how many items: ``n_items``.
 
-    ``item_id``, ``coverage`` and ``changed_slots`` are those of the best covered item, of equals the one with the lowest
-    id. A clean document has null, 0 and 0 there. An empty or null text is clean.
+    ``item_id``, ``coverage`` and ``changed_slots`` are those of the best covered item, of equals the one with the
+    lowest id. A clean document has null, 0 and 0 there. An empty or null text is clean.
     """
     best = F.min(F.struct(-F.col("coverage"), "item_id", "changed_slots", "coverage")).alias("best")
     by_text = find_leaks(docs, benchmark, matching).groupBy("text_id").agg(F.count("*").alias("n_items"), best)

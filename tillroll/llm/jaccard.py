@@ -112,7 +112,7 @@ def _row_key() -> Column:
 
 
 def _with_sets(texts: DataFrame, similarity: Similarity, share: float) -> DataFrame:
-    """Add each set's ``fingerprint`` and ``size``, and its ``tokens`` that lie in the lowest ``share`` of all hashes."""
+    """Add each set's ``fingerprint`` and ``size``, and its ``tokens`` within the lowest ``share`` of all hashes."""
     shingle = partial(_shingle_sets, width=similarity.shingle_words, share=share)
     shingled = text_function(texts.sparkSession, "fingerprint binary, size long, tokens array<long>", shingle)
     return texts.withColumn("set", shingled).select("*", "set.*").drop("set", "text")
@@ -154,8 +154,8 @@ def _contenders(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
 def _rarest_first(texts: DataFrame, contenders: DataFrame, similarity: Similarity) -> DataFrame:
     """Each contender's ``tokens`` that another has too, from the rarest on, and the ``family`` of sets like it.
 
-    A family is named after the lowest of the tokens that are about as frequent as most of the set's. Neither a copy's own
-    edits nor a line that many texts share are among those, so near copies agree on it.
+    A family is named after the lowest of the tokens that are about as frequent as most of the set's. Neither a copy's
+    own edits nor a line that many texts share are among those, so near copies agree on it.
     """
     chosen = texts.join(broadcast_if_few(contenders, _BROADCAST_ROWS), "row_key")
     sets = materialize(_with_sets(chosen, similarity, share=1).select("node", "size", "copies", "tokens"))
@@ -166,7 +166,7 @@ def _rarest_first(texts: DataFrame, contenders: DataFrame, similarity: Similarit
 
     usual = F.col("ranked")[(F.size("ranked") / 2).cast("int")]["count"]
     family = F.array_min(F.filter("ranked", lambda token: token["count"].between(usual / 2, usual * 2))["token"])
-    table = materialize(ranked.select("node", "size", "copies", F.col("ranked.token").alias("tokens"), family.alias("family")))
+    table = materialize(ranked.withColumns({"tokens": F.col("ranked.token"), "family": family}).drop("ranked"))
     release(sets)
     return table
 
@@ -196,10 +196,10 @@ def _groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _meetings(groups: DataFrame) -> DataFrame:
-    """Each group's ``members`` and ``union``: once alone, and once with the ``queries`` of each smaller group to meet."""
+    """Each group's ``members`` and ``union``: alone, and with the ``queries`` of each smaller group to meet."""
     matrix = groups.select(F.explode("rare").alias("token"), F.struct("sets", "group").alias("rank"))
-    pairs = matrix.toDF("token", "guest").join(matrix.toDF("token", "host").hint("merge"), "token").where("guest < host")
-    pairs = pairs.select(F.col("guest.group").alias("guest"), F.col("host.group").alias("group")).distinct()
+    sharing = matrix.toDF("token", "guest").join(matrix.toDF("token", "host").hint("merge"), "token")
+    pairs = sharing.where("guest < host").select("guest.group", "host.group").toDF("guest", "group").distinct()
     guests = groups.select(F.col("group").alias("guest"), F.col("members").alias("queries"))
     hosts = groups.select("group", "members", "union")
     visits = pairs.join(guests.hint("merge"), "guest").join(hosts.hint("merge"), "group")
@@ -208,7 +208,7 @@ def _meetings(groups: DataFrame) -> DataFrame:
 
 
 def _open_groups(meetings: pa.RecordBatch, min_percent: int) -> Iterator[dict]:
-    """Each ``node`` with a link at a meeting, the ``root`` of its component there, and its ``partners`` there in rows."""
+    """Each ``node`` with a link at a meeting, the ``root`` of its component there, and how many rows it met."""
     found = [np.zeros((0, 3), np.int64)]
     for members, union, guests in zip(*meetings.columns):
         group = SetGroup.of(members.values)

@@ -108,7 +108,8 @@ def _count_ids(encoded: DataFrame, end_id: int) -> np.ndarray:
         found = sum(np.bincount(ids, minlength=end_id + 1) for ids, _ in _unpacked(batch["ids"], end_id))
         yield {"id": np.flatnonzero(found), "count": found[found > 0]}
 
-    table = map_batches(encoded, "id long, count long", count).groupBy("id").agg(F.sum("count").alias("count")).toArrow()
+    by_batch = map_batches(encoded, "id long, count long", count)
+    table = by_batch.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
     return np.bincount(table["id"].to_numpy(), table["count"].to_numpy(), end_id + 1)
 
 

@@ -96,9 +96,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """The training sequences: ``sequence_id``, their ``ids``, and the ``doc_ids`` and ``offsets`` of their pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
-    return packed.groupBy("sequence_id").agg(pieces).select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
-    )
+    sequences = packed.groupBy("sequence_id").agg(pieces).select("sequence_id", ids, "pieces.doc_id", "pieces.offset")
+    return sequences.toDF("sequence_id", "ids", "doc_ids", "offsets")
 
 
 def _pack_shards(items: DataFrame, shards: int, level: int, capacity: int, evolution: Evolution) -> DataFrame:

@@ -76,7 +76,8 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with surrogates for its personal data, and how many mentions of each kind there were."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     rewritten = surrogates.pseudonymize(docs, surrogates.session_key(spark), counts="mentions")
-    return rewritten.select("doc_id", "text", *(F.col("mentions")[kind].alias(f"n_{kind}") for kind in surrogates.KINDS))
+    counts = (F.col("mentions")[kind].alias(f"n_{kind}") for kind in surrogates.KINDS)
+    return rewritten.select("doc_id", "text", *counts)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

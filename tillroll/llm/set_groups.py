@@ -13,7 +13,7 @@ _COLUMNS_AT_ONCE = 2048
 
 @dataclass(frozen=True)
 class SetGroup:
-    """Sets with their ``nodes``, full ``sizes`` and numbers of ``copies``, and those ``tokens`` that others have too."""
+    """Sets with their ``nodes``, full ``sizes`` and numbers of ``copies``, and the ``tokens`` that others share."""
 
     nodes: np.ndarray
     sizes: np.ndarray

@@ -1,5 +1,6 @@
 WITH RECURSIVE shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i : i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i : i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
     FROM {{document_words}}
     WHERE len(words) > 0
 ), sizes AS (
@@ -16,6 +17,7 @@ WITH RECURSIVE shingles AS (
     UNION
     SELECT doc_id, links.other FROM reached JOIN links ON links.one = reached.other
 )
-SELECT doc_id, size AS n_shingles, min(other) AS component_id, (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+SELECT doc_id, size AS n_shingles, min(other) AS component_id,
+       (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
 FROM sizes JOIN reached USING (doc_id)
 GROUP BY doc_id, size

@@ -1,6 +1,7 @@
 -- The verdicts of URLs that are written in their canonical form, or that a rule covers as they are written.
 WITH rules(verdict, host, path) AS (
-    VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'), ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
+    VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
+           ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
 ), parts AS (
     SELECT row_number() OVER () AS row_no, page_id,
            translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),

@@ -47,7 +47,11 @@ class Subwords:
         return cls(definition, max(ids) + 1)
 
     def ids(
-        self, spark: SparkSession, end_id: int, dtype: str = "<u4", prepare: Callable[[pa.Array], pa.Array] | None = None
+        self,
+        spark: SparkSession,
+        end_id: int,
+        dtype: str = "<u4",
+        prepare: Callable[[pa.Array], pa.Array] | None = None,
     ) -> Column:
         """The ids of the column ``text`` and then ``end_id``, packed as ``dtype`` into one binary value.
 

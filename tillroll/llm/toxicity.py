@@ -40,7 +40,7 @@ MIN_LOG_ODDS = 1.5
 # The calibration sees each example through a lexicon that was learned from the other folds.
 _FOLDS = 5
 
-_PASSAGE = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("log_odds", pa.float64()), ("p_value", pa.float64())])
+_PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()})
 _VERDICT = "score double, passages array<struct<start: long, end: long, log_odds: double, p_value: double>>"
 
 
@@ -169,7 +169,8 @@ def _count_terms(examples: pa.RecordBatch) -> Iterator[dict]:
         for level in map(pc.dictionary_encode, _terms(words.distinct)):
             terms = level.indices.fill_null(-1).to_numpy().astype(np.int64)[codes]
             terms, users = np.divmod(sorted_distinct((terms * len(block) + texts)[terms >= 0]), len(block))
-            counts = np.bincount(cells[users] * len(level.dictionary) + terms, minlength=2 * _FOLDS * len(level.dictionary))
+            term_count = len(level.dictionary)
+            counts = np.bincount(cells[users] * term_count + terms, minlength=2 * _FOLDS * term_count)
             columns = counts.reshape(2 * _FOLDS, -1)
             yield {"term": level.dictionary, **{f"cell_{cell}": column for cell, column in enumerate(columns)}}
 
@@ -207,7 +208,8 @@ def _learn_lexicons(examples: DataFrame, min_evidence: float, max_terms: int) ->
 def _term_statistics(clean: Column, toxic: Column, clean_size: int, toxic_size: int, min_evidence: float) -> Column:
     """A term's counts, its log-odds and, if it belongs in the lexicon, the log-likelihood ratio that says so."""
     share = toxic_size / (clean_size + toxic_size)
-    log_odds = F.log((toxic + PRIOR_COUNT * share) / toxic_size) - F.log((clean + PRIOR_COUNT * (1 - share)) / clean_size)
+    toxic_rate, clean_rate = (toxic + PRIOR_COUNT * share) / share, (clean + PRIOR_COUNT * (1 - share)) / (1 - share)
+    log_odds = F.log(toxic_rate / clean_rate)
     evidence = sum(
         F.when(count > 0, count * F.log(count / ((clean + toxic) * expected))).otherwise(0.0)
         for count, expected in ((toxic, share), (clean, 1 - share))

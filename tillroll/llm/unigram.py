@@ -43,7 +43,8 @@ def count_words(docs: DataFrame, broadcast_words: int = 300_000) -> WordCounts:
         distinct=F.count("*"),
         texts=F.sum(F.when(F.col("word") == _END, F.col("count"))),
     )
-    return WordCounts(table, _least_frequent_count(table, broadcast_words), **{name: figure or 0 for name, figure in found.items()})
+    totals = {name: figure or 0 for name, figure in found.items()}
+    return WordCounts(table, _least_frequent_count(table, broadcast_words), **totals)
 
 
 def look_up_words(docs: DataFrame, counts: WordCounts, *kept: Column) -> DataFrame:
@@ -51,7 +52,8 @@ def look_up_words(docs: DataFrame, counts: WordCounts, *kept: Column) -> DataFra
     spark = docs.sparkSession
     frequent = counts.table.where(F.col("count") >= counts.frequent_from).toArrow().combine_chunks()
     shared = spark.sparkContext.broadcast(frequent)
-    words = text_function(spark, "count long, gain double, rare array<string>", lambda texts: _look_up(texts, shared.value))
+    returns = "count long, gain double, rare array<string>"
+    words = text_function(spark, returns, lambda texts: _look_up(texts, shared.value))
     rows = docs.select("doc_id", *kept, words.alias("words"))
     return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
 
@@ -59,12 +61,13 @@ def look_up_words(docs: DataFrame, counts: WordCounts, *kept: Column) -> DataFra
 def with_base_scores(rows: DataFrame, counts: WordCounts) -> DataFrame:
     """Add ``n_tokens``, ``n_known`` and ``base_score`` to the rows of ``look_up_words``.
 
-    The score is the sum over tokens of log10((c + 0.1) / (N + 0.1 * (V + 1))), for a token counted c times among N, of V
-    distinct ones. A token is known if c > 0. An empty or null text has just its end.
+    The score is the sum over tokens of log10((c + 0.1) / (N + 0.1 * (V + 1))), for a token counted c times among N,
+    of V distinct ones. A token is known if c > 0. An empty or null text has just its end.
     """
     rare_words = rows.select("row", F.explode("words.rare").alias("word")).hint("merge")
     found = rare_words.join(counts.table.where(F.col("count") < counts.frequent_from), "word").groupBy("row")
-    rare = found.agg(F.count("*").alias("rare_known"), F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("rare_gain"))
+    gain = F.log10(1 + F.col("count") / SMOOTHING)
+    rare = found.agg(F.count("*").alias("rare_known"), F.sum(gain).alias("rare_gain"))
 
     # Every token scores as an unknown one would, plus the gain of its count.
     unknown = math.log10(SMOOTHING / (counts.tokens + SMOOTHING * (counts.distinct + 1)))
