@@ -4,6 +4,7 @@ Each stage takes the documents that the one before has kept, and the folder with
 last return the columns that they were given.
 """
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import decontamination, jaccard, packing, surrogates, toxicity
 from tillroll.llm.subwords import Subwords
 from tillroll.llm.tables import in_fold, read_corpus_table, training_labels
+from tillroll.session import get_spark
 from tillroll.sources import scratch
 
 
@@ -59,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         before, docs = docs, scratch.result_only(spark, partial(stage, spark, docs, sf_dir))
         scratch.release(before)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the training sequences, as Parquet")
+    options = parser.parse_args()
+    packing.assemble_sequences(run(get_spark(), options.data_dir)).write.parquet(options.output)
