@@ -12,16 +12,23 @@ from tillroll.schema import MODEL_SCHEMAS
 from tillroll.sources.snapshots import Snapshot
 from tillroll.streaming import activity, alerts, intake, keyed
 
+# Vectored reads would bypass the file system's counter, and a large buffer would add its size to every page.
+COUNTED_READS = {
+    "parquet.hadoop.vectored.io.enabled": "false",
+    "io.file.buffer.size": "512",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def shop_of(spark, first: int, end: int) -> Model:
-    """Made-up invoices, ten minutes apart, each with a customer and a product of its own."""
+    """Made-up invoices, an hour apart, each with a customer and a product of its own."""
     noise, number = F.xxhash64("id"), F.format_string("%07d-%x", "id", F.xxhash64("id"))
     rows = spark.range(first, end, numPartitions=2).select(
         *(number.alias(name) for name in ("invoice_no", "stock_code", "description")),
         *(F.col("id").alias(name) for name in ("customer_id", "invoice_line_id")),
         *((1 + F.pmod(noise, F.lit(10**6))).alias(name) for name in ("unit_price", "unit_price_avg", "line_revenue")),
         *(F.lit(1).alias(name) for name in ("quantity", "is_product")),
-        F.expr("timestamp_ntz '2020-01-01' + make_dt_interval(0, 0, 10 * int(id))").alias("invoice_date"),
+        F.expr("timestamp_ntz '2020-01-01' + make_dt_interval(0, int(id))").alias("invoice_date"),
         F.lit(0).alias("is_cancelled"),
         F.hex(noise).alias("country"),
     )
@@ -42,8 +49,7 @@ def bytes_read(spark) -> int:
     ],
 )
 def test_a_batch_reads_little_more_of_a_twentyfold_history(spark, configure, tmp_path, step, streamed, needs_model):
-    # Vectored reads would bypass the file system's counter.
-    configure({"parquet.hadoop.vectored.io.enabled": "false", "spark.sql.shuffle.partitions": "2"})
+    configure({**COUNTED_READS, "spark.sql.shuffle.partitions": "2"})
     costs = []
     for size in (5_000, 100_000):
         snapshot = Snapshot.latest(spark, str(tmp_path / str(size)))
@@ -51,9 +57,9 @@ def test_a_batch_reads_little_more_of_a_twentyfold_history(spark, configure, tmp
         apply(streamed(shop_of(spark, 0, size)))
         snapshot.publish()
         before = bytes_read(spark)
-        apply(streamed(shop_of(spark, size // 2 - 2, size // 2 + 2)).union(streamed(shop_of(spark, size, size + 4))))
+        apply(streamed(shop_of(spark, 300, 304)).union(streamed(shop_of(spark, size, size + 4))))
         costs.append(bytes_read(spark) - before)
-    assert 0 < costs[1] < 3 * costs[0]
+    assert 0 < costs[1] < 2 * costs[0]
 
 
 def test_many_keys_are_passed_on_as_ranges(spark, monkeypatch):

@@ -3,13 +3,14 @@
 Invoices may arrive in any order; a late one takes its place by date and can undo what was found before.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.clock import (
     DAY,
     MINUTE,
     clock_time,
+    day_of,
     elapsed_minutes,
     plus_seconds,
     seconds_between,
@@ -36,6 +37,16 @@ def _time_span(invoices: DataFrame) -> tuple[str | None, str | None]:
     return invoices.agg(F.min("invoice_date").cast("string"), F.max("invoice_date").cast("string")).first()
 
 
+def _append_by_day(snapshot: Snapshot, table: str, rows: DataFrame, time: str) -> DataFrame:
+    """Append rows for ``_read_between``. Spark can skip Parquet pages by a date, but not by a time without a zone."""
+    return append_in_order(snapshot, table, rows.withColumn("day", day_of(time)), "day", "customer_id").drop("day")
+
+
+def _read_between(snapshot: Snapshot, table: str, time: str, start: Column, end: Column) -> DataFrame:
+    days = snapshot.read(table).where(F.col("day").between(day_of(start), day_of(end)))
+    return days.where(F.col(time).between(start, end)).drop("day")
+
+
 def extend_spells(spells: DataFrame | None, orders: DataFrame, gap: int) -> DataFrame:
     """Add orders to spells: runs of a customer's orders that are each at most ``gap`` seconds apart.
 
@@ -86,12 +97,12 @@ def track_lapses(batch: DataFrame, snapshot: Snapshot, days: int = 90) -> None:
 
     stored_spells = stored_lapses = None
     if ACTIVE_SPELLS.log in snapshot:
-        due = F.col("last_order_date").between(*(plus_seconds(clock_time(time), -gap) for time in (before, present)))
-        run_out = snapshot.read("spell_ends").where(due)
+        due = (plus_seconds(clock_time(time), -gap) for time in (before, present))
+        run_out = _read_between(snapshot, "spell_ends", "last_order_date", *due)
         customers = materialize(stack([orders, run_out]).select("customer_id").distinct())
         stored_spells, stored_lapses = ACTIVE_SPELLS.read(snapshot, customers), LAPSES.read(snapshot, customers)
     spells = ACTIVE_SPELLS.upsert(snapshot, extend_spells(stored_spells, orders, gap), instead_of=stored_spells)
-    append_in_order(snapshot, "spell_ends", spells.select("last_order_date", "customer_id"), "last_order_date")
+    _append_by_day(snapshot, "spell_ends", spells.select("customer_id", "last_order_date"), "last_order_date")
 
     comeback = F.lead("first_order_date").over(Window.partitionBy("customer_id").orderBy("first_order_date"))
     endings = spells.select(
@@ -110,13 +121,11 @@ def track_quick_cancellations(batch: DataFrame, snapshot: Snapshot, minutes: int
     two slots' worth of minutes, not all of its customer's orders.
     """
     reach, lookup = minutes * MINUTE, ["customer_id", "slot"]
-    order_times = _orders(batch).groupBy("customer_id", F.col("invoice_date").alias("order_date"))
-    added = snapshot.append_all(
-        {
-            "order_times": order_times.agg(F.max("invoice_no").alias("order_no"), F.count("*").alias("orders")),
-            "cancellations": without_guests(batch).where(F.col("is_cancelled") == 1),
-        }
-    )
+    by_minute = _orders(batch).groupBy("customer_id", F.col("invoice_date").alias("order_date"))
+    order_times = by_minute.agg(F.max("invoice_no").alias("order_no"), F.count("*").alias("orders"))
+    cancelled = without_guests(batch).where(F.col("is_cancelled") == 1)
+    orders = _append_by_day(snapshot, "order_times", order_times, "order_date")
+    cancellations = _append_by_day(snapshot, "cancellations", cancelled, "invoice_date")
 
     def slots_of_orders(rows: DataFrame) -> DataFrame:
         return rows.withColumn("slot", time_slot("order_date", reach))
@@ -125,15 +134,14 @@ def track_quick_cancellations(batch: DataFrame, snapshot: Snapshot, minutes: int
         slot = time_slot("invoice_date", reach)
         return rows.withColumn("slot", F.explode(F.array(slot - 1, slot)))
 
-    cancellations, orders = added["cancellations"], added["order_times"]
     if QUICK_CANCELLATIONS.log in snapshot:
         earliest, latest = map(clock_time, _time_span(batch))
         end = plus_seconds(latest, reach)
-        waiting = snapshot.read("cancellations").where(F.col("invoice_date").between(earliest, end))
+        waiting = _read_between(snapshot, "cancellations", "invoice_date", earliest, end)
         new_slots = slots_of_orders(orders).select(*lookup).distinct()
         affected = join_summary(slots_to_search(waiting), new_slots, lookup, "left_semi").drop("slot")
         cancellations = stack([cancellations, affected]).distinct()
-        orders = snapshot.read("order_times").where(F.col("order_date").between(plus_seconds(earliest, -reach), end))
+        orders = _read_between(snapshot, "order_times", "order_date", plus_seconds(earliest, -reach), end)
 
     matches = (
         slots_to_search(cancellations)

@@ -11,7 +11,7 @@ from tillroll.schema import MODEL_SCHEMAS
 from tillroll.session import run_together
 from tillroll.sources.scratch import materialize, materialize_measured
 from tillroll.sources.snapshots import Snapshot
-from tillroll.streaming.keyed import KeyedTable
+from tillroll.streaming.keyed import SMALL_PAGES, KeyedTable
 
 CUSTOMERS = KeyedTable("customers", ("customer_id",))
 PRODUCTS = KeyedTable("products", ("stock_code",))
@@ -32,7 +32,7 @@ def take_arrivals(batch: DataFrame, snapshot: Snapshot) -> DataFrame:
         rows = rows.join(earlier.select("raw", F.lit(False).alias("is_new")), "raw", "left").fillna(True, "is_new")
     else:
         rows = rows.withColumn("is_new", F.lit(True))
-    return snapshot.append("arrivals", rows.sortWithinPartitions("invoice_date"))
+    return snapshot.append("arrivals", rows.sortWithinPartitions("invoice_date"), SMALL_PAGES)
 
 
 def new_lines(arrivals: DataFrame) -> DataFrame:

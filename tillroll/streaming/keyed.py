@@ -20,15 +20,18 @@ from tillroll.sources.snapshots import Snapshot
 FOLD_EVERY = 8
 
 # A scan is given up to so many keys one by one, and any more as so many ranges.
-MAX_LISTED_KEYS = 1000
+MAX_LISTED_KEYS = 250
 _KEY_RANGES = 32
+# Of a longer list than this, Parquet only looks at the lowest and highest key.
+_KEYS_PER_LIST = 10
 
-_SMALL_PAGES = {"parquet.page.row.count.limit": "1000", "parquet.dictionary.page.size": "16384"}
+# Parquet skips whole pages, and reads the dictionary of any column chunk that it doesn't skip.
+SMALL_PAGES = {"parquet.page.row.count.limit": "1000", "parquet.dictionary.page.size": "16384"}
 
 
 def append_in_order(snapshot: Snapshot, table: str, rows: DataFrame, *keys: str) -> DataFrame:
     """``Snapshot.append`` for rows that will be looked up by the first of these keys."""
-    return snapshot.append(table, rows.orderBy(*keys), _SMALL_PAGES)
+    return snapshot.append(table, rows.orderBy(*keys), SMALL_PAGES)
 
 
 def near_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -36,7 +39,8 @@ def near_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     keys = wanted.select(key).distinct()
     listed = [value for (value,) in keys.limit(MAX_LISTED_KEYS + 1).collect()]
     if len(listed) <= MAX_LISTED_KEYS:
-        return table.where(F.col(key).isin(listed))
+        lists = (listed[at : at + _KEYS_PER_LIST] for at in range(0, len(listed), _KEYS_PER_LIST))
+        return table.where(reduce(or_, map(F.col(key).isin, lists), F.lit(False)))
     ranges = keys.repartitionByRange(_KEY_RANGES, key).groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key))
     return table.where(reduce(or_, (F.col(key).between(low, high) for _, low, high in ranges.collect())))
 
