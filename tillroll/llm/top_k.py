@@ -69,7 +69,7 @@ def exact_top_k(
     k: int = 10,
     scale: int = 1024,
     shard_vectors: int = 16_384,
-    batch_queries: int = 2_048,
+    batch_queries: int = 16_384,
 ) -> DataFrame:
     """Each query's ``k`` best vectors, or all if there are fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
