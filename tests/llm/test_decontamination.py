@@ -59,6 +59,17 @@ def test_odd_documents_pass_unchanged_and_a_leak_at_the_end_of_a_long_one_is_fou
     assert_same_rows(decontamination.drop_contaminated(docs, benchmark(spark)), clean)
 
 
+def test_an_instruction_that_many_items_share_is_no_leak_but_their_common_template_is(spark):
+    instruction = "read the question with care and answer it in as few words as you can without giving any reasons"
+    asked = [f"{instruction} {corpus.prose(seed, 10)}" for seed in range(30)]
+    varied = [WALK.format(a="Tom", b="Ann", x=100 + number, y=5, unit="miles") for number in range(30)]
+    texts = [f"{instruction} please", asked[7], WALK.format(a="Al", b="Bo", x=1, y=2, unit="km")]
+    leaks = decontamination.mark_contaminated(
+        corpus.documents(spark, enumerate(texts)), benchmark(spark, enumerate(asked + varied))
+    )
+    assert_same_rows(leaks.select("doc_id", "n_items", "item_id"), [(0, 0, None), (1, 1, 7), (2, 30, 30)])
+
+
 def test_empty_tables_have_no_leaks(spark):
     docs = corpus.documents(spark, [(1, ITEM), (2, None)])
     clean = [(number, False, 0, None, 0.0, 0) for number in (1, 2)]

@@ -8,10 +8,10 @@ document must repeat one, and where the item has different values so must the do
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.combine import broadcast_if_few
+from tillroll.operators.combine import broadcast_if_few, join_summary
 from tillroll.sources.scratch import materialize_measured
 
 # English numbers that are written out.
@@ -51,6 +51,9 @@ class Matching:
     Windows have ``window`` tokens; a shorter item is one window, and one below ``min_literals`` tokens is too short to
     tell from chance. A window with fewer literal words than that must match with its very values. A text holds an
     item if consistent alignments cover ``min_tokens`` of its tokens, or the share ``min_coverage`` of them.
+
+    Wording that over ``max_sharing`` items have, such as an instruction, is no sign of any of them and isn't counted as
+    part of them. That only goes for an item that has rarer wording too, so a copy of a whole item is always found.
     """
 
     window: int = 8
@@ -58,6 +61,7 @@ class Matching:
     min_consistency: float = 0.8
     min_tokens: int = 13
     min_coverage: float = 0.6
+    max_sharing: int = 20
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -66,22 +70,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     ``matched_tokens`` and ``coverage`` say how much of the item is there, and ``changed_slots`` how many of its values
     were replaced. Items with the same text count as the one with the lowest id, and those without a text not at all.
     """
-    items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    # An item is indexed in lower case too, where it has no names, so that a copy in any letter case is found.
-    both_cases = F.explode(F.array("text", F.lower("text"))).alias("text")
-    spellings = items.select("item_id", _text_id().alias("item"), both_cases)
-    width = F.least(F.size("values"), F.lit(matching.window))
-    templates, found = materialize_measured(
-        _templates(spellings, "item_id", "item").where(width >= matching.min_literals), widths=F.collect_set(width)
-    )
-    indexed = _windows(templates.withColumns({"width": width, "item_tokens": F.size("values")})).select(
-        *("item_id", "item", "item_tokens", F.col("at").alias("item_at")),
-        *(_window_of("kinds").alias("kinds"), _window_of("values").alias("item_values")),
-        F.explode(F.array_distinct(F.array(_window_key(matching), F.xxhash64(_window_of("values"))))).alias("key"),
-    )
-
-    widths = F.explode(F.lit(sorted(found["widths"])).cast("array<int>"))
-    windows = _windows(_templates(docs, _text_id()).withColumn("width", widths))
+    indexed, widths = _index(benchmark, matching)
+    windows = _windows(_templates(docs, _text_id()).withColumn("width", F.explode(F.lit(widths).cast("array<int>"))))
     keyed = windows.select("text_id", "at", _window_key(matching).alias("key"), _window_of("values").alias("values"))
     matches = keyed.join(broadcast_if_few(indexed, _BROADCAST_WINDOWS), "key")
     return _leaks_among(_consistent_alignments(matches, matching), matching)
@@ -107,6 +97,30 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return docs.select(_text_id(), F.struct("*").alias("doc")).join(leaked, "text_id", "left_anti").select("doc.*")
 
 
+def _index(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, list[int]]:
+    """The items' windows under their ``key``, with their places, kinds and values, and the widths that they have."""
+    items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
+    # An item is indexed in lower case too, where it has no names, so that a copy in any letter case is found.
+    both_cases = F.posexplode(F.array("text", F.lower("text"))).alias("spelling", "text")
+    templates = _templates(items.select("item_id", _text_id().alias("item"), both_cases), "item_id", "item", "spelling")
+    width = F.least(F.size("values"), F.lit(matching.window))
+    windows, found = materialize_measured(
+        _windows(templates.withColumn("width", F.when(width >= matching.min_literals, width))).select(
+            *("item_id", "item", "spelling", F.col("at").alias("item_at"), _window_key(matching).alias("key")),
+            *(_window_of("kinds").alias("kinds"), _window_of("values").alias("item_values")),
+        ),
+        widths=F.collect_set(F.size("kinds")),
+    )
+
+    counted = join_summary(windows, windows.groupBy("key").agg(F.count_distinct("item").alias("sharing")), "key")
+    rarest = F.min("sharing").over(Window.partitionBy("item", "spelling"))
+    telling = counted.withColumn("limit", F.greatest(rarest, F.lit(matching.max_sharing))).where("sharing <= `limit`")
+    sizes = telling.groupBy("item").agg(F.size(_union_of(_item_places())).alias("item_tokens"))
+    keys = F.explode(F.array_distinct(F.array("key", F.xxhash64("item_values")))).alias("key")
+    details = ["item_id", "item", "item_tokens", "item_at", "kinds", "item_values"]
+    return telling.join(sizes, "item").select(keys, *details), sorted(found["widths"])
+
+
 def _text_id() -> Column:
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("text_id")
 
@@ -150,17 +164,20 @@ def _window_key(matching: Matching) -> Column:
     return F.xxhash64(F.when(literals >= matching.min_literals, _window_of("template")).otherwise(_window_of("values")))
 
 
+def _item_places() -> Column:
+    return F.sequence("item_at", F.col("item_at") + F.size("kinds") - 1)
+
+
 def _union_of(arrays: Column | str) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
 def _consistent_alignments(matches: DataFrame, matching: Matching) -> DataFrame:
     """Each alignment's ``places`` in the item and its distinct ``slots``. Neither is longer than the item."""
-    places = F.sequence("item_at", F.col("item_at") + F.size("kinds") - 1)
     slots = F.filter(F.arrays_zip("kinds", "item_values", "values"), lambda slot: slot["kinds"] != _LITERAL)
     shift = (F.col("at") - F.col("item_at")).alias("shift")
     alignments = matches.groupBy("text_id", "item_id", "item", "item_tokens", shift).agg(
-        _union_of(places).alias("places"), _union_of(slots).alias("slots")
+        _union_of(_item_places()).alias("places"), _union_of(slots).alias("slots")
     )
     # If values correspond one to one, each side has as many of them as there are distinct pairs.
     fewest_values = F.least(*(F.size(F.array_distinct(f"slots.{side}")) for side in ("item_values", "values")))
