@@ -111,7 +111,8 @@ def fit_toxicity(
     with scratch.scope():
         examples = labelled_examples(docs, labels, max_examples).withColumn("fold", F.pmod("draw", F.lit(_FOLDS)))
         examples, found = scratch.materialize_measured(examples, count=F.count("*"))
-        *by_fold, lexicon = _learn_lexicons(examples, math.log(found["count"] + 2), max_terms)
+        # More examples have more rare terms that could look telling by chance, so the bar rises with their number.
+        *by_fold, lexicon = _learn_lexicons(examples, math.log(2 + found["count"] / 6), max_terms)
         scan = partial(_scan_examples, by_fold=by_fold)
         scanned = map_batches(examples, "draw long, label int, words long, scores array<double>", scan).toArrow()
 
