@@ -4,6 +4,7 @@ import math
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,8 @@ from tests.compare import assert_same_rows
 from tests.llm import corpus
 from tillroll.llm import attention, language_model, queries, unigram
 from tillroll.llm.attention import AttentionModel, Learner
-from tillroll.llm.texts import bounds_of
+from tillroll.llm.texts import Words, bounds_of, from_words
+from tillroll.llm.word_pieces import WordPieces, encode_words
 
 END = 39
 
@@ -23,6 +25,11 @@ def model():
     return replace(blank, weights=draw.normal(0, 0.5, blank.weights.shape))
 
 
+@pytest.fixture(scope="module")
+def pieces():
+    return WordPieces.load()
+
+
 def block(*texts) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(texts).astype(int), bounds_of(list(map(len, texts)))
 
@@ -40,6 +47,14 @@ def token_by_token(model: AttentionModel, ids: list[int]) -> float:
     return total
 
 
+def test_the_ids_spell_out_every_word_and_then_the_end(pieces):
+    texts = [text or "" for _, text in corpus.odd_rows()] + ["It's <|endoftext|> 12,5\x85%"]
+    for text, packed in zip(texts, encode_words(Words.of(pa.array(texts)), pieces.spellings).to_pylist(), strict=True):
+        *ids, last = np.frombuffer(packed, "<u2")
+        words = b"".join(b" " + word for word in text.encode().split())
+        assert b"".join(pieces.spellings[piece] for piece in ids) == words and last == pieces.end_id
+
+
 def test_batched_windows_score_each_token_once_from_earlier_tokens_of_its_own_text(model, monkeypatch):
     monkeypatch.setattr(attention, "_BATCH_TOKENS", 12)
     texts = [[*np.random.default_rng(size).integers(0, END, size), END] for size in (0, 3, 4, 30, 0, 7)]
@@ -92,10 +107,10 @@ def test_words_that_are_not_broadcast_score_the_same(spark, small_dir, broadcast
     assert_same_rows(scored.select("doc_id", "n_tokens", "n_known", "base_score"), figures)
 
 
-def test_training_over_several_tasks_improves_held_out_texts(spark, medium_dir, subwords):
+def test_training_over_several_tasks_improves_held_out_texts(spark, medium_dir, pieces):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
-    encoded = docs.select("doc_id", language_model.subword_ids(spark, subwords).alias("ids")).repartition(2).cache()
-    trained = language_model.train_attention(encoded.where("doc_id >= 100"), subwords)
+    encoded = docs.select("doc_id", from_words(spark, ids=pieces.ids(spark))["ids"].alias("ids")).repartition(2).cache()
+    trained = language_model.train_attention(encoded.where("doc_id >= 100"), pieces)
     by_counts = replace(trained, weights=np.zeros_like(trained.weights))
     totals = (F.sum(language_model.log10_probability(spark, model)) for model in (trained, by_counts))
     after, before = encoded.where("doc_id < 100").agg(*totals).first()
@@ -103,17 +118,17 @@ def test_training_over_several_tasks_improves_held_out_texts(spark, medium_dir,
     assert after > 0.97 * before
 
 
-def test_odd_documents_are_scored(spark, subwords):
+def test_odd_documents_are_scored(spark, pieces):
     rows = [*corpus.odd_rows(), (1, "one  two"), (2, "\nONE two ")]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
-    scored = language_model.score_corpus(docs, F.col("doc_id") < 9000, subwords).collect()
+    scored = language_model.score_corpus(docs, F.col("doc_id") < 9000, pieces).collect()
     by_id = {row.doc_id: row[1:] for row in scored}
     assert len(scored) == len(rows) and all(-math.inf < row.score < 0 for row in scored)
     assert by_id[9000] == pytest.approx(by_id[9002]) and by_id[9000][:3] == (False, 1, 1)
     assert by_id[1] == pytest.approx(by_id[2]) and by_id[None][0] is False
 
 
-def test_without_training_texts_all_ids_are_equally_likely(spark, subwords):
-    (row,) = language_model.score_corpus(corpus.documents(spark, [(1, "the")]), F.lit(True), subwords).collect()
-    assert row == pytest.approx((1, True, 2, 0, 0, 0.0, -2 * math.log10(subwords.size + 1)), rel=1e-5)
-    assert language_model.score_corpus(corpus.documents(spark, []), F.lit(False), subwords).isEmpty()
+def test_without_training_texts_all_ids_are_equally_likely(spark, pieces):
+    (row,) = language_model.score_corpus(corpus.documents(spark, [(1, "the")]), F.lit(True), pieces).collect()
+    assert row == pytest.approx((1, True, 2, 0, 0, 0.0, -2 * math.log10(pieces.end_id + 1)), rel=1e-5)
+    assert language_model.score_corpus(corpus.documents(spark, []), F.lit(False), pieces).isEmpty()

@@ -10,15 +10,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.hashing import uniform
 from tillroll.llm import unigram
 from tillroll.llm.attention import AttentionModel, Learner
-from tillroll.llm.subwords import Subwords
-from tillroll.llm.texts import binary_values, blocks, bounds_of, is_not_space, map_batches, run_sums, text_bytes
+from tillroll.llm.texts import blocks, map_batches, text_bytes
+from tillroll.llm.word_pieces import WordPieces, id_type
 from tillroll.sources.shipping import ship_package
 
 
@@ -32,7 +31,7 @@ class Training:
     seed: int = 0
 
 
-def score_corpus(docs: DataFrame, held_out: Column, subwords: Subwords, training: Training = Training()) -> DataFrame:
+def score_corpus(docs: DataFrame, held_out: Column, pieces: WordPieces, training: Training = Training()) -> DataFrame:
     """Learn from the documents that aren't ``held_out``, and score them all.
 
     Each row has its ``doc_id``, ``held_out``, the attention model's log10 probability as ``score``, and the figures of
@@ -41,28 +40,22 @@ def score_corpus(docs: DataFrame, held_out: Column, subwords: Subwords, training
     """
     spark, held_out = docs.sparkSession, F.coalesce(held_out, F.lit(False))
     counts = unigram.count_words(docs.where(~held_out))
-    rows = unigram.look_up_words(docs, counts, held_out.alias("held_out"), subword_ids(spark, subwords).alias("ids"))
-    model = train_attention(rows.where(~F.col("held_out")), subwords, training)
+    rows = unigram.look_up_words(docs, counts, held_out.alias("held_out"), ids=pieces.ids(spark))
+    model = train_attention(rows.where(~F.col("held_out")), pieces, training)
     scored = unigram.with_base_scores(rows.withColumn("score", log10_probability(spark, model)).drop("ids"), counts)
     train_tokens = F.lit(counts.tokens).cast("long").alias("train_tokens")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
-def subword_ids(spark: SparkSession, subwords: Subwords) -> Column:
-    """The column ``text`` as the model reads it: the ids of its words, with A to Z in lower case, and of one end."""
-    return subwords.ids(spark, subwords.size, _id_type(subwords.size), _spaced_words)
-
-
-def train_attention(encoded: DataFrame, subwords: Subwords, training: Training = Training()) -> AttentionModel:
-    """Learn from every token of the column ``ids``, made by ``subword_ids``. It is read once per round, so store it.
+def train_attention(encoded: DataFrame, pieces: WordPieces, training: Training = Training()) -> AttentionModel:
+    """Learn from every token of the column ``ids`` of these ``pieces``. It is read once per round, so store it.
 
     Without any text, all ids are equally likely.
     """
     ship_package(encoded.sparkSession)
     encoded = encoded.select("ids")
-    model = AttentionModel.untrained(
-        _count_ids(encoded, subwords.size), subwords.size, training.width, training.stride, training.seed
-    )
+    counts = _count_ids(encoded, pieces.end_id)
+    model = AttentionModel.untrained(counts, pieces.end_id, training.width, training.stride, training.seed)
     ends = np.cumsum([0, *(share for share, _ in training.rounds)]).tolist()
     draw = ends[-1] * uniform(training.seed, "round", "ids")
     for start, end, (_, rate) in zip(ends, ends[1:], training.rounds):
@@ -82,24 +75,11 @@ def log10_probability(spark: SparkSession, model: AttentionModel) -> Column:
     return F.arrow_udf(score, "double")("ids")
 
 
-def _id_type(end_id: int) -> str:
-    return "<u2" if end_id < 2**16 else "<u4"
-
-
-def _spaced_words(texts: pa.Array) -> pa.Array:
-    """Each word in lower case after one space."""
-    content, bounds = text_bytes(pc.binary_join_element_wise(" ", pc.ascii_lower(texts).cast(pa.string()), ""))
-    in_word = is_not_space(content)
-    kept = in_word | np.append(in_word[1:], False)
-    spaced = np.where(in_word, content, np.uint8(0x20))[kept]
-    return binary_values(spaced, bounds_of(run_sums(kept, bounds))).view(pa.string())
-
-
 def _unpacked(encoded: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Block by block, the ids of all texts and each text's bounds among them."""
     for rows in blocks(encoded):
         content, bounds = text_bytes(encoded[rows])
-        ids = content.view(_id_type(end_id))
+        ids = content.view(id_type(end_id))
         yield ids, bounds // ids.itemsize
 
 

@@ -17,6 +17,7 @@ from tillroll.llm import (
 )
 from tillroll.llm.subwords import Subwords
 from tillroll.llm.tables import in_fold, read_corpus_table, training_labels
+from tillroll.llm.word_pieces import WordPieces
 
 # Verdict, host and path of the rules that pages are judged by.
 URL_RULES = (
@@ -88,7 +89,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log-probability by an attention model and by word counts, both learned from nine tenths."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return language_model.score_corpus(docs, in_fold(10, 0), Subwords.load())
+    return language_model.score_corpus(docs, in_fold(10, 0), WordPieces.load())
 
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:

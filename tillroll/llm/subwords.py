@@ -6,7 +6,6 @@ pattern is sure to split, and each distinct *fragment* be encoded once, with exa
 
 import json
 import os
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -29,10 +28,9 @@ _FRAGMENTS_PER_CALL = 2048
 
 @dataclass(frozen=True)
 class Subwords:
-    """A tokenizer's definition, which travels to the executors, and the number of its ids."""
+    """A tokenizer's definition, which travels to the executors."""
 
     definition: str
-    size: int
 
     @classmethod
     def load(cls, path: str | None = None) -> "Subwords":
@@ -43,25 +41,15 @@ class Subwords:
         by_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
         if parts["normalizer"] or not by_pattern or splitter["add_prefix_space"]:
             raise ValueError("The tokenizer must be byte-level, with no normalizer and no added prefix space.")
-        ids = [*parts["model"]["vocab"].values(), *(token["id"] for token in parts["added_tokens"])]
-        return cls(definition, max(ids) + 1)
-
-    def ids(
-        self,
-        spark: SparkSession,
-        end_id: int,
-        dtype: str = "<u4",
-        prepare: Callable[[pa.Array], pa.Array] | None = None,
-    ) -> Column:
-        """The ids of the column ``text`` and then ``end_id``, packed as ``dtype`` into one binary value.
-
-        ``prepare`` may rewrite each block of texts first.
-        """
+        return cls(definition)
+
+    def ids(self, spark: SparkSession, end_id: int) -> Column:
+        """The ids of the column ``text`` and then ``end_id``, as one binary value of little-endian 32-bit numbers."""
         definition = spark.sparkContext.broadcast(self.definition)
 
         def encode(texts: pa.Array) -> pa.Array:
-            ids, bounds = _encoder(definition.value).encode(prepare(texts) if prepare else texts)
-            return binary_values(np.insert(ids, bounds[1:], end_id).astype(dtype), bounds + np.arange(len(bounds)))
+            ids, bounds = _encoder(definition.value).encode(texts)
+            return binary_values(np.insert(ids, bounds[1:], end_id).astype("<u4"), bounds + np.arange(len(bounds)))
 
         return text_function(spark, "binary", encode)
 

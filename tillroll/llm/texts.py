@@ -158,6 +158,24 @@ class Words:
         return hashes[np.arange(bounds[-1]) + np.repeat(shifts, np.diff(bounds))], bounds
 
 
+@dataclass(frozen=True)
+class WordFunction:
+    """A value of type ``returns`` that ``compute`` derives for each text from its words, with A to Z in lower case."""
+
+    returns: str
+    compute: Callable[[Words], pa.Array]
+
+
+def from_words(spark: SparkSession, **functions: WordFunction) -> Column:
+    """A struct of the named values for the column ``text``, which is split into words once for all of them."""
+
+    def compute(texts: pa.Array) -> pa.Array:
+        words = Words.of(pc.ascii_lower(texts))
+        return pa.StructArray.from_arrays([function.compute(words) for function in functions.values()], list(functions))
+
+    return text_function(spark, ", ".join(f"{name} {functions[name].returns}" for name in functions), compute)
+
+
 def scrambled(hashes: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit values."""
     mixed = hashes * np.uint64(0x9E3779B97F4A7C15)

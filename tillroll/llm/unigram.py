@@ -14,13 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.texts import Words, blocks, lists, map_batches, run_sums, text_function, whole_text
+from tillroll.llm.texts import WordFunction, Words, blocks, from_words, lists, map_batches, run_sums, whole_text
 from tillroll.sources.scratch import materialize, materialize_measured
 
 SMOOTHING = 0.1
 
 # No word is empty, so the empty one stands for the end of a text.
 _END = ""
+_LOOKED_UP = "struct<count: long, gain: double, rare: array<string>>"
 
 
 @dataclass(frozen=True)
@@ -47,15 +48,14 @@ def count_words(docs: DataFrame, broadcast_words: int = 300_000) -> WordCounts:
     return WordCounts(table, _least_frequent_count(table, broadcast_words), **totals)
 
 
-def look_up_words(docs: DataFrame, counts: WordCounts, *kept: Column) -> DataFrame:
-    """Store each text's ``doc_id``, any ``kept`` columns, and as ``words`` what ``with_base_scores`` needs of it."""
+def look_up_words(docs: DataFrame, counts: WordCounts, *kept: Column, **further: WordFunction) -> DataFrame:
+    """Store what ``with_base_scores`` needs of each text, its ``doc_id``, and any ``kept`` or ``further`` values."""
     spark = docs.sparkSession
     frequent = counts.table.where(F.col("count") >= counts.frequent_from).toArrow().combine_chunks()
     shared = spark.sparkContext.broadcast(frequent)
-    returns = "count long, gain double, rare array<string>"
-    words = text_function(spark, returns, lambda texts: _look_up(texts, shared.value))
-    rows = docs.select("doc_id", *kept, words.alias("words"))
-    return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    look_up = WordFunction(_LOOKED_UP, lambda words: _look_up(words, shared.value))
+    rows = docs.select("doc_id", *kept, from_words(spark, words=look_up, **further).alias("found"))
+    return materialize(rows.select("*", "found.*", F.monotonically_increasing_id().alias("row")).drop("found"))
 
 
 def with_base_scores(rows: DataFrame, counts: WordCounts) -> DataFrame:
@@ -98,8 +98,7 @@ def _least_frequent_count(counts: DataFrame, max_words: int) -> int:
     return 1
 
 
-def _look_up(texts: pa.Array, frequent: pa.Table) -> pa.Array:
-    words = Words.of(pc.ascii_lower(texts))
+def _look_up(words: Words, frequent: pa.Table) -> pa.Array:
     places = pc.index_in(frequent["word"], words.distinct).fill_null(-1).to_numpy()
     counts = np.zeros(len(words.distinct))
     counts[places[places >= 0]] = frequent["count"].to_numpy()[places >= 0]
