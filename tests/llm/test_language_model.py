@@ -15,13 +15,13 @@ from tillroll.llm.attention import AttentionModel, Learner
 from tillroll.llm.texts import Words, bounds_of, from_words
 from tillroll.llm.word_pieces import WordPieces, encode_words
 
-END = 39
+END = 399
 
 
 @pytest.fixture
 def model():
     draw = np.random.default_rng(0)
-    blank = AttentionModel.untrained(draw.integers(0, 50, END + 1), END, width=6, stride=4)
+    blank = AttentionModel.untrained(draw.integers(0, 50, END + 1), draw.permutation(END + 1), 6, stride=4, seed=0)
     return replace(blank, weights=draw.normal(0, 0.5, blank.weights.shape))
 
 
@@ -42,8 +42,10 @@ def token_by_token(model: AttentionModel, ids: list[int]) -> float:
         seen = embeddings[[END, *ids][window_start : place + 1]]
         weights = np.exp(seen @ (seen[-1] @ to_query) / len(to_query) + by_distance[: len(seen)][::-1])
         hidden = np.tanh(seen[-1] + weights / weights.sum() @ seen @ to_value)
-        for odds, digit in zip(np.exp(to_logits @ hidden + model.priors[target]).reshape(-1, 16), model.digits[target]):
-            total += math.log(odds[digit] / odds.sum())
+        own_class = model.classes[target]
+        by_digit = np.exp(to_logits @ hidden + model.priors[own_class]).reshape(2, 16)
+        total += sum(math.log(odds[digit] / odds.sum()) for odds, digit in zip(by_digit, divmod(own_class, 16)))
+        total += math.log(model.shares[target] / model.shares[model.classes == own_class].sum())
     return total
 
 
@@ -83,7 +85,7 @@ def test_gradients_match_finite_differences(model):
 def test_attention_learns_what_the_last_token_alone_cannot_tell():
     # Each text has one id again and again, with id 0 in between.
     texts = [[*[own, 0] * 20, END] for own in np.random.default_rng(0).integers(1, 9, 12_000)]
-    trained = AttentionModel.untrained(np.bincount(np.concatenate(texts)), END, width=16, stride=4)
+    trained = AttentionModel.untrained(np.bincount(np.concatenate(texts)), np.arange(END + 1), 16, stride=4, seed=0)
     learner = Learner(trained, rate=0.01)
     for windows in trained.batches(*block(*texts)):
         learner.learn(windows)

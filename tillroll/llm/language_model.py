@@ -55,7 +55,7 @@ def train_attention(encoded: DataFrame, pieces: WordPieces, training: Training =
     ship_package(encoded.sparkSession)
     encoded = encoded.select("ids")
     counts = _count_ids(encoded, pieces.end_id)
-    model = AttentionModel.untrained(counts, pieces.end_id, training.width, training.stride, training.seed)
+    model = AttentionModel.untrained(counts, pieces.alphabetical(), training.width, training.stride, training.seed)
     ends = np.cumsum([0, *(share for share, _ in training.rounds)]).tolist()
     draw = ends[-1] * uniform(training.seed, "round", "ids")
     for start, end, (_, rate) in zip(ends, ends[1:], training.rounds):
