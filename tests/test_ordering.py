@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tillroll.functions.numbers import or_zero
-from tillroll.operators.ordering import as_of, with_ntiles, with_position, with_preceding, with_serial_number
+from tillroll.operators.ordering import (
+    as_of,
+    with_ntiles,
+    with_position,
+    with_preceding,
+    with_range_number,
+    with_serial_number,
+)
 from tillroll.sources.scratch import materialize
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -57,3 +64,10 @@ def test_serial_numbers_are_row_numbers_also_for_keys_that_a_double_cannot_tell_
     rows = materialize(numbers(spark, count).select(key.alias("key")).repartition(files))
     expected = rows.select(F.row_number().over(Window.orderBy("key")) + 99, "*")
     assert_same_rows(with_serial_number(rows, "key", "number", first=100), expected)
+
+
+def test_ranges_are_even_and_their_bounds_are_constants(spark, capsys):
+    ranged = with_range_number(spark.range(7000).select((F.col("id") ** 3).alias("key")), "key", 7, "range")
+    assert [row["count"] for row in ranged.groupBy("range").count().collect()] == pytest.approx([1000] * 7, abs=50)
+    ranged.explain()
+    assert "json" not in capsys.readouterr().out.lower()

@@ -1,6 +1,6 @@
 """From the model back to a flat export, clean or with the defects that real exports have."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from tillroll.functions.hashing import uniform
 from tillroll.functions.text import title_case
 from tillroll.model import Model
 from tillroll.schema import EXPORT_FIELDS
+from tillroll.sources.scratch import materialize
 
 # The home country as it is stored, followed by the other ways in which exports spell it.
 HOME_SPELLINGS = ("United Kingdom", "UK", "U.K.", "  united kingdom")
@@ -78,11 +79,25 @@ def inject_defects(model: Model, seed: int = 42, rates: DefectRates = DefectRate
         "unit_price": F.when(line_draw("price") < rates.zero_price, "0.0"),
         "stock_code": F.when(line_draw("code") < rates.padded_stock_code, padded(F.col("stock_code"), " ")),
     }
-    rows = _flat_lines(model)
-    drawn = rows.orderBy(uniform(seed, "duplicate", "src_seq"), "src_seq").limit(duplicates)
-    is_drawn = F.array_contains(drawn.agg(F.collect_list("src_seq")).scalar(), F.col("src_seq"))
+    is_drawn = F.col("src_seq").isin(_draw_lines(model, duplicates, seed))
     return (
-        rows.withColumns({name: defect.otherwise(F.col(name)) for name, defect in defects.items()})
+        _flat_lines(model)
+        .withColumns({name: defect.otherwise(F.col(name)) for name, defect in defects.items()})
         .withColumn("copy_no", F.when(is_drawn, F.lit([0, 1])).otherwise(F.lit([0])).cast("array<long>"))
         .select("src_seq", F.explode("copy_no").alias("copy_no"), *EXPORT_FIELDS)
     )
+
+
+def _draw_lines(model: Model, count: int, seed: int) -> list[int]:
+    """The ids of the ``count`` lines of the export with the lowest draws.
+
+    Nearly every line is in the export, so only those with the very lowest draws are joined to find out which are.
+    """
+    lot, total = uniform(seed, "duplicate", "invoice_line_id"), model.invoice_lines.count()
+    tried = 4 * count
+    while True:
+        lowest = materialize(model.invoice_lines.where(lot * total < tried))
+        exported = _flat_lines(replace(model, invoice_lines=lowest)).orderBy(lot, "src_seq").select("src_seq")
+        if len(drawn := exported.take(count)) == count or tried >= total:
+            return [line.src_seq for line in drawn]
+        tried *= 16

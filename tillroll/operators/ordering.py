@@ -8,15 +8,19 @@ rows per block. There are no more blocks than shuffle partitions, which is why t
 Keys must not be null, and keys and order together must tell any two different rows apart.
 """
 
+import json
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.hashing import uniform
 from tillroll.functions.numbers import or_zero
 from tillroll.functions.windows import rows_before
 from tillroll.operators.combine import stack
+from tillroll.session import shuffle_partitions
 from tillroll.sources.scratch import materialize, materialize_measured
 
 # The lower 33 bits of ``monotonically_increasing_id`` count the rows of a partition.
@@ -44,13 +48,18 @@ def with_range_number(rows: DataFrame, key: str, ranges: int, name: str) -> Data
 
     The bounds are fixed now, by one scan of the key, so every later reading puts a row in the same range.
     """
-    value, number = F.col(key).cast("double"), F.col(name)
-    (bounds,) = rows.agg(F.percentile_approx(value, [at / ranges for at in range(ranges)], 50 * ranges)).first()
-    # A binary search for the last bound that the key reaches.
+    value = F.col(key).cast("double")
+    bounds = rows.agg(F.percentile_approx(value, [at / ranges for at in range(ranges)], 50 * ranges))
+    return _with_last_bound_reached(rows, value, bounds, name)
+
+
+def _with_last_bound_reached(rows: DataFrame, key: Column, bounds: DataFrame, name: str) -> DataFrame:
+    """A binary search for each row's key in the one sorted array that ``bounds`` holds. Below them all it gives 0."""
+    (listed,), number = bounds.toDF("bounds").select(F.to_json("bounds")).first(), F.col(name)
+    fixed, count = F.from_json(F.lit(listed or "[]"), bounds.schema[0].dataType), len(json.loads(listed or "[]"))
     rows = rows.withColumn(name, F.lit(0))
-    for step in (2**power for power in reversed(range((ranges - 1).bit_length()))):
-        reached = value >= F.get(F.lit(bounds or [0.0]), number + step)
-        rows = rows.withColumn(name, F.when(reached, number + step).otherwise(number))
+    for step in (2**power for power in reversed(range(max(count - 1, 0).bit_length()))):
+        rows = rows.withColumn(name, F.when(key >= F.get(fixed, number + step), number + step).otherwise(number))
     return rows
 
 
@@ -143,8 +152,7 @@ def as_of(
 def with_ntiles(rows: DataFrame, measures: Mapping[str, Column], row_id: str, tiles: int) -> DataFrame:
     """Add, for each named number, exactly what ``ntile(tiles)`` gives when ordered by it and ``row_id``.
 
-    One sort over all measures finds the rows that open a tile. Comparing with those few rows then scores
-    every row, without a join.
+    The rows that open a tile are found first. Comparing with those few rows then scores every row, without a join.
     """
     values = {name: value.cast("decimal(38,6)") for name, value in measures.items()}
     rows, found = materialize_measured(rows, count=F.count("*"))
@@ -156,12 +164,30 @@ def with_ntiles(rows: DataFrame, measures: Mapping[str, Column], row_id: str, ti
         for tile in range(1, min(tiles, row_count))
     }
     stacked = rows.select(F.posexplode(F.array(*values.values())).alias("_measure", "_value"), row_id)
-    ranked = with_position(stacked, ["_measure", "_value", row_id], "_position", first=0)
-    openers = ranked.where(F.col("_position").isin(list(openings))).select("_position", "_value", row_id)
 
     scores = dict.fromkeys(values, F.lit(1).cast("long"))
-    for position, opening_value, opening_id in openers.collect():
+    for position, _, opening_value, opening_id in _rows_at(stacked, len(values) * row_count, list(openings)):
         name = openings[position]
         tied = (values[name] == opening_value) & (F.col(row_id) >= opening_id)
         scores[name] = scores[name] + ((values[name] > opening_value) | tied).cast("long")
     return rows.withColumns(scores)
+
+
+def _rows_at(rows: DataFrame, row_count: int, positions: Sequence[int]) -> list[Row]:
+    """The rows at a few positions, from 0, in the order of all columns, each after its position.
+
+    Rows are counted between sampled bounds, and only the ranges that hold one of the positions are sorted.
+    """
+    if not positions:
+        return []
+    key, ranges = F.struct(*rows.columns), 8 * shuffle_partitions(rows.sparkSession)
+    bounds = rows.where(uniform(0, "bound", key) * row_count < ranges).agg(F.sort_array(F.collect_list(key)))
+    ranged = _with_last_bound_reached(rows, key, bounds, "_range")
+    numbers, sizes = zip(*sorted(ranged.groupBy("_range").count().collect()))
+    starts = list(accumulate(sizes, initial=0))
+    wanted = {numbers[at]: starts[at] for at in (bisect_right(starts, position) - 1 for position in positions)}
+
+    start = F.map_from_arrays(F.lit(list(wanted)), F.lit(list(wanted.values())))[F.col("_range")]
+    position = start.cast("long") + F.row_number().over(Window.partitionBy("_range").orderBy(key)) - 1
+    placed = ranged.where(F.col("_range").isin(*wanted)).select(position.alias("_position"), *rows.columns)
+    return placed.where(F.col("_position").isin(*positions)).collect()

@@ -28,10 +28,9 @@ def _delete(snapshot: Snapshot, table: str, keys: DataFrame) -> None:
     if not concerned:
         return
 
-    paths = []
+    paths, touched_folders = [], {file.rpartition("/")[0] for file in concerned}
     for path in snapshot.paths(table):
-        is_touched_folder = any(file.startswith(f"{path}/") for file in concerned)
-        paths += map(_as_path, snapshot.read(table, [path]).inputFiles()) if is_touched_folder else [path]
+        paths += map(_as_path, snapshot.read(table, [path]).inputFiles()) if path in touched_folders else [path]
     if strays := concerned.difference(paths):
         raise ValueError(f"{min(strays)} holds rows of {table!r}, but isn't found among its files.")
     inside = f"{files.resolve(snapshot.spark, snapshot.location)}/"
