@@ -15,7 +15,7 @@ from tillroll.schema import QUARTER_START
 from tillroll.sources.scratch import materialize
 
 # In the recency-weighted order count, an order's weight falls to 1/e over this many days.
-_MEMORY_DAYS = 120
+_MEMORY_DAYS = 60
 
 # Beyond this recency-weighted order count, a customer is taken for a trade account.
 _TRADE_ORDERS = 20
