@@ -88,7 +88,7 @@ def load_records(
         is_accepted_file = (F.col("record_no") == 0) & F.isnull("problem")
         records, found = scratch.materialize_measured(records, files=F.count_if(is_accepted_file))
         if not found["files"] and (needs_file or "invoices" in earlier):
-            raise MalformedExportError(f"No file has the header {','.join(EXPORT_HEADER.values())}.")
+            raise MalformedExportError(f"No file has the header {','.join(EXPORT_HEADER.values())}: bad_header")
         staged, refused = stage_export(export_csv.as_export(records)), export_csv.refused_records(records)
         quarantine = export_csv.with_origin(cleaning.malformed(staged, "copies"))
         faults = stack([refused, quarantine.select("file_no", "record_no", _complaint())])
