@@ -35,6 +35,14 @@ def test_a_shop_is_loaded_reported_merged_queried_and_exported(spark, tmp_path,
     assert_same_rows(open_model(spark, copy).invoice_lines, open_model(spark, model).invoice_lines)
 
 
+def test_a_file_is_withdrawn_by_name_and_then_the_inactive_are_erased(spark, tmp_path, location):
+    folder = exports(tmp_path / "in", shop.row())
+    Path(folder, "faulty.csv").write_text(shop.csv_text([shop.row(invoice_no="7", customer_id="7")]), newline="")
+    assert main(["load", folder, location]) == 0 and main(["withdraw", folder, location, "other.csv"]) == 1
+    assert main(["withdraw", folder, location, "faulty.csv"]) == main(["erase", location, "2024-01-01"]) == 0
+    assert rows_of(open_model(spark, location).invoices.select("invoice_no", "customer_id")) == [("100", -1)]
+
+
 def test_a_refused_load_says_why(spark, tmp_path, capsys):
     folder = exports(tmp_path / "in", shop.row(unit_price="2,50"))
     assert main(["load", folder, str(tmp_path / "model"), "--strict"]) == 1

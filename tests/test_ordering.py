@@ -71,3 +71,10 @@ def test_ranges_are_even_and_their_bounds_are_constants(spark, capsys):
     assert [row["count"] for row in ranged.groupBy("range").count().collect()] == pytest.approx([1000] * 7, abs=50)
     ranged.explain()
     assert "json" not in capsys.readouterr().out.lower()
+
+
+def test_ntiles_in_a_session_set_up_for_a_large_cluster(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "2000", "spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    rows = numbers(spark, 40_000)
+    expected = rows.select("*", F.ntile(5).over(Window.orderBy("value", "id")))
+    assert_same_rows(with_ntiles(rows, {"tile": F.col("value")}, "id", 5), expected)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests import shop
 from tests.compare import assert_same_rows
 from tillroll.catalog import named_queries
-from tillroll.operators.combine import join_summary, look_up_flag
+from tillroll.operators.combine import broadcast_if_few, join_summary, look_up_flag
 from tillroll.operators.ordering import with_preceding
 from tillroll.operators.pieces import in_pieces
 from tillroll.plans.reports import REPORTS
@@ -102,6 +102,12 @@ def test_best_sellers_are_cut_down_before_the_shuffle(spark, small_dir, plan_of)
     assert re.search(r"rank\(.*, 2, Partial", plan_of(named_queries()["top_products_by_country"](spark, small_dir)))
 
 
+@pytest.mark.parametrize(("max_rows", "broadcasts"), [(5, True), (4, False)])
+def test_rows_are_broadcast_only_up_to_their_bound(spark, plan_of, max_rows, broadcasts):
+    joined = spark.range(100).join(broadcast_if_few(spark.range(5), max_rows), "id", "left_anti")
+    assert ("Broadcast" in plan_of(joined)) == broadcasts and joined.count() == 95
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_summary(lopsided):
     summary = lopsided.groupBy("key").count()
     assert largest_task_share(lopsided.join(summary, "key"), "value", "count") > 0.3

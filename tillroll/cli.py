@@ -3,6 +3,7 @@
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from inspect import signature
 
 from pyspark.errors import AnalysisException
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.catalog import named_queries
 from tillroll.operators.constraints import ConstraintError
 from tillroll.operators.flatten import flatten_export, inject_defects
-from tillroll.plans import ingest, load, merge, reports
+from tillroll.plans import erasure, ingest, load, merge, reports, withdrawal
 from tillroll.session import get_spark
 from tillroll.sources import export_csv
 from tillroll.sources.snapshots import Snapshot
@@ -66,6 +67,21 @@ def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     return ingest.ingest_folder(spark, options.exports, options.landing).drop("digest").orderBy(F.desc("file_no"))
 
 
+def _withdraw(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Take some of the files that the model was loaded from back out of it, and count the changes."""
+    delivered = export_csv.file_names(spark, options.exports)
+    if unknown := set(options.files).difference(delivered):
+        raise FileNotFoundError(f"There is no file {min(unknown)} in {options.exports}.")
+    files = export_csv.numbered(spark, delivered).where(F.col("file_name").isin(options.files))
+    changes = withdrawal.withdraw_files(export_csv.read_folder(spark, options.exports), files, options.model)
+    return changes.groupBy("table_name", "action").count()
+
+
+def _erase(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Delete the customers without an invoice since a cutoff, and pass their invoices to the guest row."""
+    return erasure.erase_inactive_customers(spark, options.model, options.cutoff).orderBy("customer_id")
+
+
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write the nine standing reports."""
     return reports.run_reports(spark, options.model, options.reports)
@@ -133,6 +149,8 @@ def _parser() -> ArgumentParser:
         "--replace-resent", action="store_true", help="let a re-sent invoice replace the stored one"
     )
     command("ingest", _ingest, "exports", "landing")
+    command("withdraw", _withdraw, "exports", "model").add_argument("files", nargs="+", help="names of faulty files")
+    command("erase", _erase, "model").add_argument("cutoff", type=datetime.fromisoformat, help="such as 2023-01-01")
     command("report", _report, "model", "reports")
     command("run", _run, "exports", "model", "reports")
     command("export", _export, "model", "destination").add_argument(

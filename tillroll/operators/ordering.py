@@ -16,6 +16,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.generators import computed_once
 from tillroll.functions.hashing import uniform
 from tillroll.functions.numbers import or_zero
 from tillroll.functions.windows import rows_before
@@ -57,10 +58,11 @@ def _with_last_bound_reached(rows: DataFrame, key: Column, bounds: DataFrame, na
     """A binary search for each row's key in the one sorted array that ``bounds`` holds. Below them all it gives 0."""
     (listed,), number = bounds.toDF("bounds").select(F.to_json("bounds")).first(), F.col(name)
     fixed, count = F.from_json(F.lit(listed or "[]"), bounds.schema[0].dataType), len(json.loads(listed or "[]"))
-    rows = rows.withColumn(name, F.lit(0))
+    searched = rows.withColumn(name, F.lit(0))
     for step in (2**power for power in reversed(range(max(count - 1, 0).bit_length()))):
-        rows = rows.withColumn(name, F.when(key >= F.get(fixed, number + step), number + step).otherwise(number))
-    return rows
+        searched = searched.withColumn(name, number + F.when(key >= F.get(fixed, number + step), step).otherwise(0))
+    # Pushed below the steps, a filter on the result would double in size with each of them.
+    return searched.select(*rows.columns, computed_once(**{name: number}))
 
 
 def with_serial_number(stored: DataFrame, key: str, name: str, first: int = 1) -> DataFrame:

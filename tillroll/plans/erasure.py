@@ -1,5 +1,7 @@
 """Applying a retention period to the stored model, without losing any revenue."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tillroll.sources.snapshots import Snapshot
 from tillroll.sources.stored_model import model_in
 
 
-def erase_inactive_customers(spark: SparkSession, location: str, cutoff: str) -> DataFrame:
+def erase_inactive_customers(spark: SparkSession, location: str, cutoff: str | datetime) -> DataFrame:
     """Delete the customers without an invoice from ``cutoff`` on, and pass their invoices to the guest row.
 
     That row is added if it is missing. Returns each remaining customer with their ``invoice_count``, how many of those

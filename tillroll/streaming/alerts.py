@@ -65,14 +65,16 @@ def watch_cancellation_rates(
 ) -> None:
     """Batch step: keep in ``cancellation_alerts`` where over ``max_pct`` of the invoices are cancellations.
 
-    Each country is judged over windows of ``weeks`` whole weeks, one starting every Monday.
+    Each country is judged over windows of ``weeks`` whole weeks, one starting every Monday. The customers are fixed
+    by the first batch.
     """
+    countries = fixed_side(snapshot, "stored_customers", lambda: customers, batch)
     counts = [F.sum(name).alias(name) for name in ("total_invoices", "cancelled_invoices")]
     weekly = batch.groupBy("customer_id", F.trunc(day_of("invoice_date"), "week").alias("monday")).agg(
         F.count("*").alias("total_invoices"), F.count_if(F.col("is_cancelled") == 1).alias("cancelled_invoices")
     )
     added = (
-        weekly.join(customers, "customer_id")
+        weekly.join(countries, "customer_id")
         .withColumn("window_start", F.explode(F.array(*(F.col("monday") - 7 * week for week in range(weeks)))))
         .groupBy(*CANCELLATION_WINDOWS.keys)
         .agg(*counts)
