@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.hashing import uniform
 from tillroll.llm import unigram
 from tillroll.llm.attention import AttentionModel, Learner
-from tillroll.llm.texts import blocks, map_batches, text_bytes
+from tillroll.llm.texts import blocks, map_batches, prepare_workers, text_bytes
 from tillroll.llm.word_pieces import WordPieces, id_type
-from tillroll.sources.shipping import ship_package
 
 
 @dataclass(frozen=True)
@@ -52,7 +51,7 @@ def train_attention(encoded: DataFrame, pieces: WordPieces, training: Training =
 
     Without any text, all ids are equally likely.
     """
-    ship_package(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     encoded = encoded.select("ids")
     counts = _count_ids(encoded, pieces.end_id)
     model = AttentionModel.untrained(counts, pieces.alphabetical(), training.width, training.stride, training.seed)
@@ -65,7 +64,7 @@ def train_attention(encoded: DataFrame, pieces: WordPieces, training: Training =
 
 def log10_probability(spark: SparkSession, model: AttentionModel) -> Column:
     """The model's score for the column ``ids``. That of an empty text is the chance that a text ends at once."""
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def score(encoded: pa.Array) -> pa.Array:

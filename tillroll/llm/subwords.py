@@ -7,7 +7,7 @@ pattern is sure to split, and each distinct *fragment* be encoded once, with exa
 import json
 import os
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -45,14 +45,21 @@ class Subwords:
 
     def ids(self, spark: SparkSession, end_id: int) -> Column:
         """The ids of the column ``text`` and then ``end_id``, as one binary value of little-endian 32-bit numbers."""
-        definition = spark.sparkContext.broadcast(self.definition)
+        shared = spark.sparkContext.broadcast(self)
 
         def encode(texts: pa.Array) -> pa.Array:
-            ids, bounds = _encoder(definition.value).encode(texts)
+            ids, bounds = shared.value._encoder.encode(texts)
             return binary_values(np.insert(ids, bounds[1:], end_id).astype("<u4"), bounds + np.arange(len(bounds)))
 
         return text_function(spark, "binary", encode)
 
+    @cached_property
+    def _encoder(self) -> "FragmentEncoder":
+        """Part of the broadcast value, so a Python process keeps it from task to task, but not into the next job."""
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return FragmentEncoder(self.definition)
+
 
 class FragmentEncoder:
     """A tokenizer with a bounded memory of the fragments that it has encoded."""
@@ -98,13 +105,6 @@ class FragmentEncoder:
         return lists(np.fromiter(chain.from_iterable(ids), np.int32), bounds_of(list(map(len, ids))))
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> FragmentEncoder:
-    # Spark gives a task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return FragmentEncoder(definition)
-
-
 def _safe_cuts(content: np.ndarray) -> np.ndarray:
     """Before which bytes the tokenizer's pattern splits whatever the rest of the text is."""
     letter, visible, space = is_ascii_letter(content), (content > 0x20) & (content < 0x7F), content == 0x20

@@ -1,5 +1,6 @@
 """Whole texts as flat arrays, for the operators that work on them with NumPy and Arrow inside tasks."""
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -16,6 +17,21 @@ from tillroll.sources.shipping import ship_package
 # Texts are worked on in blocks of about this size, which bounds a task's memory. A longer text is a block of its own.
 BLOCK_BYTES = 2 * 1024**2
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Spark ends a batch with the row that exceeds this, so that most batches come to two blocks.
+_BATCH_BYTES = 15 * BLOCK_BYTES // 8
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the executors' Python processes this package and, unless the session says otherwise, small batches.
+
+    A batch is held several times over, outside the JVM's heap and in Python. At Spark's default size, batches of texts
+    would take more memory than the work on them.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
 
 def whole_text(column: str = "text") -> Column:
     """The text with null as empty, and with U+FFFD for any bytes that aren't UTF-8."""
@@ -24,7 +40,7 @@ def whole_text(column: str = "text") -> Column:
 
 def text_function(spark: SparkSession, returns: str, compute: Callable[[pa.Array], pa.Array]) -> Column:
     """A column of type ``returns`` that ``compute`` derives from the column ``text``, a block of texts at a time."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def by_block(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in blocks(texts)])
@@ -34,7 +50,7 @@ def text_function(spark: SparkSession, returns: str, compute: Callable[[pa.Array
 
 def map_batches(rows: DataFrame, returns: str, compute: Callable[[pa.RecordBatch], Iterator[dict]]) -> DataFrame:
     """The rows that ``compute`` yields for each Arrow batch, as dictionaries of columns."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -45,7 +61,7 @@ def map_batches(rows: DataFrame, returns: str, compute: Callable[[pa.RecordBatch
 
 def map_groups(rows: DataFrame, keys: list[str], returns: str, compute: Callable[[pa.Table], pa.Table]) -> DataFrame:
     """The rows that ``compute`` makes of each group. Groups must be of bounded size, and are spread over all tasks."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def by_group(group: pa.Table) -> pa.Table:
         return compute(group)
@@ -54,9 +70,11 @@ def map_groups(rows: DataFrame, keys: list[str], returns: str, compute: Callable
 
 
 def blocks(texts: pa.Array) -> list[slice]:
-    """Cut rows into runs of about ``BLOCK_BYTES``."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy()) // BLOCK_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
+    """Cut rows into equally large runs of up to about ``BLOCK_BYTES``."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy())
+    total = ends.max(initial=0) + 1
+    numbers = ends * math.ceil(total / BLOCK_BYTES) // total
+    cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(texts)]
     return [slice(start, end) for start, end in zip(cuts, cuts[1:])]
 
 
