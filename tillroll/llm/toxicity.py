@@ -41,7 +41,7 @@ MIN_LOG_ODDS = 1.5
 _FOLDS = 5
 
 _PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()})
-_VERDICT = "score double, passages array<struct<start: long, end: long, log_odds: double, p_value: double>>"
+_JUDGEMENT = "score double, passages array<struct<start: long, end: long, log_odds: double, p_value: double>>"
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,7 @@ class ToxicityModel:
 
     def verdict(self, spark: SparkSession, max_p_value: float = 0.05) -> Column:
         """The ``score`` of the column ``text``, and its significant ``passages``."""
-        return text_function(spark, _VERDICT, partial(self._judge, max_p_value=max_p_value))
+        return text_function(spark, _JUDGEMENT, partial(self._judge, max_p_value=max_p_value))
 
     def _judge(self, texts: pa.Array, max_p_value: float) -> pa.Array:
         folded = _folded(texts)
