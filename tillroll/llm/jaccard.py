@@ -10,10 +10,11 @@ shingle. Equal sets of tokens are one *node*, and every later step only rules ou
    members, and the group is opened only for the queries that qualify.
 
 A meeting reports a spanning forest and counts in place of its links, so a crowd of near copies is never spelled out as
-pairs. It is compared group against group, all over the cluster.
+pairs. Counting its links still takes a meeting for every two of its groups. Dropping copies needs no counts, and there
+the groups of a crowd that is known to be connected don't meet each other.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -59,14 +60,14 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     other rows that it links with directly, copies too. A null text, or one without words, links with nothing.
     """
     report = ["doc_id", "n_shingles", "component_id", "n_links"]
-    return result_only(docs.sparkSession, lambda: _classes(docs, similarity).select(report))
+    return result_only(docs.sparkSession, lambda: _classes(docs, similarity, _all_links).select(report))
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each component: that with the smallest ``doc_id``. Rows without words all stay."""
 
     def decisions() -> DataFrame:
-        linked = _classes(docs, similarity).where(F.col("n_links") > 0)
+        linked = _classes(docs, similarity, _spanning_links).where(F.col("n_links") > 0)
         by_key = linked.groupBy("row_key").agg(F.max("is_first").alias("is_first"), F.count("*").alias("repeats"))
         return by_key.where(~F.col("is_first") | (F.col("repeats") > 1)).select("row_key", "is_first")
 
@@ -79,21 +80,17 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return kept.select("doc.*")
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _classes(docs: DataFrame, similarity: Similarity, link: Callable[[DataFrame, Similarity], DataFrame]) -> DataFrame:
+    """Each row's component, and as ``n_links`` how often ``link`` found it a partner or it has a copy."""
     texts = docs.select("doc_id", "text", _row_key())
     rows = materialize(_with_sets(texts, similarity, share=0).select("doc_id", "row_key", "fingerprint", "size"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
     sets = rows.where(F.col("size") > 0).groupBy("fingerprint", "size").agg(first, F.count("*").alias("copies"))
     sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    groups = _groups(_rarest_first(texts, _contenders(texts, sets, similarity), similarity), similarity)
-    open_groups = partial(_open_groups, min_percent=similarity.min_percent)
-    forest = materialize(map_batches(_meetings(groups), "node long, root long, partners long", open_groups))
-    branches = forest.select(F.least("node", "root").alias("low"), F.greatest("node", "root").alias("high"))
-    components = connected_components(branches.where(F.col("low") < F.col("high")).distinct())
-
+    forest = link(_rarest_first(texts, _contenders(texts, sets, similarity), similarity), similarity)
     partners = forest.groupBy("node").agg(F.sum("partners").alias("partners"))
-    linked = materialize(sets.join(components, "node").join(partners, "node"))
+    linked = materialize(sets.join(_components(forest), "node").join(partners, "node"))
     leaders = join_summary(linked, linked.groupBy("component").agg(F.min("first").alias("leader")), "component")
     classes = sets.join(leaders.select("node", "leader", "partners"), "node", "left").drop("size")
     leader = F.coalesce("leader", "first")
@@ -166,21 +163,73 @@ def _rarest_first(texts: DataFrame, contenders: DataFrame, similarity: Similarit
 
     usual = F.col("ranked")[(F.size("ranked") / 2).cast("int")]["count"]
     family = F.array_min(F.filter("ranked", lambda token: token["count"].between(usual / 2, usual * 2))["token"])
-    table = materialize(ranked.withColumns({"tokens": F.col("ranked.token"), "family": family}).drop("ranked"))
+    columns = {"tokens": F.col("ranked.token"), "shared": F.size("ranked"), "family": family, "is_crowd": F.lit(False)}
+    table = materialize(ranked.withColumns(columns).drop("ranked"))
     release(sets)
     return table
 
 
-def _groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _all_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The forests of all meetings, in which every link is counted once."""
+    groups = _groups(_dealt(sets, similarity), similarity)
+    release(sets)
+    return _meet(groups, _pairs(groups, groups), similarity)
+
+
+def _spanning_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Forests with the same components as ``_all_links``, from meetings that grow with a crowd and not its square.
+
+    First the parts of each large family meet along a binary tree, and the trees' roots meet each other. Sets that are
+    connected by then, and are too many for one group, become a family that ``is_crowd``. In the full search that
+    follows, only the meetings within one crowd are left out, as they can't connect anything new.
+    """
+    if _overfull(sets, similarity).isEmpty():
+        return _all_links(sets, similarity)
+    parts = _groups(_dealt(sets, similarity).where("parts > 1"), similarity)
+    roots = parts.where("part = 0")
+    children = parts.where("part > 0").selectExpr("family", "part div 2 AS part", "group AS guest")
+    branches = children.join(parts.select("family", "part", "group"), ["family", "part"]).select("guest", "group")
+    early = _meet(parts, branches.union(_pairs(roots, roots)), similarity)
+    release(parts)
+
+    groups = _groups(_dealt(_with_crowds(sets, _components(early), similarity), similarity), similarity)
+    release(sets)
+    pairs = _pairs(groups.where("NOT is_crowd"), groups).union(_pairs_across_families(groups.where("is_crowd")))
+    return early.union(_meet(groups, pairs, similarity))
+
+
+def _components(forest: DataFrame) -> DataFrame:
+    branches = forest.select(F.least("node", "root").alias("low"), F.greatest("node", "root").alias("high"))
+    return connected_components(branches.where(F.col("low") < F.col("high")).distinct())
+
+
+def _with_crowds(sets: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+    """Move the sets of each component that overfills a group to a family of their own."""
+    connected = sets.select("node", "shared").join(components.withColumnRenamed("component", "family"), "node")
+    crowded = join_summary(connected, _overfull(connected, similarity), "family").selectExpr("node", "family AS crowd")
+    marked = sets.join(broadcast_if_few(crowded, _BROADCAST_ROWS), "node", "left")
+    return marked.withColumns({"family": F.coalesce("crowd", "family"), "is_crowd": F.col("crowd").isNotNull()})
+
+
+def _overfull(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The families that are too large for one group, and how many ``parts`` each takes."""
+    load = F.greatest(F.count("*") / similarity.group_sets, F.sum("shared") / similarity.group_tokens)
+    return sets.groupBy("family").agg(F.ceil(load).alias("parts")).where("parts > 1")
+
+
+def _dealt(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add the number of ``parts`` of each set's family, and the ``part`` that the set falls in."""
+    counted = sets.join(broadcast_if_few(_overfull(sets, similarity), _BROADCAST_ROWS), "family", "left")
+    return counted.fillna(1, "parts").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+
+
+def _groups(dealt: DataFrame, similarity: Similarity) -> DataFrame:
     """Each family, or each part of a large one, with its ``members``, their ``union`` and their ``rare`` tokens.
 
     Two similar sets can't both leave their first common token until fewer than the least overlap remain. The tokens up
     to there are a set's rare ones.
     """
-    load = F.greatest(F.count("*") / similarity.group_sets, F.sum(F.size("tokens")) / similarity.group_tokens)
-    large = sets.groupBy("family").agg(F.ceil(load).alias("parts")).where("parts > 1")
-    dealt = sets.join(broadcast_if_few(large, _BROADCAST_ROWS), "family", "left").fillna(1, "parts")
-    groups = dealt.groupBy("family", F.pmod(F.xxhash64("node"), "parts")).agg(
+    groups = dealt.groupBy("family", "is_crowd", "part").agg(
         F.min("node").alias("group"), F.collect_list(F.struct("node", "size", "copies", "tokens")).alias("members")
     )
 
@@ -190,21 +239,34 @@ def _groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     union = F.sort_array(F.array_distinct(F.flatten("members.tokens"))).alias("union")
     rare_tokens = F.array_distinct(F.flatten(F.transform("members", rare))).alias("rare")
-    table = materialize(groups.select("group", "members", union, rare_tokens, F.size("members").alias("sets")))
-    release(sets)
-    return table
+    return materialize(groups.select("*", union, rare_tokens, F.size("members").alias("sets")))
+
+
+def _pairs(guests: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each ``guest`` with each host ``group`` that shares a rare token with it, and is larger or part of a crowd."""
+    cell = [F.explode("rare").alias("token"), F.struct("is_crowd", "sets", "group").alias("rank")]
+    matrix = hosts.select(*cell).toDF("token", "host")
+    sharing = guests.select(*cell).toDF("token", "guest").join(matrix.hint("merge"), "token")
+    return sharing.where("guest < host").select("guest.group", "host.group").toDF("guest", "group").distinct()
 
 
-def _meetings(groups: DataFrame) -> DataFrame:
-    """Each group's ``members`` and ``union``: alone, and with the ``queries`` of each smaller group to meet."""
-    matrix = groups.select(F.explode("rare").alias("token"), F.struct("sets", "group").alias("rank"))
-    sharing = matrix.toDF("token", "guest").join(matrix.toDF("token", "host").hint("merge"), "token")
-    pairs = sharing.where("guest < host").select("guest.group", "host.group").toDF("guest", "group").distinct()
+def _pairs_across_families(groups: DataFrame) -> DataFrame:
+    """The groups of different families that share a rare token. Those of one family aren't paired even on the way."""
+    matrix = groups.select(F.explode("rare").alias("token"), "family", "group")
+    calls = join_summary(matrix.toDF("token", "own", "guest"), matrix.select("token", "family").distinct(), "token")
+    sharing = calls.where("own < family").join(matrix.hint("merge"), ["token", "family"])
+    return sharing.select("guest", "group").distinct()
+
+
+def _meet(groups: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The forests of these pairs' meetings, and of each group with itself unless it is part of a crowd."""
     guests = groups.select(F.col("group").alias("guest"), F.col("members").alias("queries"))
     hosts = groups.select("group", "members", "union")
     visits = pairs.join(guests.hint("merge"), "guest").join(hosts.hint("merge"), "group")
-    alone = groups.where("sets > 1").select("members", "union")
-    return visits.select("members", "union", "queries").unionByName(alone, allowMissingColumns=True)
+    alone = groups.where("sets > 1 AND NOT is_crowd").select("members", "union")
+    meetings = visits.select("members", "union", "queries").unionByName(alone, allowMissingColumns=True)
+    open_groups = partial(_open_groups, min_percent=similarity.min_percent)
+    return materialize(map_batches(meetings, "node long, root long, partners long", open_groups))
 
 
 def _open_groups(meetings: pa.RecordBatch, min_percent: int) -> Iterator[dict]:
