@@ -57,6 +57,19 @@ def firsts_of(rows: list[tuple], similarity: Similarity) -> list[tuple]:
     return [row for row, (doc_id, _, first, _) in zip(rows, brute_force(rows, similarity)) if doc_id == first]
 
 
+@pytest.fixture
+def meetings(monkeypatch) -> list[int]:
+    """How many pairs of groups have met in each pass."""
+    meet, counts = jaccard._meet, []
+
+    def counting(groups, pairs, similarity):
+        counts.append(pairs.count())
+        return meet(groups, pairs, similarity)
+
+    monkeypatch.setattr(jaccard, "_meet", counting)
+    return counts
+
+
 @pytest.mark.parametrize(
     ("similarity", "threshold"),
     [(Similarity(4, 85, group_sets=8), "-1"), (Similarity(2, 50, group_tokens=2000), "10m")],
@@ -80,25 +93,19 @@ def test_the_first_of_each_class_stays_and_the_threshold_itself_links(spark):
     assert_same_rows(jaccard.drop_near_copies(docs), expected)
 
 
-def test_dropping_copies_without_counting_links_loses_no_connection(spark, no_broadcasts):
+def test_dropping_copies_without_counting_links_loses_no_connection(spark, no_broadcasts, meetings):
     # Two crowds that only the last two texts tie together.
     words = [f"w{number}" for number in range(250)]
-    texts = [*crowd(words[:200], 40, "a"), *crowd(words[30:230], 40, "b")]
+    texts = [*crowd(words[:200], 100, "a"), *crowd(words[30:230], 100, "b")]
     texts += [" ".join(words[5:205]), " ".join(words[25:225])]
     rows, similarity = [*edited_copies(), *enumerate(texts, 1000)], Similarity(group_sets=8)
     expected = firsts_of(rows, similarity)
     assert [doc_id for doc_id, _ in expected if doc_id >= 1000] == [1000]
     assert_same_rows(jaccard.drop_near_copies(corpus.documents(spark, rows), similarity), expected)
+    assert len(meetings) == 2
 
 
-def test_dropping_a_crowd_takes_meetings_in_proportion_to_its_size(spark, monkeypatch):
-    meet, meetings = jaccard._meet, []
-
-    def counting(groups, pairs, similarity):
-        meetings.append(pairs.count())
-        return meet(groups, pairs, similarity)
-
-    monkeypatch.setattr(jaccard, "_meet", counting)
+def test_dropping_a_crowd_takes_meetings_in_proportion_to_its_size(spark, meetings):
     rows = list(enumerate(crowd([f"w{number}" for number in range(120)], 2400, "edit")))
     assert_same_rows(jaccard.drop_near_copies(corpus.documents(spark, rows), Similarity(group_sets=24)), rows[:1])
     # The hundred groups make 4,950 pairs.

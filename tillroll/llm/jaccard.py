@@ -33,6 +33,8 @@ from tillroll.sources.scratch import materialize, release, result_only
 
 # Up to so many rows are picked out of the corpus by a broadcast, so that no text is shuffled.
 _BROADCAST_ROWS = 1_000_000
+# While no family has more parts than this, letting them all meet is cheaper than first looking for crowds.
+_FEW_PARTS = 8
 
 
 @dataclass(frozen=True)
@@ -183,7 +185,7 @@ def _spanning_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     connected by then, and are too many for one group, become a family that ``is_crowd``. In the full search that
     follows, only the meetings within one crowd are left out, as they can't connect anything new.
     """
-    if _overfull(sets, similarity).isEmpty():
+    if _overfull(sets, similarity).where(F.col("parts") > _FEW_PARTS).isEmpty():
         return _all_links(sets, similarity)
     parts = _groups(_dealt(sets, similarity).where("parts > 1"), similarity)
     roots = parts.where("part = 0")
