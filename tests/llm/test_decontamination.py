@@ -70,6 +70,35 @@ def test_an_instruction_that_many_items_share_is_no_leak_but_their_common_templa
     assert_same_rows(leaks.select("doc_id", "n_items", "item_id"), [(0, 0, None), (1, 1, 7), (2, 30, 30)])
 
 
+def marks(spark, texts, items, *columns):
+    docs = corpus.documents(spark, enumerate(texts))
+    marked = decontamination.mark_contaminated(docs, benchmark(spark, enumerate(items)))
+    return rows_of(marked.orderBy("doc_id").select(*columns))
+
+
+@pytest.mark.parametrize("count", [20, 21, 60])
+def test_a_passage_is_found_however_many_items_ask_about_it(spark, count):
+    passage = corpus.prose(500, 40)
+    leads = [corpus.prose(seed, 10 + seed % 3 * 10) for seed in range(count)]
+    items = [f"{lead} {passage} {corpus.prose(seed, 10)}" for seed, lead in enumerate(leads, 100)]
+    found = marks(spark, [f"we read {passage} today", items[7], corpus.prose(501)], items, "n_items", "item_id")
+    assert found == [(count, 0), (count, 7), (0, None)]
+
+
+def test_a_new_variant_is_found_among_many_that_each_have_a_window_of_their_own(spark):
+    question = "{a} wants to know how far {b} must still walk to the market after going {x} + {y} + {z} + 9 miles"
+    items = [question.format(a="Tom", b="Tom", x=100 + number, y=200 + number, z=5) for number in range(25)]
+    texts = [question.format(a="Al", b="Al", x=1, y=2, z=3), question.format(a="Al", b="Bo", x=1, y=1, z=1)]
+    assert marks(spark, texts, items, "n_items", "item_id") == [(25, 0), (0, None)]
+
+
+def test_shared_wording_is_indexed_once(spark):
+    items = [f"{corpus.prose(500, 40)} {'x' * length}".lower() for length in range(1, 51)]
+    stretches, _ = decontamination._stretches(benchmark(spark, enumerate(items)), decontamination.Matching())
+    keys = rows_of(decontamination._index(stretches).select("key"))
+    assert len(keys) == len(set(keys)) == 33 + len(items)
+
+
 def test_empty_tables_have_no_leaks(spark):
     docs = corpus.documents(spark, [(1, ITEM), (2, None)])
     clean = [(number, False, 0, None, 0.0, 0) for number in (1, 2)]

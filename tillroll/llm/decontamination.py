@@ -4,6 +4,9 @@ A text's *template* is its words in lower case, with a typed placeholder for eac
 Every window of a document's template is hashed and joined to those of the benchmark. Matches at the same distance
 from each other make an *alignment*. One counts only if its slots are consistent: where the item repeats a value the
 document must repeat one, and where the item has different values so must the document.
+
+Neighbouring windows that equally many items have make a *stretch*. It is indexed and matched once, whatever the number
+of those items, and only what a text has of it, a *quote*, is then laid against each of them.
 """
 
 from dataclasses import dataclass
@@ -12,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.combine import broadcast_if_few, join_summary
-from tillroll.sources.scratch import materialize_measured
+from tillroll.sources.scratch import materialize, materialize_measured
 
 # English numbers that are written out.
 NUMBER_WORDS = """
@@ -52,8 +55,9 @@ class Matching:
     tell from chance. A window with fewer literal words than that must match with its very values. A text holds an
     item if consistent alignments cover ``min_tokens`` of its tokens, or the share ``min_coverage`` of them.
 
-    Wording that over ``max_sharing`` items have, such as an instruction, is no sign of any of them and isn't counted as
-    part of them. That only goes for an item that has rarer wording too, so a copy of a whole item is always found.
+    Wording that over ``max_sharing`` items have may be a mere instruction, so for an item that has rarer wording too
+    those two bars apply to the rarer wording. A text also holds the item if, shared wording included, it has
+    ``min_shared_tokens`` of its tokens or the share ``min_shared_coverage``: a long passage, or most of the template.
     """
 
     window: int = 8
@@ -62,19 +66,23 @@ class Matching:
     min_tokens: int = 13
     min_coverage: float = 0.6
     max_sharing: int = 20
+    min_shared_tokens: int = 26
+    min_shared_coverage: float = 0.8
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """A row for each distinct text, by its ``text_id``, and each ``item_id`` of the benchmark that it holds.
 
     ``matched_tokens`` and ``coverage`` say how much of the item is there, and ``changed_slots`` how many of its values
-    were replaced. Items with the same text count as the one with the lowest id, and those without a text not at all.
+    were replaced: of the whole item or of its rarer wording, whichever is held and covered better. Items with the same
+    text count as the one with the lowest id, and those without a text not at all.
     """
-    indexed, widths = _index(benchmark, matching)
+    stretches, widths = _stretches(benchmark, matching)
     windows = _windows(_templates(docs, _text_id()).withColumn("width", F.explode(F.lit(widths).cast("array<int>"))))
     keyed = windows.select("text_id", "at", _window_key(matching).alias("key"), _window_of("values").alias("values"))
-    matches = keyed.join(broadcast_if_few(indexed, _BROADCAST_WINDOWS), "key")
-    return _leaks_among(_consistent_alignments(matches, matching), matching)
+    matches = keyed.join(broadcast_if_few(_index(stretches), _BROADCAST_WINDOWS), "key")
+    quotes = _quotes(matches).join(stretches, "stretch").where(F.col("quoted") >= F.col("needed"))
+    return _leaks_among(_consistent_alignments(quotes, matching), matching)
 
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -97,28 +105,65 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return docs.select(_text_id(), F.struct("*").alias("doc")).join(leaked, "text_id", "left_anti").select("doc.*")
 
 
-def _index(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, list[int]]:
-    """The items' windows under their ``key``, with their places, kinds and values, and the widths that they have."""
+def _stretches(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, list[int]]:
+    """A row for each ``stretch`` of each item, with its ``windows``, kinds and values; and the widths of all windows.
+
+    A stretch can only help to find its item in a text that has ``needed`` tokens in common with the benchmark.
+    """
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     # An item is indexed in lower case too, where it has no names, so that a copy in any letter case is found.
     both_cases = F.posexplode(F.array("text", F.lower("text"))).alias("spelling", "text")
     templates = _templates(items.select("item_id", _text_id().alias("item"), both_cases), "item_id", "item", "spelling")
     width = F.least(F.size("values"), F.lit(matching.window))
+    keys = F.array_distinct(F.array(_window_key(matching), F.xxhash64(_window_of("values"))))
     windows, found = materialize_measured(
         _windows(templates.withColumn("width", F.when(width >= matching.min_literals, width))).select(
-            *("item_id", "item", "spelling", F.col("at").alias("item_at"), _window_key(matching).alias("key")),
-            *(_window_of("kinds").alias("kinds"), _window_of("values").alias("item_values")),
+            "item", "spelling", "at", "width", F.posexplode(keys).alias("keying", "key")
         ),
-        widths=F.collect_set(F.size("kinds")),
+        widths=F.collect_set("width"),
+    )
+
+    runs = materialize(_runs(windows, matching))
+    places = F.sequence(F.col("offset") + 1, F.col("offset") + F.col("length"))
+    sizes = runs.where("telling").groupBy("item").agg(F.size(_union_of(places)).alias("telling_tokens"))
+    bar = F.least(
+        F.lit(max(matching.min_shared_tokens, matching.min_tokens)),
+        max(matching.min_shared_coverage, matching.min_coverage) * F.size("values"),
+    )
+    stretches = runs.join(templates.join(sizes, "item"), ["item", "spelling"]).select(
+        *(F.xxhash64("windows").alias("stretch"), "windows", "item_id", "item", "offset", "telling", "telling_tokens"),
+        *(F.size("values").alias("item_tokens"), bar.alias("bar")),
+        F.when(F.col("telling"), 0).otherwise(bar).alias("needed"),
+        F.slice("kinds", F.col("offset") + 1, F.col("length")).alias("kinds"),
+        F.slice("values", F.col("offset") + 1, F.col("length")).alias("item_values"),
     )
+    return materialize(stretches), sorted(found["widths"])
 
+
+def _runs(windows: DataFrame, matching: Matching) -> DataFrame:
+    """Each item's runs of equally shared windows, after ``offset`` tokens. Its rarer wording is ``telling``."""
     counted = join_summary(windows, windows.groupBy("key").agg(F.count_distinct("item").alias("sharing")), "key")
-    rarest = F.min("sharing").over(Window.partitionBy("item", "spelling"))
-    telling = counted.withColumn("limit", F.greatest(rarest, F.lit(matching.max_sharing))).where("sharing <= `limit`")
-    sizes = telling.groupBy("item").agg(F.size(_union_of(_item_places())).alias("item_tokens"))
-    keys = F.explode(F.array_distinct(F.array("key", F.xxhash64("item_values")))).alias("key")
-    details = ["item_id", "item", "item_tokens", "item_at", "kinds", "item_values"]
-    return telling.join(sizes, "item").select(keys, *details), sorted(found["widths"])
+    by_any_key = F.max("sharing").over(Window.partitionBy("item", "spelling", "at", "width"))
+    rarest = F.min("holders").over(Window.partitionBy("item", "spelling"))
+    alike = ["item", "spelling", "keying", "sharing", "telling"]
+    return (
+        counted.withColumn("holders", by_any_key)
+        .withColumn("telling", F.col("holders") <= F.greatest(rarest, F.lit(matching.max_sharing)))
+        .withColumn("run", F.col("at") - F.dense_rank().over(Window.partitionBy(*alike).orderBy("at")))
+        .withColumn("offset", F.min("at").over(Window.partitionBy(*alike, "run")) - 1)
+        .withColumn("step", F.col("at") - F.col("offset") - 1)
+        .groupBy(*alike, "offset")
+        .agg(
+            F.sort_array(F.collect_set(F.struct("step", "key"))).alias("windows"),
+            F.max(F.col("step") + F.col("width")).alias("length"),
+        )
+    )
+
+
+def _index(stretches: DataFrame) -> DataFrame:
+    """The windows of each distinct stretch under their ``key``, with the least that any of its items has ``needed``."""
+    distinct = stretches.groupBy("stretch").agg(F.min("needed").alias("needed"), F.first("windows").alias("windows"))
+    return distinct.select("stretch", "needed", F.inline("windows"))
 
 
 def _text_id() -> Column:
@@ -164,20 +209,46 @@ def _window_key(matching: Matching) -> Column:
     return F.xxhash64(F.when(literals >= matching.min_literals, _window_of("template")).otherwise(_window_of("values")))
 
 
-def _item_places() -> Column:
-    return F.sequence("item_at", F.col("item_at") + F.size("kinds") - 1)
-
-
 def _union_of(arrays: Column | str) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
-def _consistent_alignments(matches: DataFrame, matching: Matching) -> DataFrame:
-    """Each alignment's ``places`` in the item and its distinct ``slots``. Neither is longer than the item."""
-    slots = F.filter(F.arrays_zip("kinds", "item_values", "values"), lambda slot: slot["kinds"] != _LITERAL)
-    shift = (F.col("at") - F.col("item_at")).alias("shift")
-    alignments = matches.groupBy("text_id", "item_id", "item", "item_tokens", shift).agg(
-        _union_of(_item_places()).alias("places"), _union_of(slots).alias("slots")
+def _quotes(matches: DataFrame) -> DataFrame:
+    """The ``tokens`` that a text has of a stretch that would ``start`` there, and how many it has ``quoted`` in all.
+
+    Quotes that can't make a leak of any item are left out, so a bare instruction never meets the items that share it.
+    """
+    start = (F.col("at") - F.col("step")).alias("start")
+    tokens = matches.select("text_id", "stretch", "needed", start, "step", F.posexplode("values").alias("nth", "value"))
+    token = F.struct((F.col("step") + F.col("nth")).alias("step"), "value")
+    by_quote = tokens.groupBy("text_id", "stretch", "needed", "start")
+    quotes = materialize(by_quote.agg(F.collect_set(token).alias("tokens")))
+    totals = quotes.groupBy("text_id").agg(F.size(_union_of(_places_from("start"))).alias("quoted"))
+    return join_summary(quotes, totals, "text_id").where(F.col("quoted") >= F.col("needed")).drop("needed")
+
+
+def _places_from(origin: str) -> Column:
+    return F.transform("tokens", lambda token: F.col(origin) + token["step"])
+
+
+def _consistent_alignments(quotes: DataFrame, matching: Matching) -> DataFrame:
+    """Each alignment's ``places`` in the item, its ``text_places`` and distinct ``slots``; none outgrows the item.
+
+    A text is aligned with the ``whole`` item, and also with its telling wording alone.
+    """
+
+    def paired(token: Column) -> Column:
+        of_item = (F.get(name, token["step"]).alias(name) for name in ("kinds", "item_values"))
+        return F.struct(*of_item, token["value"].alias("values"))
+
+    slots = F.filter(F.transform("tokens", paired), lambda slot: slot["kinds"] != _LITERAL)
+    shift = (F.col("start") - F.col("offset")).alias("shift")
+    size = F.when(F.col("whole"), F.col("item_tokens")).otherwise(F.col("telling_tokens")).alias("size")
+    both_ways = quotes.withColumn("whole", F.explode(F.lit([True, False]))).where("whole OR telling")
+    alignments = both_ways.groupBy("text_id", "item_id", "item", "whole", size, "bar", shift).agg(
+        _union_of(_places_from("offset")).alias("places"),
+        _union_of(_places_from("start")).alias("text_places"),
+        _union_of(slots).alias("slots"),
     )
     # If values correspond one to one, each side has as many of them as there are distinct pairs.
     fewest_values = F.least(*(F.size(F.array_distinct(f"slots.{side}")) for side in ("item_values", "values")))
@@ -186,10 +257,16 @@ def _consistent_alignments(matches: DataFrame, matching: Matching) -> DataFrame:
 
 def _leaks_among(alignments: DataFrame, matching: Matching) -> DataFrame:
     changed = F.filter("slots", lambda slot: slot["item_values"] != slot["values"])["item_values"]
-    leaks = alignments.groupBy("text_id", "item_id", "item", "item_tokens").agg(
+    leaks = alignments.groupBy("text_id", "item_id", "item", "whole", "size", "bar").agg(
         F.size(_union_of("places")).cast("long").alias("matched_tokens"),
+        F.size(_union_of("text_places")).alias("text_tokens"),
         F.size(_union_of(changed)).cast("long").alias("changed_slots"),
     )
-    coverage = F.col("matched_tokens") / F.col("item_tokens")
-    held = leaks.where((F.col("matched_tokens") >= matching.min_tokens) | (coverage >= matching.min_coverage))
-    return held.select("text_id", "item_id", "matched_tokens", coverage.alias("coverage"), "changed_slots")
+    coverage = F.col("matched_tokens") / F.col("size")
+    holds_telling = (F.col("matched_tokens") >= matching.min_tokens) | (coverage >= matching.min_coverage)
+    # Counted in the text too, or an instruction that an item repeats would pass for a long passage.
+    holds_whole = F.least("matched_tokens", "text_tokens") >= F.col("bar")
+    held = leaks.where(F.when(F.col("whole"), holds_whole).otherwise(holds_telling))
+    best = F.max(F.struct(coverage.alias("coverage"), "matched_tokens", "changed_slots")).alias("best")
+    by_item = held.groupBy("text_id", "item_id", "item").agg(best)
+    return by_item.select("text_id", "item_id", "best.matched_tokens", "best.coverage", "best.changed_slots")
