@@ -92,6 +92,23 @@ def test_a_new_variant_is_found_among_many_that_each_have_a_window_of_their_own(
     assert marks(spark, texts, items, "n_items", "item_id") == [(25, 0), (0, None)]
 
 
+def test_variants_are_found_where_numbers_names_and_units_are_dense(spark):
+    items = [
+        "Tom runs 12 miles in 3 hours. Ann runs 5 miles in 2 hours. Who is faster?",
+        "Find the mean of 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12",
+        "1, 2, 3, 4, 5, 6, 7, 8, 9, 10: which number comes next?",
+    ]
+    expected = {
+        "Bob runs 20 km in 4 days. Eve runs 9 km in 6 days. Who is faster?": (0, 1.0, 8),
+        "Find the mean of 21, 22, 23, 24, 25, 26, 27, 28, 29, 30, 31, 32, 33": (1, 1.0, 12),
+        "see 20, 21, 22, 23, 24, 25, 26, 27, 28, 29, 30: which number comes next? guess": (2, 1.0, 10),
+        "Bob runs 4 km in 4 days. Bob runs 4 feet in 4 weeks. Who is faster?": (None, 0.0, 0),
+        "Bob swims 20 km in 4 days. Eve rows 9 km in 6 days. Who is older?": (None, 0.0, 0),
+        " ".join(str(number) for number in range(100, 20_000)) + " and so it goes on": (None, 0.0, 0),
+    }
+    assert marks(spark, expected, items, "item_id", "coverage", "changed_slots") == list(expected.values())
+
+
 def test_shared_wording_is_indexed_once(spark):
     items = [f"{corpus.prose(500, 40)} {'x' * length}".lower() for length in range(1, 51)]
     stretches, _ = decontamination._stretches(benchmark(spark, enumerate(items)), decontamination.Matching())

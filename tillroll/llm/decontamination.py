@@ -52,8 +52,9 @@ class Matching:
     """What counts as a leak.
 
     Windows have ``window`` tokens; a shorter item is one window, and one below ``min_literals`` tokens is too short to
-    tell from chance. A window with fewer literal words than that must match with its very values. A text holds an
-    item if consistent alignments cover ``min_tokens`` of its tokens, or the share ``min_coverage`` of them.
+    tell from chance. A window with fewer literal words than that matches with its very values, or with any values once
+    it is widened to hold that many. So only an item with too few of them overall needs its very values. A text holds
+    an item if consistent alignments cover ``min_tokens`` of its tokens, or the share ``min_coverage`` of them.
 
     Wording that over ``max_sharing`` items have may be a mere instruction, so for an item that has rarer wording too
     those two bars apply to the rarer wording. A text also holds the item if, shared wording included, it has
@@ -78,7 +79,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     text count as the one with the lowest id, and those without a text not at all.
     """
     stretches, widths = _stretches(benchmark, matching)
-    windows = _windows(_templates(docs, _text_id()).withColumn("width", F.explode(F.lit(widths).cast("array<int>"))))
+    fixed = F.lit([width for width in widths if width <= matching.window]).cast("array<int>")
+    windows = _windows(_templates(docs, _text_id()), fixed, matching).where(F.col("width").isin(widths))
     keyed = windows.select("text_id", "at", _window_key(matching).alias("key"), _window_of("values").alias("values"))
     matches = keyed.join(broadcast_if_few(_index(stretches), _BROADCAST_WINDOWS), "key")
     quotes = _quotes(matches).join(stretches, "stretch").where(F.col("quoted") >= F.col("needed"))
@@ -117,7 +119,7 @@ def _stretches(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, lis
     width = F.least(F.size("values"), F.lit(matching.window))
     keys = F.array_distinct(F.array(_window_key(matching), F.xxhash64(_window_of("values"))))
     windows, found = materialize_measured(
-        _windows(templates.withColumn("width", F.when(width >= matching.min_literals, width))).select(
+        _windows(templates, F.array(F.when(width >= matching.min_literals, width)), matching).select(
             "item", "spelling", "at", "width", F.posexplode(keys).alias("keying", "key")
         ),
         widths=F.collect_set("width"),
@@ -194,10 +196,45 @@ def _templates(texts: DataFrame, *kept: Column | str) -> DataFrame:
     )
 
 
-def _windows(templates: DataFrame) -> DataFrame:
-    """A row for each place ``at`` which a window of the row's ``width`` starts."""
-    last = F.size("values") - F.col("width") + 1
-    return templates.withColumn("at", F.explode(F.when(last >= 1, F.sequence(F.lit(1), last))))
+def _windows(templates: DataFrame, widths: Column, matching: Matching) -> DataFrame:
+    """A row for each window of one of the ``widths`` and each widened one: its ``width`` and where it starts ``at``."""
+    fixed = F.transform(widths, lambda width: _span(F.lit(1), F.size("kinds") - width + 1, width))
+    places = F.filter(F.sequence(F.lit(0), F.size("kinds") + 1), _is_literal_or_edge)
+    return (
+        templates.withColumn("literals", places)
+        .withColumn("spans", F.concat(fixed, _widened(matching)))
+        # For an inner generator Spark would add a filter that tokenizes the text again.
+        .select(*templates.columns, F.inline_outer("spans"))
+        .withColumn("at", F.explode(F.when(F.col("last") >= F.col("first"), F.sequence("first", "last"))))
+    )
+
+
+def _span(first: Column, last: Column, width: Column) -> Column:
+    """The windows of one width that start anywhere from ``first`` to ``last``."""
+    return F.struct(first.alias("first"), last.alias("last"), width.alias("width"))
+
+
+def _is_literal_or_edge(place: Column) -> Column:
+    return F.coalesce(F.get("kinds", place - 1), F.lit(_LITERAL)) == _LITERAL
+
+
+def _widened(matching: Matching) -> Column:
+    """The windows with too few literal words, each widened to the right and to the left until it has enough.
+
+    ``literals`` has the places of those words, between the places just outside the text.
+    """
+
+    def after(nth: Column) -> Column:
+        steps = (0, 1, matching.min_literals, matching.min_literals + 1)
+        before, first, last, beyond = (F.get("literals", nth + step) for step in steps)
+        rightwards = F.transform(F.sequence(before + 1, first), lambda at: _span(at, at, last - at + 1))
+        leftwards = F.transform(F.sequence(last, beyond - 1), lambda end: _span(first, first, end - first + 1))
+        return F.filter(F.concat(rightwards, leftwards), lambda span: span["width"] > matching.window)
+
+    def if_sparse(before: Column, nth: Column) -> Column:
+        return F.when(F.get("literals", nth + (matching.min_literals + 1)) - before > matching.window + 1, after(nth))
+
+    return F.flatten(F.array_compact(F.transform("literals", if_sparse)))
 
 
 def _window_of(tokens: str) -> Column:
