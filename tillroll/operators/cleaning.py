@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import fields
 from tillroll.functions.generators import computed_once
+from tillroll.operators.combine import aggregate_in_parts
 from tillroll.schema import EXPORT_FIELDS
 
 _READERS = {
@@ -31,10 +32,10 @@ def dedup_exact(export: DataFrame, *within: str) -> DataFrame:
     """Keep the first of the rows that are equal in all eight untouched fields, and count its ``copies``.
 
     This comes before any cleaning, so rows that differ only in padding or case all stay. Null counts as
-    empty text. Copies are folded before the shuffle, so a row repeated millions of times is no burden.
+    empty text. A task's memory doesn't grow with the export, and a row repeated millions of times is no burden.
     """
-    distinct = export.fillna("", EXPORT_FIELDS).groupBy(*within, *EXPORT_FIELDS)
-    first = distinct.agg(F.min("src_seq").alias("src_seq"), F.count("*").alias("copies"))
+    tallies = F.min("src_seq").alias("src_seq"), F.count("*").alias("copies")
+    first = aggregate_in_parts(export.fillna("", EXPORT_FIELDS), [*EXPORT_FIELDS, *within], *tallies)
     return first.select(*within, "src_seq", *EXPORT_FIELDS, "copies")
 
 

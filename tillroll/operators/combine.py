@@ -1,14 +1,21 @@
-"""Stacking, spreading and joining DataFrames."""
+"""Stacking, spreading, grouping and joining DataFrames."""
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import broadcast_limit, fits_broadcast, shuffle_partitions
+from tillroll.functions.numbers import or_zero
+from tillroll.session import broadcast_limit, estimated_bytes, fits_broadcast, shuffle_partitions
 from tillroll.sources.scratch import materialize, materialize_measured
 
+# ``aggregate_in_parts`` gives a task about so many rows, unless all of them are estimated at ``SMALL_BYTES`` or less.
+ROWS_PER_PART = 250_000
+SMALL_BYTES = 16 * 1024**2
+_DRAWS_PER_PART = 200
+
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null in its rows."""
@@ -23,6 +30,35 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def aggregate_in_parts(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(*keys).agg(*aggregates)`` for keys that are nearly all different, in bounded memory per task.
+
+    Spark would fill a hash table with each whole input split before the shuffle, and fold next to nothing. So the rows
+    are first dealt into parts of about ``ROWS_PER_PART``: by the first key, whose rows thus stay together for later
+    steps, or by all keys where its value is frequent. Only groups that are themselves frequent are folded before the
+    shuffle. A pass of its own draws the sample that decides where rows go; the result doesn't depend on it.
+    """
+
+    def folded(some: DataFrame) -> DataFrame:
+        return some.groupBy(*keys).agg(*aggregates)
+
+    if rows.isStreaming or estimated_bytes(rows) <= SMALL_BYTES:
+        return folded(rows)
+    of_first, of_all = F.xxhash64(keys[0]), F.xxhash64(*keys)
+    drawn = rows.sample(_DRAWS_PER_PART / ROWS_PER_PART, seed=0).select(F.explode(F.array(of_first, of_all)))
+    counts = drawn.toDF("hash").groupBy("hash").count()
+    if_frequent = F.when(F.col("count") > _DRAWS_PER_PART / 4, F.col("hash"))
+    draws, frequent = counts.agg(or_zero(F.sum("count")) / 2, F.collect_list(if_frequent)).first()
+    if draws <= _DRAWS_PER_PART:
+        return folded(rows)
+
+    parts = max(math.ceil(draws / _DRAWS_PER_PART), rows.sparkSession.sparkContext.defaultParallelism)
+    part = F.pmod(F.when(of_first.isin(frequent), of_all).otherwise(of_first), F.lit(parts)).cast("int")
+    dealt = rows.where(~of_all.isin(frequent)).withColumn("_part", part).repartitionById(parts, "_part")
+    rare_groups = dealt.groupBy("_part", *keys).agg(*aggregates).drop("_part")
+    return rare_groups.union(folded(rows.where(of_all.isin(frequent)))) if frequent else rare_groups
+
+
 def broadcast_if_few(rows: DataFrame, max_rows: int, otherwise: str = "merge") -> DataFrame:
     """Write narrow rows out for a join: to be broadcast if there are at most ``max_rows``, and else shuffled.
 

@@ -103,7 +103,7 @@ def reconcile_export(export: DataFrame, stored: Model) -> DataFrame:
     # Few invoices are sent again, so their rows are picked out before anything is de-duplicated or parsed.
     is_stored = normalize_invoice_no(F.coalesce("invoice_no", F.lit(""))) == F.col("stored_no")
     rows = export.join(stored.invoices.select(F.col("invoice_no").alias("stored_no")), is_stored, "left_semi")
-    lines = cleaning.clean_lines(rows)
+    lines = cleaning.clean_lines(scratch.materialize(rows))
     resent = scratch.materialize(lines.select("src_seq", *content, "line_revenue", *normalize.HEADER_COLUMNS))
     header = F.struct(*normalize.HEADER_COLUMNS)
     sent_headers = scratch.materialize(normalize.build_invoices(resent).select("invoice_no", header.alias("sent")))
