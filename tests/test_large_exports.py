@@ -8,7 +8,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import shop
+from tests.compare import assert_matches_sql, assert_same_rows
+from tillroll.catalog import named_queries
 from tillroll.operators import cleaning, combine
+from tillroll.sources.scratch import materialize
+
+DEDUPLICATING = [
+    "dedup_export_rows",
+]
 
 
 @pytest.fixture
@@ -44,3 +51,9 @@ def test_a_task_holds_no_more_distinct_rows_as_the_export_grows(spark, small_par
     found = cleaning.dedup_exact(shop.export(spark, rows)).withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row[:-1] for row in found) == [(first[row], *row, copies) for row, copies in Counter(filled).items()]
     assert max(Counter(row.task for row in found).values()) < 600
+
+
+@pytest.mark.parametrize("name", DEDUPLICATING)
+def test_an_export_is_deduplicated_in_parts_with_the_same_result(spark, small_dir, small_parts, shuffled, name):
+    assert_matches_sql(materialize(named_queries()[name](spark, small_dir)), small_dir, name)
+    assert any({"_part", "description"} <= columns for columns in shuffled)
