@@ -127,3 +127,11 @@ def test_the_export_of_an_earlier_run_is_superseded_and_listed_as_stale(spark, l
     export_csv.write_export(shop.export(spark, [shop.row()]), location)
     assert export_csv.usable_records(export_csv.read_folder(spark, location)).count() == 1
     assert Snapshot.latest(spark, location).stale_folders() == [earlier]
+
+
+def test_a_large_export_is_written_in_files_small_enough_to_be_read_whole(spark, location, monkeypatch):
+    monkeypatch.setattr(export_csv, "WHOLE_FILE_BYTES", 20_000)
+    rows = [shop.row(invoice_no=str(number), description='a "mug",\nred') for number in range(3000)]
+    folder = export_csv.write_export(shop.export(spark, rows), location)
+    assert max(path.stat().st_size for path in Path(folder).glob("*.csv")) <= 20_000
+    assert_same_rows(export_csv.read_export(spark, location), [(at, *row) for at, row in enumerate(rows, 1)])

@@ -8,6 +8,7 @@ The readers return *records*: ``file_no``, ``record_no``, the eight fields, and
 """
 
 import codecs
+import math
 import re
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -172,8 +173,7 @@ def write_export(export: DataFrame, location: str) -> str:
     export of this run is removed. One of an earlier run is no longer read, and is listed among the stale folders.
     """
     spark = export.sparkSession
-    limit = [_MAX_PARTS] if shuffle_partitions(spark) > _MAX_PARTS else []
-    ordered = export.repartitionByRange(*limit, "src_seq").sortWithinPartitions("src_seq")
+    ordered = _in_files(export).sortWithinPartitions("src_seq")
     snapshot = Snapshot.latest(spark, location)
     folder = snapshot.fresh_folder("export")
     titled = ordered.select(*(F.col(name).alias(title) for name, title in EXPORT_HEADER.items()))
@@ -197,6 +197,19 @@ def write_export(export: DataFrame, location: str) -> str:
     return f"{location}/{folder}"
 
 
+def _in_files(export: DataFrame) -> DataFrame:
+    """Ranges of ``src_seq`` with about half of ``WHOLE_FILE_BYTES`` of text, so that they are read without a shuffle.
+
+    Left alone, Spark would size them by their compressed bytes. The other half is room for quotes and uneven ranges.
+    """
+    spark = export.sparkSession
+    (size,) = export.agg(or_zero(F.sum(sum(or_zero(F.octet_length(name)) + 1 for name in EXPORT_FIELDS)))).first()
+    parts = math.ceil(2 * size / WHOLE_FILE_BYTES)
+    if parts <= 1 and shuffle_partitions(spark) <= _MAX_PARTS:
+        return export.repartitionByRange("src_seq")
+    return export.repartitionByRange(min(max(parts, spark.sparkContext.defaultParallelism), _MAX_PARTS), "src_seq")
+
+
 def read_export(spark: SparkSession, location: str) -> DataFrame:
     """The rows that ``write_export`` last published, with ``record_no`` running on from file to file."""
     records = read_folder(spark, location)
