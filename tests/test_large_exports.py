@@ -15,6 +15,7 @@ from tillroll.sources.scratch import materialize
 
 DEDUPLICATING = [
     "dedup_export_rows",
+    "load_audit",
 ]
 
 
