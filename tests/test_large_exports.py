@@ -16,6 +16,7 @@ from tillroll.sources.scratch import materialize
 DEDUPLICATING = [
     "dedup_export_rows",
     "load_audit",
+    "load_model",
 ]
 
 
