@@ -12,6 +12,8 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tillroll.catalog import named_queries
 from tillroll.operators import cleaning, combine
 from tillroll.sources.scratch import materialize
+from tillroll.sources.snapshots import Snapshot
+from tillroll.streaming import intake
 
 DEDUPLICATING = [
     "dedup_export_rows",
@@ -59,3 +61,17 @@ def test_a_task_holds_no_more_distinct_rows_as_the_export_grows(spark, small_par
 def test_an_export_is_deduplicated_in_parts_with_the_same_result(spark, small_dir, small_parts, shuffled, name):
     assert_matches_sql(materialize(named_queries()[name](spark, small_dir)), small_dir, name)
     assert any({"_part", "description"} <= columns for columns in shuffled)
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_a_stream_finds_earlier_rows_without_shuffling_parsed_ones(
+    spark, location, shuffled, monkeypatch, hashes_collide
+):
+    if hashes_collide:
+        monkeypatch.setattr(F, "xxhash64", lambda first, *_: F.length(first).cast("long"))
+    snapshot, known = Snapshot.latest(spark, location), shop.row(invoice_no="1", country="")
+    intake.take_arrivals(shop.export(spark, [known, shop.row(invoice_no="2")]), snapshot)
+    later = [shop.row(invoice_no="1", country=None), shop.row(invoice_no="3"), known, shop.row(invoice_no="2 ")]
+    arrivals = intake.take_arrivals(shop.export(spark, later), snapshot)
+    assert_same_rows(arrivals.select("src_seq", "copies", "is_new"), [(10, 2, False), (20, 1, True), (40, 1, True)])
+    assert not any("line_revenue" in columns for columns in shuffled)

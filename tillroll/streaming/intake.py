@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.clock import day_of
+from tillroll.functions.fields import parse_invoice_date
 from tillroll.model import Model
 from tillroll.operators import cleaning, normalize
-from tillroll.operators.combine import splittable
-from tillroll.schema import MODEL_SCHEMAS
+from tillroll.operators.combine import broadcast_if_few, splittable, stack
+from tillroll.schema import EXPORT_FIELDS, MODEL_SCHEMAS
 from tillroll.session import run_together
-from tillroll.sources.scratch import materialize, materialize_measured
+from tillroll.sources.scratch import materialize
 from tillroll.sources.snapshots import Snapshot
 from tillroll.streaming.keyed import SMALL_PAGES, KeyedTable
 
@@ -18,6 +19,9 @@ PRODUCTS = KeyedTable("products", ("stock_code",))
 INVOICES = KeyedTable("invoices", ("invoice_no",))
 VOTES = KeyedTable("description_votes", ("stock_code", "description"))
 
+# Up to so many hashes of rows that may have come before are broadcast, so that no other row is shuffled for them.
+_BROADCAST_HASHES = 2_000_000
+
 
 def take_arrivals(batch: DataFrame, snapshot: Snapshot) -> DataFrame:
     """Append a batch's distinct rows, parsed, to ``arrivals``, and return them.
@@ -25,16 +29,32 @@ def take_arrivals(batch: DataFrame, snapshot: Snapshot) -> DataFrame:
     ``is_new`` is false for a line that an earlier batch has brought, however long ago. Copies have the same
     date, so only the batch's own days are looked up, and rows are stored in date order for that.
     """
-    rows = cleaning.parse_rows(cleaning.dedup_exact(batch)).withColumn("invoice_day", day_of("invoice_date"))
     if "arrivals" in snapshot:
-        rows, found = materialize_measured(rows, days=F.collect_set("invoice_day"))
-        earlier = snapshot.read("arrivals").where(F.col("is_new") & F.col("invoice_day").isin(found["days"]))
-        rows = rows.join(earlier.select("raw", F.lit(False).alias("is_new")), "raw", "left").fillna(True, "is_new")
+        distinct = _dedup_against(batch, snapshot.read("arrivals"))
     else:
-        rows = rows.withColumn("is_new", F.lit(True))
+        distinct = cleaning.dedup_exact(batch).withColumn("is_new", F.lit(True))
+    parsed = cleaning.parse_rows(distinct)
+    rows = parsed.select(*parsed.drop("is_new").columns, day_of("invoice_date").alias("invoice_day"), "is_new")
     return snapshot.append("arrivals", rows.sortWithinPartitions("invoice_date"), SMALL_PAGES)
 
 
+def _dedup_against(batch: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """A batch's distinct rows with ``is_new``. Only those with the hash of an earlier row are compared by text."""
+    dates = batch.select("invoice_date").distinct()
+    (days,) = dates.agg(F.collect_set(day_of(parse_invoice_date(F.col("invoice_date"))))).first()
+    earlier = arrivals.where(F.col("is_new") & F.col("invoice_day").isin(days)).select("raw.*")
+
+    row_hash = F.xxhash64(*EXPORT_FIELDS)
+    sent, stored = (rows.select(row_hash.alias("shared_hash")) for rows in (batch.fillna("", EXPORT_FIELDS), earlier))
+    shared = broadcast_if_few(stored.join(sent.distinct(), "shared_hash", "left_semi"), _BROADCAST_HASHES)
+    is_shared = row_hash == F.col("shared_hash")
+
+    distinct = cleaning.dedup_exact(batch)
+    known = earlier.join(shared, is_shared, "left_semi").withColumn("is_new", F.lit(False))
+    compared = distinct.join(shared, is_shared, "left_semi").join(known, EXPORT_FIELDS, "left")
+    return stack([distinct.join(shared, is_shared, "left_anti"), compared]).fillna(True, "is_new")
+
+
 def new_lines(arrivals: DataFrame) -> DataFrame:
     """The clean lines among arrivals that haven't been counted before, with their ``invoice_day``."""
     return cleaning.well_formed(arrivals.where("is_new"), "invoice_day")
