@@ -19,6 +19,7 @@ DEDUPLICATING = [
     "dedup_export_rows",
     "load_audit",
     "load_model",
+    "build_invoice_lines",
 ]
 
 
