@@ -20,6 +20,7 @@ DEDUPLICATING = [
     "load_audit",
     "load_model",
     "build_invoice_lines",
+    "clean_export_lines",
 ]
 
 
