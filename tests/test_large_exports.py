@@ -21,6 +21,7 @@ DEDUPLICATING = [
     "load_model",
     "build_invoice_lines",
     "clean_export_lines",
+    "late_lines_by_month",
 ]
 
 
