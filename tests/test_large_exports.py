@@ -22,6 +22,7 @@ DEDUPLICATING = [
     "build_invoice_lines",
     "clean_export_lines",
     "late_lines_by_month",
+    "load_invoice_lines",
 ]
 
 
