@@ -23,6 +23,7 @@ DEDUPLICATING = [
     "clean_export_lines",
     "late_lines_by_month",
     "load_invoice_lines",
+    "near_duplicate_lines",
 ]
 
 
@@ -67,6 +68,13 @@ def test_an_export_is_deduplicated_in_parts_with_the_same_result(spark, small_di
     assert any({"_part", "description"} <= columns for columns in shuffled)
 
 
+def test_repeated_keys_are_counted_in_parts(spark, small_parts, shuffled):
+    rows = spark.range(3000).select("id", (F.col("id") % 2990).alias("key"))
+    found = combine.repeated_rows(rows, ["key"], F.min("id").alias("first"))
+    assert_same_rows(found, [(key, key + step, 2, key) for key in range(10) for step in (0, 2990)])
+    assert {"_part", "key", "id"} in shuffled
+
+
 @pytest.mark.parametrize("hashes_collide", [False, True])
 def test_a_stream_finds_earlier_rows_without_shuffling_parsed_ones(
     spark, location, shuffled, monkeypatch, hashes_collide

@@ -91,7 +91,7 @@ def repeated_rows(rows: DataFrame, keys: list[str], *aggregates: Column) -> Data
     Such keys are usually few. Written out first, they are then broadcast, and the rows aren't shuffled again.
     """
     stored = materialize(rows)
-    groups = stored.groupBy(*keys).agg(F.count("*").alias("repeats"), *aggregates)
+    groups = aggregate_in_parts(stored, keys, F.count("*").alias("repeats"), *aggregates)
     return stored.join(materialize(groups.where(F.col("repeats") > 1)), keys)
 
 
