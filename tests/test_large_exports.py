@@ -1,5 +1,6 @@
 """Jobs on tables too large for one task: what they hold in memory and what they shuffle. All rows are made up."""
 
+import random
 import re
 from collections import Counter
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests import shop
 from tests.compare import assert_matches_sql, assert_same_rows
 from tillroll.catalog import named_queries
+from tillroll.learning import recommend
 from tillroll.operators import cleaning, combine
 from tillroll.sources.scratch import materialize
 from tillroll.sources.snapshots import Snapshot
@@ -87,3 +89,20 @@ def test_a_stream_finds_earlier_rows_without_shuffling_parsed_ones(
     arrivals = intake.take_arrivals(shop.export(spark, later), snapshot)
     assert_same_rows(arrivals.select("src_seq", "copies", "is_new"), [(10, 2, False), (20, 1, True), (40, 1, True)])
     assert not any("line_revenue" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize("wide_range", [8, 5000])
+def test_recommendations_add_up_every_rule_without_shuffling_single_votes(spark, shuffled, monkeypatch, wide_range):
+    monkeypatch.setattr(recommend, "WIDE_RANGE", wide_range, raising=False)
+    draw, codes = random.Random(7), [f"P{number}" for number in range(20)]
+    baskets = [draw.sample(codes, draw.choice([1, 3, 7])) for _ in range(40)]
+    buyers = Counter(code for basket in baskets for code in basket)
+    shared = Counter((one, other) for basket in baskets for one in basket for other in basket)
+    rules = Counter({pair: round(1e7 * both / (buyers[pair[0]] + 10)) for pair, both in shared.items() if both >= 3})
+    expected = []
+    for customer, own in enumerate(baskets):
+        scored = sorted((-sum(rules[one, code] for one in own), -buyers[code], code) for code in buyers.keys() - own)
+        expected += [(customer, rank, code, 0) for rank, (*_, code) in enumerate(scored[:3], 1)]
+    model = shop.model_of(spark, [(str(at), at, "2023-01-01", basket) for at, basket in enumerate(baskets)])
+    assert_same_rows(materialize(recommend.recommend_products(model, count=3)), expected)
+    assert not any({"customer_id", "place", "sum"} <= columns for columns in shuffled)

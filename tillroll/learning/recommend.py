@@ -1,24 +1,35 @@
 """Recommending products from what others ordered along with the ones a customer has."""
 
+import math
 from dataclasses import replace
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.clock import clock_time
+from tillroll.functions.numbers import or_zero
 from tillroll.mining.baskets import build_baskets
 from tillroll.mining.overlaps import Overlaps
 from tillroll.model import Model
-from tillroll.operators.combine import join_summary, spread, stack
+from tillroll.operators.combine import broadcast_if_few, join_summary, spread, stack
 from tillroll.operators.ordering import with_position
 from tillroll.operators.pieces import PIECE_SIZE
 from tillroll.schema import QUARTER_START
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, materialize_measured
 
 # A rule's confidence is computed as if its product had been in this many more baskets.
 _PRIOR_BASKETS = 10
 
+# A *vote* is one number: a product's place, and in the lower bits a confidence in *points*, its seven decimal places.
+# A *ballot* is a row with a customer's ``votes`` and further ``points`` for each, which are null if it casts none.
+_POINTS = 10**7
+_POINT_BITS = _POINTS.bit_length()
+
+# A task adds up about so many votes. Those of a customer who needs more products than this go to many tasks.
+_VOTES_PER_TASK = 1_000_000
+WIDE_RANGE = 5_000
+_BROADCAST_CUSTOMERS = 1_000_000
+
 
 def association_rules(overlaps: Overlaps, min_confidence: float) -> tuple[DataFrame, DataFrame]:
     """As ``Overlaps.weights``: how likely a basket with one product also holds another, where that is likely enough.
@@ -56,30 +67,37 @@ def recommend_products(
     )
     buyers = purchases.where("owned").groupBy("stock_code").count()
     # From here on a product goes by its place in order of popularity, which is short and breaks ties.
-    places = materialize(with_position(buyers, [F.desc("count"), "stock_code"], "place").drop("count"))
+    ranked = materialize(with_position(buyers, [F.desc("count"), "stock_code"], "place"))
+    places = ranked.drop("count")
     past_baskets = build_baskets(replace(model, invoices=model.orders().where(is_past)), piece_size)
     overlaps = Overlaps.of(past_baskets, min_shared)
     product_rules, kind_rules = association_rules(overlaps, min_confidence)
-    rules = materialize(
-        product_rules.join(places.toDF("place", "code_a"), "code_a")
-        .join(places.toDF("suggestion", "code_b"), "code_b")
-        .select("place", "suggestion", F.col("weight").alias("confidence"))
+    rules, ruled = materialize_measured(
+        product_rules.join(places.toDF("suggestion", "code_b"), "code_b")
+        .groupBy(F.col("code_a").alias("stock_code"))
+        .agg(F.collect_list(_vote("suggestion") + _points("weight")).alias("votes"))
+        .join(ranked, "stock_code"),
+        votes=or_zero(F.sum(F.col("count") * F.size("votes"))),
     )
 
-    known = spread(purchases.join(places, "stock_code").drop("stock_code"), "customer_id", "place")
-    suggested = known.where("owned").join(rules, "place").select("customer_id", "suggestion", "confidence")
+    known = materialize(purchases.join(places, "stock_code").drop("stock_code"))
+    owned = known.where("owned")
+    suggested = owned.join(rules, "place").select("customer_id", "votes", F.lit(0).alias("points"))
     # So many of the most popular products leave ``count`` even if all the customer's own are among them.
-    needed = purchases.where("owned").groupBy("customer_id").agg((F.count("*") + count).alias("needed"))
-    popular = _each_number(needed, F.lit(1), F.col("needed")).withColumn("confidence", F.lit(Decimal(0)))
-    votes = suggested.union(popular).withColumnRenamed("suggestion", "place")
+    needed, listed = materialize_measured(
+        owned.groupBy("customer_id").agg((F.count("*") + count).alias("needed")), votes=or_zero(F.sum("needed"))
+    )
+    popular = _each_number(needed, F.lit(1), F.col("needed")).toDF("customer_id", "place")
+    ballots = stack([suggested, _as_ballots(popular.withColumn("points", F.lit(0)))])
     if not kind_rules.isEmpty():
         members = overlaps.kinds.join(places, "stock_code").select("kind", "place")
-        votes = stack([votes, _votes_of_kinds(known.where("owned"), kind_rules, members, needed, votes)])
+        of_kinds = _votes_of_kinds(owned, kind_rules, members, needed, _opened(ballots))
+        ballots = stack([ballots, _as_ballots(of_kinds.select("customer_id", "place", _points("confidence")))])
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "place")
     return (
-        stack([votes, known])
-        .groupBy("customer_id", "place")
-        .agg(F.sum("confidence").alias("score"), *(F.max(name).alias(name) for name in ("owned", "bought_later")))
+        _opened(_by_customer(stack([ballots, _as_ballots(known)]), needed, ruled["votes"] + listed["votes"]))
+        .groupBy("customer_id", "lane", "place")
+        .agg(F.sum("points").alias("score"), *(F.max(name).alias(name) for name in ("owned", "bought_later")))
         .fillna({"owned": False, "bought_later": 0})
         .where(F.isnotnull("score") & ~F.col("owned"))
         .withColumn("list_rank", F.row_number().over(best_first))
@@ -89,6 +107,39 @@ def recommend_products(
     )
 
 
+def _vote(place: str) -> Column:
+    return F.shiftleft(F.col(place).cast("long"), _POINT_BITS)
+
+
+def _points(confidence: str) -> Column:
+    return (F.col(confidence) * _POINTS).cast("long").alias("points")
+
+
+def _as_ballots(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("votes", F.array(_vote("place"))).drop("place")
+
+
+def _opened(ballots: DataFrame) -> DataFrame:
+    """One row per vote, with its ``place`` and all its ``points``."""
+    vote = F.col("vote")
+    read = {"place": F.shiftright(vote, _POINT_BITS), "points": F.col("points") + vote.bitwiseAND(2**_POINT_BITS - 1)}
+    return ballots.withColumn("vote", F.explode("votes")).withColumns(read).drop("votes", "vote")
+
+
+def _by_customer(ballots: DataFrame, needed: DataFrame, vote_count: int) -> DataFrame:
+    """Shuffle ballots unopened, by customer and ``lane``, so that a task can both add up and rank what it gets.
+
+    Most customers have one lane. One with a very wide range has a lane for each product, and a ballot for each vote.
+    """
+    wide = broadcast_if_few(needed.where(F.col("needed") > WIDE_RANGE), _BROADCAST_CUSTOMERS)
+    is_wide = F.isnotnull("needed")
+    cut = F.when(is_wide, F.transform("votes", lambda vote: F.array(vote))).otherwise(F.array("votes"))
+    lane = F.when(is_wide, F.shiftright(F.get("votes", 0), _POINT_BITS)).otherwise(0)
+    laned = ballots.join(wide, "customer_id", "left").withColumn("votes", F.explode(cut)).withColumn("lane", lane)
+    tasks = max(math.ceil(vote_count / _VOTES_PER_TASK), ballots.sparkSession.sparkContext.defaultParallelism)
+    return laned.drop("needed").repartition(tasks, "customer_id", "lane")
+
+
 def _votes_of_kinds(
     owned: DataFrame, rules: DataFrame, members: DataFrame, needed: DataFrame, other_votes: DataFrame
 ) -> DataFrame:
