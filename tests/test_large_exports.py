@@ -26,6 +26,7 @@ DEDUPLICATING = [
     "late_lines_by_month",
     "load_invoice_lines",
     "near_duplicate_lines",
+    "flag_product",
 ]
 
 
