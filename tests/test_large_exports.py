@@ -78,6 +78,12 @@ def test_repeated_keys_are_counted_in_parts(spark, small_parts, shuffled):
     assert {"_part", "key", "id"} in shuffled
 
 
+def test_a_merge_does_not_shuffle_its_rows_again_to_skip_stored_invoices(spark, awkward_dir, shuffled):
+    name = "merge_export_into_model"
+    assert_matches_sql(named_queries()[name](spark, awkward_dir), awkward_dir, name)
+    assert sum({"description", "country"} <= columns for columns in shuffled) == 1
+
+
 @pytest.mark.parametrize("hashes_collide", [False, True])
 def test_a_stream_finds_earlier_rows_without_shuffling_parsed_ones(
     spark, location, shuffled, monkeypatch, hashes_collide

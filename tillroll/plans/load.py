@@ -9,10 +9,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.fields import normalize_invoice_no
 from tillroll.functions.numbers import or_zero
 from tillroll.model import Model
 from tillroll.operators import cleaning, normalize
-from tillroll.operators.combine import stack
+from tillroll.operators.combine import broadcast_if_few, stack
 from tillroll.operators.constraints import require_valid
 from tillroll.schema import EXPORT_HEADER
 from tillroll.session import run_together
@@ -20,6 +21,9 @@ from tillroll.sources import export_csv, scratch
 from tillroll.sources.snapshots import Snapshot
 from tillroll.sources.stored_model import model_in
 
+# Up to so many skipped invoices are taken out of an export by a broadcast, so that its rows aren't shuffled again.
+_BROADCAST_INVOICES = 2_000_000
+
 
 class MalformedExportError(ValueError):
     """A load can read none of its files, or a strict one met a file, record or value that it can't read."""
@@ -31,10 +35,13 @@ def stage_export(export: DataFrame, skipped_invoices: DataFrame | None = None) -
     Well-formed rows of ``skipped_invoices`` are left out, and only malformed rows keep their original text.
     """
     rows = cleaning.parse_rows(cleaning.dedup_exact(export))
+    rows = rows.withColumn("raw", F.when(F.isnotnull("bad_field"), F.col("raw")))
     if skipped_invoices is not None:
+        sent = export.select(normalize_invoice_no(F.coalesce("invoice_no", F.lit(""))).alias("invoice_no")).distinct()
+        skipped = sent.join(skipped_invoices, "invoice_no", "left_semi").toDF("skipped")
         is_skipped = (F.col("invoice_no") == F.col("skipped")) & F.isnull("bad_field")
-        rows = rows.join(skipped_invoices.select(F.col("invoice_no").alias("skipped")), is_skipped, "left_anti")
-    return scratch.materialize(rows.withColumn("raw", F.when(F.isnotnull("bad_field"), F.col("raw"))))
+        rows = rows.join(broadcast_if_few(skipped, _BROADCAST_INVOICES), is_skipped, "left_anti")
+    return scratch.materialize(rows)
 
 
 def load_audit(staged: DataFrame, model: Model) -> DataFrame:
