@@ -12,7 +12,7 @@ from tests import shop
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tillroll import plain_sql
 from tillroll.learning import categories, recommend
-from tillroll.mining import baskets, look_alikes, near_texts, network
+from tillroll.mining import basket_blocks, baskets, look_alikes, near_texts, network
 from tillroll.mining.overlaps import Overlaps
 from tillroll.operators.components import connected_components
 from tillroll.operators.pieces import PIECE_SIZE
@@ -72,6 +72,20 @@ def test_centrality_is_the_limit_of_the_walk(spark, tmp_path, piece_size):
         assert got == (*wanted[:2], pytest.approx(wanted[2], rel=1e-8))
 
 
+def test_baskets_in_many_blocks_give_the_sums_over_all_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(basket_blocks, "BLOCK_ITEMS", 10)
+    draw, codes = random.Random(5), [f"É{number}" for number in range(12)]
+    contents = [*(draw.sample(codes, draw.choice([1, 2, 9])) for _ in range(20)), ["ALONE"]]
+    values = {code: float(number) for number, code in enumerate(codes[3:], 1)}
+    expected = defaultdict(float)
+    for basket in contents:
+        for code in basket:
+            expected[code] += sum(values.get(other, 0) for other in basket if other != code)
+    with basket_blocks.neighbour_sums(baskets.build_baskets(shop.model_of(spark, sales(contents)))) as sums:
+        found = sums(spark.createDataFrame(list(values.items()), "stock_code string, value double"))
+        assert_same_rows(found, list(expected.items()))
+
+
 def test_two_invoices_with_the_whole_catalogue_are_never_paired(spark, tmp_path):
     catalogue = [f"P{number}" for number in range(60_000)]
     tables = shop.tables_of(sales([catalogue, catalogue[1:], ["P1", "P2", "EXTRA"], ["P0", "P3"]]))

@@ -1,10 +1,11 @@
 """The catalogue as a network, in which products are joined by the baskets that they share."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.hashing import group_fingerprint
 from tillroll.functions.numbers import or_zero
+from tillroll.mining.basket_blocks import neighbour_sums
 from tillroll.mining.baskets import basket_counts, basket_items, largest_baskets
 from tillroll.mining.overlaps import Overlaps
 from tillroll.operators.combine import join_summary, stack
@@ -53,30 +54,25 @@ def page_rank(baskets: DataFrame, damping: float, tolerance: float) -> DataFrame
     value, total = F.col("value"), F.sum("value")
     oversized = baskets.where(F.col("pieces") > 1)
     any_oversized = not oversized.isEmpty()
-    # Kept partitioned by basket, so that a step needn't shuffle them as long as the vector can be broadcast.
-    by_basket = baskets.where(F.col("pieces") == 1).repartition(len(baskets.inputFiles()), "invoice_no")
-    ordinary = by_basket.sortWithinPartitions("invoice_no").persist()
 
     def with_neighbour_sums(vector: DataFrame) -> DataFrame:
         values = vector.select("stock_code", value)
-        items, large = (basket_items(part).join(values, "stock_code") for part in (ordinary, oversized))
-        items = items.withColumn("total", total.over(Window.partitionBy("invoice_no")))
+        sums = ordinary_sums(values)
         if any_oversized:
-            totals = large.groupBy("invoice_no").agg(total.alias("total"))
-            items = items.unionByName(join_summary(large, totals, "invoice_no"))
-        sums = items.groupBy("stock_code").agg(F.sum(F.col("total") - value).alias("around"))
-        return vector.join(sums, "stock_code")
+            large = basket_items(oversized).join(values, "stock_code")
+            items = join_summary(large, large.groupBy("invoice_no").agg(total.alias("total")), "invoice_no")
+            parts = stack([sums, items.select("stock_code", (F.col("total") - value).alias("around"))])
+            sums = parts.groupBy("stock_code").agg(F.sum("around").alias("around"))
+        return vector.join(sums.hint("merge"), "stock_code")
 
     def multiply(vector: DataFrame) -> DataFrame:
         product = F.col("diagonal") * value - damping * F.col("around")
         return with_neighbour_sums(vector).select(*vector.columns, product.alias("product"))
 
-    try:
-        ones = materialize(basket_counts(baskets).withColumn("value", F.lit(1)))
+    with neighbour_sums(baskets.where(F.col("pieces") == 1)) as ordinary_sums:
+        ones = materialize(basket_counts(baskets).withColumn("value", F.lit(1.0)))
         nodes = materialize(with_neighbour_sums(ones).select("stock_code", F.col("around").alias("diagonal")))
         solution = conjugate_gradients(nodes.where(F.col("diagonal") > 0), multiply, tolerance)
-    finally:
-        ordinary.unpersist()
     connected = solution.select("stock_code", (F.col("diagonal") * F.col("x")).alias("visits"))
     visits = connected.union(nodes.where(F.col("diagonal") == 0).select("stock_code", F.lit(1.0)))
     return visits.select("stock_code", (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("centrality"))
