@@ -135,3 +135,11 @@ def test_a_large_export_is_written_in_files_small_enough_to_be_read_whole(spark,
     folder = export_csv.write_export(shop.export(spark, rows), location)
     assert max(path.stat().st_size for path in Path(folder).glob("*.csv")) <= 20_000
     assert_same_rows(export_csv.read_export(spark, location), [(at, *row) for at, row in enumerate(rows, 1)])
+
+
+def test_a_stretch_of_long_rows_makes_no_file_too_large_to_be_read_whole(spark, location, monkeypatch):
+    monkeypatch.setattr(export_csv, "WHOLE_FILE_BYTES", 40_000)
+    rows = [shop.row(invoice_no=str(at), description="mug " * (250 if 1000 <= at < 1300 else 1)) for at in range(3000)]
+    folder = export_csv.write_export(shop.export(spark, rows).repartition(3), location)
+    assert max(path.stat().st_size for path in Path(folder).glob("*.csv")) <= 40_000
+    assert_same_rows(export_csv.read_export(spark, location), [(at, *row) for at, row in enumerate(rows, 1)])

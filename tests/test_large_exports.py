@@ -71,6 +71,12 @@ def test_an_export_is_deduplicated_in_parts_with_the_same_result(spark, small_di
     assert any({"_part", "description"} <= columns for columns in shuffled)
 
 
+def test_an_export_of_many_files_is_read_back_without_shuffling_its_text(spark, awkward_dir, shuffled):
+    name = "write_export_csv"
+    assert_matches_sql(materialize(named_queries()[name](spark, awkward_dir)), awkward_dir, name)
+    assert shuffled and not any({"value", "csv_text", "description"} & columns for columns in shuffled)
+
+
 def test_repeated_keys_are_counted_in_parts(spark, small_parts, shuffled):
     rows = spark.range(3000).select("id", (F.col("id") % 2990).alias("key"))
     found = combine.repeated_rows(rows, ["key"], F.min("id").alias("first"))

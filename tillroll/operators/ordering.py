@@ -27,6 +27,10 @@ from tillroll.sources.scratch import materialize, materialize_measured
 # The lower 33 bits of ``monotonically_increasing_id`` count the rows of a partition.
 _INDEX_MASK = 2**33 - 1
 
+# ``with_weighted_range`` draws about so many keys for each range, and at most about so many in all.
+_DRAWS_PER_RANGE = 200
+_MAX_DRAWS = 2_000_000
+
 
 def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``_block`` and ``_index`` within it. Written out, because the sampled bounds differ by run."""
@@ -54,6 +58,20 @@ def with_range_number(rows: DataFrame, key: str, ranges: int, name: str) -> Data
     return _with_last_bound_reached(rows, value, bounds, name)
 
 
+def with_weighted_range(rows: DataFrame, key: str, weight: Column, total: int, ranges: int, name: str) -> DataFrame:
+    """Like ``with_range_number``, for ranges with about equal shares of a ``weight`` that adds up to ``total``.
+
+    The bounds come from a sample of bounded size, in which each key is drawn in proportion to its row's weight.
+    """
+    rate = min(ranges * _DRAWS_PER_RANGE, _MAX_DRAWS) / max(total, 1)
+    draws = (weight * rate + uniform(0, "bound", F.col(key))).cast("int")
+    drawn = rows.select(F.explode(F.array_repeat(key, draws)).alias("key"))
+    in_order = drawn.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    numbers = F.sequence(F.lit(0), F.lit(ranges - 1))
+    bounds = in_order.select(F.transform(numbers, lambda at: F.get("keys", (at / ranges * F.size("keys")).cast("int"))))
+    return _with_last_bound_reached(rows, F.col(key), bounds, name)
+
+
 def _with_last_bound_reached(rows: DataFrame, key: Column, bounds: DataFrame, name: str) -> DataFrame:
     """A binary search for each row's key in the one sorted array that ``bounds`` holds. Below them all it gives 0."""
     (listed,), number = bounds.toDF("bounds").select(F.to_json("bounds")).first(), F.col(name)

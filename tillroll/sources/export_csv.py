@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.generators import computed_once
 from tillroll.functions.numbers import or_zero
 from tillroll.functions.windows import rows_before
-from tillroll.operators.combine import stack
+from tillroll.operators.combine import broadcast_if_few, stack
+from tillroll.operators.ordering import with_weighted_range
 from tillroll.schema import EXPORT_FIELDS, EXPORT_HEADER
-from tillroll.session import fills_cluster, shuffle_partitions
+from tillroll.session import broadcast_limit, fills_cluster, shuffle_partitions
 from tillroll.sources import csv_text, files
 from tillroll.sources.scratch import materialize
 from tillroll.sources.snapshots import Snapshot
@@ -96,6 +97,9 @@ def read_folder(
     # Spark's scans pass over empty files, and those have to be reported too.
     scanned = spark.read.format("binaryFile").load(paths).select(_file_name())
     empty = listed.join(scanned, "file_name", "left_anti").withColumn("value", F.lit(""))
+    if len(names) <= _MAX_PARTS and broadcast_limit(spark) >= 0:
+        # Otherwise a long list of names would have all the text shuffled to meet it.
+        listed = F.broadcast(listed)
     whole = stack([small.join(listed, "file_name"), empty]).withColumnRenamed("value", "csv_text")
     records = _parse_whole(whole)
 
@@ -200,14 +204,16 @@ def write_export(export: DataFrame, location: str) -> str:
 def _in_files(export: DataFrame) -> DataFrame:
     """Ranges of ``src_seq`` with about half of ``WHOLE_FILE_BYTES`` of text, so that they are read without a shuffle.
 
-    Left alone, Spark would size them by their compressed bytes. The other half is room for quotes and uneven ranges.
+    Left alone, Spark would give each equally many rows, however long. The other half is room for quotes and chance.
     """
     spark = export.sparkSession
-    (size,) = export.agg(or_zero(F.sum(sum(or_zero(F.octet_length(name)) + 1 for name in EXPORT_FIELDS)))).first()
+    width = sum(or_zero(F.octet_length(name)) + 1 for name in EXPORT_FIELDS)
+    (size,) = export.agg(or_zero(F.sum(width))).first()
     parts = math.ceil(2 * size / WHOLE_FILE_BYTES)
     if parts <= 1 and shuffle_partitions(spark) <= _MAX_PARTS:
         return export.repartitionByRange("src_seq")
-    return export.repartitionByRange(min(max(parts, spark.sparkContext.defaultParallelism), _MAX_PARTS), "src_seq")
+    parts = min(max(parts, spark.sparkContext.defaultParallelism), _MAX_PARTS)
+    return with_weighted_range(export, "src_seq", width, size, parts, "_file").repartitionById(parts, "_file")
 
 
 def read_export(spark: SparkSession, location: str) -> DataFrame:
@@ -215,6 +221,6 @@ def read_export(spark: SparkSession, location: str) -> DataFrame:
     records = read_folder(spark, location)
     earlier_files = rows_before([], "file_no")
     sizes = records.groupBy("file_no").agg(F.max("record_no").alias("size"))
-    offsets = materialize(sizes.select("file_no", or_zero(F.sum("size").over(earlier_files)).alias("offset")))
-    rows = usable_records(records).join(offsets, "file_no")
+    offsets = sizes.select("file_no", or_zero(F.sum("size").over(earlier_files)).alias("offset"))
+    rows = usable_records(records).join(broadcast_if_few(offsets, _MAX_PARTS), "file_no")
     return rows.select((F.col("offset") + F.col("record_no")).alias("record_no"), *EXPORT_FIELDS)
