@@ -12,7 +12,7 @@ from tests import shop
 from tests.compare import assert_matches_sql, assert_same_rows
 from tillroll.catalog import named_queries
 from tillroll.learning import recommend
-from tillroll.operators import cleaning, combine
+from tillroll.operators import cleaning, combine, ordering
 from tillroll.sources.scratch import materialize
 from tillroll.sources.snapshots import Snapshot
 from tillroll.streaming import intake
@@ -77,6 +77,16 @@ def test_an_export_of_many_files_is_read_back_without_shuffling_its_text(spark,
     assert shuffled and not any({"value", "csv_text", "description"} & columns for columns in shuffled)
 
 
+def test_late_lines_are_sorted_in_blocks_of_bounded_size(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", 100, raising=False)
+    stored, name = [], "late_lines_by_month"
+    monkeypatch.setattr(ordering, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    assert_matches_sql(named_queries()[name](spark, small_dir), small_dir, name)
+    (blocks,) = stored
+    sizes = [row["count"] for row in blocks.groupBy("_block").count().collect()]
+    assert sum(sizes) > 2000 and max(sizes) < 150
+
+
 def test_repeated_keys_are_counted_in_parts(spark, small_parts, shuffled):
     rows = spark.range(3000).select("id", (F.col("id") % 2990).alias("key"))
     found = combine.repeated_rows(rows, ["key"], F.min("id").alias("first"))

@@ -152,9 +152,8 @@ def near_duplicate_lines(lines: DataFrame) -> DataFrame:
 
 def late_lines_by_month(lines: DataFrame) -> DataFrame:
     """How far each month's lines lag behind the latest date exported before them."""
-    sequence = with_preceding(
-        materialize(lines.select("src_seq", "invoice_date")), [], ["src_seq"], maxima={"latest": F.col("invoice_date")}
-    )
+    dated = materialize(lines.select("src_seq", "invoice_date"))
+    sequence = with_preceding(dated, [], ["src_seq"], maxima={"latest": F.col("invoice_date")}, row_count=dated.count())
     lateness = F.greatest(seconds_between("invoice_date", "latest"), F.lit(0))
     return sequence.groupBy(month_of("invoice_date").alias("month")).agg(
         F.count("*").alias("line_count"),

@@ -3,12 +3,13 @@
 A window sends all rows of a key to one task, and a window without keys sends all rows. Here the rows are
 range-partitioned into sorted *blocks* of about equal size instead, so a hot key simply spans many blocks.
 Each block is worked on alone, and what it needs from earlier blocks comes from a summary with at most two
-rows per block. There are no more blocks than shuffle partitions, which is why that summary is broadcast.
+rows per block. Each block is a whole task's work, so they are few, which is why that summary is broadcast.
 
 Keys must not be null, and keys and order together must tell any two different rows apart.
 """
 
 import json
+import math
 from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -24,6 +25,9 @@ from tillroll.operators.combine import stack
 from tillroll.session import shuffle_partitions
 from tillroll.sources.scratch import materialize, materialize_measured
 
+# Where the number of rows is known, a block gets at most about so many of them.
+ROWS_PER_BLOCK = 500_000
+
 # The lower 33 bits of ``monotonically_increasing_id`` count the rows of a partition.
 _INDEX_MASK = 2**33 - 1
 
@@ -32,9 +36,14 @@ _DRAWS_PER_RANGE = 200
 _MAX_DRAWS = 2_000_000
 
 
-def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str], row_count: int = 0) -> DataFrame:
     """Add ``_block`` and ``_index`` within it. Written out, because the sampled bounds differ by run."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    if row_count > ROWS_PER_BLOCK:
+        block_count = max(math.ceil(row_count / ROWS_PER_BLOCK), rows.sparkSession.sparkContext.defaultParallelism)
+        ranged = rows.repartitionByRange(block_count, *order)
+    else:
+        ranged = rows.repartitionByRange(*order)
+    ordered = ranged.sortWithinPartitions(*order)
     index = F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK)
     return materialize(ordered.withColumns({"_block": F.spark_partition_id(), "_index": index}))
 
@@ -104,16 +113,18 @@ def with_preceding(
     order: Sequence[Column | str],
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    row_count: int = 0,
 ) -> DataFrame:
     """Add named sums and maxima over the rows of the same key that come before each row.
 
     On a key's first row sums are 0 and maxima are null. The maximum of a struct that starts with the order
-    columns is the previous row, as ``lag`` would give it.
+    columns is the previous row, as ``lag`` would give it. Given the ``row_count``, more rows make more blocks
+    rather than larger ones.
     """
     sums, maxima = sums or {}, maxima or {}
     measures = [(name, F.sum, value) for name, value in sums.items()]
     measures += [(name, F.max, value) for name, value in maxima.items()]
-    blocks = _sorted_blocks(rows, [*keys, *order])
+    blocks = _sorted_blocks(rows, [*keys, *order], row_count)
 
     # Only a key that opens a block can have rows in earlier blocks.
     spanning = blocks
