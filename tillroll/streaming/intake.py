@@ -42,7 +42,7 @@ def _dedup_against(batch: DataFrame, arrivals: DataFrame) -> DataFrame:
     """A batch's distinct rows with ``is_new``. Only those with the hash of an earlier row are compared by text."""
     dates = batch.select("invoice_date").distinct()
     (days,) = dates.agg(F.collect_set(day_of(parse_invoice_date(F.col("invoice_date"))))).first()
-    earlier = arrivals.where(F.col("is_new") & F.col("invoice_day").isin(days)).select("raw.*")
+    earlier = materialize(arrivals.where(F.col("is_new") & F.col("invoice_day").isin(days)).select("raw.*"))
 
     row_hash = F.xxhash64(*EXPORT_FIELDS)
     sent, stored = (rows.select(row_hash.alias("shared_hash")) for rows in (batch.fillna("", EXPORT_FIELDS), earlier))
